@@ -1,0 +1,88 @@
+"""Listings and small marker files on whichever file system Spark reads from. Rows never pass through here."""
+
+import re
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def new_run_id() -> str:
+    """A unique name for a file or folder. Names sort by the time of their making."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder given by a path or by a URI of any scheme that the session supports."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def sidecar(self, purpose: str) -> "Folder":
+        """The folder ``<path>.<purpose>`` next to this one, for records that must outlive its replacement."""
+        return Folder(self.spark, f"{self.path.rstrip('/')}.{purpose}")
+
+    @property
+    def uri(self) -> str:
+        """The absolute, percent-encoded form, in which Spark reports the files that it reads."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toUri().toString().rstrip("/")
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of this name."""
+        file_system, path = (self / name)._locate()
+        return file_system.exists(path)
+
+    def subfolders(self) -> list[str]:
+        """The sorted names of the subfolders, without those that Spark treats as hidden."""
+        names = (status.getPath().getName() for status in self._glob("*") if status.isDirectory())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names, without their folders, of everything that matches a glob pattern."""
+        return sorted(status.getPath().getName() for status in self._glob(pattern))
+
+    def write_text(self, name: str, text: str = "") -> None:
+        """Create or replace a small file, and the folder too if it is missing."""
+        file_system, path = (self / name)._locate()
+        stream = file_system.create(path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        file_system, path = (self / name)._locate()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def new_subfolder(self, label: str = "") -> "OwnFolder":
+        """A subfolder with a name that was never used before."""
+        return OwnFolder(self.spark, (self / f"{label}{new_run_id()}").path)
+
+    def _locate(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _glob(self, pattern: str) -> list:
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        file_system, path = (Folder(self.spark, literal) / pattern)._locate()
+        return list(file_system.globStatus(path) or [])
+
+
+class OwnFolder(Folder):
+    """A folder that this run named itself through ``new_subfolder``: the only kind that may be removed."""
+
+    def remove(self) -> None:
+        """Delete the folder and everything in it."""
+        file_system, path = self._locate()
+        file_system.delete(path, True)
