@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.cleansing import steps
-from ordersift.cleansing.rules import first_failed_stage
+from ordersift.cleansing.rules import first_failed_stage, with_verdict
 from ordersift.functions.hashing import row_hash
 from ordersift.functions.text import quote_name
 from ordersift.schema import ARRIVAL_ORDER, ORDER_COLUMNS
@@ -28,14 +28,13 @@ def check_order_columns(columns: Sequence[str]) -> None:
         raise MissingColumnsError(f"The input lacks these order columns: {', '.join(missing)}")
 
 
+def _tidy(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return raw.transform(steps.trim_strings, cols).transform(steps.nullify_sentinels, cols).transform(steps.lower_case)
+
+
 def normalize_text(raw: DataFrame, cols: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Trim the text columns ``cols``, turn null markers into nulls and standardise letter case."""
-    return (
-        raw.transform(steps.trim_strings, cols)
-        .transform(steps.nullify_sentinels, cols)
-        .transform(steps.title_case)
-        .transform(steps.lower_case)
-    )
+    return steps.title_case(_tidy(raw, cols))
 
 
 def cast_numbers(raw: DataFrame) -> DataFrame:
@@ -50,9 +49,9 @@ def parse_orders(raw: DataFrame, cols: Sequence[str] = ORDER_COLUMNS) -> DataFra
 
 def judge_orders(raw: DataFrame, cols: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Parse every row and add ``failed_stage``: the first validation stage that it fails, or null."""
-    # The verdict comes out of a generator because filters do not move below one. Otherwise Spark would push a
-    # filter on it down to the scan, together with a second copy of all the parsing.
-    return parse_orders(raw, cols).withColumn("failed_stage", F.explode(F.array(first_failed_stage())))
+    parsed = _tidy(raw, cols).transform(steps.normalize_dates).transform(cast_numbers)
+    # Title case is the dearest step and no rule depends on it. Coming last, it is pruned from plans that only count.
+    return steps.title_case(with_verdict(parsed, "failed_stage", first_failed_stage()))
 
 
 def survivors(judged: DataFrame) -> DataFrame:

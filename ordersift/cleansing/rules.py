@@ -75,22 +75,35 @@ def failed_columns() -> Column:
     return names_where({rule.column: rule.broken for rule in ORDER_RULES})
 
 
+def with_verdict(df: DataFrame, name: str, verdict: Column) -> DataFrame:
+    """Add a column to filter on, such that the values it judges are still parsed only once.
+
+    Spark pushes a filter down to the scan and gives it a copy of the parsing for every mention of a parsed column.
+    It cannot push one below the generator that makes its column, so the verdict comes out of a generator.
+    """
+    return df.withColumn(name, F.explode(F.array(verdict)))
+
+
+def _keep(df: DataFrame, condition: Column) -> DataFrame:
+    return with_verdict(df, "_keep", condition).filter("_keep").drop("_keep")
+
+
 def require_fields(df: DataFrame, cols: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Keep the rows in which none of the text columns is null or empty."""
-    return df.filter(reduce(and_, (is_filled(F.col(name)) for name in cols), F.lit(True)))
+    return _keep(df, reduce(and_, (is_filled(F.col(name)) for name in cols), F.lit(True)))
 
 
 def validate_email(df: DataFrame, col: str = "email", allow_null: bool = True) -> DataFrame:
     """Keep the rows with a well-formed address and, unless told otherwise, those without one."""
     test = is_acceptable_email if allow_null else is_email
-    return df.filter(test(F.col(col)))
+    return _keep(df, test(F.col(col)))
 
 
 def filter_range(df: DataFrame, col: str = "quantity", above: float = 0, at_most: float = MAX_QUANTITY) -> DataFrame:
     """Keep the rows whose number is above ``above`` and at most ``at_most``."""
-    return df.filter(is_in_range(F.col(col), above, at_most))
+    return _keep(df, is_in_range(F.col(col), above, at_most))
 
 
 def filter_positive(df: DataFrame, col: str = "unit_price") -> DataFrame:
     """Keep the rows whose number is above zero."""
-    return df.filter(is_positive(F.col(col)))
+    return _keep(df, is_positive(F.col(col)))

@@ -18,7 +18,10 @@ BROKEN = {
     "unit_price": "coalesce(unit_price, 0) <= 0",
     "country": "coalesce(country, '') = ''",
 }
-_LACKS_REQUIRED = " OR ".join(BROKEN[name] for name in ("order_id", "customer_name", "order_date", "product", "country"))
+_REQUIRED = ("order_id", "customer_name", "order_date", "product", "country")
+_LACKS_REQUIRED = " OR ".join(BROKEN[name] for name in _REQUIRED)
+_NAMES_IF_BROKEN = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in BROKEN.items())
+FAILED_COLUMNS = f"concat_ws(',', {_NAMES_IF_BROKEN})"
 
 
 def _replaced(rows: str, columns: Sequence[str], expression: Callable[[str], str]) -> str:

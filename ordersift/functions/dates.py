@@ -60,18 +60,19 @@ class DateFormat:
         return self.layout.format(year=f"({_YEAR})", month=f"({month})", day=f"({_ONE_OR_TWO_DIGITS})")
 
 
+DAY_FIRST = DateFormat("d/m/y", "{day}/{month}/{year}")
+MONTH_FIRST = DateFormat("m/d/y", "{month}/{day}/{year}")
+
 # The formats accepted for order dates, in the order in which they are tried. Numeric dates are never month-first.
 ORDER_DATE_FORMATS = (
     DateFormat("y-m-d", "{year}-{month}-{day}"),
-    DateFormat("d/m/y", "{day}/{month}/{year}"),
+    DAY_FIRST,
     DateFormat("y/m/d", "{year}/{month}/{day}"),
     DateFormat("mon d y", r"{month}\s+{day}\s+{year}", MONTH_ABBREVIATIONS),
     DateFormat("month d y", r"{month}\s+{day}\s+{year}", MONTH_NAMES),
     DateFormat("d-m-y", "{day}-{month}-{year}"),
 )
 
-MONTH_FIRST = DateFormat("m/d/y", "{month}/{day}/{year}")
-
 
 def _year_month_day(text: Column, formats: Sequence[DateFormat]) -> Column:
     """The text's parts rearranged as ``year-month-day`` in a single match; all three are empty if no format fits."""

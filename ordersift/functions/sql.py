@@ -48,7 +48,8 @@ def parsed_date(text: str, *formats: str) -> str:
 
 
 def iso_date(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} > '0001' THEN try_cast({text} AS DATE) END"
+    has_shape = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d')"
+    return f"CASE WHEN {has_shape} AND {text} > '0001' THEN try_cast({text} AS DATE) END"
 
 
 def parsed_integer(text: str) -> str:
@@ -75,8 +76,8 @@ def inferred_type(value: str) -> str:
         "date": f"{iso_date(value)} IS NOT NULL",
         "boolean": f"lower({value}) IN ('true', 'false')",
     }
-    branches = " ".join(f"WHEN bool_and({test}) FILTER ({value} IS NOT NULL) THEN '{name}'" for name, test in tests.items())
-    return f"CASE {branches} ELSE 'string' END"
+    branches = (f"WHEN bool_and({test}) FILTER ({value} IS NOT NULL) THEN '{name}'" for name, test in tests.items())
+    return f"CASE {' '.join(branches)} ELSE 'string' END"
 
 
 REVENUE = to_cents("sum(order_total)")

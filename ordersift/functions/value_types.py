@@ -36,6 +36,6 @@ def _fitting_types(value: Column) -> Column:
 
 
 def inferred_type(value: Column) -> Column:
-    """Aggregate: the name of the first type that holds every non-null value; ``string`` if none does or all are null."""
+    """Aggregate: the first type that holds every non-null value; ``string`` if none does or all are null."""
     common = F.bit_and(_fitting_types(value))
     return F.coalesce(*(F.when(common.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()), F.lit("string"))

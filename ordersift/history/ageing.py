@@ -20,7 +20,7 @@ def days_until_landing() -> Column:
 
 
 def arrival_lag(feed: DataFrame, late_after_days: int = 30) -> DataFrame:
-    """For each landing month, how many days its new orders took to arrive, with the exact median and 95th percentile."""
+    """For each landing month, the days that its new orders took to arrive: exact median and 95th percentile."""
     lag, orders = F.col("lag"), F.col("count")
     first = order_versions(feed).groupBy("order_id").agg(F.min(F.struct(*ARRIVAL_ORDER, "order_date")).alias("first"))
     histogram = (
@@ -30,7 +30,8 @@ def arrival_lag(feed: DataFrame, late_after_days: int = 30) -> DataFrame:
     )
     # A month has at most one row per calendar day here, however many orders it has.
     month = Window.partitionBy("landing_month")
-    ranked = histogram.withColumns({"through": F.sum(orders).over(month.orderBy(lag)), "all": F.sum(orders).over(month)})
+    total = F.sum(orders)
+    ranked = histogram.withColumns({"through": total.over(month.orderBy(lag)), "all": total.over(month)})
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(100 * F.col("through") >= percent * F.col("all"), lag))

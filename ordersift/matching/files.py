@@ -18,17 +18,18 @@ _LOG_SKETCH_SIZE = 10
 
 def reuploaded_files(feed: DataFrame) -> DataFrame:
     """The files whose content equals that of an earlier file, with the first file that had it."""
-    rows = feed.groupBy("object_key", row_digest(ORDER_COLUMNS).alias("digest")).agg(F.min("landed_at").alias("landed_at"))
+    digested = feed.withColumn("digest", row_digest(ORDER_COLUMNS))
+    earliest = F.min("landed_at").alias("landed_at")
     files = store(
-        rows.groupBy("object_key").agg(
-            F.min("landed_at").alias("landed_at"),
-            F.count("*").alias("distinct_rows"),
-            _set_digest(F.col("digest")).alias("content"),
-        )
+        digested.groupBy("object_key", "digest")
+        .agg(earliest)
+        .groupBy("object_key")
+        .agg(earliest, F.count("*").alias("distinct_rows"), _set_digest(F.col("digest")).alias("content"))
     ).rows
+    first_file = F.min_by("object_key", F.struct("landed_at", "object_key"))
     repeated = (
         files.groupBy("content", "distinct_rows")
-        .agg(F.min(F.struct("landed_at", "object_key"))["object_key"].alias("original_key"), F.count("*").alias("files"))
+        .agg(first_file.alias("original_key"), F.count("*").alias("files"))
         .filter(F.col("files") > 1)
     )
     return (

@@ -45,7 +45,8 @@ PRODUCT_SPELLING_GROUPS = f"""
         UNION
         SELECT product, product_rows, b, b_rows FROM reach JOIN links ON other = a
     )
-    SELECT product, product_rows, first(other ORDER BY other_rows DESC, other) AS canonical_product, count(*) AS spellings
+    SELECT product, product_rows, first(other ORDER BY other_rows DESC, other) AS canonical_product,
+        count(*) AS spellings
     FROM reach
     GROUP BY ALL
 """

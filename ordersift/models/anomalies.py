@@ -32,9 +32,9 @@ def score_unusual_orders(feed: DataFrame, history: DataFrame) -> DataFrame:
     rows = _with_amount_surprises(rows, history)
 
     surprises = {name: F.col(f"{name}_surprise") for name in (*_HABITS, *_LEAST_SPREAD)}
-    score = F.round(sum(surprises.values()), 6)
-    largest = F.greatest(*(F.struct(value.alias("nats"), F.lit(name).alias("name")) for name, value in surprises.items()))
-    scored = rows.select(*shown, score.alias("score"), largest["name"].alias("main_reason"), (-score).alias("normality"))
+    reasons = (F.struct(nats.alias("nats"), F.lit(name).alias("name")) for name, nats in surprises.items())
+    score, reason = F.round(sum(surprises.values()), 6), F.greatest(*reasons)["name"]
+    scored = rows.select(*shown, score.alias("score"), reason.alias("main_reason"), (-score).alias("normality"))
     ranked = OrderedGroups.of(scored, [], ["normality", *ORIGIN_COLUMNS]).with_running_total("rank", F.lit(1))
     return ranked.rows.select(*shown, "score", "main_reason", "rank")
 
@@ -48,14 +48,15 @@ def _with_habit_surprise(rows: DataFrame, history: DataFrame, column: str) -> Da
     own = store(history.groupBy("customer_name", column).agg(F.count("*").alias("own_rows")))
     customers = own.rows.groupBy("customer_name").agg(F.sum("own_rows").alias("all_rows"), F.count("*").alias("kinds"))
     values = store(own.rows.groupBy(column).agg(F.sum("own_rows").alias("value_rows")))
-    total, weighted_logs = values.rows.agg(F.sum("value_rows"), F.sum(F.col("value_rows") * F.log("value_rows"))).first()
+    value_rows = F.col("value_rows")
+    total, weighted_logs = values.rows.agg(F.sum(value_rows), F.sum(value_rows * F.log(value_rows))).first()
     if not total:
         return rows.withColumn(f"{column}_surprise", F.lit(0.0))
     entropy = F.log(F.lit(total)) - weighted_logs / total
 
     found = lookup(lookup(lookup(rows, own, ["customer_name", column]), customers, "customer_name"), values, column)
     kinds = F.coalesce("kinds", F.lit(1))
-    general_chance = F.coalesce("value_rows", F.lit(0.5)) / total
+    general_chance = F.coalesce(value_rows, F.lit(0.5)) / total
     chance = (F.zeroifnull("own_rows") + kinds * general_chance) / (F.zeroifnull("all_rows") + kinds)
     return found.select(*rows.columns, F.greatest(-F.log(chance) - entropy, F.lit(0.0)).alias(f"{column}_surprise"))
 

@@ -88,9 +88,9 @@ def _country_patterns(history: DataFrame) -> DataFrame:
     later_weeks = Window.partitionBy("country").orderBy("weeks_ago").rangeBetween(Window.unboundedPreceding, -1)
     is_needed = _within(_LEVEL_WEEKS) & (F.zeroifnull(F.sum("orders").over(later_weeks)) < _LEVEL_ORDERS)
     level_orders = _orders_where(F.col("is_needed"))
-    level_weeks = F.when(level_orders >= _LEVEL_ORDERS, F.max(F.when(F.col("is_needed"), F.col("weeks_ago")))).otherwise(
-        F.least(F.max("weeks_ago"), F.lit(_LEVEL_WEEKS))
-    )
+    weeks_needed = F.max(F.when(F.col("is_needed"), F.col("weeks_ago")))
+    weeks_available = F.least(F.max("weeks_ago"), F.lit(_LEVEL_WEEKS))
+    level_weeks = F.when(level_orders >= _LEVEL_ORDERS, weeks_needed).otherwise(weeks_available)
     return (
         history.withColumn("is_needed", is_needed)
         .groupBy("country")

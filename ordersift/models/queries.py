@@ -11,7 +11,7 @@ from ordersift.sources.tables import load_archive, load_feed, load_raw_orders
 
 log = logging.getLogger(__name__)
 
-DEFAULT_TRAINING_END = datetime(2025, 11, 1)
+TRAINING_END = datetime(2025, 11, 1)
 
 
 def _reported(subject: str, predictions: Predictions) -> DataFrame:
@@ -29,12 +29,12 @@ def fit_quantity_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantity_limits.fit_quantity_limits(load_raw_orders(spark, data_dir))
 
 
-def predict_missing_status(spark: SparkSession, data_dir: str, train_before: datetime = DEFAULT_TRAINING_END) -> DataFrame:
+def predict_missing_status(spark: SparkSession, data_dir: str, train_before: datetime = TRAINING_END) -> DataFrame:
     """The likely status of the valid rows that have none or landed after training."""
     return _reported("Status", status.predict_missing_status(load_feed(spark, data_dir), train_before))
 
 
-def estimate_missing_price(spark: SparkSession, data_dir: str, train_before: datetime = DEFAULT_TRAINING_END) -> DataFrame:
+def estimate_missing_price(spark: SparkSession, data_dir: str, train_before: datetime = TRAINING_END) -> DataFrame:
     """The likely price of the rows that have no usable one or landed after training."""
     return _reported("Price", price.estimate_missing_price(load_feed(spark, data_dir), train_before))
 

@@ -19,7 +19,8 @@ def segment_customers(orders: DataFrame, as_of: date, segments: int = 5, seed: i
 
     Segments are numbered from 0 in the order of their typical revenue, so that they keep their meaning between runs.
     """
-    dated = orders.withColumn("day", order_day()).filter(is_finite_positive(F.col("order_total")) & (F.col("day") < as_of))
+    paid = orders.filter(is_finite_positive(F.col("order_total")))
+    dated = paid.withColumn("day", order_day()).filter(F.col("day") < as_of)
     customers = store(
         dated.groupBy("customer_name").agg(
             F.datediff(F.lit(as_of), F.max("day")).alias("recency_days"),

@@ -45,10 +45,11 @@ class StatusModel:
         by_age = store(commonest("age"))
         own_votes = F.max("count")
         usual_votes = F.sum(F.when(F.col("known_status") == F.col("usual_status"), F.col("count")).otherwise(0))
+        lead = (own_votes - usual_votes) / F.sqrt(own_votes + usual_votes)
         exceptions = (
             lookup(counts, by_age, "age")
             .groupBy("age", "country")
-            .agg(winner.alias("local_status"), ((own_votes - usual_votes) / F.sqrt(own_votes + usual_votes)).alias("lead"))
+            .agg(winner.alias("local_status"), lead.alias("lead"))
             .filter(F.col("lead") > _REQUIRED_LEAD)
             .drop("lead")
         )

@@ -30,7 +30,9 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     while remaining.count:
         names = _merged_names(remaining.rows, seed=len(renamings))
         renamings.append(names)
-        remaining = _store_both_ways(_renamed(_renamed(remaining.rows, "a", names), "b", names))
+        contracted = _store_both_ways(_renamed(_renamed(remaining.rows, "a", names), "b", names))
+        remaining.discard()
+        remaining = contracted
     if not renamings:
         return remaining.rows.toDF("node", "group")
     # Composing from the last, smallest renaming backwards reads the largest one only once.

@@ -14,18 +14,21 @@ DEFAULT_HOT_ROWS = 100_000
 # A key that misses this list holds under a ten-thousandth of the rows, and is processed in full like any other.
 MAX_HOT_KEYS = 10_000
 
+# Splits are hashed to tasks, and it takes several for each task to load them all evenly.
+_SPLITS_PER_TASK = 8
+
 KEY_HASH = "_key_hash"
 SPLITS = "_splits"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the heaviest keys, each with the number of tasks over which to split it.
+    """The hashes of the heaviest keys, each with the number of parts into which to split it.
 
     The result is two numbers for at most ``MAX_HOT_KEYS`` keys, so it can always be broadcast.
     """
     spark = rows.sparkSession
     rows_per_task = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    splits = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(shuffle_partitions(spark)))
+    splits = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_SPLITS_PER_TASK * shuffle_partitions(spark)))
     return (
         rows.groupBy(row_hash(keys).alias(KEY_HASH))
         .count()

@@ -39,8 +39,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     splits = F.coalesce(SPLITS, F.lit(1))
     # The partition id separates rows that are exact copies. Unlike a random salt, it is the same in a retried task.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), splits)
-    spread = mark_hot(rows, keys, hot).withColumn(_SALT, salt).drop(KEY_HASH, SPLITS)
-    copied = mark_hot(table, keys, hot).withColumn(_SALT, F.explode(F.sequence(F.lit(0), splits - 1)))
+    spread = mark_hot(rows, keys, hot.rows).withColumn(_SALT, salt).drop(KEY_HASH, SPLITS)
+    copied = mark_hot(table, keys, hot.rows).withColumn(_SALT, F.explode(F.sequence(F.lit(0), splits - 1)))
     return spread.join(copied.drop(KEY_HASH, SPLITS).hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 

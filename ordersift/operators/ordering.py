@@ -33,6 +33,21 @@ def heaviest(value: str, weight: str) -> Column:
     return F.min(F.when(F.isnotnull(value), F.struct(-F.col(weight), value)))[value]
 
 
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Partition the rows by a slice number: consecutive ranges for the hot keys, and a hash for all others.
+
+    Only the rows of hot keys keep their key hash.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    marked = mark_hot(rows, keys, hot)
+    ranges = marked.filter(F.isnotnull(SPLITS)).repartitionByRange(partitions, *keys, *order)
+    # Range bounds come from a sample, so the slices are stored to make every later step see the same ones.
+    sliced = store(ranges.withColumn(_SLICE, F.spark_partition_id())).rows
+    whole = marked.filter(F.isnull(SPLITS)).withColumn(_SLICE, F.pmod(KEY_HASH, F.lit(partitions)).cast("int"))
+    both = sliced.unionByName(whole.drop(KEY_HASH), allowMissingColumns=True)
+    return both.drop(SPLITS).repartitionById(partitions, _SLICE)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Window functions that do not put a hot group into one task.
@@ -53,15 +68,7 @@ class OrderedGroups:
             return cls.of(df.withColumn(_ONE_GROUP, F.lit(True)), [_ONE_GROUP], order)
         rows = store(df).rows
         hot = store(hot_keys(rows, keys))
-        if hot.count:
-            marked = mark_hot(rows, keys, hot.rows)
-            ranges = marked.filter(F.isnotnull(SPLITS)).repartitionByRange(
-                shuffle_partitions(df.sparkSession), *keys, *order
-            )
-            # Range bounds come from a sample, so the slices are stored to make every later step see the same ones.
-            slices = store(ranges.withColumn(_SLICE, F.spark_partition_id())).rows
-            rows = slices.unionByName(marked.filter(F.isnull(SPLITS)), allowMissingColumns=True).drop(SPLITS)
-        return cls(rows, tuple(keys), tuple(order), hot.count > 0)
+        return cls(_slice(rows, keys, order, hot.rows) if hot.count else rows, tuple(keys), tuple(order), hot.count > 0)
 
     @property
     def rows(self) -> DataFrame:
@@ -120,7 +127,7 @@ class OrderedGroups:
         carry = (over_slices or over_rows)(F.col(_CARRY), Window.partitionBy(*self._keys).orderBy(_SLICE))
         # Slices are consecutive ranges, so there are fewer summaries than hot keys plus shuffle partitions.
         carried = (
-            self._sliced.filter(F.isnotnull(_SLICE))
+            self._sliced.filter(F.isnotnull(KEY_HASH))
             .groupBy(*self._keys, KEY_HASH, _SLICE)
             .agg(summary.alias(_CARRY))
             .select(KEY_HASH, _SLICE, carry.alias(_CARRY))
@@ -136,6 +143,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
     """
     histogram = df.groupBy(*keys, value).agg(F.count("*").alias("weight"))
     weight, through, total = F.col("weight"), F.col("through"), F.col("total")
-    counted = OrderedGroups.of(histogram, keys, [value]).with_running_total("through", weight).with_total("total", weight)
+    ascending = OrderedGroups.of(histogram, keys, [value])
+    counted = ascending.with_running_total("through", weight).with_total("total", weight)
     middle = counted.rows.filter((2 * through >= total) & (2 * (through - weight) <= total))
     return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))

@@ -28,6 +28,11 @@ class Stored:
     rows: DataFrame
     count: int
     size_bytes: int
+    _folder: OwnFolder
+
+    def discard(self) -> None:
+        """Free the files early, once nothing that is still to be computed reads them."""
+        self._folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -75,9 +80,9 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
 def store(df: DataFrame) -> Stored:
     """Compute the DataFrame once and keep it as a scratch table, measuring it on the way."""
     spark = df.sparkSession
-    path = scratch_folder(spark).path
+    folder = scratch_folder(spark)
     row_bytes = sum(_value_bytes(F.col(quote_name(field.name)), field.dataType) for field in df.schema)
     measured = Observation()
-    df.observe(measured, F.count("*").alias("count"), F.sum(row_bytes).alias("bytes")).write.parquet(path)
+    df.observe(measured, F.count("*").alias("count"), F.sum(row_bytes).alias("bytes")).write.parquet(folder.path)
     totals = measured.get
-    return Stored(spark.read.schema(df.schema).parquet(path), totals["count"], totals["bytes"] or 0)
+    return Stored(spark.read.schema(df.schema).parquet(folder.path), totals["count"], totals["bytes"] or 0, folder)

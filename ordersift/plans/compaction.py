@@ -13,10 +13,10 @@ from ordersift.plans.run_log import recorded_run
 from ordersift.sources.published import files_by_status, has_status, read_partitioned
 from ordersift.sources.rewrite import FILE_NUMBER, finish_interrupted_rewrite, rewrite_in_place
 
-TARGET_FILE_BYTES = 256 * 1024**2
+TARGET_FILE_BYTES = 128 * 1024**2
 
 
-def compact_output(spark: SparkSession, folder: str, target_file_bytes: int = TARGET_FILE_BYTES) -> dict[str | None, int]:
+def compact_output(spark: SparkSession, folder: str, file_bytes: int = TARGET_FILE_BYTES) -> dict[str | None, int]:
     """Rewrite the statuses that have more files than their size calls for, and return their planned file counts.
 
     Each new file is written by a task of its own, so a dominant status is spread over the cluster while a small
@@ -26,7 +26,7 @@ def compact_output(spark: SparkSession, folder: str, target_file_bytes: int = TA
         finish_interrupted_rewrite(spark, folder)
         planned = {}
         for status, files, size_bytes in files_by_status(spark, folder).collect():
-            if files > (needed := math.ceil(size_bytes / target_file_bytes)):
+            if files > (needed := math.ceil(size_bytes / file_bytes)):
                 planned[status] = needed
         if planned:
             _rewrite(spark, folder, planned)
@@ -46,7 +46,6 @@ def _rewrite(spark: SparkSession, folder: str, planned: dict[str | None, int]) -
         F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"),
     )
     file_number = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
-    numbered = lookup(placed, spark.createDataFrame(pa.Table.from_pylist(ranges)), "_status", "inner")
-    rewrite_in_place(
-        numbered.select(*map(quote_name, rows.columns), file_number.alias(FILE_NUMBER)), folder, keep_other_statuses=True
-    )
+    ranged = lookup(placed, spark.createDataFrame(pa.Table.from_pylist(ranges)), "_status", "inner")
+    numbered = ranged.select(*map(quote_name, rows.columns), file_number.alias(FILE_NUMBER))
+    rewrite_in_place(numbered, folder, keep_other_statuses=True)

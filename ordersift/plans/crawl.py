@@ -76,6 +76,17 @@ def crawl_raw_folders(
     return crawled
 
 
+def describe_crawl(spark: SparkSession, tables: Sequence[CrawledTable]) -> DataFrame:
+    """One row per crawled table and column, with the table's row count."""
+    columns = [
+        (table.name, ordinal, field.name, field.dataType.simpleString(), table.row_count)
+        for table in tables
+        for ordinal, field in enumerate(table.schema, start=1)
+    ]
+    schema = "table_name string, ordinal int, column_name string, data_type string, row_count bigint"
+    return spark.createDataFrame(columns, schema)
+
+
 def crawl_csv_folder(
     database: Database, folder: str, table: str, csv_options: Mapping[str, str] | None = None
 ) -> CrawledTable | None:
@@ -101,7 +112,8 @@ def crawl_csv_folder(
 
 def _commonest_header(spark: SparkSession, folder: str) -> list[str] | None:
     headers = file_headers(scan_lines(spark, folder)).filter(F.isnotnull("header_text"))
-    votes = headers.groupBy("names").agg(F.count("*").alias("files"), F.min(decode_path(F.col("object_key"))).alias("first"))
+    first_key = F.min(decode_path(F.col("object_key")))
+    votes = headers.groupBy("names").agg(F.count("*").alias("files"), first_key.alias("first"))
     winner = votes.orderBy(F.desc("files"), "first").first()
     return winner["names"] if winner else None
 

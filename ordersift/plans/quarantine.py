@@ -27,4 +27,5 @@ def cleanse_with_quarantine(
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected rows, with their origin, their reasons and their raw values."""
-    return read_partitioned(spark, folder, schema=None).select(*ORIGIN_COLUMNS, "stage", "failed_columns", *ORDER_COLUMNS)
+    rejects = read_partitioned(spark, folder, schema=None)
+    return rejects.select(*ORIGIN_COLUMNS, "stage", "failed_columns", *ORDER_COLUMNS)

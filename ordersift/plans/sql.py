@@ -1,6 +1,6 @@
 """DuckDB statements that say independently what the jobs leave behind."""
 
-from ordersift.cleansing.sql import AUDIT_COLUMNS, BROKEN, NINE
+from ordersift.cleansing.sql import AUDIT_COLUMNS, FAILED_COLUMNS, NINE
 from ordersift.functions.sql import REVENUE
 from ordersift.history.sql import LATEST_ORDER_VERSIONS
 from ordersift.quality.sql import ROW_OUTCOMES
@@ -8,10 +8,9 @@ from ordersift.reports.sql import TOP_COUNTRIES, revenue_by_status
 from ordersift.schema import PUBLISHED_SCHEMA
 from ordersift.sources.sql import PUBLISHED_ARCHIVE, as_published
 
-_FAILED_COLUMNS = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in BROKEN.items())
 QUARANTINED_ROWS = f"""
     SELECT object_key, line_no, stage,
-        CASE WHEN stage <> 'duplicates' THEN concat_ws(',', {_FAILED_COLUMNS}) END AS failed_columns, raw.*
+        CASE WHEN stage <> 'duplicates' THEN {FAILED_COLUMNS} END AS failed_columns, raw.*
     FROM ({ROW_OUTCOMES})
     WHERE stage IS NOT NULL
 """

@@ -27,11 +27,11 @@ def quality_funnel(raw: DataFrame) -> DataFrame:
     """The rows that enter, fail and leave each stage. A row is charged only to the first stage that it fails."""
     drops, rows_in, rows = stage_drops(), raw_row_count(), {}
     for number, stage in enumerate(STAGES, start=1):
-        rows_out = rows_in - drops[stage]
-        rows[stage] = {"stage_no": F.lit(number), "rows_in": rows_in, "rows_dropped": drops[stage], "rows_out": rows_out}
-        rows_in = rows_out
+        rows[stage] = {"stage_no": F.lit(number), "rows_in": rows_in, "rows_dropped": drops[stage]}
+        rows_in = rows_in - drops[stage]
     funnel = labelled_totals(judge_orders(count_copies(raw)), "stage", rows)
-    return funnel.select("stage_no", "stage", "rows_in", "rows_dropped", "rows_out")
+    rows_out = F.col("rows_in") - F.col("rows_dropped")
+    return funnel.select("stage_no", "stage", "rows_in", "rows_dropped", rows_out.alias("rows_out"))
 
 
 def run_summary(raw: DataFrame) -> DataFrame:
@@ -75,7 +75,8 @@ def rejected_revenue(raw: DataFrame) -> DataFrame:
     Rows are reduced to one per order id, which says whether the order survived; no join is needed.
     """
     total = F.col("order_total")
-    judged = judge_orders(dedup_exact(raw)).withColumn("value", F.when(passes_stage("numerics") & is_finite(total), total))
+    is_priced = passes_stage("numerics") & is_finite(total)
+    judged = judge_orders(dedup_exact(raw)).withColumn("value", F.when(is_priced, total))
 
     def dropped_at(stage: str) -> Column:
         here = F.col("failed_stage") == stage

@@ -1,15 +1,11 @@
-"""Quality by landed file and by day, to trace dirt back to where it came from."""
+"""Quality by landed file, by uploader and by day, to trace dirt back to where it came from."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.cleansing.orders import first_arrivals, judge_orders
 from ordersift.cleansing.rules import VALIDATION_STAGES
-from ordersift.functions.dates import MONTH_FIRST, format_name, parse_date
-from ordersift.functions.text import is_filled, is_null_marker
-from ordersift.sources.notices import is_watched, triggers
-
-_DAY_FIRST_FORMATS = ("d/m/y", "d-m-y")
+from ordersift.sources.notices import creations, is_watched, triggers
 
 
 def outcome_counts(valid_name: str) -> dict[str, Column]:
@@ -27,14 +23,28 @@ def file_quality_scorecard(feed: DataFrame) -> DataFrame:
     outcomes = outcome_counts("clean_rows")
     judged = judge_orders(first_arrivals(feed)).groupBy("object_key").agg(*outcomes.values())
     files = feed.groupBy("object_key").agg(F.count("*").alias("raw_rows")).join(judged, "object_key", "left").fillna(0)
-    original_rows = sum(F.col(name) for name in outcomes)
-    return files.select(
-        "object_key",
-        "raw_rows",
-        (F.col("raw_rows") - original_rows).alias("duplicate_rows"),
-        *outcomes,
-        F.try_divide(original_rows - F.col("clean_rows"), original_rows).alias("reject_rate"),
-    )
+    duplicates = F.col("raw_rows") - sum(F.col(name) for name in outcomes)
+    counts = files.select("object_key", "raw_rows", duplicates.alias("duplicate_rows"), *outcomes)
+    return counts.withColumn("reject_rate", _reject_rate())
+
+
+def uploader_quality(feed: DataFrame, notices: DataFrame) -> DataFrame:
+    """The file scorecards added up by uploader, to know whom to ask for better files.
+
+    A file belongs to the uploader of the first notice that names one; files without any form the null group.
+    """
+    named = creations(notices).filter(F.isnotnull("uploader"))
+    first_notice = F.struct("sent_at", "notice_id", "record_no")
+    owners = named.groupBy("object_key").agg(F.min_by("uploader", first_notice).alias("uploader"))
+    files = file_quality_scorecard(feed).join(owners, "object_key", "left")
+    counts = [name for name in files.columns if name.endswith("_rows")]
+    totals = files.groupBy("uploader").agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in counts))
+    return totals.withColumn("reject_rate", _reject_rate())
+
+
+def _reject_rate() -> Column:
+    originals = F.col("raw_rows") - F.col("duplicate_rows")
+    return F.try_divide(originals - F.col("clean_rows"), originals)
 
 
 def daily_reject_rates(feed: DataFrame, baseline_days: int = 28, alert_factor: float = 2.0) -> DataFrame:
@@ -59,25 +69,6 @@ def daily_reject_rates(feed: DataFrame, baseline_days: int = 28, alert_factor: f
     return rates.filter(F.isnotnull("raw_rows"))
 
 
-def date_format_usage(feed: DataFrame) -> DataFrame:
-    """The date formats in each file, with the day-first dates that would be another date if read month-first."""
-    text, day, shape = F.col("order_date"), F.col("day"), F.col("date_format")
-    is_missing = ~is_filled(F.trim(text)) | is_null_marker(F.trim(text))
-    date_format = (
-        F.when(day.isNotNull(), format_name(text))
-        .when(parse_date(text, [MONTH_FIRST]).isNotNull(), MONTH_FIRST.name)
-        .when(is_missing, "missing")
-        .otherwise("unparsed")
-    )
-    is_ambiguous = shape.isin(*_DAY_FIRST_FORMATS) & (F.day(day) <= 12) & (F.day(day) != F.month(day))
-    return (
-        feed.withColumn("day", parse_date(text))
-        .withColumn("date_format", date_format)
-        .groupBy("object_key", "date_format")
-        .agg(F.count("*").alias("date_rows"), F.count_if(is_ambiguous).alias("ambiguous_rows"))
-    )
-
-
 def reconcile_arrivals(feed: DataFrame, notices: DataFrame) -> DataFrame:
     """Each landed or announced file with its rows, its triggers and a verdict on whether it started one run."""
     landed = feed.select("object_key", F.lit(True).alias("is_row"))

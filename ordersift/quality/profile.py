@@ -28,7 +28,10 @@ def column_profile(df: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     counts = df.unpivot([], df.columns, "column_name", "value").groupBy("column_name", "value").count()
-    return counts.groupBy("column_name").agg(
+    # A weightless row for each column keeps it in the profile of an empty table.
+    placeholders = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(df.columns)), F.lit(None), F.lit(0))
+    by_column = counts.union(placeholders).groupBy("column_name")
+    return by_column.agg(
         rows_where(value.isNull()).alias("null_rows"),
         rows_where(trimmed == "").alias("blank_rows"),
         rows_where(is_null_marker(trimmed)).alias("marker_rows"),
@@ -73,13 +76,12 @@ def approx_frequent_values(df: DataFrame, cols: Sequence[str], share: float = 0.
             *(F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked)).alias(name) for name in cols),
         )
     )
-    merged = lanes.agg(
-        F.sum("rows").alias("rows"),
-        *(F.call_function("approx_top_k_combine", F.col(name), F.lit(tracked)).alias(name) for name in cols),
-    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))
     return (
-        merged.unpivot("rows", list(cols), "column_name", "sketch")
+        lanes.unpivot("rows", list(cols), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
         .select("column_name", "rows", F.inline(top))
         .filter(F.isnotnull("item") & (F.col("count") >= 0.75 * share * F.col("rows")))
         .select("column_name", F.col("item").alias("value"), F.col("count").alias("approx_rows"))

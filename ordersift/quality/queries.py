@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.cleansing.orders import normalize_text
-from ordersift.quality import funnel, landings, profile, published, rejects
+from ordersift.quality import date_formats, funnel, landings, profile, published, rejects
 from ordersift.sources.tables import load_archive, load_feed, load_notices, load_raw_orders
 
 
@@ -37,11 +37,21 @@ def sample_rejects_for_review(spark: SparkSession, data_dir: str, seed: int = 0)
     return rejects.sample_rejects(load_feed(spark, data_dir), seed=seed)
 
 
+def reject_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders with a rejected row, and whether a valid row has put them right since."""
+    return rejects.reject_resolutions(load_feed(spark, data_dir))
+
+
 def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the rows of each landed file."""
     return landings.file_quality_scorecard(load_feed(spark, data_dir))
 
 
+def uploader_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the rows of each uploader."""
+    return landings.uploader_quality(load_feed(spark, data_dir), load_notices(spark, data_dir))
+
+
 def daily_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's share of invalid rows, with an alert where it is far above that of the weeks before."""
     return landings.daily_reject_rates(load_feed(spark, data_dir))
@@ -49,7 +59,12 @@ def daily_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_format_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date formats that each file uses."""
-    return landings.date_format_usage(load_feed(spark, data_dir))
+    return date_formats.date_format_usage(load_feed(spark, data_dir))
+
+
+def recover_month_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates that month-first files mean, where cleansing drops or misreads them."""
+    return date_formats.recover_month_first_dates(load_feed(spark, data_dir))
 
 
 def reconcile_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ordersift.cleansing.orders import first_arrivals, judge_orders, survivors
 from ordersift.cleansing.rules import DUPLICATES, failed_columns
+from ordersift.functions.text import is_filled
 from ordersift.operators.ordering import top_per_group
 from ordersift.operators.scratch import store
-from ordersift.schema import ORDER_COLUMNS, ORIGIN_COLUMNS
+from ordersift.schema import ARRIVAL_ORDER, ORDER_COLUMNS, ORIGIN_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -51,4 +52,29 @@ def sample_rejects(feed: DataFrame, per_stage: int = 20, seed: int = 0) -> DataF
     lottery = [F.xxhash64(F.lit(seed), *ORIGIN_COLUMNS), *ORIGIN_COLUMNS]
     drawn = top_per_group(rejects, ["stage"], lottery, per_stage, rank="sample_no")
     one_row_per_stage = rejects.groupBy("stage").agg(F.count("*").alias("stage_rows"))
-    return drawn.join(F.broadcast(one_row_per_stage), "stage").select("stage", "sample_no", *ORIGIN_COLUMNS, "stage_rows")
+    return drawn.select("stage", "sample_no", *ORIGIN_COLUMNS).join(F.broadcast(one_row_per_stage), "stage")
+
+
+def reject_resolutions(feed: DataFrame) -> DataFrame:
+    """For each order id with an invalid row, whether the sender still has to be asked about it.
+
+    ``outcome`` is ``resolved`` if a valid row arrived after the last invalid one, ``stale`` if only older rows are
+    valid, so that a change was lost, and ``missing`` if none is. Copies of earlier rows do not count.
+    """
+    arrival, reject, valid = F.struct(*ARRIVAL_ORDER), F.col("reject"), F.col("valid")
+    is_reject = F.isnotnull("failed_stage")
+    orders = judge_orders(first_arrivals(feed)).groupBy("order_id")
+    latest = orders.agg(
+        F.count_if(is_reject).alias("rejected_rows"),
+        F.max(F.when(is_reject, F.struct(arrival.alias("arrival"), failed_columns().alias("faults")))).alias("reject"),
+        F.max(F.when(~is_reject, arrival)).alias("valid"),
+    )
+    outcome = F.when(valid.isNull(), "missing").when(valid > reject["arrival"], "resolved").otherwise("stale")
+    return latest.filter(is_filled(F.col("order_id")) & reject.isNotNull()).select(
+        "order_id",
+        "rejected_rows",
+        reject["arrival"]["landed_at"].alias("last_rejected_at"),
+        reject["faults"].alias("failed_columns"),
+        valid["landed_at"].alias("last_valid_at"),
+        outcome.alias("outcome"),
+    )

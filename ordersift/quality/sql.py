@@ -1,10 +1,10 @@
 """DuckDB statements that say independently what the quality queries return."""
 
-from ordersift.cleansing.sql import BROKEN, CLEAN_ORDERS, NINE, judged, normalized
+from ordersift.cleansing.sql import BROKEN, CLEAN_ORDERS, FAILED_COLUMNS, NINE, judged, normalized
 from ordersift.functions import sql
 from ordersift.history.sql import COPY_NUMBER
 from ordersift.schema import ORDER_COLUMNS
-from ordersift.sources.sql import TRIGGERS, WATCHED
+from ordersift.sources.sql import CREATIONS, TRIGGERS, WATCHED
 
 _RAW_VALUES = f"struct_pack({NINE}) AS raw"
 _DISTINCT_ROWS = judged(f"SELECT DISTINCT {NINE}, {_RAW_VALUES} FROM raw_orders")
@@ -33,7 +33,8 @@ RUN_SUMMARY = f"""
 """
 
 _BROKEN_RULES = " + ".join(f"({test})::INTEGER" for test in BROKEN.values())
-RULE_VIOLATION_COUNTS = f"WITH parsed AS (SELECT *, {_BROKEN_RULES} AS broken FROM ({_DISTINCT_ROWS}))" + " UNION ALL ".join(
+_COUNTED_BREAKS = f"SELECT *, {_BROKEN_RULES} AS broken FROM ({_DISTINCT_ROWS})"
+RULE_VIOLATION_COUNTS = f"WITH parsed AS ({_COUNTED_BREAKS})" + " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS failing_rows, count(*) FILTER (broken = 1) AS only_failure_rows
     FROM parsed WHERE {test}
@@ -68,16 +69,45 @@ REJECTED_REVENUE = f"""
     GROUP BY stage
 """
 
-FILE_QUALITY_SCORECARD = f"""
-    SELECT object_key, count(*) AS raw_rows,
-        count(*) FILTER (stage = 'duplicates') AS duplicate_rows,
-        count(*) FILTER (stage = 'required') AS required_rows,
-        count(*) FILTER (stage = 'email') AS email_rows,
-        count(*) FILTER (stage = 'numerics') AS numerics_rows,
-        count(*) FILTER (stage IS NULL) AS clean_rows,
-        (required_rows + email_rows + numerics_rows) / nullif(raw_rows - duplicate_rows, 0) AS reject_rate
-    FROM ({ROW_OUTCOMES})
-    GROUP BY object_key
+_OUTCOME_COUNTS = """
+    count(*) AS raw_rows,
+    count(*) FILTER (stage = 'duplicates') AS duplicate_rows,
+    count(*) FILTER (stage = 'required') AS required_rows,
+    count(*) FILTER (stage = 'email') AS email_rows,
+    count(*) FILTER (stage = 'numerics') AS numerics_rows,
+    count(*) FILTER (stage IS NULL) AS clean_rows,
+    (required_rows + email_rows + numerics_rows) / nullif(raw_rows - duplicate_rows, 0) AS reject_rate
+"""
+
+FILE_QUALITY_SCORECARD = f"SELECT object_key, {_OUTCOME_COUNTS} FROM ({ROW_OUTCOMES}) GROUP BY object_key"
+
+UPLOADER_QUALITY = f"""
+    WITH owners AS (
+        SELECT object_key, first(uploader ORDER BY sent_at, notice_id, record_no) AS uploader
+        FROM ({CREATIONS})
+        WHERE uploader IS NOT NULL
+        GROUP BY object_key
+    )
+    SELECT uploader, count(DISTINCT object_key) AS files, {_OUTCOME_COUNTS}
+    FROM ({ROW_OUTCOMES}) LEFT JOIN owners USING (object_key)
+    GROUP BY uploader
+"""
+
+REJECT_RESOLUTIONS = f"""
+    WITH originals AS (
+        SELECT *, row_number() OVER (ORDER BY landed_at, object_key, line_no) AS place
+        FROM ({ROW_OUTCOMES})
+        WHERE copy_number = 1 AND order_id <> ''
+    )
+    SELECT order_id, count(stage) AS rejected_rows,
+        max(landed_at) FILTER (stage IS NOT NULL) AS last_rejected_at,
+        arg_max({FAILED_COLUMNS}, place) FILTER (stage IS NOT NULL) AS failed_columns,
+        max(landed_at) FILTER (stage IS NULL) AS last_valid_at,
+        CASE WHEN last_valid_at IS NULL THEN 'missing' WHEN arg_max(stage IS NULL, place) THEN 'resolved' ELSE 'stale'
+        END AS outcome
+    FROM originals
+    GROUP BY order_id
+    HAVING rejected_rows > 0
 """
 
 DAILY_REJECT_RATES = f"""
@@ -98,7 +128,7 @@ _FORMAT_NAMES = " ".join(
     f"WHEN {sql.parsed_date('order_date', notation)} IS NOT NULL THEN '{name}'"
     for name, notation in {**sql.STRPTIME_FORMATS, "m/d/y": "%m/%d/%Y"}.items()
 )
-CLASSIFIED_DATES = f"""
+_CLASSIFIED_DATES = f"""
     SELECT object_key, line_no, order_date, {sql.parsed_date("order_date")} AS parsed,
         CASE {_FORMAT_NAMES}
             WHEN upper(trim(coalesce(order_date, ''), ' ')) IN ('', 'NULL') THEN 'missing' ELSE 'unparsed'
@@ -111,10 +141,26 @@ DATE_FORMAT_USAGE = f"""
         count(*) FILTER (
             date_format IN ('d/m/y', 'd-m-y') AND day(parsed) <= 12 AND day(parsed) <> month(parsed)
         ) AS ambiguous_rows
-    FROM ({CLASSIFIED_DATES})
+    FROM ({_CLASSIFIED_DATES})
     GROUP BY ALL
 """
 
+MONTH_FIRST_DATES = f"""
+    WITH readings AS (
+        SELECT object_key, line_no, order_date AS raw_date,
+            {sql.parsed_date("order_date", "%d/%m/%Y")} AS read_date,
+            {sql.parsed_date("order_date", "%m/%d/%Y")} AS meant_date
+        FROM raw_orders
+    ), month_first AS (
+        SELECT object_key FROM readings
+        GROUP BY object_key
+        HAVING count(meant_date) FILTER (read_date IS NULL) > greatest(2, count(read_date) FILTER (meant_date IS NULL))
+    )
+    SELECT *, CASE WHEN read_date IS NULL THEN 'recovered' ELSE 'corrected' END AS repair
+    FROM readings SEMI JOIN month_first USING (object_key)
+    WHERE meant_date IS NOT NULL AND read_date IS DISTINCT FROM meant_date
+"""
+
 RECONCILED_ARRIVALS = f"""
     WITH files AS (
         SELECT object_key, coalesce(landed, 0) AS raw_rows, coalesce(announced, 0) AS triggers
@@ -130,7 +176,9 @@ RECONCILED_ARRIVALS = f"""
 
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""(
-    WITH top AS (SELECT {name} AS v, count(*) AS n FROM raw_orders WHERE v IS NOT NULL GROUP BY v ORDER BY n DESC, v LIMIT 1)
+    WITH top AS (
+        SELECT {name} AS v, count(*) AS n FROM raw_orders WHERE v IS NOT NULL GROUP BY v ORDER BY n DESC, v LIMIT 1
+    )
     SELECT '{name}' AS column_name,
         count(*) - count({name}) AS null_rows,
         count(*) FILTER (trim({name}, ' ') = '') AS blank_rows,
@@ -156,7 +204,8 @@ PUBLISHED_RULE_BREAKS = f"""
         count(*) FILTER (quantity NOT BETWEEN 1 AND 10000) AS bad_quantity,
         count(*) FILTER (unit_price <= 0) AS bad_price,
         count(*) FILTER (
-            isfinite(order_total) AND isfinite(quantity * unit_price) AND abs(order_total - quantity * unit_price) > 0.006
+            isfinite(order_total) AND isfinite(quantity * unit_price)
+            AND abs(order_total - quantity * unit_price) > 0.006
         ) AS wrong_total
     FROM ({_RENORMALIZED})
     GROUP BY ALL

@@ -38,9 +38,9 @@ def customer_summary(orders: DataFrame) -> DataFrame:
     distinct = orders.groupBy("customer_name").agg(
         F.count_distinct("order_id").alias("distinct_orders"), F.count_distinct("email").alias("emails")
     )
-    return totals.join(distinct, "customer_name").select(
-        "customer_name", "order_rows", "distinct_orders", "emails", "revenue", "first_order", "last_order", "top_product"
-    )
+    counts = ("order_rows", "distinct_orders", "emails")
+    summary = totals.join(distinct, "customer_name")
+    return summary.select("customer_name", *counts, "revenue", "first_order", "last_order", "top_product")
 
 
 def customer_cohorts(orders: DataFrame) -> DataFrame:
@@ -65,6 +65,6 @@ def approx_distinct_customers(orders: DataFrame) -> DataFrame:
         .groupBy("order_month", "country")
         .agg(F.count("*").alias("orders"), distinct_sketch("customer_name").alias("sketch"))
     )
-    return cells.cube("order_month", "country").agg(
-        F.sum("orders").alias("orders"), merged_distinct_estimate("sketch").alias("approx_customers")
-    )
+    totals = F.zeroifnull(F.sum("orders")).alias("orders"), merged_distinct_estimate("sketch").alias("approx_customers")
+    groups = cells.groupingSets([["order_month", "country"], ["order_month"], ["country"]], "order_month", "country")
+    return groups.agg(*totals).unionByName(cells.agg(*totals), allowMissingColumns=True)

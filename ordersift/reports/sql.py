@@ -18,7 +18,7 @@ def revenue_by_status(rows: str) -> str:
 
 ORDER_COUNT = "SELECT count(*) AS total_clean_orders FROM order_archive"
 REVENUE_BY_STATUS = revenue_by_status(CLEAN_ORDERS)
-ORDERS_BY_COUNTRY = "SELECT country, count(*) AS orders FROM order_archive GROUP BY country ORDER BY orders DESC, country"
+ORDERS_BY_COUNTRY = "SELECT country, count(*) AS orders FROM order_archive GROUP BY 1 ORDER BY orders DESC, country"
 TOP_COUNTRIES = f"{ORDERS_BY_COUNTRY} LIMIT 10"
 ONE_CUSTOMERS_ORDERS = "SELECT * FROM order_archive WHERE customer_name = 'Ilvara Tessomund'"
 FIRST_ORDERS = "SELECT * FROM order_archive ORDER BY ALL NULLS FIRST LIMIT 5"
@@ -69,11 +69,13 @@ CUSTOMER_SUMMARY = f"""
 
 CUSTOMER_COHORTS = f"""
     WITH counts AS (
-        SELECT left(first_day::VARCHAR, 7) AS cohort_month, date_diff('month', first_day, order_day)::INTEGER AS months_since,
+        SELECT left(first_day::VARCHAR, 7) AS cohort_month,
+            date_diff('month', first_day, order_day)::INTEGER AS months_since,
             count(DISTINCT customer_name) AS customers
         FROM (SELECT *, min(order_day) OVER (PARTITION BY customer_name) AS first_day FROM ({DATED_ORDERS}))
         WHERE order_day IS NOT NULL
         GROUP BY ALL
     )
-    SELECT *, customers / first(customers) OVER (PARTITION BY cohort_month ORDER BY months_since) AS retention FROM counts
+    SELECT *, customers / first(customers) OVER (PARTITION BY cohort_month ORDER BY months_since) AS retention
+    FROM counts
 """

@@ -48,10 +48,10 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     order. That is enough to find headers; ``read_lines`` gives plain keys and true numbers.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True)
-    position = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    block, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
     return lines.select(
         F.col("_metadata.file_path").alias("object_key"),
-        position.alias("line_no"),
+        F.struct(block.alias("block"), row.alias("row")).alias("line_no"),
         F.col("value").alias("line_text"),
         F.unix_micros("_metadata.file_modification_time").alias("modified_micros"),
     )

@@ -14,11 +14,16 @@ def is_watched(object_key: Column) -> Column:
     return object_key.startswith(ORDERS_PREFIX) & object_key.endswith(ORDERS_SUFFIX)
 
 
-def triggers(notices: DataFrame) -> DataFrame:
-    """The records that announce a new watched file, with ``notice_id``, ``sent_at`` and ``record_no`` (from 1).
+def creations(notices: DataFrame) -> DataFrame:
+    """The records that announce a new file, with ``notice_id``, ``sent_at`` and ``record_no`` (from 1).
 
     This works on batches and on streams, and a redelivered notice gives its records again.
     """
     records = notices.select("notice_id", "sent_at", F.posexplode("records").alias("place", "record"))
     flat = records.select("notice_id", "sent_at", (F.col("place") + 1).alias("record_no"), "record.*")
-    return flat.filter(F.col("event_name").startswith(CREATED_EVENT_PREFIX) & is_watched(F.col("object_key")))
+    return flat.filter(F.col("event_name").startswith(CREATED_EVENT_PREFIX))
+
+
+def triggers(notices: DataFrame) -> DataFrame:
+    """The ``creations`` of watched files."""
+    return creations(notices).filter(is_watched(F.col("object_key")))

@@ -17,6 +17,11 @@ _DIALECT = {
 }
 
 
+def _null_text(schema: StructType) -> str | None:
+    r"""Null is written as nothing, but as ``\N`` in a single column, where readers would skip the blank line."""
+    return r"\N" if len(schema) == 1 else None
+
+
 @dataclass(frozen=True)
 class StoredResult:
     """Where a result was stored, and the types that its CSV files cannot carry."""
@@ -26,9 +31,9 @@ class StoredResult:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that the files hold, with their original types."""
-        # Null is written as nothing and empty text as two quotes. The reader tells them apart only if its text for
-        # null is not empty, so it is given one that occurs nowhere.
-        return spark.read.options(**_DIALECT).csv(self.path, self.schema, multiLine=True, nullValue=uuid4().hex)
+        # The reader tells nothing from two quotes, which are empty text, only if its text for null is not empty.
+        null_text = _null_text(self.schema) or uuid4().hex
+        return spark.read.options(**_DIALECT).csv(self.path, self.schema, multiLine=True, nullValue=null_text)
 
 
 def export_result(df: DataFrame, results_folder: str, name: str = "query") -> StoredResult:
@@ -37,5 +42,5 @@ def export_result(df: DataFrame, results_folder: str, name: str = "query") -> St
     Every task writes a headed file of its own; the files of a sorted result are in the order of their names.
     """
     path = (Folder(df.sparkSession, results_folder) / name).new_subfolder().path
-    df.write.options(**_DIALECT).csv(path)
+    df.write.options(**_DIALECT).csv(path, nullValue=_null_text(df.schema))
     return StoredResult(path, df.schema)

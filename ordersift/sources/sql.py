@@ -4,13 +4,15 @@ from ordersift.functions.sql import REVENUE
 
 WATCHED = "starts_with(object_key, 'raw/orders/') AND ends_with(object_key, '.csv')"
 
-TRIGGERS = f"""
+CREATIONS = """
     SELECT * FROM (
-        SELECT notice_id, sent_at, generate_subscripts(records, 1)::INTEGER AS record_no, unnest(records, recursive := true)
+        SELECT notice_id, sent_at, generate_subscripts(records, 1)::INTEGER AS record_no,
+            unnest(records, recursive := true)
         FROM arrival_notices
     )
-    WHERE starts_with(event_name, 'ObjectCreated:') AND {WATCHED}
+    WHERE starts_with(event_name, 'ObjectCreated:')
 """
+TRIGGERS = f"SELECT * FROM ({CREATIONS}) WHERE {WATCHED}"
 
 
 def as_published(rows: str) -> str:

@@ -1,8 +1,10 @@
 """The stored tables of the order feed. Each lies in one data folder as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersift.schema import FEED_SCHEMA, NOTICE_SCHEMA, ORDER_COLUMNS
+from ordersift.sources.notices import ORDERS_PREFIX
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -24,6 +26,11 @@ def load_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, "upload_lines"))
 
 
+def load_order_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of ``upload_lines`` that belong to files in the orders folder."""
+    return load_upload_lines(spark, data_dir).filter(F.col("object_key").startswith(ORDERS_PREFIX))
+
+
 def load_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """``arrival_notices``: what the object store announced about the landing area, one row per delivery."""
     return spark.read.schema(NOTICE_SCHEMA).parquet(_path(data_dir, "arrival_notices"))

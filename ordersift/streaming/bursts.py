@@ -23,9 +23,7 @@ def upload_bursts(uploads: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame
     """
     first, last = F.col("first"), F.col("last")
     # As a struct, the null uploader joins like any other.
-    placed = uploads.select(
-        F.struct("uploader").alias("who"), period_start(F.col("event_time"), gap).alias("period"), "event_time", "object_key"
-    )
+    placed = uploads.withColumns({"who": F.struct("uploader"), "period": period_start(F.col("event_time"), gap)})
     in_time_order = Window.partitionBy("who").orderBy("period")
     continues = first <= F.lag(last).over(in_time_order) + F.lit(gap)
     periods = (

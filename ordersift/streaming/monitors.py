@@ -31,11 +31,11 @@ class LiveRevenue:
         return self._totals.read(spark).select("status", "orders", F.round("amount", 2).alias("revenue"))
 
     def _add(self, new_rows: DataFrame, batch_id: int) -> None:
-        amounts = valid_versions(new_rows).select("status", F.lit(1).alias("orders"), F.col("order_total").alias("amount"))
+        amounts = valid_versions(new_rows).select("status", F.lit(1), "order_total").toDF("status", "orders", "amount")
         if batch_id > 0:
             amounts = amounts.unionByName(self._totals.read(new_rows.sparkSession, as_of=batch_id - 1))
-        totals = amounts.groupBy("status").agg(F.sum("orders").alias("orders"), money_sum(F.col("amount")).alias("amount"))
-        self._totals.replace(totals, batch_id)
+        sums = F.sum("orders").alias("orders"), money_sum(F.col("amount")).alias("amount")
+        self._totals.replace(amounts.groupBy("status").agg(*sums), batch_id)
 
 
 class HourlyQuality:

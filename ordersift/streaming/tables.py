@@ -106,9 +106,11 @@ class MergeTable:
         table = self._ring.read(spark, full_copy)
         if full_copy == last:
             return table
-        batches = (self._ring.read(spark, each).withColumn("_batch", F.lit(each)) for each in range(full_copy + 1, last + 1))
+        later = range(full_copy + 1, last + 1)
+        batches = (self._ring.read(spark, each).withColumn("_batch", F.lit(each)) for each in later)
         newest = F.max_by(F.struct(*table.columns), "_batch").alias("row")
-        return self._overlay(table, reduce(DataFrame.unionByName, batches).groupBy(*self._keys).agg(newest).select("row.*"))
+        changes = reduce(DataFrame.unionByName, batches).groupBy(*self._keys).agg(newest)
+        return self._overlay(table, changes.select("row.*"))
 
     def _overlay(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.unionByName(table.join(changes, self._keys, "anti"))

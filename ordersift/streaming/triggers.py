@@ -14,6 +14,7 @@ from ordersift.streaming.schedule import Schedule
 from ordersift.streaming.tables import AppendTable, SnapshotTable
 
 _LANDING = ["object_key", "landed_at"]
+_LANDING_COLUMNS = "object_key string, landed_at timestamp_ntz"
 
 
 def dispatch_arrival_runs(notices: DataFrame, log_folder: str, schedule: Schedule) -> StreamingQuery:
@@ -32,8 +33,8 @@ class MissedTriggers:
 
     def __init__(self, folder: str, notice_delay: timedelta | None, deadline: timedelta = timedelta(hours=1)):
         self._notice_delay, self._deadline = notice_delay, deadline
-        self._events = AppendTable(f"{folder}/events", "object_key string, landed_at timestamp_ntz, sent_at timestamp_ntz")
-        self._alerts = AppendTable(f"{folder}/alerts", "object_key string, landed_at timestamp_ntz")
+        self._events = AppendTable(f"{folder}/events", f"{_LANDING_COLUMNS}, sent_at timestamp_ntz")
+        self._alerts = AppendTable(f"{folder}/alerts", _LANDING_COLUMNS)
         self._waiting = SnapshotTable(f"{folder}/waiting")
 
     def start(self, feed: DataFrame, notices: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -90,6 +91,7 @@ class MissedTriggers:
                 F.min(F.when(own > period, sent_at)).alias("next_sent"),
             )
         )
-        found = lookup(landings.withColumn("period", period_start(landed_at, self._deadline)), periods, ["object_key", "period"])
+        placed = landings.withColumn("period", period_start(landed_at, self._deadline))
+        found = lookup(placed, periods, ["object_key", "period"])
         in_time = (F.col("last_sent") >= landed_at) | (F.col("next_sent") <= landed_at + deadline)
         return found.filter(~in_time.eqNullSafe(True)).select(*_LANDING)

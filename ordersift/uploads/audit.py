@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.functions.csv_fields import is_blank, split_fields
+from ordersift.functions.csv_fields import is_blank, split_fields, without_byte_order_mark
 from ordersift.operators.joins import lookup
 from ordersift.operators.scratch import store
 from ordersift.schema import ORDER_COLUMNS
@@ -30,7 +30,8 @@ def _header_faults(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 def _line_faults(lines: DataFrame, headers: DataFrame) -> DataFrame:
     text, is_row, surplus = F.col("line_text"), F.col("is_row"), F.col("surplus")
-    widths = headers.select("object_key", "header_no", "header_text", F.array_size("names").alias("width"))
+    widths = headers.withColumn("width", F.array_size("names")).drop("names")
+    content = F.when(F.col("line_no") == F.col("first_no"), without_byte_order_mark(text)).otherwise(text)
     measured = lookup(lines, widths, "object_key", "inner").withColumns(
         {"is_row": is_data_line(), "surplus": F.array_size(split_fields(text)) - F.col("width")}
     )
@@ -39,5 +40,5 @@ def _line_faults(lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.count_if(is_row & (surplus < 0)).alias("short_rows"),
         F.count_if(is_row & (surplus > 0)).alias("long_rows"),
         F.count_if(is_row & (text == F.col("header_text"))).alias("repeated_headers"),
-        F.count_if(is_blank(text)).alias("blank_lines"),
+        F.count_if(is_blank(content)).alias("blank_lines"),
     )

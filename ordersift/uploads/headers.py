@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: the number, text and column ``names`` of its first line that is not blank.
 
-    All three are null for a file without such a line.
+    All three are null for a file without such a line. ``first_no`` is the number of its very first line.
     """
     has_content = ~is_blank(without_byte_order_mark(F.col("line_text")))
     files = lines.groupBy("object_key").agg(
@@ -27,7 +27,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
     number, written = F.col("header.line_no"), F.col("header.line_text")
     text = F.when(number == F.col("first_no"), without_byte_order_mark(written)).otherwise(written)
-    headers = files.select("object_key", number.alias("header_no"), text.alias("header_text"))
+    headers = files.select("object_key", "first_no", number.alias("header_no"), text.alias("header_text"))
     return headers.withColumn("names", header_names(F.col("header_text")))
 
 

@@ -1,29 +1,22 @@
 """Checks on the uploaded files of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordersift.schema import ORDER_COLUMNS
-from ordersift.sources.notices import ORDERS_PREFIX
-from ordersift.sources.tables import load_upload_lines
+from ordersift.sources.tables import load_order_file_lines, load_upload_lines
 from ordersift.uploads import audit, headers, schemas
 
 
-def order_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the files in the orders folder."""
-    return load_upload_lines(spark, data_dir).filter(F.col("object_key").startswith(ORDERS_PREFIX))
-
-
 def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the order files, read by header name. Skipped files and unknown names are logged."""
-    read = headers.read_by_header(order_file_lines(spark, data_dir), (*ORDER_COLUMNS, "coupon_code"))
+    read = headers.read_by_header(load_order_file_lines(spark, data_dir), (*ORDER_COLUMNS, "coupon_code"))
     read.log_findings()
     return read.rows.drop("line_no")
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wrong headers and broken lines of each order file."""
-    return audit.audit_files(order_file_lines(spark, data_dir))
+    return audit.audit_files(load_order_file_lines(spark, data_dir))
 
 
 def discover_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,9 +30,11 @@ PARSED_FILES = r"""
     )
 """
 
+FIELDS_BY_NAME = ", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in ORDER_COLUMNS)
+
 ROWS_BY_HEADER = f"""
     WITH {PARSED_FILES}
-    SELECT object_key, {", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in (*ORDER_COLUMNS, "coupon_code"))}
+    SELECT object_key, {FIELDS_BY_NAME}, fields[list_position(names, 'coupon_code')] AS coupon_code
     FROM data_rows
     WHERE {IS_ORDER_FILE} AND list_contains(names, 'order_id')
 """
@@ -48,8 +50,10 @@ FILE_AUDIT = f"""
         SELECT *, [list_position(found, name) FOR name IN wanted IF list_contains(found, name)] AS places FROM files
     )
     SELECT object_key,
-        coalesce(array_to_string([name FOR name IN wanted IF NOT list_contains(found, name)], ','), '') AS missing_columns,
-        coalesce(array_to_string([name FOR name IN found IF NOT list_contains(wanted, name)], ','), '') AS extra_columns,
+        coalesce(array_to_string([name FOR name IN wanted IF NOT list_contains(found, name)], ','), '')
+            AS missing_columns,
+        coalesce(array_to_string([name FOR name IN found IF NOT list_contains(wanted, name)], ','), '')
+            AS extra_columns,
         places <> list_sort(places) AS reordered,
         count(line) AS data_rows,
         count(*) FILTER (len(fields) < len(names)) AS short_rows,
@@ -75,7 +79,8 @@ SCHEMA_CHANGE_LOG = f"""
         SELECT object_key, column_name, arg_min(data_type, ordinal) AS data_type FROM ({FILE_SCHEMAS}) GROUP BY ALL
     ), steps AS (
         SELECT object_key,
-            lag(object_key) OVER (PARTITION BY regexp_replace(object_key, '/?[^/]*$', '') ORDER BY object_key) AS previous_key
+            lag(object_key) OVER (PARTITION BY regexp_replace(object_key, '/?[^/]*$', '') ORDER BY object_key)
+                AS previous_key
         FROM (SELECT DISTINCT object_key FROM data_rows)
     ), compared AS (
         SELECT s.object_key, column_name, previous_key,
