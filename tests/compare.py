@@ -20,6 +20,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(statement: str, data_dir: str) -> list[tuple]:
+    """The rows that a statement gives over the tables of the folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return repr(exact), [(math.isnan(value), value) for value in row if isinstance(value, float)]
