@@ -8,6 +8,10 @@ from ordersift.operators.joins import bucket_mates, lookup
 from ordersift.operators.scratch import store
 from ordersift.schema import ORDER_COLUMNS
 
+# Nearly all pairs of the first similarity are found; of those that are found, all from the second up are reported.
+SOUGHT_SIMILARITY = 0.7
+REPORTED_SIMILARITY = 0.5
+
 # Two files of similarity s agree in some band with probability 1 - (1 - s^4)^24: 99.86% at 0.7, 0.24% at 0.1.
 _BANDS = 24
 _HASHES_PER_BAND = 4
@@ -45,18 +49,19 @@ def _set_digest(digest: Column) -> Column:
     return F.array(*map(F.sum, words))
 
 
-def approx_overlapping_files(feed: DataFrame, min_similarity: float = 0.55) -> DataFrame:
+def approx_overlapping_files(feed: DataFrame) -> DataFrame:
     """The pairs of files that share most of their rows, with their estimated Jaccard similarity.
 
-    MinHash bands propose pairs and theta sketches measure them; both are aggregates, so the rows are never
-    shuffled. Nearly all pairs from 0.7 up are found, and fewer below. Equal files are compared as one.
+    MinHash bands propose pairs and theta sketches measure them. Equal files are compared as one.
     """
+    rows = feed.select("object_key", row_hash(ORDER_COLUMNS).alias("row"))
+    candidates = _mostly_shared(_sketch_files(rows), rows)
     # Numbering n equal files in one task is nothing beside their n * (n - 1) / 2 pairs in the result.
     copy_no = F.row_number().over(Window.partitionBy("content").orderBy("object_key"))
     copies = F.count("*").over(Window.partitionBy("content"))
-    files = store(_sketch_files(feed).withColumns({"copy_no": copy_no, "copies": copies.cast("int")})).rows
+    files = store(candidates.withColumns({"copy_no": copy_no, "copies": copies.cast("int")})).rows
 
-    pairs = _similar_contents(files.filter(F.col("copy_no") == 1), min_similarity)
+    pairs = _similar_contents(files.filter(F.col("copy_no") == 1))
     for side in ("a", "b"):
         keys = files.select(F.col("content").alias(side), "copy_no", F.col("object_key").alias(f"file_{side}"))
         each_copy = pairs.withColumn("copy_no", F.explode(F.sequence(F.lit(1), f"copies_{side}")))
@@ -67,9 +72,8 @@ def approx_overlapping_files(feed: DataFrame, min_similarity: float = 0.55) -> D
     return similar.union(equal).toDF("key_a", "key_b", "approx_similarity")
 
 
-def _sketch_files(feed: DataFrame) -> DataFrame:
+def _sketch_files(rows: DataFrame) -> DataFrame:
     """One row per file: its MinHash ``bands``, its theta ``sketch``, and a hash of both as its ``content``."""
-    rows = feed.select("object_key", row_hash(ORDER_COLUMNS).alias("row"))
     minima = [F.min(F.xxhash64(F.lit(seed), "row")) for seed in range(_BANDS * _HASHES_PER_BAND)]
     bands = (F.xxhash64(*minima[band::_BANDS]) for band in range(_BANDS))
     files = rows.groupBy("object_key").agg(
@@ -78,7 +82,22 @@ def _sketch_files(feed: DataFrame) -> DataFrame:
     return files.withColumn("content", wide_hash("bands", "sketch"))
 
 
-def _similar_contents(contents: DataFrame, min_similarity: float) -> DataFrame:
+def _mostly_shared(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Leave out the files with so many rows that no other file has that none can be similar enough.
+
+    That is most files. It also keeps a row that turns up everywhere from putting countless small files into the
+    same band: files that pass because of such rows alone are similar enough to be reported.
+    """
+    file = F.xxhash64("object_key")
+    holders = rows.groupBy("row").agg(F.min(file).alias("file"), F.max(file).alias("other"))
+    own = holders.filter(F.col("file") == F.col("other")).groupBy("file").agg(F.count("*").alias("own_rows"))
+    size = F.theta_sketch_estimate("sketch")
+    size_at_most = F.when(size < 2**_LOG_SKETCH_SIZE, size).otherwise(size * 1.25)
+    could_match = (size_at_most - F.zeroifnull("own_rows")) / size_at_most >= SOUGHT_SIMILARITY
+    return files.withColumn("file", file).join(own, "file", "left").filter(could_match).select(files.columns)
+
+
+def _similar_contents(contents: DataFrame) -> DataFrame:
     """The contents ``a`` and ``b`` that share a band and are similar enough, with their numbers of copies."""
     banded = contents.select("content", F.explode("bands").alias("band"))
     pairs = bucket_mates(banded, "band", "content").distinct()
@@ -90,4 +109,4 @@ def _similar_contents(contents: DataFrame, min_similarity: float) -> DataFrame:
     shared = F.theta_intersection(union, F.theta_intersection("sketch_a", "sketch_b"))
     similarity = F.theta_sketch_estimate(shared) / F.theta_sketch_estimate(union)
     measured = pairs.select("a", "b", "copies_a", "copies_b", similarity.alias("similarity"))
-    return measured.filter(F.col("similarity") >= min_similarity)
+    return measured.filter(F.col("similarity") >= REPORTED_SIMILARITY)

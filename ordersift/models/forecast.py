@@ -14,10 +14,19 @@ from ordersift.models.holdout import Predictions, holdout_score
 from ordersift.operators.scratch import store
 from ordersift.reports.revenue import order_day
 
+# A day counts for at most this factor times the busiest other day within two weeks of it, plus the margin.
+_SPIKE_FACTOR = 1.25
+_SPIKE_MARGIN = 3
+
+# The level looks back until it has this many orders, but no further than this many weeks.
 _LEVEL_ORDERS = 1000
 _LEVEL_WEEKS = 12
+
+# The weeks behind the weekday shares, and the weight in orders that the pooled shares have in a country's own.
 _WEEKDAY_WEEKS = 52
 _WEEKDAY_PRIOR_ORDERS = 200
+
+# The trend compares two spans of this many weeks. It is shrunk towards none, followed at half strength and bounded.
 _TREND_WEEKS = 4
 _TREND_PRIOR_ORDERS = 1000
 _TREND_DAMPING = 0.5
@@ -32,7 +41,7 @@ def forecast_daily_orders(orders: DataFrame, start: date, days: int = 28) -> Pre
     counts = orders.groupBy("country", order_day().alias("order_day")).agg(F.count("*").alias("orders"))
     daily = store(counts).rows
     weeks_ago = F.ceil(F.datediff(F.lit(start), "order_day") / 7)
-    history = daily.filter(F.col("order_day") < start).withColumn("weeks_ago", weeks_ago)
+    history = _with_usual_orders(daily.filter(F.col("order_day") < start).withColumn("weeks_ago", weeks_ago))
     pooled_shares, weekly_growth = _pooled_pattern(history)
 
     weekday = F.weekday("order_day")
@@ -58,18 +67,27 @@ def forecast_daily_orders(orders: DataFrame, start: date, days: int = 28) -> Pre
     )
 
 
-def _orders_where(condition: Column) -> Column:
-    return F.zeroifnull(F.sum(F.when(condition, F.col("orders"))))
-
-
 def _within(weeks: int) -> Column:
     return F.col("weeks_ago") <= weeks
 
 
-def _by_weekday(weeks: int) -> Column:
+def _with_usual_orders(history: DataFrame) -> DataFrame:
+    """Add ``usual_orders``: the day's orders, cut down where a bulk load or a placeholder date made them spike."""
+    # Like the other window here, this one sees one row per country and calendar day.
+    by_day = Window.partitionBy("country").orderBy(F.unix_date("order_day"))
+    busiest_nearby = F.greatest(*(F.max("orders").over(by_day.rangeBetween(*days)) for days in ((-14, -1), (1, 14))))
+    ceiling = F.zeroifnull(busiest_nearby) * _SPIKE_FACTOR + _SPIKE_MARGIN
+    return history.withColumn("usual_orders", F.least("orders", ceiling))
+
+
+def _orders_where(condition: Column, orders: str = "usual_orders") -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col(orders))))
+
+
+def _by_weekday(weeks: int, orders: str = "usual_orders") -> Column:
     """Aggregate: the orders of the last weeks on each weekday, Monday first."""
     is_recent, weekday = _within(weeks), F.weekday("order_day")
-    return F.array(*(_orders_where(is_recent & (weekday == day)) for day in range(7)))
+    return F.array(*(_orders_where(is_recent & (weekday == day), orders) for day in range(7)))
 
 
 def _pooled_pattern(history: DataFrame) -> tuple[list[float], float]:
@@ -84,9 +102,8 @@ def _pooled_pattern(history: DataFrame) -> tuple[list[float], float]:
 
 def _country_patterns(history: DataFrame) -> DataFrame:
     """One row per country: its weekly level, the number of weeks behind it, and its orders by weekday."""
-    # The window sees one row per country and calendar day.
     later_weeks = Window.partitionBy("country").orderBy("weeks_ago").rangeBetween(Window.unboundedPreceding, -1)
-    is_needed = _within(_LEVEL_WEEKS) & (F.zeroifnull(F.sum("orders").over(later_weeks)) < _LEVEL_ORDERS)
+    is_needed = _within(_LEVEL_WEEKS) & (F.zeroifnull(F.sum("usual_orders").over(later_weeks)) < _LEVEL_ORDERS)
     level_orders = _orders_where(F.col("is_needed"))
     weeks_needed = F.max(F.when(F.col("is_needed"), F.col("weeks_ago")))
     weeks_available = F.least(F.max("weeks_ago"), F.lit(_LEVEL_WEEKS))
@@ -99,6 +116,6 @@ def _country_patterns(history: DataFrame) -> DataFrame:
             level_weeks.alias("level_weeks"),
             _by_weekday(_WEEKDAY_WEEKS).alias("by_weekday"),
             _orders_where(_within(_WEEKDAY_WEEKS)).alias("weekday_orders"),
-            _by_weekday(1).alias("last_week"),
+            _by_weekday(1, "orders").alias("last_week"),
         )
     )

@@ -65,7 +65,7 @@ class PriceModel:
         rows = lookup(rows, self.list_prices, "product_key").withColumn("multiplier", F.lit(1.0))
         for feature, factors in self.factors.items():
             rows = _apply_factor(rows, feature, factors)
-        estimate = _if_usable(F.col("list_price") * F.col("multiplier"))
+        estimate = _if_usable(F.round(F.col("list_price") * F.col("multiplier"), 4))
         return rows.withColumn("estimated_price", F.coalesce(estimate, "median_price")).drop("list_price", "multiplier")
 
 

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from ordersift.cleansing.orders import check_order_columns, count_copies, judge_orders, survivors
 from ordersift.cleansing.rules import STAGES
 from ordersift.cleansing.steps import add_audit_columns, text_columns
-from ordersift.operators.scratch import scratch_scope
-from ordersift.plans.crawl import crawl_published
+from ordersift.operators.scratch import scratch_scope, store
+from ordersift.plans.crawl import CLEAN_TABLE
 from ordersift.plans.run_log import last_run, recorded_run
 from ordersift.quality.funnel import raw_row_count, stage_drops
 from ordersift.schema import ORDER_COLUMNS, RAW_SCHEMA
@@ -38,7 +38,7 @@ class Layout(StrEnum):
     """The first nine fields are the order columns, whatever the headers say."""
 
     OWN_HEADER = "own-header"
-    """Each file is read by its own header. This costs a second pass, and values cannot span lines."""
+    """Each file is read by its own header. This costs a scratch copy of the input, and values cannot span lines."""
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ class CleanseJob:
             report = self._publish(self._read(spark), run_at)
             abandon_interrupted_rewrite(spark, self.output_folder)
             if self.database:
-                crawl_published(self.database, self.output_folder)
+                self.database.register_table(CLEAN_TABLE, self.output_folder, "parquet", report.schema, ["status"])
             record.counts = report.counts
         log.info("Job %s finished\n%s", self.name, report)
         return report
@@ -103,7 +103,7 @@ class CleanseJob:
         if self.layout == Layout.POSITION:
             return read_raw_csv(spark, self.input_folder, RAW_SCHEMA, self.csv_options)
         if self.layout == Layout.OWN_HEADER:
-            read = read_by_header(scan_lines(spark, self.input_folder))
+            read = read_by_header(store(scan_lines(spark, self.input_folder)).rows)
             read.log_findings()
             return read.rows.select(*ORDER_COLUMNS)
         raw = read_raw_csv(spark, self.input_folder, options=self.csv_options)

@@ -2,11 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordersift.functions.text import quote_name
+from ordersift.sources.folders import Folder
+
+_DEFINITION_PROPERTY = "ordersift.definition"
 
 
 def _literal(text: str) -> str:
@@ -51,22 +55,29 @@ class Database:
     ) -> None:
         """Make the folder queryable under a name, with the partitions that it has now. Safe to repeat."""
         spark, name = self.spark, self.qualified(table)
-        place = f" LOCATION {_literal(self.location)}" if self.location else ""
+        place = f" LOCATION {_literal(Folder(spark, self.location).absolute)}" if self.location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self.name)}{place}")
-        if self.has_table(table):
-            # Spark cannot retype a column, so the definition is made anew. That must not cost anyone their files.
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name}.{table} exists and is not an external table")
-            spark.sql(f"DROP TABLE {name}")
+
         columns = ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in schema)
-        clauses = [f"CREATE TABLE {name} ({columns}) USING {file_format} LOCATION {_literal(folder)}"]
+        clauses = [f"({columns}) USING {file_format} LOCATION {_literal(Folder(spark, folder).absolute)}"]
         if options:
             clauses.append(f"OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())})")
         if partitioned_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, partitioned_by))})")
-        spark.sql(" ".join(clauses))
-        if partitioned_by:
-            spark.catalog.recoverPartitions(name)
+        self._define(table, " ".join(clauses))
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if partitioned_by else f"REFRESH TABLE {name}")
+
+    def _define(self, table: str, definition: str) -> None:
+        """Create the table unless it has this very definition. Spark cannot retype a column of an existing one."""
+        spark, name, digest = self.spark, self.qualified(table), sha256(definition.encode()).hexdigest()
+        if self.has_table(table):
+            if spark.sql(f"SHOW TBLPROPERTIES {name} ('{_DEFINITION_PROPERTY}')").first()["value"] == digest:
+                return
+            # Dropping a managed table would delete its files.
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{self.name}.{table} exists and is not an external table")
+            spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"CREATE TABLE {name} {definition} TBLPROPERTIES ('{_DEFINITION_PROPERTY}' = '{digest}')")
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL that names this database's tables without the database. A bad statement raises."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersift.operators.joins import lookup
+from ordersift.operators.scratch import store
 from ordersift.sources.folders import Folder
 
 # Spark's own dialect: commas, double quotes, and a backslash before a quote inside a quoted field.
@@ -45,7 +46,8 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under a folder, in one pass without a shuffle.
 
     ``object_key`` is the file's full, encoded path, and ``line_no`` is not a number but a value that sorts in line
-    order. That is enough to find headers; ``read_lines`` gives plain keys and true numbers.
+    order. It depends on how the files are split, which follows the number of executors, so the result must be used
+    only once or be stored. ``read_lines`` gives plain keys and true numbers.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True)
     block, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
@@ -60,11 +62,12 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_lines(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame:
     """``object_key`` (the path below ``root``), ``line_no``, ``line_text`` and ``landed_at`` for every line.
 
-    A large file is read in blocks by many tasks. A first pass counts each block's lines, so that no task has to
-    walk a whole file to number them.
+    A large file is read in blocks by many tasks. The blocks' line counts give each its offset, so that no task has
+    to walk a whole file to number it.
     """
     base = Folder(spark, root)
-    lines = scan_lines(spark, (base / subfolder).path).select("object_key", "line_no.*", "line_text", "modified_micros")
+    scanned = scan_lines(spark, (base / subfolder).path)
+    lines = store(scanned.select("object_key", "line_no.*", "line_text", "modified_micros")).rows
     through_block = F.sum("lines").over(Window.partitionBy("object_key").orderBy("block"))
     blocks = (
         lines.groupBy("object_key", "block")

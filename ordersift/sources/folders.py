@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Spark treats names that begin with an underscore or a dot as hidden.
+_VISIBLE = "[^_.]*"
+
 
 def new_run_id() -> str:
     """A unique name for a file or folder. Names sort by the time of their making."""
@@ -27,11 +30,15 @@ class Folder:
         """The folder ``<path>.<purpose>`` next to this one, for records that must outlive its replacement."""
         return Folder(self.spark, f"{self.path.rstrip('/')}.{purpose}")
 
+    @property
+    def absolute(self) -> str:
+        """The path with its scheme, independent of the working directory."""
+        return self._qualified().toString()
+
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded form, in which Spark reports the files that it reads."""
-        file_system, path = self._locate()
-        return file_system.makeQualified(path).toUri().toString().rstrip("/")
+        return self._qualified().toUri().toString().rstrip("/")
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
@@ -39,11 +46,10 @@ class Folder:
         return file_system.exists(path)
 
     def subfolders(self) -> list[str]:
-        """The sorted names of the subfolders, without those that Spark treats as hidden."""
-        names = (status.getPath().getName() for status in self._glob("*") if status.isDirectory())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        """The sorted names of the visible subfolders."""
+        return sorted(status.getPath().getName() for status in self._glob(_VISIBLE) if status.isDirectory())
 
-    def names(self, pattern: str) -> list[str]:
+    def names(self, pattern: str = _VISIBLE) -> list[str]:
         """The sorted names, without their folders, of everything that matches a glob pattern."""
         return sorted(status.getPath().getName() for status in self._glob(pattern))
 
@@ -73,6 +79,10 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _qualified(self):
+        file_system, path = self._locate()
+        return file_system.makeQualified(path)
+
     def _glob(self, pattern: str) -> list:
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         file_system, path = (Folder(self.spark, literal) / pattern)._locate()

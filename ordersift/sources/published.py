@@ -19,11 +19,14 @@ def write_partitioned(
 ) -> None:
     """Replace the folder's content by the rows, without a shuffle: every task writes its own files.
 
-    Partitions for which there are no rows disappear, unless ``keep_other_partitions`` is set.
+    Partitions for which there are no rows disappear, unless ``keep_other_partitions`` is set. A folder that holds
+    anything but such partitions is refused, so that a mistyped path cannot cost other data.
     """
+    written = Folder(df.sparkSession, folder)
+    if foreign := [name for name in written.names() if not name.startswith(f"{by[0]}=")]:
+        raise ValueError(f"{folder} is not a table partitioned by {by[0]} and is left alone: it holds {foreign[0]}")
     overwrite = "dynamic" if keep_other_partitions else "static"
     df.write.option("partitionOverwriteMode", overwrite).parquet(folder, "overwrite", list(by), "snappy")
-    written = Folder(df.sparkSession, folder)
     if not written.subfolders():
         # Without rows Spark writes no file. One empty file keeps the schema, so the folder can still be read.
         null_partition = written / "/".join(f"{name}={_NULL_PARTITION}" for name in by)

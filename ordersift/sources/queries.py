@@ -10,9 +10,14 @@ from ordersift.sources import published, results
 from ordersift.sources.tables import load_archive
 
 
+def new_output_folder(spark: SparkSession) -> str:
+    """A path to publish to inside a new scratch folder, which then also takes the records kept next to it."""
+    return (scratch_folder(spark) / "orders").path
+
+
 def publish_archive(spark: SparkSession, data_dir: str) -> str:
     """Write the archive by status into a new scratch folder and return its path."""
-    folder = (scratch_folder(spark) / "orders").path
+    folder = new_output_folder(spark)
     published.write_partitioned(load_archive(spark, data_dir), folder)
     return folder
 

@@ -1,5 +1,6 @@
 """Crawling raw and published folders, once and again."""
 
+import os
 from datetime import date
 
 from ordersift.cleansing.evolution import SchemaChange
@@ -52,3 +53,13 @@ def test_a_second_crawl_follows_the_partitions(spark, tmp_path, database):
         crawl_published(database, folder)
         assert values(database.table(CLEAN_TABLE), "status") == statuses
         assert database.sql(f"SHOW PARTITIONS {CLEAN_TABLE}").count() == len(statuses)
+
+
+def test_an_unchanged_table_is_not_made_anew(spark, tmp_path, database):
+    folder = os.path.relpath(tmp_path / "clean")
+    write_partitioned(published(spark, {}), folder)
+    crawl_published(database, folder)
+    database.sql(f"COMMENT ON TABLE {CLEAN_TABLE} IS 'kept'")
+    crawl_published(database, folder)
+    assert spark.catalog.getTable(database.qualified(CLEAN_TABLE)).description == "kept"
+    assert database.table(CLEAN_TABLE).count() == 1

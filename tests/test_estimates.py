@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordersift.cleansing.sql import NINE, NORMALIZED_TEXT
 from ordersift.matching import files
 from ordersift.matching import queries as matching
+from ordersift.operators.joins import bucket_mates
 from ordersift.plans.sql import QUARANTINED_ROWS
 from ordersift.quality import profile, rejects
 from ordersift.quality import queries as quality
@@ -112,6 +113,19 @@ def test_overlaps_among_large_files_and_many_copies(spark):
     assert_overlaps(files.approx_overlapping_files(rows), rows)
 
 
+def test_a_row_that_is_in_every_file_proposes_no_pairs(spark, monkeypatch):
+    proposed = []
+
+    def counting_bucket_mates(*arguments):
+        pairs = bucket_mates(*arguments)
+        proposed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(files, "bucket_mates", counting_bucket_mates)
+    rows = feed(spark, *(order(order_id=key, object_key=str(n)) for n in range(500) for key in ("hot", "hotter", str(n))))
+    assert files.approx_overlapping_files(rows).count() == 0 and proposed == [0, 0]
+
+
 def test_sample_holds_true_rejects_and_ignores_storage_order(spark, data_dir):
     by_stage = defaultdict(set)
     for stage, *origin in fetch(f"SELECT stage, object_key, line_no FROM ({QUARANTINED_ROWS})", data_dir):

@@ -140,6 +140,13 @@ def test_forecast_ignores_the_days_it_forecasts(spark, sample_dir):
     assert values(blind, *columns) == values(queries.forecast_daily_orders(spark, sample_dir), *columns)
 
 
+def test_forecast_shrugs_off_a_bulk_load(spark, sample_dir):
+    archive = load_archive(spark, sample_dir)
+    bulk_load = archive.withColumn("order_date", F.lit(f"{FORECAST_START - timedelta(10)}"))
+    score = forecast.forecast_daily_orders(archive.union(bulk_load), FORECAST_START).score
+    assert score.model <= score.baseline
+
+
 CUSTOMER_MEASURES = f"""
     SELECT customer_name, DATE '2025-01-01' - max(order_day), count(*), round(sum(order_total), 2)
     FROM ({DATED_ORDERS})

@@ -44,7 +44,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, a
     landed = datetime(2025, 3, 9, 2, 30)
     os.utime(root / key, (0, landed.replace(tzinfo=UTC).timestamp()))
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
-        lines = values(read_lines(spark, str(root)))
+        numbered = read_lines(spark, str(root))
+    # By now the files would be split differently, as after the loss of an executor.
+    lines = values(numbered)
     assert [row[:3] for row in lines[:2]] == [("small.csv", 1, "line 1"), ("small.csv", 2, "")]
     assert lines[2:] == [(key, number, f"line {number}", landed) for number in range(1, 2001)]
 
@@ -71,6 +73,13 @@ def test_publishing_replaces_stale_statuses_whatever_the_session_says(spark, tmp
     assert [path.name for path in tmp_path.glob("status=*")] == ["status=new"]
 
 
+def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
+    land(tmp_path / "raw" / "a.csv")
+    with pytest.raises(ValueError, match="left alone"):
+        write_partitioned(published(spark, {}), str(tmp_path))
+    assert (tmp_path / "raw" / "a.csv").exists()
+
+
 def test_other_statuses_are_not_opened(spark, tmp_path):
     write_partitioned(published(spark, {"status": "01"}, {"status": "1"}, {"status": None}), str(tmp_path))
     # A file corrupted for the test, which would fail the read.
