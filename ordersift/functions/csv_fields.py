@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordersift.functions.text import empty_to_null
-
 # A field in double quotes, inside which a backslash protects the next character.
 _QUOTED_FIELD = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -19,19 +17,25 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as they are written, quotes included. ``field_value`` decodes one."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"(?s),({_QUOTED_FIELD}(?=,|\z)|[^,]*+)"))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+def _written_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"(?s),({_QUOTED_FIELD}(?=,|\z)|[^,]*+)"))
 
 
-def field_value(field: Column) -> Column:
-    """A written field's value: enclosing quotes and escapes removed, spaces kept, and null if it is empty."""
-    is_quoted = field.startswith('"') & field.endswith('"')
+def _unquoted(field: Column) -> Column:
     inner = F.regexp_replace(F.substr(field, F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
-    return empty_to_null(F.when(is_quoted, inner).otherwise(field))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+
+def split_fields(line: Column) -> Column:
+    """The line's fields without their enclosing quotes and escapes. Spaces stay, and an empty field is empty text."""
+    return F.when(line.contains('"'), F.transform(_written_fields(line), _unquoted)).otherwise(F.split(line, ","))
+
+
+def field_count(line: Column) -> Column:
+    """The number of the line's fields, empty ones included."""
+    return F.array_size(F.when(line.contains('"'), _written_fields(line)).otherwise(F.split(line, ",")))
 
 
 def header_names(line: Column) -> Column:
-    """The column names that a header line gives, trimmed and in lower case; an empty field gives an empty name."""
-    return F.transform(split_fields(line), lambda field: F.lower(F.trim(F.coalesce(field_value(field), F.lit("")))))
+    """The column names that a header line gives, trimmed and in lower case."""
+    return F.transform(split_fields(line), lambda field: F.lower(F.trim(field)))

@@ -4,17 +4,20 @@ Four things are judged, each as a surprise in nats: the country and the product
 and the price for this product. Their sum is the score, and the largest of them is given as the reason.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions.numbers import is_finite_positive
 from ordersift.history.versions import order_versions
-from ordersift.operators.joins import lookup
+from ordersift.operators.joins import Keys, Table, lookup_each
 from ordersift.operators.ordering import OrderedGroups
 from ordersift.operators.scratch import store
 from ordersift.schema import ORIGIN_COLUMNS
 
-_HABITS = ("country", "product")
+_QUARTILE_RANGE_OF_A_NORMAL = 1.349
 
 # The least spread of each amount's logarithm, so that a product with a single price so far tolerates small changes.
 _LEAST_SPREAD = {"quantity": 0.7, "unit_price": 0.1}
@@ -23,60 +26,70 @@ _LEAST_SPREAD = {"quantity": 0.7, "unit_price": 0.1}
 _MAX_SURPRISE = 50.0
 
 
+@dataclass(frozen=True)
+class _Yardstick:
+    """Tables learnt from the history, with their keys, and the surprises of a row that was joined to them."""
+
+    tables: list[tuple[Table, Keys]]
+    surprises: dict[str, Column]
+
+
 def score_unusual_orders(feed: DataFrame, history: DataFrame) -> DataFrame:
     """Every distinct valid feed row with its ``score``, its ``main_reason`` and its ``rank``, 1 being the oddest."""
     shown = (*ORIGIN_COLUMNS, "order_id", "customer_name", "product", "country", "quantity", "unit_price")
+    yardsticks = [_habit(history, "country"), _habit(history, "product"), _amounts(history)]
     rows = store(order_versions(feed).select(*shown)).rows
-    for habit in _HABITS:
-        rows = _with_habit_surprise(rows, history, habit)
-    rows = _with_amount_surprises(rows, history)
+    found = lookup_each(rows, (table for each in yardsticks for table in each.tables))
 
-    surprises = {name: F.col(f"{name}_surprise") for name in (*_HABITS, *_LEAST_SPREAD)}
+    surprises = {name: nats for each in yardsticks for name, nats in each.surprises.items()}
     reasons = (F.struct(nats.alias("nats"), F.lit(name).alias("name")) for name, nats in surprises.items())
     score, reason = F.round(sum(surprises.values()), 6), F.greatest(*reasons)["name"]
-    scored = rows.select(*shown, score.alias("score"), reason.alias("main_reason"), (-score).alias("normality"))
+    scored = found.select(*shown, score.alias("score"), reason.alias("main_reason"), (-score).alias("normality"))
     ranked = OrderedGroups.of(scored, [], ["normality", *ORIGIN_COLUMNS]).with_running_total("rank", F.lit(1))
     return ranked.rows.select(*shown, "score", "main_reason", "rank")
 
 
-def _with_habit_surprise(rows: DataFrame, history: DataFrame, column: str) -> DataFrame:
-    """Add how much less likely the value is for this customer than a typical value is for anyone.
+def _habit(history: DataFrame, column: str) -> _Yardstick:
+    """How much less likely the column's value is for this customer than a typical value is for anyone.
 
     A customer's own counts are blended with everyone's by Witten-Bell smoothing: the more different values they
     have had, the less a new one surprises. Unknown customers are judged by everyone's counts alone.
     """
-    own = store(history.groupBy("customer_name", column).agg(F.count("*").alias("own_rows")))
-    customers = own.rows.groupBy("customer_name").agg(F.sum("own_rows").alias("all_rows"), F.count("*").alias("kinds"))
-    values = store(own.rows.groupBy(column).agg(F.sum("own_rows").alias("value_rows")))
-    value_rows = F.col("value_rows")
-    total, weighted_logs = values.rows.agg(F.sum(value_rows), F.sum(value_rows * F.log(value_rows))).first()
+    own_rows, all_rows, kinds, value_rows = (f"{column}_{part}" for part in ("own", "all", "kinds", "anyone"))
+    own = store(history.groupBy("customer_name", column).agg(F.count("*").alias(own_rows)))
+    customers = own.rows.groupBy("customer_name").agg(F.sum(own_rows).alias(all_rows), F.count("*").alias(kinds))
+    values = store(own.rows.groupBy(column).agg(F.sum(own_rows).alias(value_rows)))
+    total, weighted_logs = values.rows.agg(F.sum(value_rows), F.sum(F.col(value_rows) * F.log(value_rows))).first()
     if not total:
-        return rows.withColumn(f"{column}_surprise", F.lit(0.0))
-    entropy = F.log(F.lit(total)) - weighted_logs / total
+        return _Yardstick([], {})
 
-    found = lookup(lookup(lookup(rows, own, ["customer_name", column]), customers, "customer_name"), values, column)
-    kinds = F.coalesce("kinds", F.lit(1))
-    general_chance = F.coalesce(value_rows, F.lit(0.5)) / total
-    chance = (F.zeroifnull("own_rows") + kinds * general_chance) / (F.zeroifnull("all_rows") + kinds)
-    return found.select(*rows.columns, F.greatest(-F.log(chance) - entropy, F.lit(0.0)).alias(f"{column}_surprise"))
+    entropy = math.log(total) - weighted_logs / total
+    novelty, general_chance = F.coalesce(kinds, F.lit(1)), F.coalesce(value_rows, F.lit(0.5)) / total
+    chance = (F.zeroifnull(own_rows) + novelty * general_chance) / (F.zeroifnull(all_rows) + novelty)
+    return _Yardstick(
+        [(own, ["customer_name", column]), (customers, "customer_name"), (values, column)],
+        {column: F.greatest(-F.log(chance) - entropy, F.lit(0.0))},
+    )
 
 
-def _with_amount_surprises(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add how far quantity and price lie from the product's own, under a Student t with three degrees of freedom.
+def _amounts(history: DataFrame) -> _Yardstick:
+    """How far quantity and price lie from the product's own, under a Student t with three degrees of freedom.
 
-    Centre and spread come from quartiles, which the slips among the published orders do not move.
+    Centre and spread come from quartiles, which the slips among the published orders do not move. Unknown products
+    are judged by the quartiles of all orders.
     """
 
     def quartiles(name: str) -> Column:
         logarithm = F.when(is_finite_positive(F.col(name)), F.log(name))
         return F.percentile_approx(logarithm, [0.25, 0.5, 0.75], 1000).alias(f"{name}_quartiles")
 
+    overall = history.agg(*map(quartiles, _LEAST_SPREAD)).first()
+
     def surprise(name: str) -> Column:
         typical = F.coalesce(f"{name}_quartiles", F.lit(overall[f"{name}_quartiles"]))
-        spread = F.greatest((typical[2] - typical[0]) / 1.349, F.lit(_LEAST_SPREAD[name]))
-        nats = F.zeroifnull(2 * F.log1p(F.pow((F.log(name) - typical[1]) / spread, 2) / 3))
-        return F.least(nats, F.lit(_MAX_SURPRISE)).alias(f"{name}_surprise")
+        spread = F.greatest((typical[2] - typical[0]) / _QUARTILE_RANGE_OF_A_NORMAL, F.lit(_LEAST_SPREAD[name]))
+        nats = 2 * F.log1p(F.pow((F.log(name) - typical[1]) / spread, 2) / 3)
+        return F.least(F.zeroifnull(nats), F.lit(_MAX_SURPRISE))
 
-    overall = history.agg(*map(quartiles, _LEAST_SPREAD)).first()
     by_product = history.groupBy("product").agg(*map(quartiles, _LEAST_SPREAD))
-    return lookup(rows, by_product, "product").select(*rows.columns, *map(surprise, _LEAST_SPREAD))
+    return _Yardstick([(by_product, "product")], {name: surprise(name) for name in _LEAST_SPREAD})

@@ -5,6 +5,7 @@ month. They are fitted in turn, each as the median of what the others leave unex
 that decimal slips and one-off discounts in the training rows do no harm.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -16,7 +17,7 @@ from ordersift.functions.dates import utc_time
 from ordersift.functions.numbers import is_finite_positive
 from ordersift.functions.text import is_filled
 from ordersift.models.holdout import Predictions, holdout_score, split_by_landing
-from ordersift.operators.joins import lookup
+from ordersift.operators.joins import lookup, lookup_each
 from ordersift.operators.ordering import exact_median
 from ordersift.operators.scratch import Stored, store
 from ordersift.schema import ORIGIN_COLUMNS
@@ -36,9 +37,11 @@ def _median_ratio(explained: Column) -> Column:
     return _if_usable(F.percentile_approx(F.try_divide("known_price", explained), 0.5, 1000))
 
 
-def _apply_factor(rows: DataFrame, feature: str, factors: Stored) -> DataFrame:
-    found = lookup(rows, factors, feature)
-    return found.withColumn("multiplier", F.col("multiplier") * F.coalesce("factor", F.lit(1.0))).drop("factor")
+def _with_multiplier(rows: DataFrame, factors: dict[str, Stored]) -> DataFrame:
+    """Add ``multiplier``: the product of the row's factors."""
+    found = lookup_each(rows, ((table, feature) for feature, table in factors.items()))
+    own_factors = (F.coalesce(f"{feature}_factor", F.lit(1.0)) for feature in factors)
+    return found.select(*rows.columns, math.prod(own_factors, start=F.lit(1.0)).alias("multiplier"))
 
 
 @dataclass(frozen=True)
@@ -51,22 +54,19 @@ class PriceModel:
     @classmethod
     def fit(cls, training: DataFrame) -> "PriceModel":
         """Learn from rows with the features, a ``known_price``, and a ``median_price`` to start from."""
-        rows, factors = training.withColumn("multiplier", F.lit(1.0)), {}
+        rows, factors = store(training.select("product_key", *_FACTORS, "known_price", "median_price")).rows, {}
+        factor = _median_ratio(F.col("median_price") * F.col("multiplier"))
         for feature in _FACTORS:
-            factor = _median_ratio(F.col("median_price") * F.col("multiplier"))
-            supported = F.when(F.count("*") >= _MIN_ROWS_PER_FACTOR, factor)
-            factors[feature] = store(rows.groupBy(feature).agg(supported.alias("factor")).dropna())
-            rows = _apply_factor(rows, feature, factors[feature])
-        list_prices = rows.groupBy("product_key").agg(_median_ratio(F.col("multiplier")).alias("list_price"))
-        return cls(store(list_prices), factors)
+            supported = F.when(F.count("*") >= _MIN_ROWS_PER_FACTOR, factor).alias(f"{feature}_factor")
+            factors[feature] = store(_with_multiplier(rows, factors).groupBy(feature).agg(supported).dropna())
+        products = _with_multiplier(rows, factors).groupBy("product_key")
+        return cls(store(products.agg(_median_ratio(F.col("multiplier")).alias("list_price"))), factors)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``estimated_price``. A product without a list price gets the row's ``median_price``."""
-        rows = lookup(rows, self.list_prices, "product_key").withColumn("multiplier", F.lit(1.0))
-        for feature, factors in self.factors.items():
-            rows = _apply_factor(rows, feature, factors)
+        """Add ``estimated_price``, which is null for a product without a list price."""
+        found = lookup(_with_multiplier(rows, self.factors), self.list_prices, "product_key")
         estimate = _if_usable(F.round(F.col("list_price") * F.col("multiplier"), 4))
-        return rows.withColumn("estimated_price", F.coalesce(estimate, "median_price")).drop("list_price", "multiplier")
+        return found.select(*rows.columns, estimate.alias("estimated_price"))
 
 
 def _features(feed: DataFrame, train_before: datetime) -> DataFrame:
@@ -92,7 +92,8 @@ def _features(feed: DataFrame, train_before: datetime) -> DataFrame:
 def estimate_missing_price(feed: DataFrame, train_before: datetime) -> Predictions:
     """Train on the priced rows that landed before the cut-off, and estimate a price for all other rows of a product.
 
-    The baseline is the product's median training price, or for an unseen product that of all training rows.
+    The baseline is the product's median training price, or for an unseen product that of all training rows. It
+    also stands in where the model has no estimate.
     """
     training, rest = split_by_landing(_features(feed, train_before), "known_price", train_before)
     medians = store(exact_median(training, ["product"], "known_price"))
@@ -104,9 +105,11 @@ def estimate_missing_price(feed: DataFrame, train_before: datetime) -> Predictio
     def median_error(estimate: str) -> Column:
         return F.percentile_approx(F.abs(F.col(estimate) - F.col("known_price")) / F.col("known_price"), 0.5)
 
-    estimated = PriceModel.fit(with_median_price(training)).predict(with_median_price(rest))
+    predicted = with_median_price(PriceModel.fit(with_median_price(training)).predict(rest))
+    estimate = F.coalesce("estimated_price", "median_price").alias("estimated_price")
+    estimated = store(predicted.select(*ORIGIN_COLUMNS, "known_price", estimate, "median_price")).rows
     held_out = estimated.filter(F.isnotnull("known_price"))
     return Predictions(
-        estimated.select(*ORIGIN_COLUMNS, "known_price", "estimated_price"),
+        estimated.drop("median_price"),
         holdout_score(held_out, "median relative error", median_error("estimated_price"), median_error("median_price")),
     )

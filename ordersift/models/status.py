@@ -15,7 +15,7 @@ from ordersift.cleansing.orders import judge_orders, survivors
 from ordersift.functions.text import empty_to_null
 from ordersift.history.ageing import days_until_landing
 from ordersift.models.holdout import Predictions, holdout_score, split_by_landing
-from ordersift.operators.joins import lookup
+from ordersift.operators.joins import lookup, lookup_each
 from ordersift.operators.ordering import heaviest
 from ordersift.operators.scratch import Stored, store
 from ordersift.schema import ORIGIN_COLUMNS
@@ -57,7 +57,7 @@ class StatusModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_status``, and as ``usual_status`` the prediction from the age alone."""
-        found = lookup(lookup(rows, self.by_age, "age"), self.by_age_and_country, ["age", "country"])
+        found = lookup_each(rows, [(self.by_age, "age"), (self.by_age_and_country, ["age", "country"])])
         usual = F.coalesce("usual_status", F.lit(self.overall))
         predicted = F.coalesce("local_status", usual)
         return found.withColumns({"usual_status": usual, "predicted_status": predicted}).drop("local_status")

@@ -9,7 +9,7 @@ logarithm of the longest chain, and each pass has less to do than the one before
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.operators.joins import lookup
+from ordersift.operators.joins import lookup, lookup_each
 from ordersift.operators.scratch import Stored, store
 
 
@@ -30,7 +30,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     while remaining.count:
         names = _merged_names(remaining.rows, seed=len(renamings))
         renamings.append(names)
-        contracted = _store_both_ways(_renamed(_renamed(remaining.rows, "a", names), "b", names))
+        contracted = _store_both_ways(_renamed(remaining.rows, names, "a", "b"))
         remaining.discard()
         remaining = contracted
     if not renamings:
@@ -38,7 +38,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     # Composing from the last, smallest renaming backwards reads the largest one only once.
     groups = renamings.pop()
     for names in reversed(renamings):
-        groups = store(_renamed(names.rows.withColumnRenamed("node", "start"), "name", groups).toDF("node", "name"))
+        groups = store(_renamed(names.rows, groups, "name"))
     return groups.rows.toDF("node", "group")
 
 
@@ -56,11 +56,10 @@ def _merged_names(edges: DataFrame, seed: int) -> Stored:
         return store(offers.groupBy(F.col("a").alias("node")).agg(best.alias("name")))
 
     with_loops = edges.select("a", F.explode(F.array("a", "b")).alias("b"))
-    return best_offer(_renamed(with_loops, "b", best_offer(with_loops)))
+    return best_offer(_renamed(with_loops, best_offer(with_loops), "b"))
 
 
-def _renamed(df: DataFrame, column: str, names: Stored) -> DataFrame:
-    """Replace the nodes in one column by their new names, where they have one."""
-    others = [name for name in df.columns if name != column]
-    found = lookup(df.select(*others, F.col(column).alias("node")), names, "node")
-    return found.withColumn(column, F.coalesce("name", "node")).select(*df.columns)
+def _renamed(df: DataFrame, names: Stored, *columns: str) -> DataFrame:
+    """Replace the nodes in the columns by their new names, where they have one."""
+    found = lookup_each(df, ((names.renamed(column, f"new_{column}"), column) for column in columns))
+    return found.withColumns({column: F.coalesce(f"new_{column}", column) for column in columns}).select(df.columns)

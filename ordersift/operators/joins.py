@@ -1,7 +1,7 @@
 """Joins that do not depend on a side being small or on keys being evenly spread."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from ordersift.operators.hot_keys import KEY_HASH, SPLITS, hot_keys, mark_hot
 from ordersift.operators.scratch import Stored, store
 
+type Table = DataFrame | Stored
+type Keys = str | Sequence[str]
+
 _SALT = "_salt"
 
 
@@ -18,24 +21,36 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def lookup(rows: DataFrame, table: DataFrame | Stored, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: Table, on: Keys, how: str = "left") -> DataFrame:
     """Join rows to a table that has one row per key. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
     The table is stored and measured first. It is broadcast if it is within the session's broadcast threshold, and
     goes through a salted join otherwise. The key columns must have the same types on both sides.
     """
+    return _lookup(rows, table, on, how, counted=rows)
+
+
+def lookup_each(rows: DataFrame, tables: Iterable[tuple[Table, Keys]]) -> DataFrame:
+    """A left ``lookup`` in each table. Hot keys are counted on the rows as given, so that no join runs twice."""
+    found = rows
+    for table, on in tables:
+        found = _lookup(found, table, on, "left", counted=rows)
+    return found
+
+
+def _lookup(rows: DataFrame, table: Table, on: Keys, how: str, counted: DataFrame) -> DataFrame:
     keys = [on] if isinstance(on, str) else list(on)
     stored = table if isinstance(table, Stored) else store(table)
     if stored.size_bytes <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(stored.rows), keys, how)
-    return salted_join(rows, stored.rows, keys, how)
+    return _salted_join(rows, stored.rows, keys, how, store(hot_keys(counted, keys)))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Stored) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over several tasks and copies its match to all of them."""
-    hot = store(hot_keys(rows, keys))
+    # The hints keep Spark from broadcasting the table after all because its compressed files look small.
     if not hot.count:
-        return rows.join(table.hint("merge"), list(keys), how)
+        return rows.join(table.hint("merge"), keys, how)
     splits = F.coalesce(SPLITS, F.lit(1))
     # The partition id separates rows that are exact copies. Unlike a random salt, it is the same in a retried task.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), splits)

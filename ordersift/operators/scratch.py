@@ -7,7 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,10 @@ class Stored:
     size_bytes: int
     _folder: OwnFolder
 
+    def renamed(self, *columns: str) -> "Stored":
+        """The same table under other column names."""
+        return replace(self, rows=self.rows.toDF(*columns))
+
     def discard(self) -> None:
         """Free the files early, once nothing that is still to be computed reads them."""
         self._folder.remove()

@@ -90,15 +90,13 @@ def describe_crawl(spark: SparkSession, tables: Sequence[CrawledTable]) -> DataF
 def crawl_csv_folder(
     database: Database, folder: str, table: str, csv_options: Mapping[str, str] | None = None
 ) -> CrawledTable | None:
-    """Register a CSV folder under the header that most of its files have, with types that fit all their values.
+    """Register a CSV folder with its discovered schema. A folder without any header is not registered.
 
     On a repeated crawl, new and retyped columns are adopted, while vanished ones are logged and kept at the end.
-    A folder without any header is not registered.
     """
-    header = _commonest_header(database.spark, folder)
-    if header is None:
+    schema, row_count = discover_csv_schema(database.spark, folder, csv_options)
+    if not schema:
         return None
-    schema, row_count = _infer_types(database.spark, folder, _unique_names(header), csv_options)
     changes = []
     if database.has_table(table):
         known = database.table(table).schema
@@ -110,6 +108,14 @@ def crawl_csv_folder(
     return CrawledTable(table, schema, row_count, changes)
 
 
+def discover_csv_schema(
+    spark: SparkSession, folder: str, csv_options: Mapping[str, str] | None = None
+) -> tuple[StructType, int]:
+    """The columns of the header that most files have, with types that fit all values, and the number of rows."""
+    header = _commonest_header(spark, folder)
+    return _infer_types(spark, folder, _unique_names(header), csv_options) if header else (StructType(), 0)
+
+
 def _commonest_header(spark: SparkSession, folder: str) -> list[str] | None:
     headers = file_headers(scan_lines(spark, folder)).filter(F.isnotnull("header_text"))
     first_key = F.min(decode_path(F.col("object_key")))

@@ -27,27 +27,32 @@ def upsert_orders(feed: DataFrame, folder: str, run_at: datetime | None = None)
     spark = feed.sparkSession
     with recorded_run(spark, "upsert", folder) as record, scratch_scope():
         finish_interrupted_rewrite(spark, folder)
-        source = store(add_audit_columns(latest_order_versions(feed), run_at).select(*PUBLISHED_COLUMNS)).rows
-        if not Folder(spark, folder).subfolders():
-            write_partitioned(source.limit(0), folder, keep_other_partitions=True)
-        target = read_partitioned(spark, folder, schema=None)
-        source_ids = store(source.select("order_id", F.lit("replaced_rows").alias("fate")))
-
-        statuses = _fates_by_status(target, source, source_ids).collect()
-        record.counts = {fate: sum(row[fate] for row in statuses) for fate in _FATES}
-        touched = [row for row in statuses if row["replaced_rows"] or row["merged_rows"]]
-        if touched:
-            # A status folder that loses all its rows disappears only if the whole table is replaced.
-            none_emptied = all(row["kept_rows"] or row["merged_rows"] for row in touched)
-            if none_emptied:
-                target = target.filter(has_status([row["status"] for row in touched]))
-            merged = lookup(target, source_ids, "order_id", "anti").unionByName(source, allowMissingColumns=True)
-            rewrite_in_place(merged, folder, keep_other_statuses=none_emptied)
+        source = store(add_audit_columns(latest_order_versions(feed), run_at).select(*PUBLISHED_COLUMNS))
+        if Folder(spark, folder).subfolders():
+            record.counts = _merge(source.rows, folder)
+        else:
+            write_partitioned(source.rows, folder)
+            record.counts = dict.fromkeys(_FATES, 0) | {"merged_rows": source.count}
     return record.counts
 
 
+def _merge(source: DataFrame, folder: str) -> dict[str, int]:
+    target = read_partitioned(source.sparkSession, folder, schema=None)
+    source_ids = store(source.select("order_id", F.lit(True).alias("is_replaced")))
+    statuses = _fates_by_status(target, source, source_ids).collect()
+    if touched := [row for row in statuses if row["replaced_rows"] or row["merged_rows"]]:
+        # A status folder that loses all its rows disappears only if the whole table is replaced.
+        none_emptied = all(row["kept_rows"] or row["merged_rows"] for row in touched)
+        if none_emptied:
+            target = target.filter(has_status([row["status"] for row in touched]))
+        merged = lookup(target, source_ids, "order_id", "anti").unionByName(source, allowMissingColumns=True)
+        rewrite_in_place(merged, folder, keep_other_statuses=none_emptied)
+    return {fate: sum(row[fate] for row in statuses) for fate in _FATES}
+
+
 def _fates_by_status(target: DataFrame, source: DataFrame, source_ids: Stored) -> DataFrame:
     """One row per status folder, with the rows that it keeps, loses and gains. Only the order ids are read."""
-    present = lookup(target.select("order_id", "status"), source_ids, "order_id").fillna({"fate": "kept_rows"})
-    rows = present.select("status", "fate").union(source.select("status", F.lit("merged_rows")))
+    present = lookup(target.select("order_id", "status"), source_ids, "order_id")
+    verdict = F.when(F.col("is_replaced"), "replaced_rows").otherwise("kept_rows")
+    rows = present.select("status", verdict.alias("fate")).union(source.select("status", F.lit("merged_rows")))
     return rows.groupBy("status").agg(*(F.count_if(F.col("fate") == fate).alias(fate) for fate in _FATES))

@@ -71,6 +71,15 @@ class Folder:
         finally:
             stream.close()
 
+    def move_files_to(self, target: "Folder") -> None:
+        """Move the visible files into another folder, which is made if it is missing."""
+        file_system, destination = target._locate()
+        file_system.mkdirs(destination)
+        for status in self._glob(_VISIBLE):
+            _, new_path = (target / status.getPath().getName())._locate()
+            if not file_system.rename(status.getPath(), new_path):
+                raise OSError(f"Could not move {status.getPath()} to {target.path}")
+
     def new_subfolder(self, label: str = "") -> "OwnFolder":
         """A subfolder with a name that was never used before."""
         return OwnFolder(self.spark, (self / f"{label}{new_run_id()}").path)

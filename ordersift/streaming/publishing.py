@@ -9,10 +9,9 @@ from ordersift.cleansing.steps import add_audit_columns
 from ordersift.history.versions import latest_of, valid_versions
 from ordersift.plans.cleanse import CleanseJob
 from ordersift.schema import ARRIVAL_ORDER, ORDER_COLUMNS
-from ordersift.sources.published import write_partitioned
 from ordersift.streaming.inputs import first_seen, stream_file_names
 from ordersift.streaming.schedule import Schedule
-from ordersift.streaming.tables import MergeTable
+from ordersift.streaming.tables import MergeTable, append_published
 
 
 def refresh_on_arrival(spark: SparkSession, job: CleanseJob, schedule: Schedule) -> StreamingQuery:
@@ -28,14 +27,10 @@ def refresh_on_arrival(spark: SparkSession, job: CleanseJob, schedule: Schedule)
 
 
 def cleanse_incremental(raw: DataFrame, output_folder: str, schedule: Schedule) -> StreamingQuery:
-    """Cleanse only the new rows of a stream of raw orders and append them, leaving out copies of any earlier row.
-
-    Within its status folder each batch has a subfolder, which it replaces if it runs again.
-    """
+    """Cleanse the new rows of a stream of raw orders and append them, leaving out copies of any earlier row."""
 
     def append(new_rows: DataFrame, batch_id: int) -> None:
-        clean = add_audit_columns(survivors(judge_orders(new_rows))).withColumn("batch", F.lit(batch_id))
-        write_partitioned(clean, output_folder, by=["status", "batch"], keep_other_partitions=True)
+        append_published(add_audit_columns(survivors(judge_orders(new_rows))), output_folder, batch_id)
 
     return schedule.for_each_batch(first_seen(raw), append)
 

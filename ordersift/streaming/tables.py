@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordersift.operators.scratch import store
 from ordersift.sources.folders import Folder
+from ordersift.sources.rewrite import finish_interrupted_rewrite
 
 
 @dataclass(frozen=True)
@@ -35,32 +36,68 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class _Ring:
-    """A fixed number of folders that batches overwrite in turn. A marker names the batch that one holds in full."""
+    """A fixed number of folders that batches overwrite in turn.
+
+    Once a folder is complete it gets a marker, which is named after the batch and holds the id of its stream.
+    """
 
     folder: str
     size: int
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
         spark = rows.sparkSession
-        if self.last_batch(spark) not in (batch_id - 1, batch_id):
+        self.check_turn(spark, batch_id)
+        slot = self.slot(spark, batch_id)
+        rows.write.option("partitionOverwriteMode", "static").parquet(slot.path, "overwrite", partition_by, "snappy")
+        slot.write_text(f"_batch-{batch_id}", _stream_id(spark))
+
+    def check_turn(self, spark: SparkSession, batch_id: int) -> None:
+        """Raise unless the batch follows or repeats the last one of the same stream."""
+        last = self.last_batch(spark)
+        is_same_stream = last < 0 or self.slot(spark, last).read_text(f"_batch-{last}") in ("", _stream_id(spark))
+        if not is_same_stream or batch_id - last not in (0, 1):
             raise RuntimeError(f"{self.folder} was not written under this checkpoint, which is at batch {batch_id}")
-        slot = self._slot(spark, batch_id)
-        rows.write.parquet(slot.path, mode="overwrite")
-        slot.write_text(f"_batch-{batch_id}")
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
         if batch_id < 0:
             raise FileNotFoundError(f"No batch has been written to {self.folder} yet")
-        return spark.read.parquet(self._slot(spark, batch_id).path)
+        return spark.read.parquet(self.slot(spark, batch_id).path)
 
     def last_batch(self, spark: SparkSession) -> int:
         markers = Folder(spark, self.folder).names("slot-*/_batch-*")
         return max((int(name.removeprefix("_batch-")) for name in markers), default=-1)
 
-    def _slot(self, spark: SparkSession, batch_id: int) -> Folder:
+    def slot(self, spark: SparkSession, batch_id: int) -> Folder:
         return Folder(spark, self.folder) / f"slot-{batch_id % self.size}"
 
 
+def _stream_id(spark: SparkSession) -> str:
+    """The id of the stream whose batch is running, which stays the same for as long as its checkpoint does."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
+def append_published(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Add a batch's files to the status folders of a published folder, exactly once.
+
+    The files are written under ``<folder>.appending`` and then moved in. A batch that was written in full is not
+    written again; whichever of its files are left are moved.
+    """
+    spark = rows.sparkSession
+    target = Folder(spark, folder)
+    staging = _Ring(target.sidecar("appending").path, size=2)
+    if staging.last_batch(spark) == batch_id:
+        staging.check_turn(spark, batch_id)
+        # The rows are not needed, but the stream's state advances only if they are computed.
+        rows.write.format("noop").mode("overwrite").save()
+    else:
+        staging.write(rows, batch_id, partition_by="status")
+    finish_interrupted_rewrite(spark, folder)
+    staged = staging.slot(spark, batch_id)
+    for partition in staged.subfolders():
+        (staged / partition).move_files_to(target / partition)
+    target.write_text("_SUCCESS")
+
+
 class SnapshotTable:
     """A table that every batch replaces as a whole, while the version before it stays readable."""
 

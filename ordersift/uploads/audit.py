@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.functions.csv_fields import is_blank, split_fields, without_byte_order_mark
+from ordersift.functions.csv_fields import field_count, is_blank, without_byte_order_mark
 from ordersift.operators.joins import lookup
 from ordersift.operators.scratch import store
 from ordersift.schema import ORDER_COLUMNS
@@ -33,7 +33,7 @@ def _line_faults(lines: DataFrame, headers: DataFrame) -> DataFrame:
     widths = headers.withColumn("width", F.array_size("names")).drop("names")
     content = F.when(F.col("line_no") == F.col("first_no"), without_byte_order_mark(text)).otherwise(text)
     measured = lookup(lines, widths, "object_key", "inner").withColumns(
-        {"is_row": is_data_line(), "surplus": F.array_size(split_fields(text)) - F.col("width")}
+        {"is_row": is_data_line(), "surplus": field_count(text) - F.col("width")}
     )
     return measured.groupBy("object_key").agg(
         F.count_if(is_row).alias("data_rows"),

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.functions.csv_fields import field_value, header_names, is_blank, split_fields, without_byte_order_mark
+from ordersift.functions.csv_fields import header_names, is_blank, split_fields, without_byte_order_mark
+from ordersift.functions.text import empty_to_null
 from ordersift.operators.joins import lookup
 from ordersift.operators.scratch import store
 from ordersift.schema import ORDER_COLUMNS
@@ -37,7 +38,7 @@ def is_data_line() -> Column:
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The rows of the files in ``headers``, each with its written ``fields`` and the columns of its header."""
+    """The rows of the files in ``headers``, each with its ``fields`` and the columns of its header."""
     rows = lookup(lines, headers, "object_key", "inner").filter(is_data_line())
     return rows.withColumn("fields", split_fields(F.col("line_text")))
 
@@ -73,7 +74,7 @@ def read_by_header(lines: DataFrame, columns: Sequence[str] = ORDER_COLUMNS, key
     )
     unknown = readable.select(F.explode(F.array_except("names", F.lit(list(columns)))).alias("column_name"))
     return HeaderRead(
-        rows=written.withColumns({name: field_value(F.col(name)) for name in columns}),
+        rows=written.withColumns({name: empty_to_null(F.col(name)) for name in columns}),
         skipped_files=headers.filter(~is_readable).select("object_key", "header_text"),
         unknown_columns=unknown.groupBy("column_name").agg(F.count("*").alias("files")),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.functions.csv_fields import field_value
+from ordersift.functions.text import empty_to_null
 from ordersift.functions.value_types import inferred_type
 from ordersift.operators.ordering import OrderedGroups
 from ordersift.operators.scratch import store
@@ -21,7 +21,7 @@ def _typed_columns(lines: DataFrame) -> DataFrame:
     values = (
         data_lines(lines, widths)
         .select("object_key", F.posexplode(F.slice("fields", 1, "width")).alias("place", "field"))
-        .withColumn("value", field_value(F.col("field")))
+        .withColumn("value", empty_to_null(F.col("field")))
     )
     types = values.groupBy("object_key", "place").agg(
         inferred_type(F.col("value")).alias("data_type"), F.count("value").alias("filled_rows")

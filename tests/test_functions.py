@@ -7,12 +7,12 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from ordersift.functions.csv_fields import field_value, split_fields
+from ordersift.functions.csv_fields import field_count, split_fields
 from ordersift.functions.dates import DateFormat, parse_date, parse_iso_date, period_start, utc_time
 from ordersift.functions.hashing import row_digest, row_hash
 from ordersift.functions.numbers import parse_double, parse_integer, rounded_sum
 from ordersift.functions.sql import STRPTIME_FORMATS
-from ordersift.functions.text import is_email
+from ordersift.functions.text import empty_to_null, is_email
 from ordersift.functions.value_types import inferred_type
 from ordersift.session import using_settings
 from tests.builders import evaluate, frame
@@ -122,8 +122,9 @@ def test_fields_split_like_sparks_csv_reader(spark):
         parsed = F.from_csv(line, "a string, b string, c string, d string")
         return F.array(*(parsed[name] for name in "abcd"))
 
-    ours = evaluate(spark, lambda line: F.transform(split_fields(line), field_value), lines)
+    ours = evaluate(spark, lambda line: F.transform(split_fields(line), empty_to_null), lines)
     assert ours == evaluate(spark, by_reader, lines)
+    assert set(evaluate(spark, field_count, lines).values()) == {4}
 
 
 def test_inferred_type_fits_every_value(spark):

@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordersift.plans.cleanse import CleanseJob
+from ordersift.plans.compaction import compact_output
 from ordersift.plans.run_log import last_run
 from ordersift.session import using_settings
+from ordersift.sources.folders import Folder
 from ordersift.sources.published import read_partitioned
 from ordersift.streaming.bursts import UploadBursts
 from ordersift.streaming.inputs import stream_arrivals, stream_feed, stream_notices
@@ -125,6 +127,33 @@ def test_incremental_cleansing_lets_no_copy_in(spark, landing, output, catch_up)
     assert values(read_partitioned(spark, output), "order_id", "status") == [*[("1", "pending")] * 2, ("2", None)]
 
 
+def test_an_append_that_stops_between_two_files_is_completed(spark, landing, output, schedule, monkeypatch):
+    def run() -> None:
+        cleanse_incremental(stream_arrivals(spark, str(landing)), output, schedule).awaitTermination()
+
+    def move_and_crash(source, target, move=Folder.move_files_to):
+        move(source, target)
+        raise RuntimeError("crashed on purpose")
+
+    land(landing / "a.csv", line(status="a/b [1]"), line(status="shipped"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed on purpose"):
+        patch.setattr(Folder, "move_files_to", move_and_crash)
+        run()
+    land(landing / "b.csv", line(order_id="2", status="shipped"))
+    run()
+    assert compact_output(spark, output) == {"shipped": 1}
+    assert values(read_partitioned(spark, output), "status") == ["a/b [1]", "shipped", "shipped"]
+    assert list(Path(schedule.checkpoint).glob("state/*/*/*.changelog"))
+
+
+def test_output_refuses_a_stream_with_another_checkpoint(spark, landing, output, schedule):
+    land(landing / "a.csv", line())
+    arrivals = stream_arrivals(spark, str(landing))
+    cleanse_incremental(arrivals, output, schedule).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="not written under this checkpoint"):
+        cleanse_incremental(arrivals, output, Schedule(f"{schedule.checkpoint}-new")).awaitTermination()
+
+
 def test_revenue_counts_each_distinct_row_once(spark, landing, output, catch_up):
     report = LiveRevenue(output)
     for at, orders in enumerate([[order(), order(status=" ")], [order(), order(status=None), order(quantity="3")]]):
@@ -168,7 +197,7 @@ def test_merge_table_stays_right_as_its_folders_are_reused(spark, output, monkey
     assert len(list(Path(output).iterdir())) == 6
 
 
-def test_a_table_refuses_the_batches_of_another_checkpoint(spark, output):
+def test_a_table_refuses_batches_out_of_turn(spark, output):
     table = SnapshotTable(output)
     for batch_id in range(3):
         table.replace(spark.range(1), batch_id)
