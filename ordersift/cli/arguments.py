@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.plans.cleanse import CleanseJob, Layout
+from ordersift.sources.catalog import Database
 from ordersift.sources.results import export_result
 
 SHOWN_ROWS = 50
@@ -52,9 +53,10 @@ def csv_options(args: Namespace) -> dict[str, str]:
     return {"multiLine": "true"} if args.multi_line else {}
 
 
-def cleanse_job(args: Namespace) -> CleanseJob:
+def cleanse_job(spark: SparkSession, args: Namespace) -> CleanseJob:
     """The cleansing job that the arguments describe."""
-    return CleanseJob(args.job_name, args.input, args.output, args.layout, csv_options(args))
+    database = Database(spark, args.database) if args.database else None
+    return CleanseJob(args.job_name, args.input, args.output, args.layout, csv_options(args), database=database)
 
 
 def show(df: DataFrame) -> None:

@@ -1,7 +1,6 @@
 """Commands for the batch jobs."""
 
 from argparse import Namespace
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -44,13 +43,12 @@ def add_commands(commands) -> None:
 
 def cleanse(spark: SparkSession, args: Namespace) -> None:
     """Cleanse a folder of order CSV files and publish it as Parquet by status."""
-    database = Database(spark, args.database) if args.database else None
-    replace(cleanse_job(args), database=database).run(spark)
+    cleanse_job(spark, args).run(spark)
 
 
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Register the landed files, cleanse them, register the output and store the standard reports."""
-    flow = run_order_flow(spark, cleanse_job(args), Database(spark, args.database), args.results)
+    flow = run_order_flow(spark, cleanse_job(spark, args), Database(spark, args.database), args.results)
     show(reporting.report_digest(spark, flow.reports))
 
 
@@ -115,7 +113,7 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the small files of a published folder into few."""
-    print(compaction.compact_output(spark, args.published, args.file_bytes))
+    show(compaction.compact_output(spark, args.published, args.file_bytes).report(spark))
 
 
 def _register(spark: SparkSession, database: str | None, folder: str) -> None:

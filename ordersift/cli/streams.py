@@ -15,7 +15,7 @@ from ordersift.streaming.schedule import Schedule
 def add_commands(commands) -> None:
     """Add the streaming commands to the parser."""
     folders = ("output", "checkpoint")
-    add_command(commands, watch_refresh, ["input", *folders], ["every", *CLEANSE_OPTIONS])
+    add_command(commands, watch_refresh, ["input", *folders], ["every", *CLEANSE_OPTIONS, "database"])
     add_command(commands, watch_append, ["input", *folders], ["every", "multi-line"])
     add_command(commands, watch_revenue, ["input", *folders], ["every", "multi-line", "results"])
     add_command(commands, watch_orders, ["feed", *folders], ["every", "results"])
@@ -29,7 +29,7 @@ def add_commands(commands) -> None:
 
 def watch_refresh(spark: SparkSession, args: Namespace) -> None:
     """Cleanse the whole input folder again whenever CSV files land."""
-    publishing.refresh_on_arrival(spark, cleanse_job(args), _schedule(args)).awaitTermination()
+    publishing.refresh_on_arrival(spark, cleanse_job(spark, args), _schedule(args)).awaitTermination()
 
 
 def watch_append(spark: SparkSession, args: Namespace) -> None:

@@ -28,7 +28,7 @@ class Folder:
 
     def sidecar(self, purpose: str) -> "Folder":
         """The folder ``<path>.<purpose>`` next to this one, for records that must outlive its replacement."""
-        return Folder(self.spark, f"{self.path.rstrip('/')}.{purpose}")
+        return Folder(self.spark, f"{self.absolute}.{purpose}")
 
     @property
     def absolute(self) -> str:

@@ -26,11 +26,14 @@ def _fitting_types(value: Column) -> Column:
         .when(whole.isNotNull(), _mask("bigint", "double"))
         .otherwise(_mask("double"))
     )
+    # Numbers and dates begin with a digit, a sign or a point, which spares most text all pattern matching.
+    is_word = F.ascii(value) > ord("9")
+    is_boolean = (F.octet_length(value) <= len("false")) & F.lower(value).isin("true", "false")
     return (
-        F.when(matches_whole(value, INTEGER_PATTERN), integer_types)
+        F.when(is_word, F.when(is_boolean, _mask("boolean")).otherwise(_mask()))
+        .when(matches_whole(value, INTEGER_PATTERN), integer_types)
         .when(matches_whole(value, DECIMAL_PATTERN), _mask("double"))
         .when(parse_iso_date(value).isNotNull(), _mask("date"))
-        .when(matches_whole(value, "(?i)true|false"), _mask("boolean"))
         .when(value.isNotNull(), _mask())
     )
 

@@ -54,8 +54,8 @@ def approx_overlapping_files(feed: DataFrame) -> DataFrame:
 
     MinHash bands propose pairs and theta sketches measure them. Equal files are compared as one.
     """
-    rows = feed.select("object_key", row_hash(ORDER_COLUMNS).alias("row"))
-    candidates = _mostly_shared(_sketch_files(rows), rows)
+    rows = store(feed.select("object_key", row_hash(ORDER_COLUMNS).alias("row")).distinct()).rows
+    candidates = _sketch_files(lookup(rows, _mostly_shared_files(rows), "object_key", "semi"))
     # Numbering n equal files in one task is nothing beside their n * (n - 1) / 2 pairs in the result.
     copy_no = F.row_number().over(Window.partitionBy("content").orderBy("object_key"))
     copies = F.count("*").over(Window.partitionBy("content"))
@@ -72,6 +72,20 @@ def approx_overlapping_files(feed: DataFrame) -> DataFrame:
     return similar.union(equal).toDF("key_a", "key_b", "approx_similarity")
 
 
+def _mostly_shared_files(rows: DataFrame) -> DataFrame:
+    """The files of which enough distinct rows occur in other files for any to be similar enough.
+
+    That is few files. It also keeps a row that turns up everywhere from putting countless small files into the
+    same band: files that pass because of such rows alone are similar enough to be reported.
+    """
+    file = F.xxhash64("object_key")
+    holders = rows.groupBy("row").agg(F.count("*").alias("files"), F.min(file).alias("file"))
+    own = holders.filter(F.col("files") == 1).groupBy("file").agg(F.count("*").alias("own_rows"))
+    sizes = rows.groupBy("object_key").agg(F.count("*").alias("size")).withColumn("file", file)
+    shared = (F.col("size") - F.zeroifnull("own_rows")) / F.col("size")
+    return sizes.join(own, "file", "left").filter(shared >= SOUGHT_SIMILARITY).select("object_key")
+
+
 def _sketch_files(rows: DataFrame) -> DataFrame:
     """One row per file: its MinHash ``bands``, its theta ``sketch``, and a hash of both as its ``content``."""
     minima = [F.min(F.xxhash64(F.lit(seed), "row")) for seed in range(_BANDS * _HASHES_PER_BAND)]
@@ -82,21 +96,6 @@ def _sketch_files(rows: DataFrame) -> DataFrame:
     return files.withColumn("content", wide_hash("bands", "sketch"))
 
 
-def _mostly_shared(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Leave out the files with so many rows that no other file has that none can be similar enough.
-
-    That is most files. It also keeps a row that turns up everywhere from putting countless small files into the
-    same band: files that pass because of such rows alone are similar enough to be reported.
-    """
-    file = F.xxhash64("object_key")
-    holders = rows.groupBy("row").agg(F.min(file).alias("file"), F.max(file).alias("other"))
-    own = holders.filter(F.col("file") == F.col("other")).groupBy("file").agg(F.count("*").alias("own_rows"))
-    size = F.theta_sketch_estimate("sketch")
-    size_at_most = F.when(size < 2**_LOG_SKETCH_SIZE, size).otherwise(size * 1.25)
-    could_match = (size_at_most - F.zeroifnull("own_rows")) / size_at_most >= SOUGHT_SIMILARITY
-    return files.withColumn("file", file).join(own, "file", "left").filter(could_match).select(files.columns)
-
-
 def _similar_contents(contents: DataFrame) -> DataFrame:
     """The contents ``a`` and ``b`` that share a band and are similar enough, with their numbers of copies."""
     banded = contents.select("content", F.explode("bands").alias("band"))

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordersift.functions.text import quote_name
 from ordersift.operators.hot_keys import KEY_HASH, SPLITS, hot_keys, mark_hot
 from ordersift.operators.scratch import Stored, store
 
@@ -53,7 +54,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, h
         return rows.join(table.hint("merge"), keys, how)
     splits = F.coalesce(SPLITS, F.lit(1))
     # The partition id separates rows that are exact copies. Unlike a random salt, it is the same in a retried task.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), splits)
+    salt = (F.pmod(F.xxhash64(*map(quote_name, rows.columns)), splits) + F.spark_partition_id()) % splits
     spread = mark_hot(rows, keys, hot.rows).withColumn(_SALT, salt).drop(KEY_HASH, SPLITS)
     copied = mark_hot(table, keys, hot.rows).withColumn(_SALT, F.explode(F.sequence(F.lit(0), splits - 1)))
     return spread.join(copied.drop(KEY_HASH, SPLITS).hint("merge"), [*keys, _SALT], how).drop(_SALT)

@@ -123,7 +123,8 @@ class OrderedGroups:
         if not self._has_slices:
             whole = over_rows(value, Window.partitionBy(*self._keys).orderBy(*self._order))
             return replace(self, _sliced=self._sliced.withColumn(name, whole))
-        local = over_rows(value, Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order))
+        # With the key hash in the window, later summaries can skip the ordinary groups before it is computed.
+        local = over_rows(value, Window.partitionBy(*self._keys, KEY_HASH, _SLICE).orderBy(*self._order))
         carry = (over_slices or over_rows)(F.col(_CARRY), Window.partitionBy(*self._keys).orderBy(_SLICE))
         # Slices are consecutive ranges, so there are fewer summaries than hot keys plus shuffle partitions.
         carried = (

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from ordersift.folders import Folder, OwnFolder
 from ordersift.functions.text import quote_name
-from ordersift.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

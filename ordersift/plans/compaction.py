@@ -1,51 +1,77 @@
 """Compacting a published folder of many small files."""
 
 import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersift.functions.numbers import rounded_sum
 from ordersift.functions.text import quote_name
 from ordersift.operators.joins import lookup
 from ordersift.operators.scratch import scratch_scope
 from ordersift.plans.run_log import recorded_run
+from ordersift.session import local_table
 from ordersift.sources.published import files_by_status, has_status, read_partitioned
 from ordersift.sources.rewrite import FILE_NUMBER, finish_interrupted_rewrite, rewrite_in_place
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
 
-def compact_output(spark: SparkSession, folder: str, file_bytes: int = TARGET_FILE_BYTES) -> dict[str | None, int]:
-    """Rewrite the statuses that have more files than their size calls for, and return their planned file counts.
+@dataclass(frozen=True)
+class Compaction:
+    """The number of files that each status had before, and the number planned for those that were rewritten."""
+
+    folder: str
+    files_before: dict[str | None, int]
+    planned: dict[str | None, int]
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        """Each status's rows, revenue and files as the folder holds them now, beside its files before."""
+        totals = read_partitioned(spark, self.folder).groupBy("status", _status_key())
+        before = _per_status(spark, "files_before bigint", {key: (n,) for key, n in self.files_before.items()})
+        after = files_by_status(spark, self.folder).select(_status_key(), F.col("files").alias("files_after"))
+        counted = totals.agg(F.count("*").alias("row_count"), rounded_sum().alias("revenue"))
+        return counted.join(before, "_status").join(after, "_status").drop("_status")
+
+
+def compact_output(spark: SparkSession, folder: str, file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    """Rewrite the statuses that have more files than their size calls for.
 
     Each new file is written by a task of its own, so a dominant status is spread over the cluster while a small
     one ends up in a single file. Statuses that are compact already are not read.
     """
     with recorded_run(spark, "compact", folder), scratch_scope():
         finish_interrupted_rewrite(spark, folder)
-        planned = {}
+        files_before, planned = {}, {}
         for status, files, size_bytes in files_by_status(spark, folder).collect():
+            files_before[status] = files
             if files > (needed := math.ceil(size_bytes / file_bytes)):
                 planned[status] = needed
         if planned:
             _rewrite(spark, folder, planned)
-    return planned
+    return Compaction(folder, files_before, planned)
+
+
+def _status_key() -> Column:
+    """The status as a join key, under which the null status matches too."""
+    return F.coalesce("status", F.lit("")).alias("_status")
+
+
+def _per_status(spark: SparkSession, columns: str, values: Mapping[str | None, tuple]) -> DataFrame:
+    return local_table(spark, f"_status string, {columns}", [(status or "", *row) for status, row in values.items()])
 
 
 def _rewrite(spark: SparkSession, folder: str, planned: dict[str | None, int]) -> None:
-    ranges, first = [], 0
+    ranges, first = {}, 0
     for status, files in planned.items():
-        ranges.append({"_status": status or "", "_first": first, "_files": files})
+        ranges[status] = first, files
         first += files
     rows = read_partitioned(spark, folder, schema=None).filter(has_status(planned))
     # Rows are dealt out by where they are stored, so that exact copies spread as evenly as any others.
-    placed = rows.select(
-        "*",
-        F.coalesce("status", F.lit("")).alias("_status"),
-        F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"),
-    )
+    placed = rows.select("*", _status_key(), F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
     file_number = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
-    ranged = lookup(placed, spark.createDataFrame(pa.Table.from_pylist(ranges)), "_status", "inner")
+    ranged = lookup(placed, _per_status(spark, "_first int, _files int", ranges), "_status", "inner")
     numbered = ranged.select(*map(quote_name, rows.columns), file_number.alias(FILE_NUMBER))
     rewrite_in_place(numbered, folder, keep_other_statuses=True)

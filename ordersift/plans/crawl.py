@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from ordersift.cleansing.evolution import SchemaChange, schema_changes
+from ordersift.folders import Folder
 from ordersift.functions.text import quote_name
 from ordersift.functions.value_types import inferred_type
 from ordersift.operators.totals import labelled_totals
+from ordersift.session import local_table
 from ordersift.sources.catalog import Database
 from ordersift.sources.csv_files import CSV_OPTIONS, decode_path, read_raw_csv, scan_lines
-from ordersift.sources.folders import Folder
 from ordersift.sources.published import discover_schema
 from ordersift.uploads.headers import file_headers
 
@@ -84,7 +85,7 @@ def describe_crawl(spark: SparkSession, tables: Sequence[CrawledTable]) -> DataF
         for ordinal, field in enumerate(table.schema, start=1)
     ]
     schema = "table_name string, ordinal int, column_name string, data_type string, row_count bigint"
-    return spark.createDataFrame(columns, schema)
+    return local_table(spark, schema, columns)
 
 
 def crawl_csv_folder(

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
-from ordersift.sources.folders import Folder, new_run_id
+from ordersift.folders import Folder, new_run_id
 
 RUNNING, SUCCEEDED, FAILED = "running", "succeeded", "failed"
 

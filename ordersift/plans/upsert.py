@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.cleansing.steps import add_audit_columns
+from ordersift.folders import Folder
 from ordersift.history.versions import latest_order_versions
 from ordersift.operators.joins import lookup
 from ordersift.operators.scratch import Stored, scratch_scope, store
 from ordersift.plans.run_log import recorded_run
 from ordersift.schema import PUBLISHED_COLUMNS
-from ordersift.sources.folders import Folder
 from ordersift.sources.published import has_status, read_partitioned, write_partitioned
 from ordersift.sources.rewrite import finish_interrupted_rewrite, rewrite_in_place
 

@@ -53,3 +53,8 @@ def price_outliers(published: DataFrame, factor: float = 10.0) -> DataFrame:
         .select("order_id", "product", "unit_price", "median_price", direction.alias("direction"))
         .filter(F.isnotnull("direction"))
     )
+
+
+def runs_by_status(published: DataFrame) -> DataFrame:
+    """Each status's orders and the number of runs that they stem from, which is 1 after a full replacement."""
+    return published.groupBy("status").agg(F.count("*").alias("orders"), F.count_distinct("cleaned_at").alias("runs"))

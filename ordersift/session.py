@@ -1,9 +1,12 @@
-"""Creating a Spark session and changing its settings for a limited time."""
+"""Creating a Spark session, and small helpers around it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,3 +41,10 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def local_table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows of metadata as a DataFrame. Handed over as Arrow, they need no Python on the executors."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)

@@ -7,8 +7,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordersift.folders import Folder
 from ordersift.functions.text import quote_name
-from ordersift.sources.folders import Folder
 
 _DEFINITION_PROPERTY = "ordersift.definition"
 

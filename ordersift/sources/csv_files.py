@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordersift.folders import Folder
 from ordersift.operators.joins import lookup
 from ordersift.operators.scratch import store
-from ordersift.sources.folders import Folder
 
 # Spark's own dialect: commas, double quotes, and a backslash before a quote inside a quoted field.
 CSV_OPTIONS = {"header": "true", "recursiveFileLookup": "true"}

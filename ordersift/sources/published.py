@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordersift.folders import Folder
 from ordersift.functions.text import quote_name
 from ordersift.schema import FILE_LISTING_COLUMNS, PUBLISHED_SCHEMA
 from ordersift.sources.csv_files import relative_path
-from ordersift.sources.folders import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ordersift.sources.folders import Folder
+from ordersift.folders import Folder
 
 _DIALECT = {
     "header": "true",

@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersift.sources.folders import Folder
+from ordersift.folders import Folder
 from ordersift.sources.published import write_partitioned
 
 log = logging.getLogger(__name__)

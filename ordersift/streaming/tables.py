@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersift.folders import Folder
 from ordersift.operators.scratch import store
-from ordersift.sources.folders import Folder
 from ordersift.sources.rewrite import finish_interrupted_rewrite
 
 

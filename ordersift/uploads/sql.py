@@ -8,12 +8,11 @@ IS_ORDER_FILE = "starts_with(object_key, 'raw/orders/')"
 # Common table expressions: ``lines``, each file's header in ``headers``, and its rows in ``data_rows``.
 PARSED_FILES = r"""
     lines AS (
-        SELECT object_key, line_no,
-            CASE WHEN line_no = min(line_no) OVER (PARTITION BY object_key) AND line_text[1] = chr(65279)
-                THEN line_text[2:] ELSE line_text END AS line
+        SELECT object_key, (row_number() OVER (PARTITION BY object_key ORDER BY line_no))::INTEGER AS file_line,
+            CASE WHEN file_line = 1 AND line_text[1] = chr(65279) THEN line_text[2:] ELSE line_text END AS line
         FROM upload_lines
     ), filled AS (
-        SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY line_no) AS place,
+        SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY file_line) AS place,
             list_transform(
                 regexp_extract_all(',' || line, ',("(?:[^"\\]|\\.)*"|[^,]*)', 1),
                 lambda field: nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '\"', '"') ELSE field END, '')

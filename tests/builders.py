@@ -1,6 +1,6 @@
 """Building small inputs. Every name and address in the tests is made up."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -92,7 +92,7 @@ def values(df: DataFrame, *columns: str) -> list:
     return [row[0] if len(row) == 1 else tuple(row) for row in rows]
 
 
-def evaluate(spark: SparkSession, expression, texts: Iterable[str | None]) -> dict:
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
     """What an expression gives for each text."""
-    result: Column = expression(F.col("text"))
-    return dict(frame(spark, "text string", ((text,) for text in texts)).repartition(1).select("text", result).collect())
+    rows = frame(spark, "text string", ((text,) for text in texts)).repartition(1)
+    return dict(rows.select("text", expression(F.col("text"))).collect())

@@ -122,7 +122,7 @@ def test_a_row_that_is_in_every_file_proposes_no_pairs(spark, monkeypatch):
         return pairs
 
     monkeypatch.setattr(files, "bucket_mates", counting_bucket_mates)
-    rows = feed(spark, *(order(order_id=key, object_key=str(n)) for n in range(500) for key in ("hot", "hotter", str(n))))
+    rows = feed(spark, *(order(order_id=key, object_key=str(n)) for n in range(500) for key in ("x", "y", str(n))))
     assert files.approx_overlapping_files(rows).count() == 0 and proposed == [0, 0]
 
 

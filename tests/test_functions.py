@@ -106,7 +106,8 @@ def test_money_does_not_drift(spark):
 
 
 def test_money_carries_odd_values(spark):
-    groups = {"nan": [1.0, math.nan], "inf": [1.0, math.inf], "huge": [1e308, 1.0], "half": [1.005], "mills": [0.004] * 3}
+    groups = {"nan": [1.0, math.nan], "inf": [1.0, math.inf], "huge": [1e308, 1.0]}
+    groups |= {"half": [1.005], "mills": [0.004] * 3}
     rows = frame(spark, "name string, x double", [(name, x) for name, amounts in groups.items() for x in amounts])
     sums = dict(rows.groupBy("name").agg(rounded_sum("x")).collect())
     assert math.isnan(sums.pop("nan"))
@@ -115,7 +116,8 @@ def test_money_carries_odd_values(spark):
 
 def test_fields_split_like_sparks_csv_reader(spark):
     rng = random.Random(2)
-    fields = ["", " ", "a", ' "a"', 'a"b', '""', '"a,b"', '"\\""', '" a "', '"18\\", é"', "a\\b", '","', '"' + "x," * 9000 + '"']
+    fields = ["", " ", "a", ' "a"', 'a"b', '""', '"a,b"', '"\\""', '" a "', '"18\\", é"', "a\\b", '","']
+    fields.append('"' + "x," * 9000 + '"')
     lines = {",".join(rng.choices(fields, k=4)) for _ in range(300)}
 
     def by_reader(line):
@@ -144,5 +146,6 @@ def test_inferred_type_fits_every_value(spark):
 
 @pytest.mark.parametrize("hashed", [row_hash, row_digest])
 def test_hashes_tell_shifted_values_apart(spark, hashed):
-    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", ""), ("null", None), ("ab", ""), ("a", "b")]
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", "")]
+    rows += [("null", None), ("ab", ""), ("a", "b")]
     assert frame(spark, "x string, y string", rows).select(hashed(["x", "y"])).distinct().count() == len(rows)

@@ -66,7 +66,8 @@ def after_training(column: str, replacement: str):
 
 
 def test_status_model_beats_the_baseline(spark, sample_dir):
-    training, rest = split("nullif(status, '')", "landed_at::DATE - order_date::DATE", "failed_stage ISNULL", sample_dir)
+    days = "landed_at::DATE - order_date::DATE"
+    training, rest = split("nullif(status, '')", days, "failed_stage IS NULL", sample_dir)
     usual = {age: min(statistics.multimode(statuses)) for age, statuses in training.items()}
     overall = min(statistics.multimode(each for statuses in training.values() for each in statuses))
     baseline = statistics.mean(usual.get(age, overall) == known for age, known in rest.values() if known)

@@ -3,7 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -42,11 +42,9 @@ def test_scratch_tables_are_measured_and_removed_with_their_scope(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        scratch_folder(cluster({}))
+        scratch_folder(cluster)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
@@ -108,7 +106,7 @@ def test_heaviest_breaks_ties_by_code_point_and_skips_null(spark):
 def test_connected_groups_follow_long_chains_and_stars(spark):
     nodes = random.Random(5).sample(range(10_000), 1200)
     chain, star, ring = nodes[:1000], nodes[1000:1195], nodes[1195:]
-    edges = [*zip(chain, chain[1:], strict=False), *((leaf, star[0]) for leaf in star), *combinations(ring, 2), (-1, -1)]
+    edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star), *combinations(ring, 2), (-1, -1)]
     found = defaultdict(list)
     for node, group in connected_groups(frame(spark, "a int, b int", edges)).collect():
         found[group].append(node)

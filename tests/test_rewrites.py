@@ -95,14 +95,14 @@ def test_compaction_keeps_every_row_even_after_a_stop(spark, folder, monkeypatch
     assert values(read_partitioned(spark, folder)) == before
     assert values(files_by_status(spark, folder), "status", "files") == [(None, 1), ("01", 1), ("compact already", 1)]
     assert list(Path(folder).glob("status=compact*/*")) == untouched
-    assert compact_output(spark, folder) == {}
+    assert compact_output(spark, folder).planned == {}
 
 
 def test_a_large_status_of_exact_copies_is_spread_evenly(spark, folder):
     copies = published(spark, {}).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(3000))))
     write_partitioned(copies.repartition(12).drop("copy"), folder)
     size = files_by_status(spark, folder).first()["size_bytes"]
-    assert compact_output(spark, folder, file_bytes=size // 3 + 1) == {"pending": 3}
+    assert compact_output(spark, folder, file_bytes=size // 3 + 1).planned == {"pending": 3}
     rows = values(output_manifest(spark, folder), "row_count")
     assert len(rows) == 3 and sum(rows) == 3000 and rows[0] > 800
 

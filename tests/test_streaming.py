@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordersift.folders import Folder
 from ordersift.plans.cleanse import CleanseJob
 from ordersift.plans.compaction import compact_output
 from ordersift.plans.run_log import last_run
 from ordersift.session import using_settings
-from ordersift.sources.folders import Folder
 from ordersift.sources.published import read_partitioned
 from ordersift.streaming.bursts import UploadBursts
 from ordersift.streaming.inputs import stream_arrivals, stream_feed, stream_notices
@@ -141,7 +141,7 @@ def test_an_append_that_stops_between_two_files_is_completed(spark, landing, out
         run()
     land(landing / "b.csv", line(order_id="2", status="shipped"))
     run()
-    assert compact_output(spark, output) == {"shipped": 1}
+    assert compact_output(spark, output).planned == {"shipped": 1}
     assert values(read_partitioned(spark, output), "status") == ["a/b [1]", "shipped", "shipped"]
     assert list(Path(schedule.checkpoint).glob("state/*/*/*.changelog"))
 
