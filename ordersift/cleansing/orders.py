@@ -54,6 +54,11 @@ def judge_orders(raw: DataFrame, cols: Sequence[str] = ORDER_COLUMNS) -> DataFra
     return steps.title_case(with_verdict(parsed, "failed_stage", first_failed_stage()))
 
 
+def with_raw_values(raw: DataFrame) -> DataFrame:
+    """Add the struct ``raw``, which keeps the nine order columns as they were written through all later steps."""
+    return raw.withColumn("raw", F.struct(*ORDER_COLUMNS))
+
+
 def survivors(judged: DataFrame) -> DataFrame:
     """The valid rows among those of ``judge_orders``."""
     return judged.filter(F.isnull("failed_stage")).drop("failed_stage")
@@ -64,13 +69,13 @@ def count_copies(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*map(quote_name, raw.columns)).agg(F.count("*").alias("copies"))
 
 
-def first_arrivals(feed: DataFrame) -> DataFrame:
-    """Of each set of feed rows that are identical in the nine order columns, the one that arrived first."""
+def first_arrivals(feed: DataFrame, cols: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """Of each set of feed rows that are identical in ``cols``, the one that arrived first."""
     # This aggregate sorts its input. A leading hash settles nearly every comparison without reading the text.
     return (
-        feed.groupBy(row_hash(ORDER_COLUMNS), *ORDER_COLUMNS)
+        feed.groupBy(row_hash(cols), *cols)
         .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
-        .select(*ORDER_COLUMNS, "arrival.*")
+        .select(*cols, "arrival.*")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordersift.functions.dates import month_label
 from ordersift.functions.numbers import rounded_sum
-from ordersift.history.versions import latest_of, order_versions
+from ordersift.history.versions import latest_of, order_versions, valid_versions
 from ordersift.schema import ARRIVAL_ORDER
 
 OPEN_STATUSES = ("pending", "shipped")
@@ -22,7 +22,8 @@ def days_until_landing() -> Column:
 def arrival_lag(feed: DataFrame, late_after_days: int = 30) -> DataFrame:
     """For each landing month, the days that its new orders took to arrive: exact median and 95th percentile."""
     lag, orders = F.col("lag"), F.col("count")
-    first = order_versions(feed).groupBy("order_id").agg(F.min(F.struct(*ARRIVAL_ORDER, "order_date")).alias("first"))
+    # A copy never arrives before its original, so the feed needs no deduplication here.
+    first = valid_versions(feed).groupBy("order_id").agg(F.min(F.struct(*ARRIVAL_ORDER, "order_date")).alias("first"))
     histogram = (
         first.select("first.*")
         .groupBy(month_label(F.col("landed_at").cast("date")).alias("landing_month"), days_until_landing().alias("lag"))

@@ -20,9 +20,9 @@ _VALUE_COLUMNS = tuple(name for name in ORDER_COLUMNS if name != "order_id")
 _VERSION_COLUMNS = (*_VALUE_COLUMNS, "order_total")
 
 
-def valid_versions(originals: DataFrame) -> DataFrame:
-    """The valid ones among feed rows that are free of copies, cleaned, and with an empty status as null."""
-    return survivors(judge_orders(originals)).withColumn("status", empty_to_null(F.col("status")))
+def valid_versions(raw: DataFrame) -> DataFrame:
+    """The valid rows, cleaned and with an empty status as null. Copies are left for the caller to deal with."""
+    return survivors(judge_orders(raw)).withColumn("status", empty_to_null(F.col("status")))
 
 
 def order_versions(feed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.cleansing.orders import count_copies, judge_orders, parse_orders, survivors
+from ordersift.cleansing.orders import count_copies, judge_orders, survivors, with_raw_values
 from ordersift.cleansing.rules import DUPLICATES, ORDER_RULES, STAGES, VALIDATION_STAGES, passes_stage
 from ordersift.cleansing.steps import dedup_exact
 from ordersift.functions.numbers import is_finite, money_sum, rounded_sum
@@ -43,12 +43,17 @@ def run_summary(raw: DataFrame) -> DataFrame:
 
 
 def rule_violation_counts(raw: DataFrame) -> DataFrame:
-    """For each rule, the distinct rows that break it, and those of them that would survive without it."""
-    flags = parse_orders(dedup_exact(raw)).select(*(rule.broken.alias(rule.column) for rule in ORDER_RULES))
-    breaks_one = sum(F.col(name).cast("int") for name in flags.columns) == 1
+    """For each rule, the distinct rows that break it, and those of them that would survive without it.
+
+    Only invalid rows are shuffled.
+    """
+    broken = {rule.column: rule.broken.alias(rule.column) for rule in ORDER_RULES}
+    invalid = judge_orders(with_raw_values(raw)).filter(F.isnotnull("failed_stage"))
+    flags = invalid.select("raw.*", F.struct(*broken.values()).alias("broken")).distinct().select("broken.*")
+    breaks_one = sum(F.col(name).cast("int") for name in broken) == 1
     rows = {
         name: {"failing_rows": F.count_if(name), "only_failure_rows": F.count_if(F.col(name) & F.col("breaks_one"))}
-        for name in flags.columns
+        for name in broken
     }
     return labelled_totals(flags.withColumn("breaks_one", breaks_one), "column_name", rows)
 
@@ -56,10 +61,10 @@ def rule_violation_counts(raw: DataFrame) -> DataFrame:
 def repair_counts(raw: DataFrame) -> DataFrame:
     """For each text column, how many values of the surviving rows were trimmed, nulled and rewritten."""
     names = [name for name in ORDER_COLUMNS if name not in ("quantity", "unit_price")]
-    kept = survivors(judge_orders(dedup_exact(raw).withColumn("before", F.struct(*names))))
+    kept = survivors(judge_orders(with_raw_values(dedup_exact(raw))))
     rows = {}
     for name in names:
-        before = F.col("before")[name]
+        before = F.col("raw")[name]
         trimmed = F.trim(before)
         rows[name] = {
             "trimmed": F.count_if(trimmed != before),
@@ -72,11 +77,16 @@ def repair_counts(raw: DataFrame) -> DataFrame:
 def rejected_revenue(raw: DataFrame) -> DataFrame:
     """For each validation stage, the dropped rows whose order never arrives in a valid form, and their value.
 
-    Rows are reduced to one per order id, which says whether the order survived; no join is needed.
+    Rows are reduced to one per order id, which says whether the order survived, so nothing is joined. Of a valid
+    row, only the id is shuffled.
     """
-    total = F.col("order_total")
-    is_priced = passes_stage("numerics") & is_finite(total)
-    judged = judge_orders(dedup_exact(raw)).withColumn("value", F.when(is_priced, total))
+    total, is_dropped = F.col("order_total"), F.isnotnull("failed_stage")
+    is_priced = is_dropped & passes_stage("numerics") & is_finite(total)
+    judged = (
+        judge_orders(with_raw_values(raw))
+        .select("order_id", "failed_stage", F.when(is_dropped, F.col("raw")), F.when(is_priced, total).alias("value"))
+        .distinct()
+    )
 
     def dropped_at(stage: str) -> Column:
         here = F.col("failed_stage") == stage

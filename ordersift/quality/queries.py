@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.cleansing.orders import normalize_text
-from ordersift.quality import date_formats, funnel, landings, profile, published, rejects
+from ordersift.quality import date_formats, funnel, landings, profile, published, rejects, repairs
 from ordersift.sources.tables import load_archive, load_feed, load_notices, load_raw_orders
 
 
@@ -42,6 +42,11 @@ def reject_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.reject_resolutions(load_feed(spark, data_dir))
 
 
+def repair_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected rows that a change of notation saves, ready to be sent again."""
+    return repairs.repair_rejects(load_feed(spark, data_dir))
+
+
 def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the rows of each landed file."""
     return landings.file_quality_scorecard(load_feed(spark, data_dir))

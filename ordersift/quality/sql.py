@@ -3,6 +3,7 @@
 from ordersift.cleansing.sql import BROKEN, CLEAN_ORDERS, FAILED_COLUMNS, NINE, judged, normalized
 from ordersift.functions import sql
 from ordersift.history.sql import COPY_NUMBER
+from ordersift.quality.repairs import REPAIRS
 from ordersift.schema import ORDER_COLUMNS
 from ordersift.sources.sql import CREATIONS, TRIGGERS, WATCHED
 
@@ -110,6 +111,27 @@ REJECT_RESOLUTIONS = f"""
     HAVING rejected_rows > 0
 """
 
+
+def _repaired(column: str) -> str:
+    value = sql.trimmed(column)
+    for pattern, replacement in REPAIRS[column].items():
+        value = f"regexp_replace({value}, '{pattern}', '{replacement.replace('$', '\\')}', 'g')"
+    return f"nullif({value}, '') AS {column}"
+
+
+_MENDED = f"""
+    SELECT * REPLACE ({", ".join(map(_repaired, REPAIRS))}) FROM (
+        SELECT raw.*, object_key, line_no, landed_at, {FAILED_COLUMNS} AS repaired_columns
+        FROM ({ROW_OUTCOMES})
+        WHERE stage <> 'duplicates'
+    )
+"""
+REPAIRED_REJECTS = f"""
+    SELECT raw.*, object_key, line_no, landed_at, repaired_columns
+    FROM ({judged(f"SELECT *, {_RAW_VALUES} FROM ({_MENDED})")})
+    WHERE failed_stage IS NULL
+"""
+
 DAILY_REJECT_RATES = f"""
     WITH days AS (
         SELECT landed_at::DATE AS landing_day, count(*) AS raw_rows, count(failed_stage) AS rejected_rows

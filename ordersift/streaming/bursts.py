@@ -10,7 +10,7 @@ from ordersift.functions.dates import period_start, utc_time
 from ordersift.operators.joins import lookup
 from ordersift.sources.notices import triggers
 from ordersift.streaming.schedule import Schedule
-from ordersift.streaming.tables import AppendTable, SnapshotTable
+from ordersift.streaming.tables import AppendTable, MergeTable
 
 DEFAULT_GAP = timedelta(minutes=10)
 
@@ -45,30 +45,37 @@ class UploadBursts:
     def __init__(self, folder: str, gap: timedelta = DEFAULT_GAP):
         self._gap = gap
         self._uploads = AppendTable(f"{folder}/uploads", "uploader string, event_time timestamp_ntz, object_key string")
-        self._bursts = SnapshotTable(f"{folder}/bursts")
+        self._bursts = MergeTable(f"{folder}/bursts", keys=["uploader", "first_event"])
 
     def start(self, notices: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of notices."""
         uploads = triggers(notices).filter(F.isnotnull("event_time")).select("uploader", "event_time", "object_key")
         return schedule.for_each_batch(uploads, self._update)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
         """``uploader``, ``first_event``, ``last_event`` and the number of distinct ``files``."""
-        return self._bursts.read(spark)
+        return self._bursts.read(spark, as_of).filter(F.col("files") > 0)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         new = self._uploads.write(batch.distinct(), batch_id)
         if batch_id == 0:
-            self._bursts.replace(upload_bursts(new, self._gap), batch_id)
+            self._bursts.merge(upload_bursts(new, self._gap), batch_id)
         else:
-            self._bursts.replace(self._extended(self._bursts.read(batch.sparkSession, batch_id - 1), new), batch_id)
+            self._bursts.merge(self._changes(self.read(batch.sparkSession, batch_id - 1), new), batch_id)
 
-    def _extended(self, bursts: DataFrame, new: DataFrame) -> DataFrame:
-        """Keep the bursts that ended too early for any new upload to reach, and work out the others again."""
+    def _changes(self, bursts: DataFrame, new: DataFrame) -> DataFrame:
+        """Work out again the bursts that a new upload could reach. One that was absorbed is left with no files."""
         oldest_new = new.agg(F.min("event_time")).first()[0]
         if oldest_new is None:
-            return bursts
+            return bursts.limit(0)
         is_in_reach = F.col("last_event") >= utc_time(oldest_new) - F.lit(self._gap)
-        since = bursts.filter(is_in_reach).agg(F.least(F.min("first_event"), utc_time(oldest_new))).first()[0]
+        reopened = bursts.filter(is_in_reach)
+        since = reopened.agg(F.least(F.min("first_event"), utc_time(oldest_new))).first()[0]
         recent = self._uploads.read(new.sparkSession).filter(F.col("event_time") >= utc_time(since))
-        return bursts.filter(~is_in_reach).unionByName(upload_bursts(recent, self._gap).filter(is_in_reach))
+        return (
+            upload_bursts(recent, self._gap)
+            .filter(is_in_reach)
+            .unionByName(reopened.withColumn("files", F.lit(0)))
+            .groupBy("uploader", "first_event")
+            .agg(F.max("last_event").alias("last_event"), F.max("files").alias("files"))
+        )

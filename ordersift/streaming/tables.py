@@ -131,7 +131,7 @@ class MergeTable:
         self._keys = list(keys)
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert the rows, each wholly replacing the row of its key. Their keys must be distinct and not null."""
+        """Insert the rows, each wholly replacing the row of its key. Their keys must be distinct."""
         if batch_id > 0 and batch_id % self.FULL_COPY_EVERY == 0:
             rows = self._overlay(self.read(rows.sparkSession, batch_id - 1), store(rows).rows)
         self._ring.write(rows, batch_id)
@@ -150,4 +150,5 @@ class MergeTable:
         return self._overlay(table, changes.select("row.*"))
 
     def _overlay(self, table: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(table.join(changes, self._keys, "anti"))
+        same_key = [table[key].eqNullSafe(changes[key]) for key in self._keys]
+        return changes.unionByName(table.join(changes, same_key, "anti"))

@@ -1,10 +1,10 @@
-"""Checks on the uploaded files of a data folder."""
+"""Checks and reports on the uploaded files of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.schema import ORDER_COLUMNS
 from ordersift.sources.tables import load_order_file_lines, load_upload_lines
-from ordersift.uploads import audit, headers, schemas
+from ordersift.uploads import audit, fulfilment, headers, schemas
 
 
 def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +27,8 @@ def discover_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the columns of each landing folder change from one file to the next."""
     return schemas.schema_change_log(load_upload_lines(spark, data_dir))
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded orders of each country with their shipments, refunds and net revenue."""
+    return fulfilment.order_fulfilment(load_upload_lines(spark, data_dir))

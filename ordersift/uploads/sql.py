@@ -1,6 +1,7 @@
 """DuckDB statements that say independently what the queries over uploaded files return."""
 
-from ordersift.functions.sql import inferred_type
+from ordersift.cleansing.sql import NINE, judged
+from ordersift.functions.sql import REVENUE, inferred_type, parsed_date, parsed_double, to_cents
 from ordersift.schema import ORDER_COLUMNS
 
 IS_ORDER_FILE = "starts_with(object_key, 'raw/orders/')"
@@ -95,3 +96,40 @@ SCHEMA_CHANGE_LOG = f"""
     FROM compared
     WHERE old_type IS DISTINCT FROM new_type
 """
+
+
+def _by_name(folder: str, *columns: str) -> str:
+    fields = ", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in columns)
+    return f"SELECT {fields}, object_key, file_line FROM data_rows WHERE starts_with(object_key, 'raw/{folder}/')"
+
+
+_UPLOADED_ORIGINALS = f"""
+    SELECT * FROM ({_by_name("orders", *ORDER_COLUMNS)})
+    QUALIFY row_number() OVER (PARTITION BY {NINE} ORDER BY object_key, file_line) = 1
+"""
+
+FULFILMENT_BY_COUNTRY = f"""
+    WITH {PARSED_FILES}, latest AS (
+        SELECT * FROM ({judged(_UPLOADED_ORIGINALS)})
+        WHERE failed_stage IS NULL
+        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY object_key DESC, file_line DESC) = 1
+    ), shipments AS (
+        SELECT trim(order_id, ' ') AS shipped_id, min({parsed_date("shipped_on")}) AS first_shipped
+        FROM ({_by_name("shipments", "order_id", "shipped_on")})
+        GROUP BY 1
+    ), distinct_refunds AS (
+        SELECT DISTINCT refund_id, order_id, amount, approved, {parsed_double("amount")} AS paid
+        FROM ({_by_name("refunds", "refund_id", "order_id", "amount", "approved")})
+    ), refunds AS (
+        SELECT trim(order_id, ' ') AS refunded_id, sum(paid) AS refund
+        FROM distinct_refunds
+        WHERE lower(trim(approved, ' ')) = 'true' AND paid > 0 AND isfinite(paid)
+        GROUP BY 1
+    )
+    SELECT country, count(*) AS orders, count(shipped_id) AS shipped_orders,
+        avg(first_shipped - order_date::DATE) AS days_to_ship, count(refunded_id) AS refunded_orders,
+        {REVENUE} AS revenue, coalesce({to_cents("sum(refund)")}, 0) AS refunded,
+        {to_cents("revenue - refunded")} AS net_revenue
+    FROM latest LEFT JOIN shipments ON shipped_id = order_id LEFT JOIN refunds ON refunded_id = order_id
+    GROUP BY country
+"""

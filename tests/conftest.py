@@ -14,6 +14,9 @@ from ordersift.session import build_session, using_settings
 from ordersift.sources.catalog import Database
 from tests.made_up_tables import write_empty_tables, write_odd_tables
 
+# The tests are many short jobs, for which the JVM's optimising compiler only costs time.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 # Under these settings a handful of rows takes the paths meant for hot keys and for tables too large to broadcast.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "3"}
 
@@ -25,8 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests are many short jobs, for which the optimising compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

@@ -49,6 +49,8 @@ _UPLOADS = {
     "raw/orders/2025/nested.csv": [_HEADER, _ROW.replace("Lamp", "Desk")],
     "raw/typed/1.csv": ["i,b,d,t,f,s,none", "+2147483647,2147483648,1e3,2024-02-29,TRUE,NaN,", "-01,5,.5,,false, 1"],
     "raw/typed/2.csv": ["b,i,d,t,new", "9223372036854775808,1.,7,2025-02-29,x"],
+    "raw/shipments/1.csv": ["shipped_on,order_id", "9/3/2025, 1", "2025-03-20,1", ",#4", "2025-01-01,unknown"],
+    "raw/refunds/1.csv": ["refund_id,order_id,amount,approved", *["1,1,2.5,TRUE"] * 2, "2,1,2.5,true", "3,1,9,false"],
     "tmp/other.csv": [_HEADER, _ROW],
     "loose.csv": ["x", "1"],
 }

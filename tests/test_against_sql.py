@@ -52,6 +52,7 @@ STATEMENTS = {
     quality.date_format_usage: quality_sql.DATE_FORMAT_USAGE,
     quality.recover_month_first_dates: quality_sql.MONTH_FIRST_DATES,
     quality.reject_resolutions: quality_sql.REJECT_RESOLUTIONS,
+    quality.repair_rejects: quality_sql.REPAIRED_REJECTS,
     quality.uploader_quality: quality_sql.UPLOADER_QUALITY,
     quality.reconcile_arrivals: quality_sql.RECONCILED_ARRIVALS,
     quality.column_profile: quality_sql.COLUMN_PROFILE,
@@ -61,6 +62,7 @@ STATEMENTS = {
     uploads.audit_csv_files: uploads_sql.FILE_AUDIT,
     uploads.discover_file_schemas: uploads_sql.FILE_SCHEMAS,
     uploads.schema_change_log: uploads_sql.SCHEMA_CHANGE_LOG,
+    uploads.order_fulfilment: uploads_sql.FULFILMENT_BY_COUNTRY,
     history.latest_order_versions: history_sql.LATEST_ORDER_VERSIONS,
     history.order_status_history: history_sql.ORDER_STATUS_HISTORY,
     history.refresh_changes: history_sql.REFRESH_CHANGES,

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -11,11 +12,12 @@ from ordersift.operators.joins import lookup
 from ordersift.quality import queries as quality
 from ordersift.reports import queries as reports
 from ordersift.session import using_settings
+from ordersift.uploads import queries as uploads
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain()
+        df.explain(mode)
     return printed.getvalue()
 
 
@@ -38,6 +40,16 @@ def test_the_feed_is_read_and_parsed_once_in_the_jvm(spark, sample_dir, query, s
     assert not any(name in text for name in ("Python", "Window", "Join"))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [cleansing.cleanse_two_sources, history.latest_order_versions, quality.repair_rejects, uploads.read_csv_by_header],
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample_dir, query):
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(query(spark, sample_dir), "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_counting_skips_title_case(spark, sample_dir):
     assert "initcap" not in plan(quality.quality_funnel(spark, sample_dir))
 
