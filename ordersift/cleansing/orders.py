@@ -16,6 +16,8 @@ from ordersift.functions.hashing import row_hash
 from ordersift.functions.text import quote_name
 from ordersift.schema import ARRIVAL_ORDER, ORDER_COLUMNS
 
+COPIES = "_copies"
+
 
 class MissingColumnsError(ValueError):
     """The input lacks some of the nine order columns."""
@@ -65,8 +67,8 @@ def survivors(judged: DataFrame) -> DataFrame:
 
 
 def count_copies(raw: DataFrame) -> DataFrame:
-    """One row for each set of identical rows, with the size of the set as ``copies``."""
-    return raw.groupBy(*map(quote_name, raw.columns)).agg(F.count("*").alias("copies"))
+    """One row for each set of identical rows, with the size of the set in the column ``COPIES``."""
+    return raw.groupBy(*map(quote_name, raw.columns)).agg(F.count("*").alias(COPIES))
 
 
 def first_arrivals(feed: DataFrame, cols: Sequence[str] = ORDER_COLUMNS) -> DataFrame:

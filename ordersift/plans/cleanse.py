@@ -9,12 +9,12 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from ordersift.cleansing.orders import check_order_columns, count_copies, judge_orders, survivors
+from ordersift.cleansing.orders import COPIES, check_order_columns, count_copies, judge_orders, survivors
 from ordersift.cleansing.rules import STAGES
 from ordersift.cleansing.steps import add_audit_columns, text_columns
 from ordersift.operators.scratch import scratch_scope, store
 from ordersift.plans.crawl import CLEAN_TABLE
-from ordersift.plans.run_log import last_run, recorded_run
+from ordersift.plans.run_log import recorded_run
 from ordersift.quality.funnel import raw_row_count, stage_drops
 from ordersift.schema import ORDER_COLUMNS, RAW_SCHEMA
 from ordersift.sources.catalog import Database
@@ -88,8 +88,6 @@ class CleanseJob:
     def run(self, spark: SparkSession, run_at: datetime | None = None) -> CleanseReport:
         """Run the job. After a stop or failure, running it again is all that is needed."""
         log.info("Job %s: cleansing %s into %s", self.name, self.input_folder, self.output_folder)
-        if (earlier := last_run(spark, self.output_folder)) and not earlier.finished:
-            log.warning("Run %s did not finish; whatever it left behind is replaced", earlier.run_id)
         with recorded_run(spark, self.name, self.output_folder) as record, scratch_scope():
             report = self._publish(self._read(spark), run_at)
             abandon_interrupted_rewrite(spark, self.output_folder)
@@ -119,7 +117,7 @@ class CleanseJob:
         observed = Observation()
         metrics = (total.alias(name) for name, total in {"raw_rows": raw_row_count(), **stage_drops()}.items())
         judged = judge_orders(count_copies(raw), text_columns(raw)).observe(observed, *metrics)
-        clean = add_audit_columns(survivors(judged).drop("copies"), run_at)
+        clean = add_audit_columns(survivors(judged).drop(COPIES), run_at)
         for step in self.extra_steps:
             clean = clean.transform(step)
         write_partitioned(clean, self.output_folder)

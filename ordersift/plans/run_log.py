@@ -1,6 +1,7 @@
 """A record of the runs that wrote to a folder, kept as one JSON file per run under ``<folder>.runs``."""
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from ordersift.folders import Folder, new_run_id
 
+log = logging.getLogger(__name__)
+
 RUNNING, SUCCEEDED, FAILED = "running", "succeeded", "failed"
 
 
@@ -31,6 +34,8 @@ class RunRecord:
 @contextmanager
 def recorded_run(spark: SparkSession, job_name: str, output_folder: str) -> Iterator[RunRecord]:
     """Record the block as a run: when it starts, and again when it succeeds or fails."""
+    if (earlier := last_run(spark, output_folder)) and not earlier.finished:
+        log.warning("Run %s of %s on %s did not finish", earlier.run_id, earlier.job_name, output_folder)
     records, record = Folder(spark, output_folder).sidecar("runs"), RunRecord(new_run_id(), job_name)
 
     def save() -> None:

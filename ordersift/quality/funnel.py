@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.cleansing.orders import count_copies, judge_orders, survivors, with_raw_values
+from ordersift.cleansing.orders import COPIES, count_copies, judge_orders, survivors, with_raw_values
 from ordersift.cleansing.rules import DUPLICATES, ORDER_RULES, STAGES, VALIDATION_STAGES, passes_stage
 from ordersift.cleansing.steps import dedup_exact
 from ordersift.functions.numbers import is_finite, money_sum, rounded_sum
@@ -13,14 +13,14 @@ from ordersift.schema import ORDER_COLUMNS
 
 
 def stage_drops() -> dict[str, Column]:
-    """Aggregates over judged rows with their ``copies``: how many raw rows each stage drops."""
+    """Aggregates over judged rows from ``count_copies``: how many raw rows each stage drops."""
     failures = {stage: F.count_if(F.col("failed_stage") == stage) for stage in VALIDATION_STAGES}
     return {DUPLICATES: raw_row_count() - F.count("*"), **failures}
 
 
 def raw_row_count() -> Column:
-    """Aggregate over distinct rows with their ``copies``: how many raw rows they stand for."""
-    return F.zeroifnull(F.sum("copies"))
+    """Aggregate over distinct rows from ``count_copies``: how many raw rows they stand for."""
+    return F.zeroifnull(F.sum(COPIES))
 
 
 def quality_funnel(raw: DataFrame) -> DataFrame:

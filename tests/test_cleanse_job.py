@@ -72,9 +72,9 @@ def test_without_survivors_the_table_is_empty_and_counts_are_kept(spark, job, la
 
 
 def test_a_shared_header_may_be_reordered_and_longer(spark, job, landing):
-    land(landing / "a.csv", f" A1 ,{line()}", header=f"Coupon, {HEADER.upper()}")
+    land(landing / "a.csv", f" A1 ,{line()}", header=f"Copies, {HEADER.upper()}")
     job.run(spark)
-    assert values(read_partitioned(spark, job.output_folder, schema=None), "order_id", "coupon") == [("1", "A1")]
+    assert values(read_partitioned(spark, job.output_folder, schema=None), "order_id", "copies") == [("1", "A1")]
 
 
 def test_a_missing_column_fails_the_job_and_spares_the_output(spark, job, landing):
