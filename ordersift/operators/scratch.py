@@ -15,9 +15,13 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from ordersift.folders import Folder, OwnFolder
 from ordersift.functions.text import quote_name
+from ordersift.session import using_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles that made it. By default they stay until a garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -87,6 +91,7 @@ def store(df: DataFrame) -> Stored:
     folder = scratch_folder(spark)
     row_bytes = sum(_value_bytes(F.col(quote_name(field.name)), field.dataType) for field in df.schema)
     measured = Observation()
-    df.observe(measured, F.count("*").alias("count"), F.sum(row_bytes).alias("bytes")).write.parquet(folder.path)
+    with using_settings(spark, FREE_SHUFFLE_FILES):
+        df.observe(measured, F.count("*").alias("count"), F.sum(row_bytes).alias("bytes")).write.parquet(folder.path)
     totals = measured.get
     return Stored(spark.read.schema(df.schema).parquet(folder.path), totals["count"], totals["bytes"] or 0, folder)
