@@ -2,7 +2,7 @@
 
 Words and word pairs are hashed into a fixed number of buckets. The trusted documents and the whole corpus each give a
 multinomial over the buckets, and a document's score is its log-likelihood ratio between the two, per n-gram. See Xie
-et al., "Data selection for language models via importance resampling" (2023); a threshold takes the place of their
+et al., "Data selection for language models via importance resampling" (2023). A threshold takes the place of their
 sampling, so that every run keeps the same documents.
 """
 
@@ -17,71 +17,78 @@ from ordersift.llm.corpus import WORD, let, whole_text, words_of
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-DEFAULT_BUCKETS = 2**14
 DEFAULT_MAX_TRUSTED = 200_000
-DEFAULT_MIN_SCORE = -0.05
 
 _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WORDS = 3
 
-# The trusted counts start from the corpus's distribution, with this many n-grams per bucket on average. A handful of
-# trusted documents then says little about any other, and none say nothing.
-_PRIOR_PER_BUCKET = 10
+# Words and pairs have buckets of their own, or the many rare pairs would drown what an odd word has to say.
+_WORD_BUCKETS = 2**14
+_PAIR_BUCKETS = 2**12
+_BUCKETS = _WORD_BUCKETS + _PAIR_BUCKETS
+
+# One trusted document in so many is not counted, but scored. The threshold lies below the mean of these scores by some
+# standard deviations, and at least by a margin.
+_CALIBRATE_ON_ONE_IN = 5
+_DEVIATIONS = 3
+_LEAST_MARGIN = 0.06
 
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """For each bucket, the logarithm of its probability in trusted text over its probability in the corpus."""
+    """Each bucket's log of its probability in trusted text over that in the corpus, and the least score to keep."""
 
     log_ratios: tuple[float, ...]
+    min_score: float = -_LEAST_MARGIN
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        trusted: DataFrame,
-        buckets: int = DEFAULT_BUCKETS,
-        max_trusted: int = DEFAULT_MAX_TRUSTED,
-    ) -> "LikelihoodRatio":
-        """Count the n-grams of all documents, and of those whose ``doc_id`` is in ``trusted``, in one pass.
+    def fit(cls, docs: DataFrame, trusted: DataFrame, max_trusted: int = DEFAULT_MAX_TRUSTED) -> "LikelihoodRatio":
+        """Count the n-grams of all documents and of those whose ``doc_id`` is in ``trusted``, and set the threshold.
 
         At most ``max_trusted`` of these ids are used, chosen by hash. That bound lets them be broadcast, so that no
         text is shuffled.
         """
-        sample = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-        counts = (
-            docs.select("doc_id", "text")
-            .join(F.broadcast(sample.withColumn("is_trusted", F.lit(True))), "doc_id", "left")
-            .select("is_trusted", F.explode(_ngram_buckets(words_of(whole_text()), buckets)).alias("bucket"))
-            .groupBy("bucket")
-            .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("trusted"))
-            .collect()
-        )
-        raw_total, trusted_total = sum(row.raw for row in counts), sum(row.trusted for row in counts)
-        prior = _PRIOR_PER_BUCKET * buckets
-        log_ratios = [0.0] * buckets
-        for row in counts:
-            in_corpus = row.raw / raw_total
-            in_trusted = (row.trusted + prior * in_corpus) / (trusted_total + prior)
-            log_ratios[row.bucket] = round(math.log(in_trusted / in_corpus), 6)
-        return cls(tuple(log_ratios))
+        ids = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+        roles = ids.withColumn("is_counted", F.pmod(F.hash("doc_id"), F.lit(_CALIBRATE_ON_ONE_IN)) > 0)
+        texts = docs.select("doc_id", "text").join(F.broadcast(roles), "doc_id", "left")
+        model = cls(_log_ratios(texts))
+        scores = let(words_of(whole_text()), lambda words: F.when(F.array_size(words) >= MIN_WORDS, model.score(words)))
+        held_out = texts.filter(~F.col("is_counted")).select(scores.alias("score"))
+        mean, deviation = held_out.agg(F.zeroifnull(F.avg("score")), F.zeroifnull(F.stddev_pop("score"))).first()
+        return cls(model.log_ratios, round(mean - max(_DEVIATIONS * deviation, _LEAST_MARGIN), 4))
 
     def score(self, words: Column) -> Column:
         """The mean log ratio of the words' n-grams: above zero if more like trusted text, and zero without words."""
         # Spark folds this into one array constant.
         table = F.split(F.lit(",".join(map(repr, self.log_ratios))), ",").cast("array<double>")
-        ngrams = _ngram_buckets(words, len(self.log_ratios))
-        total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
+        total = F.aggregate(_ngram_buckets(words), F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
         return total / F.greatest(2 * F.array_size(words) - 1, F.lit(1))
 
 
-def judge_quality(docs: DataFrame, model: LikelihoodRatio, min_score: float = DEFAULT_MIN_SCORE) -> DataFrame:
+def _log_ratios(texts: DataFrame) -> tuple[float, ...]:
+    """The trusted counts start from the corpus's distribution, with one n-gram per bucket on average."""
+    counts = (
+        texts.select("is_counted", F.explode(_ngram_buckets(words_of(whole_text()))).alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.count("*").alias("raw"), F.count_if("is_counted").alias("trusted"))
+        .collect()
+    )
+    raw_total, trusted_total = sum(row.raw for row in counts), sum(row.trusted for row in counts)
+    log_ratios = [0.0] * _BUCKETS
+    for row in counts:
+        in_corpus = row.raw / raw_total
+        in_trusted = (row.trusted + _BUCKETS * in_corpus) / (trusted_total + _BUCKETS)
+        log_ratios[row.bucket] = round(math.log(in_trusted / in_corpus), 4)
+    return tuple(log_ratios)
+
+
+def judge_quality(docs: DataFrame, model: LikelihoodRatio) -> DataFrame:
     """Measure and judge every row on its own, without a shuffle.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier one), ``n_repeat_words`` (words in a run of three that occurs twice), ``base_failed`` (too few words, or
     too many of them repeated), ``kept`` and ``score``. A document is kept if it has not failed and its score is at
-    least ``min_score``.
+    least the model's ``min_score``.
 
     Null and empty texts measure zero throughout and fail. Null and repeated ids are passed on, texts of any length
     are read whole, other columns are ignored, and no rows give no rows.
@@ -102,17 +109,19 @@ def judge_quality(docs: DataFrame, model: LikelihoodRatio, min_score: float = DE
     measured = docs.select("doc_id", F.inline(let(words_of(text), measures)))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
-    kept = ~failed & (F.col("score") >= min_score)
+    kept = ~failed & (F.col("score") >= model.min_score)
     return measured.select(*measured.columns[:-1], failed.alias("base_failed"), kept.alias("kept"), "score")
 
 
-def _ngram_buckets(words: Column, buckets: int) -> Column:
-    def with_pairs(hashes: Column) -> Column:
-        pairs = F.transform(F.slice(hashes, 2, F.array_size(hashes)), lambda second, i: F.hash(hashes[i], second))
-        return F.concat(hashes, pairs)
+def _ngram_buckets(words: Column) -> Column:
+    def buckets(hashes: Column) -> Column:
+        def of_pair(second: Column, place: Column) -> Column:
+            return _WORD_BUCKETS + F.pmod(F.hash(hashes[place], second), F.lit(_PAIR_BUCKETS))
+
+        of_words = F.transform(hashes, lambda word: F.pmod(word, F.lit(_WORD_BUCKETS)))
+        return F.concat(of_words, F.transform(F.slice(hashes, 2, F.array_size(hashes)), of_pair))
 
-    hashed = let(F.transform(words, lambda word: F.hash(word)), with_pairs)
-    return F.transform(hashed, lambda ngram: F.pmod(ngram, F.lit(buckets)))
+    return let(F.transform(words, lambda word: F.hash(word)), buckets)
 
 
 def _duplicate_lines(text: Column) -> Column:

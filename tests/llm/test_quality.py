@@ -31,11 +31,11 @@ def test_without_trusted_text_the_base_rules_decide(spark):
 
 
 def test_score_is_the_mean_log_ratio(spark):
-    docs = frame(spark, [(1, "good " * 100_000), (2, "junk " * 100_000)])
-    model = LikelihoodRatio.fit(docs, docs.filter("doc_id = 1"), buckets=101)
-    scores = dict(judge_quality(frame(spark, [(1, "good"), (2, "good " * 9), (3, "junk")]), model)["doc_id", "score"].collect())
-    assert math.isclose(scores[1], math.log(2), rel_tol=0.01) and math.isclose(scores[2], scores[1], rel_tol=0.001)
-    assert scores[3] < -5
+    docs = frame(spark, [(doc_id, ["good ", "junk "][doc_id % 2] * 30_000) for doc_id in range(20)])
+    model = LikelihoodRatio.fit(docs, docs.filter("doc_id % 2 = 0"))
+    one, nine, junk = judge_quality(frame(spark, [(1, "good"), (2, "good " * 9), (3, "junk")]), model).collect()
+    assert math.isclose(one.score, math.log(2), rel_tol=0.05) and math.isclose(nine.score, one.score, rel_tol=0.001)
+    assert junk.score < -2 and 0 < model.min_score < one.score
 
 
 def test_junk_goes_and_good_text_stays_on_held_out_labels(spark, sample_dir):
