@@ -136,6 +136,7 @@ def _fields(texts: DataFrame, lines: DataFrame, min_documents: int, leading_toke
     return (
         lookup(texts, wanted, _DOCUMENT, "inner")
         .select(F.inline(with_lines))
+        .dropDuplicates(["shape"])
         .select("leaf", "shape", "documents", _tokens(F.col("line")).alias("tokens"))
         .withColumn("n_tokens", F.array_size("tokens"))
         .select("leaf", "shape", "documents", "n_tokens", F.posexplode_outer("tokens").alias("position", "token"))

@@ -30,6 +30,11 @@ def test_only_documents_count_towards_the_threshold(spark):
     assert_same_rows(result.collect(), [(n, text.replace("in all five of them\n", "")) for n, text in rows])
 
 
+def test_a_repeated_row_does_not_make_its_lines_more_similar(spark):
+    rows = [(n, f"the same start and then {' '.join(name + tail for tail in 'abcde')}") for n, name in enumerate(NAMES)]
+    assert {row.n_dropped for row in dedup_lines(frame(spark, rows * 3), similarity=0.9).collect()} == {0}
+
+
 def test_odd_rows_pass_unchanged(spark):
     docs = frame(spark, odd_rows(0))
     assert_same_rows(drop_boilerplate(docs).collect(), docs.collect())
