@@ -5,18 +5,20 @@ and the price for this product. Their sum is the score, and the largest of them
 """
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions.numbers import is_finite_positive
 from ordersift.history.versions import order_versions
-from ordersift.operators.joins import Keys, Table, lookup_each
+from ordersift.operators.joins import lookup, lookup_each
 from ordersift.operators.ordering import OrderedGroups
 from ordersift.operators.scratch import store
 from ordersift.schema import ORIGIN_COLUMNS
 
+_HABITS = ("country", "product")
+_COMBINATION = ["customer_name", *_HABITS]
+
 _QUARTILE_RANGE_OF_A_NORMAL = 1.349
 
 # The least spread of each amount's logarithm, so that a product with a single price so far tolerates small changes.
@@ -26,22 +28,19 @@ _LEAST_SPREAD = {"quantity": 0.7, "unit_price": 0.1}
 _MAX_SURPRISE = 50.0
 
 
-@dataclass(frozen=True)
-class _Yardstick:
-    """Tables learnt from the history, with their keys, and the surprises of a row that was joined to them."""
-
-    tables: list[tuple[Table, Keys]]
-    surprises: dict[str, Column]
-
-
 def score_unusual_orders(feed: DataFrame, history: DataFrame) -> DataFrame:
-    """Every distinct valid feed row with its ``score``, its ``main_reason`` and its ``rank``, 1 being the oddest."""
+    """Every distinct valid feed row with its ``score``, its ``main_reason`` and its ``rank``, 1 being the oddest.
+
+    All that is learnt from the history is looked up for the distinct combinations of customer, country and product,
+    so that the feed's rows go through one join only.
+    """
     shown = (*ORIGIN_COLUMNS, "order_id", "customer_name", "product", "country", "quantity", "unit_price")
-    yardsticks = [_habit(history, "country"), _habit(history, "product"), _amounts(history)]
     rows = store(order_versions(feed).select(*shown)).rows
-    found = lookup_each(rows, (table for each in yardsticks for table in each.tables))
+    by_product, amount_surprises = _amounts(history)
+    combinations = lookup(_with_habit_surprises(rows.select(_COMBINATION).distinct(), history), by_product, "product")
+    found = lookup(rows, combinations, _COMBINATION)
 
-    surprises = {name: nats for each in yardsticks for name, nats in each.surprises.items()}
+    surprises = {name: F.col(f"{name}_surprise") for name in _HABITS} | amount_surprises
     reasons = (F.struct(nats.alias("nats"), F.lit(name).alias("name")) for name, nats in surprises.items())
     score, reason = F.round(sum(surprises.values()), 6), F.greatest(*reasons)["name"]
     scored = found.select(*shown, score.alias("score"), reason.alias("main_reason"), (-score).alias("normality"))
@@ -49,34 +48,39 @@ def score_unusual_orders(feed: DataFrame, history: DataFrame) -> DataFrame:
     return ranked.rows.select(*shown, "score", "main_reason", "rank")
 
 
-def _habit(history: DataFrame, column: str) -> _Yardstick:
-    """How much less likely the column's value is for this customer than a typical value is for anyone.
+def _with_habit_surprises(combinations: DataFrame, history: DataFrame) -> DataFrame:
+    """Add, for each habit, how much less likely its value is for this customer than a typical value is for anyone.
 
     A customer's own counts are blended with everyone's by Witten-Bell smoothing: the more different values they
     have had, the less a new one surprises. Unknown customers are judged by everyone's counts alone.
     """
-    own_rows, all_rows, kinds, value_rows = (f"{column}_{part}" for part in ("own", "all", "kinds", "anyone"))
-    own = store(history.groupBy("customer_name", column).agg(F.count("*").alias(own_rows)))
-    customers = own.rows.groupBy("customer_name").agg(F.sum(own_rows).alias(all_rows), F.count("*").alias(kinds))
-    values = store(own.rows.groupBy(column).agg(F.sum(own_rows).alias(value_rows)))
-    total, weighted_logs = values.rows.agg(F.sum(value_rows), F.sum(F.col(value_rows) * F.log(value_rows))).first()
-    if not total:
-        return _Yardstick([], {})
-
-    entropy = math.log(total) - weighted_logs / total
-    novelty, general_chance = F.coalesce(kinds, F.lit(1)), F.coalesce(value_rows, F.lit(0.5)) / total
-    chance = (F.zeroifnull(own_rows) + novelty * general_chance) / (F.zeroifnull(all_rows) + novelty)
-    return _Yardstick(
-        [(own, ["customer_name", column]), (customers, "customer_name"), (values, column)],
-        {column: F.greatest(-F.log(chance) - entropy, F.lit(0.0))},
-    )
-
-
-def _amounts(history: DataFrame) -> _Yardstick:
+    each_habit = F.posexplode(F.array(*_HABITS)).alias("habit", "value")
+    own = store(history.select("customer_name", each_habit).groupBy("customer_name", "habit", "value").count())
+    customers = own.rows.groupBy("customer_name", "habit").agg(F.sum("count").alias("all"), F.count("*").alias("kinds"))
+    values = store(own.rows.groupBy("habit", "value").agg(F.sum("count").alias("anyone")))
+    sums = values.rows.groupBy("habit").agg(F.sum("anyone"), F.sum(F.col("anyone") * F.log("anyone"))).collect()
+
+    surprise = F.lit(0.0)
+    for habit, total, weighted_logs in sums:
+        entropy = math.log(total) - weighted_logs / total
+        novelty, general_chance = F.coalesce("kinds", F.lit(1)), F.coalesce("anyone", F.lit(0.5)) / total
+        chance = (F.zeroifnull("count") + novelty * general_chance) / (F.zeroifnull("all") + novelty)
+        surprise = F.when(F.col("habit") == habit, F.greatest(-F.log(chance) - entropy, F.lit(0.0))).otherwise(surprise)
+
+    tables = [
+        (own, ["customer_name", "habit", "value"]),
+        (customers, ["customer_name", "habit"]),
+        (values, ["habit", "value"]),
+    ]
+    columns = (F.max(F.when(F.col("habit") == n, surprise)).alias(f"{name}_surprise") for n, name in enumerate(_HABITS))
+    return lookup_each(combinations.select("*", each_habit), tables).groupBy(_COMBINATION).agg(*columns)
+
+
+def _amounts(history: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """How far quantity and price lie from the product's own, under a Student t with three degrees of freedom.
 
     Centre and spread come from quartiles, which the slips among the published orders do not move. Unknown products
-    are judged by the quartiles of all orders.
+    are judged by the quartiles of all orders. Returns the quartiles by product, and the surprises of a row with them.
     """
 
     def quartiles(name: str) -> Column:
@@ -92,4 +96,4 @@ def _amounts(history: DataFrame) -> _Yardstick:
         return F.least(F.zeroifnull(nats), F.lit(_MAX_SURPRISE))
 
     by_product = history.groupBy("product").agg(*map(quartiles, _LEAST_SPREAD))
-    return _Yardstick([(by_product, "product")], {name: surprise(name) for name in _LEAST_SPREAD})
+    return by_product, {name: surprise(name) for name in _LEAST_SPREAD}

@@ -1,8 +1,8 @@
 """Forecasting each country's daily number of orders.
 
-The forecast is a weekly level times a weekday share times a damped trend. The level looks back only as many weeks
-as it takes to gather enough orders, so busy countries react quickly and quiet ones are smoothed. Weekday shares lean
-on those of all countries together, and the trend is theirs alone.
+The forecast is a weekly level times a weekday share times a damped trend. Each of the three weighs all history, a week
+counting a fixed fraction of the one after it, whatever the volume. Weekday shares lean on those of all countries
+together, and the trend is theirs alone.
 """
 
 from datetime import date, timedelta
@@ -18,17 +18,17 @@ from ordersift.reports.revenue import order_day
 _SPIKE_FACTOR = 1.25
 _SPIKE_MARGIN = 3
 
-# The level looks back until it has this many orders, but no further than this many weeks.
-_LEVEL_ORDERS = 1000
-_LEVEL_WEEKS = 12
+# What a week weighs against the following one, in the level and in the weekday shares.
+_LEVEL_DECAY = 0.7
+_WEEKDAY_DECAY = 0.97
 
-# The weeks behind the weekday shares, and the weight in orders that the pooled shares have in a country's own.
-_WEEKDAY_WEEKS = 52
+# The weight in orders that the pooled weekday shares have in a country's own.
 _WEEKDAY_PRIOR_ORDERS = 200
 
-# The trend compares two spans of this many weeks. It is shrunk towards none, followed at half strength and bounded.
-_TREND_WEEKS = 4
-_TREND_PRIOR_ORDERS = 1000
+# The trend compares the level with one of longer memory. It is shrunk towards none, followed at half strength and
+# bounded.
+_TREND_DECAY = 0.85
+_TREND_PRIOR_WEEKLY_ORDERS = 250
 _TREND_DAMPING = 0.5
 _MAX_WEEKLY_GROWTH = 1.03
 
@@ -48,7 +48,7 @@ def forecast_daily_orders(orders: DataFrame, start: date, days: int = 28) -> Pre
     share = (F.col("by_weekday")[weekday] + _WEEKDAY_PRIOR_ORDERS * F.lit(pooled_shares)[weekday]) / (
         F.col("weekday_orders") + _WEEKDAY_PRIOR_ORDERS
     )
-    weeks_since_level = F.datediff("order_day", F.lit(start)) / 7 + F.col("level_weeks") / 2
+    weeks_since_level = F.datediff("order_day", F.lit(start)) / 7 + F.col("level_age") - 0.5
     forecast = F.col("weekly_level") * share * F.pow(F.lit(weekly_growth), weeks_since_level)
     rows = (
         _country_patterns(history)
@@ -67,55 +67,52 @@ def forecast_daily_orders(orders: DataFrame, start: date, days: int = 28) -> Pre
     )
 
 
-def _within(weeks: int) -> Column:
-    return F.col("weeks_ago") <= weeks
-
-
 def _with_usual_orders(history: DataFrame) -> DataFrame:
     """Add ``usual_orders``: the day's orders, cut down where a bulk load or a placeholder date made them spike."""
-    # Like the other window here, this one sees one row per country and calendar day.
+    # This window sees one row per country and calendar day.
     by_day = Window.partitionBy("country").orderBy(F.unix_date("order_day"))
     busiest_nearby = F.greatest(*(F.max("orders").over(by_day.rangeBetween(*days)) for days in ((-14, -1), (1, 14))))
     ceiling = F.zeroifnull(busiest_nearby) * _SPIKE_FACTOR + _SPIKE_MARGIN
     return history.withColumn("usual_orders", F.least("orders", ceiling))
 
 
-def _orders_where(condition: Column, orders: str = "usual_orders") -> Column:
-    return F.zeroifnull(F.sum(F.when(condition, F.col(orders))))
+def _weighted_orders(decay: float) -> Column:
+    return F.col("usual_orders") * F.pow(F.lit(decay), F.col("weeks_ago") - 1)
+
+
+def _weekly_level(decay: float) -> Column:
+    """Aggregate: the weighted mean of the orders in all weeks since the first, those without orders included."""
+    total_weight = (1 - F.pow(F.lit(decay), F.max("weeks_ago"))) / (1 - decay)
+    return F.zeroifnull(F.sum(_weighted_orders(decay)) / total_weight)
+
+
+def _mean_age(decay: float) -> float:
+    """How many weeks ago the weight of a long history is centred."""
+    return 1 / (1 - decay)
 
 
-def _by_weekday(weeks: int, orders: str = "usual_orders") -> Column:
-    """Aggregate: the orders of the last weeks on each weekday, Monday first."""
-    is_recent, weekday = _within(weeks), F.weekday("order_day")
-    return F.array(*(_orders_where(is_recent & (weekday == day), orders) for day in range(7)))
+def _by_weekday(orders: Column) -> Column:
+    """Aggregate: the sum of the orders on each weekday, Monday first."""
+    return F.array(*(F.zeroifnull(F.sum(F.when(F.weekday("order_day") == day, orders))) for day in range(7)))
 
 
 def _pooled_pattern(history: DataFrame) -> tuple[list[float], float]:
     """The weekday shares and the damped weekly growth factor of all countries together."""
-    by_weekday, recent, both = history.agg(
-        _by_weekday(_WEEKDAY_WEEKS), _orders_where(_within(_TREND_WEEKS)), _orders_where(_within(2 * _TREND_WEEKS))
+    by_weekday, recent, earlier = history.agg(
+        _by_weekday(_weighted_orders(_WEEKDAY_DECAY)), _weekly_level(_LEVEL_DECAY), _weekly_level(_TREND_DECAY)
     ).first()
     shares = [(orders + 1) / (sum(by_weekday) + 7) for orders in by_weekday]
-    growth = ((recent + _TREND_PRIOR_ORDERS) / (both - recent + _TREND_PRIOR_ORDERS)) ** (_TREND_DAMPING / _TREND_WEEKS)
+    change = (recent + _TREND_PRIOR_WEEKLY_ORDERS) / (earlier + _TREND_PRIOR_WEEKLY_ORDERS)
+    growth = change ** (_TREND_DAMPING / (_mean_age(_TREND_DECAY) - _mean_age(_LEVEL_DECAY)))
     return shares, min(max(growth, 1 / _MAX_WEEKLY_GROWTH), _MAX_WEEKLY_GROWTH)
 
 
 def _country_patterns(history: DataFrame) -> DataFrame:
-    """One row per country: its weekly level, the number of weeks behind it, and its orders by weekday."""
-    later_weeks = Window.partitionBy("country").orderBy("weeks_ago").rangeBetween(Window.unboundedPreceding, -1)
-    is_needed = _within(_LEVEL_WEEKS) & (F.zeroifnull(F.sum("usual_orders").over(later_weeks)) < _LEVEL_ORDERS)
-    level_orders = _orders_where(F.col("is_needed"))
-    weeks_needed = F.max(F.when(F.col("is_needed"), F.col("weeks_ago")))
-    weeks_available = F.least(F.max("weeks_ago"), F.lit(_LEVEL_WEEKS))
-    level_weeks = F.when(level_orders >= _LEVEL_ORDERS, weeks_needed).otherwise(weeks_available)
-    return (
-        history.withColumn("is_needed", is_needed)
-        .groupBy("country")
-        .agg(
-            (level_orders / level_weeks).alias("weekly_level"),
-            level_weeks.alias("level_weeks"),
-            _by_weekday(_WEEKDAY_WEEKS).alias("by_weekday"),
-            _orders_where(_within(_WEEKDAY_WEEKS)).alias("weekday_orders"),
-            _by_weekday(1, "orders").alias("last_week"),
-        )
+    """One row per country: its weekly level, that level's age in weeks, and its orders by weekday."""
+    return history.groupBy("country").agg(
+        _weekly_level(_LEVEL_DECAY).alias("weekly_level"),
+        F.least(F.lit(_mean_age(_LEVEL_DECAY)), (F.max("weeks_ago") + 1) / 2).alias("level_age"),
+        _by_weekday(_weighted_orders(_WEEKDAY_DECAY)).alias("by_weekday"),
+        F.sum(_weighted_orders(_WEEKDAY_DECAY)).alias("weekday_orders"),
+        _by_weekday(F.when(F.col("weeks_ago") == 1, F.col("orders"))).alias("last_week"),
     )

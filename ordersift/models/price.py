@@ -24,17 +24,21 @@ from ordersift.schema import ORIGIN_COLUMNS
 
 _FACTORS = ("country", "quantity_digits", "month")
 
-# With fewer training rows than this, a country, order size or month keeps the factor 1.
-_MIN_ROWS_PER_FACTOR = 20
+# Every factor is drawn towards 1 as if this many further rows had shown no effect.
+_PRIOR_ROWS = 5
+
+# Logarithms are rounded to this many places, which bounds the distinct values that a median must hold.
+_LOG_PLACES = 4
 
 
 def _if_usable(price: Column) -> Column:
     return F.when(is_finite_positive(price), price)
 
 
-def _median_ratio(explained: Column) -> Column:
-    """Aggregate: the median of the known prices over the part of them that is already explained."""
-    return _if_usable(F.percentile_approx(F.try_divide("known_price", explained), 0.5, 1000))
+def _median_log_ratio(explained: Column) -> Column:
+    """Aggregate: the median logarithm of the known prices over the part of them that is already explained."""
+    ratio = _if_usable(F.try_divide("known_price", explained))
+    return F.percentile(F.round(F.log(ratio), _LOG_PLACES), 0.5, F.col("rows"))
 
 
 def _with_multiplier(rows: DataFrame, factors: dict[str, Stored]) -> DataFrame:
@@ -53,14 +57,15 @@ class PriceModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "PriceModel":
-        """Learn from rows with the features, a ``known_price``, and a ``median_price`` to start from."""
-        rows, factors = store(training.select("product_key", *_FACTORS, "known_price", "median_price")).rows, {}
-        factor = _median_ratio(F.col("median_price") * F.col("multiplier"))
+        """Learn from the features, ``known_price``, a ``median_price`` to start from, and the number of such ``rows``."""
+        factors = {}
+        trust = F.sum("rows") / (F.sum("rows") + _PRIOR_ROWS)
+        factor = _if_usable(F.exp(trust * _median_log_ratio(F.col("median_price") * F.col("multiplier"))))
         for feature in _FACTORS:
-            supported = F.when(F.count("*") >= _MIN_ROWS_PER_FACTOR, factor).alias(f"{feature}_factor")
-            factors[feature] = store(_with_multiplier(rows, factors).groupBy(feature).agg(supported).dropna())
-        products = _with_multiplier(rows, factors).groupBy("product_key")
-        return cls(store(products.agg(_median_ratio(F.col("multiplier")).alias("list_price"))), factors)
+            groups = _with_multiplier(training, factors).groupBy(feature)
+            factors[feature] = store(groups.agg(factor.alias(f"{feature}_factor")).dropna())
+        list_price = _if_usable(F.exp(_median_log_ratio(F.col("multiplier")))).alias("list_price")
+        return cls(store(_with_multiplier(training, factors).groupBy("product_key").agg(list_price)), factors)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``estimated_price``, which is null for a product without a list price."""
@@ -96,8 +101,10 @@ def estimate_missing_price(feed: DataFrame, train_before: datetime) -> Predictio
     also stands in where the model has no estimate.
     """
     training, rest = split_by_landing(_features(feed, train_before), "known_price", train_before)
-    medians = store(exact_median(training, ["product"], "known_price"))
-    overall = exact_median(training, [], "known_price").first()["median"]
+    # No row's product is null, so that name is free for the median of all of them.
+    own_and_all = training.withColumn("product", F.explode(F.array("product", F.lit(None))))
+    medians = store(exact_median(own_and_all, ["product"], "known_price"))
+    overall = medians.rows.filter(F.isnull("product")).agg(F.max("median")).first()[0]
 
     def with_median_price(rows: DataFrame) -> DataFrame:
         return lookup(rows, medians, "product").withColumn("median_price", F.coalesce("median", F.lit(overall)))
@@ -105,7 +112,9 @@ def estimate_missing_price(feed: DataFrame, train_before: datetime) -> Predictio
     def median_error(estimate: str) -> Column:
         return F.percentile_approx(F.abs(F.col(estimate) - F.col("known_price")) / F.col("known_price"), 0.5)
 
-    predicted = with_median_price(PriceModel.fit(with_median_price(training)).predict(rest))
+    counted = training.groupBy("product", "product_key", *_FACTORS, "known_price").agg(F.count("*").alias("rows"))
+    model = PriceModel.fit(store(with_median_price(counted).drop("product", "median")).rows)
+    predicted = with_median_price(model.predict(rest))
     estimate = F.coalesce("estimated_price", "median_price").alias("estimated_price")
     estimated = store(predicted.select(*ORIGIN_COLUMNS, "known_price", estimate, "median_price")).rows
     held_out = estimated.filter(F.isnotnull("known_price"))

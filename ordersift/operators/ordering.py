@@ -15,6 +15,9 @@ _SLICE = "_slice"
 _CARRY = "_carry"
 _ONE_GROUP = "_one_group"
 
+# The summaries of slices are few, but each may carry a long value. They are broadcast up to this size.
+_MAX_SUMMARY_BYTES = 32 * 1024**2
+
 
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "position"
@@ -127,13 +130,14 @@ class OrderedGroups:
         local = over_rows(value, Window.partitionBy(*self._keys, KEY_HASH, _SLICE).orderBy(*self._order))
         carry = (over_slices or over_rows)(F.col(_CARRY), Window.partitionBy(*self._keys).orderBy(_SLICE))
         # Slices are consecutive ranges, so there are fewer summaries than hot keys plus shuffle partitions.
-        carried = (
+        carried = store(
             self._sliced.filter(F.isnotnull(KEY_HASH))
             .groupBy(*self._keys, KEY_HASH, _SLICE)
             .agg(summary.alias(_CARRY))
             .select(KEY_HASH, _SLICE, carry.alias(_CARRY))
         )
-        joined = self._sliced.join(F.broadcast(store(carried).rows), [KEY_HASH, _SLICE], "left")
+        strategy = "broadcast" if carried.size_bytes <= _MAX_SUMMARY_BYTES else "merge"
+        joined = self._sliced.join(carried.rows.hint(strategy), [KEY_HASH, _SLICE], "left")
         return replace(self, _sliced=joined.withColumn(name, combine(local, F.col(_CARRY))).drop(_CARRY))
 
 

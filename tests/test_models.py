@@ -141,6 +141,26 @@ def test_forecast_ignores_the_days_it_forecasts(spark, sample_dir):
     assert values(blind, *columns) == values(queries.forecast_daily_orders(spark, sample_dir), *columns)
 
 
+def test_the_weights_of_past_weeks_do_not_depend_on_volume(spark):
+    def share_of_old_country(copies: int) -> float:
+        days = [(FORECAST_START - timedelta(ago), "New" if ago <= 7 else "Old") for ago in range(1, 141)]
+        orders = published(spark, *({"order_date": f"{day}", "country": country} for day, country in days))
+        repeated = orders.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+        rows = forecast.forecast_daily_orders(repeated, FORECAST_START).rows
+        totals = dict(rows.groupBy("country").sum("forecast_orders").collect())
+        return totals["Old"] / totals["New"]
+
+    assert 0.5 < share_of_old_country(1) == pytest.approx(share_of_old_country(1_000))
+
+
+def test_even_a_few_rows_move_a_price_factor(spark):
+    training = feed(spark, *[order()] * 40, *[order(country="Dear", unit_price="20")] * 3, at=-1)
+    asked = feed(spark, order(unit_price=None), order(unit_price=None, country="Dear"), at=1)
+    estimates = price.estimate_missing_price(training.union(asked), train_before=START).rows
+    usual, dear = (estimate for _, estimate in values(estimates, "line_no", "estimated_price"))
+    assert usual == pytest.approx(10, rel=1e-3) and 11 < dear < 20
+
+
 def test_forecast_shrugs_off_a_bulk_load(spark, sample_dir):
     archive = load_archive(spark, sample_dir)
     bulk_load = archive.withColumn("order_date", F.lit(f"{FORECAST_START - timedelta(10)}"))
