@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.plans.cleanse import CleanseJob, Layout
 from ordersift.sources.catalog import Database
+from ordersift.sources.notices import ORDERS_PREFIX
 from ordersift.sources.results import export_result
 
 SHOWN_ROWS = 50
@@ -16,6 +17,9 @@ _OPTIONS = {
     "output": {"help": "folder that the command writes"},
     "published": {"help": "folder of published orders"},
     "feed": {"help": "Parquet folder of feed rows, as written by the ingest command"},
+    "root": {"help": "root of the landing area, to which file keys are relative"},
+    "prefix": {"default": ORDERS_PREFIX, "help": "subfolder to read (default: %(default)s)"},
+    "rejects": {"help": "folder for the rows that are taken out"},
     "notices": {"help": "Parquet folder of the object store's notices"},
     "results": {"help": "folder under which results are stored as CSV"},
     "database": {"help": "database of the registered tables; created if it is missing"},
@@ -25,7 +29,7 @@ _OPTIONS = {
     "layout": {
         "type": Layout,
         "choices": list(Layout),
-        "default": Layout.SHARED_HEADER,
+        "default": Layout.BY_NAME,
         "help": "how fields are matched to columns (default: %(default)s)",
     },
     "multi-line": {"action": "store_true", "help": "let quoted values span lines; files are then not split"},
@@ -39,24 +43,24 @@ def add_command(
     run: Callable[[SparkSession, Namespace], int | None],
     required: Sequence[str] = (),
     optional: Sequence[str] = (),
+    one_of: Sequence[str] = (),
 ) -> ArgumentParser:
     """Add a command that is named and described like the function that runs it."""
     parser = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
     parser.set_defaults(run=run)
     for option in (*required, *optional):
         parser.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
+    if one_of:
+        alternatives = parser.add_mutually_exclusive_group(required=True)
+        for option in one_of:
+            alternatives.add_argument(f"--{option}", **_OPTIONS[option])
     return parser
 
 
-def csv_options(args: Namespace) -> dict[str, str]:
-    """The options for Spark's CSV reader that the arguments ask for."""
-    return {"multiLine": "true"} if args.multi_line else {}
-
-
 def cleanse_job(spark: SparkSession, args: Namespace) -> CleanseJob:
     """The cleansing job that the arguments describe."""
     database = Database(spark, args.database) if args.database else None
-    return CleanseJob(args.job_name, args.input, args.output, args.layout, csv_options(args), database=database)
+    return CleanseJob(args.job_name, args.input, args.output, args.layout, args.multi_line, database=database)
 
 
 def show(df: DataFrame) -> None:

@@ -4,16 +4,19 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from ordersift.cli.arguments import CLEANSE_OPTIONS, add_command, cleanse_job, csv_options, deliver, show
+from ordersift.cli.arguments import CLEANSE_OPTIONS, add_command, cleanse_job, deliver, show
 from ordersift.plans import compaction, crawl, reporting, run_log
+from ordersift.plans.backfill import backfill_old_runs
 from ordersift.plans.end_to_end import run_order_flow
+from ordersift.plans.erasure import erase_customer
 from ordersift.plans.ingest import ingest_landed_files
 from ordersift.plans.quarantine import cleanse_with_quarantine
+from ordersift.plans.raw_sql import query_raw_tables
 from ordersift.plans.upsert import upsert_orders
 from ordersift.sources.catalog import Database
-from ordersift.sources.csv_files import read_lines
-from ordersift.sources.notices import ORDERS_PREFIX
+from ordersift.sources.landed import read_lines
 from ordersift.sources.published import output_manifest
+from ordersift.streaming.refresh import refresh_history
 from ordersift.uploads.audit import audit_files
 
 
@@ -27,15 +30,18 @@ def add_commands(commands) -> None:
     parser.add_argument("--root", required=True, help="folder with one subfolder of CSV files per table")
     add_command(commands, crawl_clean, ["published", "database"])
     add_command(commands, report, ["published", "database", "results"])
-    parser = add_command(commands, sql, ["database"], ["published", "results"])
+    parser = add_command(commands, sql, ["database"], ["published", "results", "multi-line"])
     parser.add_argument("statement", help="Spark SQL that names the database's tables")
+    parser.add_argument("--raw-root", help="folder whose subfolders of CSV files can be named as raw_FOLDER")
     add_command(commands, manifest, ["published"], ["results"])
-    parser = add_command(commands, ingest, ["feed"])
-    parser.add_argument("--root", required=True, help="root of the landing area, to which file keys are relative")
-    parser.add_argument("--prefix", default=ORDERS_PREFIX, help="subfolder to read (default: %(default)s)")
-    parser.add_argument("--append", action="store_true", help="add to an existing feed folder instead of failing")
-    parser = add_command(commands, quarantine, ["feed", "output"], ["database"])
-    parser.add_argument("--rejects", required=True, help="folder for the dropped rows")
+    add_command(commands, refreshes, ["published"], ["results"])
+    add_command(commands, ingest, ["root", "feed"], ["prefix"])
+    add_command(commands, quarantine, ["feed", "output", "rejects"], ["database"])
+    add_command(commands, backfill, ["published", "rejects"], ["database"])
+    parser = add_command(commands, erase, [], ["results"])
+    parser.add_argument("tables", nargs="+", metavar="FOLDER", help="Parquet table: unpartitioned, or by status")
+    parser.add_argument("--name", help="the customer's name")
+    parser.add_argument("--email", help="the customer's address")
     add_command(commands, upsert, ["feed", "published"], ["database"])
     parser = add_command(commands, compact, ["published"])
     parser.add_argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="size to aim for")
@@ -66,7 +72,7 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 def crawl_raw(spark: SparkSession, args: Namespace) -> None:
     """Discover the schema of each raw CSV folder and register it as a table."""
-    for table in crawl.crawl_raw_folders(Database(spark, args.database), args.root, csv_options=csv_options(args)):
+    for table in crawl.crawl_raw_folders(Database(spark, args.database), args.root, multi_line=args.multi_line):
         print(f"{table.name} ({table.row_count} rows): {table.schema.toDDL()}")
 
 
@@ -83,10 +89,19 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a statement on the registered tables, after registering the published folder if one is given."""
+    """Run a statement on the registered tables, after registering the published and raw folders that are given."""
+    database = Database(spark, args.database)
     if args.published:
         _register(spark, args.database, args.published)
-    deliver(Database(spark, args.database).sql(args.statement), "query", args.results)
+    if args.raw_root:
+        deliver(query_raw_tables(database, args.raw_root, args.statement, args.multi_line), "query", args.results)
+    else:
+        deliver(database.sql(args.statement), "query", args.results)
+
+
+def refreshes(spark: SparkSession, args: Namespace) -> None:
+    """List the refreshes of a published folder with the files that started each, its outcome and its counts."""
+    deliver(refresh_history(spark, args.published), "refreshes", args.results)
 
 
 def manifest(spark: SparkSession, args: Namespace) -> None:
@@ -95,8 +110,20 @@ def manifest(spark: SparkSession, args: Namespace) -> None:
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Turn landed CSV files into feed rows that know their file, line and landing time."""
-    ingest_landed_files(spark, args.root, args.prefix).write.parquet(args.feed, "append" if args.append else "error")
+    """Add the landed CSV files that the feed lacks to it, as rows that know their file, line and landing time."""
+    print(ingest_landed_files(spark, args.root, args.feed, args.prefix))
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Bring rows published by earlier versions up to today's rules, and move those that fail to a second folder."""
+    print(backfill_old_runs(spark, args.published, args.rejects))
+    _register(spark, args.database, args.published)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase all rows with a customer's name or address from stored tables, and give a receipt."""
+    tables = {folder: folder for folder in args.tables}
+    deliver(erase_customer(spark, tables, args.name, args.email), "erasure", args.results)
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:

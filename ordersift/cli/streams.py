@@ -5,8 +5,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersift.cli.arguments import CLEANSE_OPTIONS, add_command, cleanse_job, csv_options, deliver
-from ordersift.streaming import inputs, publishing, triggers
+from ordersift.cli.arguments import CLEANSE_OPTIONS, add_command, cleanse_job, deliver
+from ordersift.streaming import arrivals, inputs, publishing, refresh, triggers, withdrawals
 from ordersift.streaming.bursts import UploadBursts
 from ordersift.streaming.monitors import HourlyQuality, LiveRevenue
 from ordersift.streaming.schedule import Schedule
@@ -16,8 +16,10 @@ def add_commands(commands) -> None:
     """Add the streaming commands to the parser."""
     folders = ("output", "checkpoint")
     add_command(commands, watch_refresh, ["input", *folders], ["every", *CLEANSE_OPTIONS, "database"])
-    add_command(commands, watch_append, ["input", *folders], ["every", "multi-line"])
-    add_command(commands, watch_revenue, ["input", *folders], ["every", "multi-line", "results"])
+    add_command(commands, watch_ingest, ["root", "feed", "checkpoint"], ["prefix", "every"])
+    add_command(commands, watch_append, folders, ["every", "multi-line"], one_of=["input", "feed"])
+    add_command(commands, watch_revenue, folders, ["every", "multi-line", "results"], one_of=["input", "feed"])
+    add_command(commands, watch_deletions, ["notices", "feed", "published", "checkpoint"], ["every"])
     add_command(commands, watch_orders, ["feed", *folders], ["every", "results"])
     add_command(commands, watch_quality, ["feed", *folders], ["every", "results"])
     add_command(commands, watch_notices, ["notices", *folders], ["every"])
@@ -28,8 +30,19 @@ def add_commands(commands) -> None:
 
 
 def watch_refresh(spark: SparkSession, args: Namespace) -> None:
-    """Cleanse the whole input folder again whenever CSV files land."""
-    publishing.refresh_on_arrival(spark, cleanse_job(spark, args), _schedule(args)).awaitTermination()
+    """Cleanse the whole input folder again whenever CSV files land or are replaced."""
+    refresh.refresh_on_arrival(spark, cleanse_job(spark, args), _schedule(args)).awaitTermination()
+
+
+def watch_ingest(spark: SparkSession, args: Namespace) -> None:
+    """Add the rows of landing CSV files to the feed, each file exactly once."""
+    arrivals.stream_ingest_files(spark, args.root, args.feed, _schedule(args), args.prefix).awaitTermination()
+
+
+def watch_deletions(spark: SparkSession, args: Namespace) -> None:
+    """Take published rows back when notices say that their files were deleted."""
+    notices = inputs.stream_notices(spark, args.notices)
+    withdrawals.withdraw_deleted_files(notices, args.feed, args.published, _schedule(args)).awaitTermination()
 
 
 def watch_append(spark: SparkSession, args: Namespace) -> None:
@@ -79,7 +92,9 @@ def _schedule(args: Namespace) -> Schedule:
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
-    return inputs.stream_arrivals(spark, args.input, options=csv_options(args))
+    if args.feed:
+        return inputs.stream_feed(spark, args.feed)
+    return inputs.stream_arrivals(spark, args.input, multi_line=args.multi_line)
 
 
 def _follow(

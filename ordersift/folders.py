@@ -1,6 +1,8 @@
-"""Listings and small marker files on whichever file system Spark reads from. Rows never pass through here."""
+"""Listings, moves and small marker files on whichever file system Spark reads from."""
 
 import re
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -9,6 +11,10 @@ from pyspark.sql import SparkSession
 
 # Spark treats names that begin with an underscore or a dot as hidden.
 _VISIBLE = "[^_.]*"
+_HIDDEN = "[_.]*"
+
+# On an object store every move is a copy, which takes long but costs the caller little.
+_FILES_AT_ONCE = 32
 
 
 def new_run_id() -> str:
@@ -40,10 +46,19 @@ class Folder:
         """The absolute, percent-encoded form, in which Spark reports the files that it reads."""
         return self._qualified().toUri().toString().rstrip("/")
 
+    @property
+    def literal(self) -> str:
+        """The path for a reader that would take some of its characters for a glob pattern."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        file_system, path = self._locate()
+        return file_system.exists(path)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
-        file_system, path = (self / name)._locate()
-        return file_system.exists(path)
+        return (self / name).exists()
 
     def subfolders(self) -> list[str]:
         """The sorted names of the visible subfolders."""
@@ -53,6 +68,25 @@ class Folder:
         """The sorted names, without their folders, of everything that matches a glob pattern."""
         return sorted(status.getPath().getName() for status in self._glob(pattern))
 
+    def count(self, pattern: str = _VISIBLE) -> int:
+        """The number of files and folders that match a glob pattern."""
+        return len(self._glob(pattern))
+
+    def hidden_files(self) -> list[tuple[str, int, int]]:
+        """The path below this folder, modification time in milliseconds and size of each file that Spark won't list."""
+        found, level, start = {}, "", len(self.absolute.rstrip("/")) + 1
+        while self.count(f"{level}*"):
+            pending = list(self._glob(level + _HIDDEN))
+            while pending:
+                status = pending.pop()
+                key = status.getPath().toString()[start:]
+                if status.isDirectory():
+                    pending.extend((self / key)._glob("*"))
+                else:
+                    found[key] = (key, status.getModificationTime(), status.getLen())
+            level += f"{_VISIBLE}/"
+        return sorted(found.values())
+
     def write_text(self, name: str, text: str = "") -> None:
         """Create or replace a small file, and the folder too if it is missing."""
         file_system, path = (self / name)._locate()
@@ -71,14 +105,32 @@ class Folder:
         finally:
             stream.close()
 
+    def move_to(self, target: "Folder") -> None:
+        """Give this file or folder another path, which must be free."""
+        (file_system, path), (_, new_path) = self._locate(), target._locate()
+        file_system.mkdirs(new_path.getParent())
+        if not file_system.rename(path, new_path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def move_files_to(self, target: "Folder") -> None:
-        """Move the visible files into another folder, which is made if it is missing."""
-        file_system, destination = target._locate()
-        file_system.mkdirs(destination)
-        for status in self._glob(_VISIBLE):
-            _, new_path = (target / status.getPath().getName())._locate()
-            if not file_system.rename(status.getPath(), new_path):
-                raise OSError(f"Could not move {status.getPath()} to {target.path}")
+        """Move the visible files into another folder, several at a time."""
+        _in_parallel(lambda name: (self / name).move_to(target / name), self.names())
+
+    def copy_files_to(self, target: "Folder", new_names: Mapping[str, str]) -> None:
+        """Copy some files into another folder under new names, several at a time, keeping their modification times."""
+
+        def copy(name: str) -> None:
+            (source_system, path), (system, new_path) = (self / name)._locate(), (target / new_names[name])._locate()
+            file_util = self.spark._jvm.org.apache.hadoop.fs.FileUtil
+            file_util.copy(source_system, path, system, new_path, False, system.getConf())
+            (target / new_names[name]).set_modified(source_system.getFileStatus(path).getModificationTime())
+
+        _in_parallel(copy, new_names)
+
+    def set_modified(self, millis: int) -> None:
+        """Set the modification time of this file or folder."""
+        file_system, path = self._locate()
+        file_system.setTimes(path, millis, -1)
 
     def new_subfolder(self, label: str = "") -> "OwnFolder":
         """A subfolder with a name that was never used before."""
@@ -92,10 +144,14 @@ class Folder:
         file_system, path = self._locate()
         return file_system.makeQualified(path)
 
-    def _glob(self, pattern: str) -> list:
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        file_system, path = (Folder(self.spark, literal) / pattern)._locate()
-        return list(file_system.globStatus(path) or [])
+    def _glob(self, pattern: str):
+        file_system, path = (Folder(self.spark, self.literal) / pattern)._locate()
+        return file_system.globStatus(path) or []
+
+
+def _in_parallel(work: Callable[[str], None], names: Iterable[str]) -> None:
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        list(pool.map(work, names))
 
 
 class OwnFolder(Folder):

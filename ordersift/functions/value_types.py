@@ -19,7 +19,8 @@ def _mask(*types: str) -> int:
     return sum(_TYPE_BITS[name] for name in types)
 
 
-def _fitting_types(value: Column) -> Column:
+def fitting_types(value: Column) -> Column:
+    """The mask of the types that can hold the value; null for null."""
     whole = value.try_cast("bigint")
     integer_types = (
         F.when(whole.between(-(2**31), 2**31 - 1), _mask("int", "bigint", "double"))
@@ -40,5 +41,10 @@ def _fitting_types(value: Column) -> Column:
 
 def inferred_type(value: Column) -> Column:
     """Aggregate: the first type that holds every non-null value; ``string`` if none does or all are null."""
-    common = F.bit_and(_fitting_types(value))
+    return common_type(fitting_types(value))
+
+
+def common_type(mask: Column) -> Column:
+    """Aggregate: ``inferred_type`` from the values' ``fitting_types``."""
+    common = F.bit_and(mask)
     return F.coalesce(*(F.when(common.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()), F.lit("string"))

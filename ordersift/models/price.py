@@ -57,7 +57,7 @@ class PriceModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "PriceModel":
-        """Learn from the features, ``known_price``, a ``median_price`` to start from, and the number of such ``rows``."""
+        """Learn from the features, ``known_price``, a ``median_price`` to start from, and their ``rows``."""
         factors = {}
         trust = F.sum("rows") / (F.sum("rows") + _PRIOR_ROWS)
         factor = _if_usable(F.exp(trust * _median_log_ratio(F.col("median_price") * F.col("multiplier"))))

@@ -38,6 +38,10 @@ class Stored:
         """The same table under other column names."""
         return replace(self, rows=self.rows.toDF(*columns))
 
+    def select(self, *columns: Column | str) -> "Stored":
+        """Columns of the table, or values no larger than those that they are made from. The size stays as a bound."""
+        return replace(self, rows=self.rows.select(*columns))
+
     def discard(self) -> None:
         """Free the files early, once nothing that is still to be computed reads them."""
         self._folder.remove()

@@ -1,24 +1,30 @@
 """The main job: cleanse a folder of order CSV files and publish it as Parquet by status."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordersift.cleansing.orders import COPIES, check_order_columns, count_copies, judge_orders, survivors
+from ordersift.cleansing.orders import COPIES, MissingColumnsError, judge_orders, survivors
 from ordersift.cleansing.rules import STAGES
 from ordersift.cleansing.steps import add_audit_columns, text_columns
-from ordersift.operators.scratch import scratch_scope, store
+from ordersift.folders import Folder
+from ordersift.functions.text import quote_name
+from ordersift.operators.joins import lookup
+from ordersift.operators.scratch import scratch_scope
+from ordersift.plans.compaction import compact_small_statuses
 from ordersift.plans.crawl import CLEAN_TABLE
 from ordersift.plans.run_log import recorded_run
 from ordersift.quality.funnel import raw_row_count, stage_drops
-from ordersift.schema import ORDER_COLUMNS, RAW_SCHEMA
+from ordersift.schema import ORDER_COLUMNS
 from ordersift.sources.catalog import Database
-from ordersift.sources.csv_files import read_raw_csv, scan_lines
+from ordersift.sources.csv_files import WEIGHT, CsvFiles, by_position, field_at, places_of
+from ordersift.sources.landed import LandedFiles
 from ordersift.sources.published import read_partitioned, write_partitioned
 from ordersift.sources.rewrite import abandon_interrupted_rewrite
 from ordersift.uploads.headers import read_by_header
@@ -31,14 +37,17 @@ PREVIEW_ROWS = 5
 class Layout(StrEnum):
     """How the fields of the input files are matched to columns."""
 
-    SHARED_HEADER = "shared-header"
-    """All files have the same header, which names the nine order columns and perhaps more. Anything else fails."""
+    BY_NAME = "by-name"
+    """Each header names the nine order columns, in any order. Further ones are kept; a missing one fails the run."""
 
     POSITION = "position"
     """The first nine fields are the order columns, whatever the headers say."""
 
     OWN_HEADER = "own-header"
-    """Each file is read by its own header. This costs a scratch copy of the input, and values cannot span lines."""
+    """Missing columns are null, and files without ``order_id`` are skipped and reported under ``<output>.findings``.
+
+    This costs a scratch copy of the input, and values cannot span lines.
+    """
 
 
 @dataclass(frozen=True)
@@ -80,47 +89,88 @@ class CleanseJob:
     name: str
     input_folder: str
     output_folder: str
-    layout: Layout = Layout.SHARED_HEADER
-    csv_options: Mapping[str, str] = field(default_factory=dict)
+    layout: Layout = Layout.BY_NAME
+    multi_line: bool = False
     extra_steps: Sequence[Callable[[DataFrame], DataFrame]] = ()
     database: Database | None = None
 
-    def run(self, spark: SparkSession, run_at: datetime | None = None) -> CleanseReport:
-        """Run the job. After a stop or failure, running it again is all that is needed."""
+    def open_input(self, spark: SparkSession) -> CsvFiles:
+        """The files that are in the input folder now."""
+        return CsvFiles(LandedFiles.under(spark, self.input_folder), self.multi_line)
+
+    def run(
+        self,
+        spark: SparkSession,
+        run_at: datetime | None = None,
+        started_by: str | None = None,
+        opened: CsvFiles | None = None,
+    ) -> CleanseReport:
+        """Run the job. One that fails leaves the earlier output readable, and running it again is all that is needed.
+
+        ``started_by`` goes into the run's record. A caller that has ``opened`` the input already saves a pass over it.
+        """
         log.info("Job %s: cleansing %s into %s", self.name, self.input_folder, self.output_folder)
-        with recorded_run(spark, self.name, self.output_folder) as record, scratch_scope():
-            report = self._publish(self._read(spark), run_at)
-            abandon_interrupted_rewrite(spark, self.output_folder)
+        with recorded_run(spark, self.name, self.output_folder, started_by) as record, scratch_scope():
+            findings = Folder(spark, self.output_folder).sidecar("findings") / record.run_id
+            report = self._publish(*self._read(opened or self.open_input(spark), findings), run_at)
             if self.database:
                 self.database.register_table(CLEAN_TABLE, self.output_folder, "parquet", report.schema, ["status"])
             record.counts = report.counts
         log.info("Job %s finished\n%s", self.name, report)
         return report
 
-    def _read(self, spark: SparkSession) -> DataFrame:
+    def _read(self, csv: CsvFiles, findings: Folder) -> tuple[DataFrame, dict[str, int]]:
+        """A tally of the raw rows, and the rows that were dropped unread."""
         if self.layout == Layout.POSITION:
-            return read_raw_csv(spark, self.input_folder, RAW_SCHEMA, self.csv_options)
+            return csv.tally(len(ORDER_COLUMNS)).select(*by_position(ORDER_COLUMNS), WEIGHT), {}
         if self.layout == Layout.OWN_HEADER:
-            read = read_by_header(store(scan_lines(spark, self.input_folder)).rows)
-            read.log_findings()
-            return read.rows.select(*ORDER_COLUMNS)
-        raw = read_raw_csv(spark, self.input_folder, options=self.csv_options)
-        raw = raw.toDF(*(name.strip(" ").lower() for name in raw.columns))
-        check_order_columns(raw.columns)
-        return raw
-
-    def _publish(self, raw: DataFrame, run_at: datetime | None) -> CleanseReport:
+            read = read_by_header(csv.files.read_lines())
+            return read.rows.select(*ORDER_COLUMNS, F.lit(1).alias(WEIGHT)), {"skipped": read.store_findings(findings)}
+        return _tally_by_name(csv), {}
+
+    def _publish(self, tally: DataFrame, unread: dict[str, int], run_at: datetime | None) -> CleanseReport:
         """One scan, one shuffle and one write, with the counts taken on the way.
 
         They are taken in the stage that writes, where Spark counts a retried task only once.
         """
-        observed = Observation()
+        spark, columns, observed = tally.sparkSession, text_columns(tally), Observation()
+        distinct = tally.groupBy(*map(quote_name, columns)).agg(F.sum(WEIGHT).alias(COPIES)).filter(F.col(COPIES) > 0)
         metrics = (total.alias(name) for name, total in {"raw_rows": raw_row_count(), **stage_drops()}.items())
-        judged = judge_orders(count_copies(raw), text_columns(raw)).observe(observed, *metrics)
+        judged = judge_orders(distinct, columns).observe(observed, *metrics)
         clean = add_audit_columns(survivors(judged).drop(COPIES), run_at)
         for step in self.extra_steps:
             clean = clean.transform(step)
         write_partitioned(clean, self.output_folder)
-        counts, written = observed.get, read_partitioned(raw.sparkSession, self.output_folder, clean.schema)
-        dropped = {stage: counts[stage] for stage in STAGES}
-        return CleanseReport(counts["raw_rows"], dropped, written.take(PREVIEW_ROWS), written.schema)
+        abandon_interrupted_rewrite(spark, self.output_folder)
+        compact_small_statuses(spark, self.output_folder)
+        counts, written = observed.get, read_partitioned(spark, self.output_folder, clean.schema)
+        dropped = unread | {stage: counts[stage] for stage in STAGES}
+        raw_rows = counts["raw_rows"] + sum(unread.values())
+        return CleanseReport(raw_rows, dropped, written.take(PREVIEW_ROWS), written.schema)
+
+
+def _tally_by_name(csv: CsvFiles) -> DataFrame:
+    """The nine order columns and all others that some header names, each from wherever its file has it."""
+    headers = csv.headers.rows.dropna(subset="names")
+    missing = F.array_except(F.lit(list(ORDER_COLUMNS)), "names")
+    incomplete = F.when(F.array_size(missing) > 0, F.struct(csv.files.plain_key(), missing))
+    survey = headers.agg(
+        F.min("names").alias("least"),
+        F.max("names").alias("greatest"),
+        F.min(incomplete).alias("example"),
+        F.count(incomplete).alias("incomplete"),
+    ).first()
+    if survey.least is None:
+        raise MissingColumnsError(f"No file under {csv.files.root.path} has a header")
+    if survey.incomplete:
+        key, names = survey.example
+        raise MissingColumnsError(f"{survey.incomplete} file(s) lack order columns; {key} lacks {', '.join(names)}")
+
+    all_alike = survey.least == survey.greatest
+    names = survey.least if all_alike else [row[0] for row in headers.select(F.explode("names")).distinct().collect()]
+    columns = [*ORDER_COLUMNS, *sorted(set(names) - {*ORDER_COLUMNS, "", WEIGHT, COPIES})]
+    if all_alike:
+        return csv.tally(len(names)).select(*(field_at(names.index(name)).alias(name) for name in columns), WEIGHT)
+    width = headers.agg(F.max(F.array_size("names"))).first()[0]
+    placed = lookup(csv.tally(width), headers.select("object_key", places_of(columns).alias("places")), "object_key")
+    return placed.select(*(field_at(F.get("places", n)).alias(name) for n, name in enumerate(columns)), WEIGHT)

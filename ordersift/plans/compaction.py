@@ -7,17 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersift.folders import Folder
 from ordersift.functions.numbers import rounded_sum
 from ordersift.functions.text import quote_name
 from ordersift.operators.joins import lookup
 from ordersift.operators.scratch import scratch_scope
 from ordersift.plans.run_log import recorded_run
 from ordersift.session import local_table
-from ordersift.sources.published import files_by_status, has_status, read_partitioned
-from ordersift.sources.rewrite import FILE_NUMBER, finish_interrupted_rewrite, rewrite_in_place
+from ordersift.sources.published import files_by_status, folder_value, has_status, read_partitioned
+from ordersift.sources.rewrite import FILE_NUMBER, Scope, finish_interrupted_rewrite, rewrite_in_place
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
+# A job merges the files of a status only if there are more than a few and they are this small on average.
+_FEW_FILES = 8
+_SMALL_FILE_BYTES = 8 * 1024**2
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -54,9 +59,20 @@ def compact_output(spark: SparkSession, folder: str, file_bytes: int = TARGET_FI
     return Compaction(folder, files_before, planned)
 
 
+def compact_small_statuses(spark: SparkSession, folder: str) -> None:
+    """Merge the tiny files that a write by many tasks leaves for rare statuses. The bulk of the rows is not touched."""
+    written = Folder(spark, folder)
+    if all((written / name).count() <= _FEW_FILES for name in written.subfolders()):
+        return
+    files, size = F.col("files"), F.col("size_bytes")
+    scattered = files_by_status(spark, folder).filter((files > _FEW_FILES) & (size < files * _SMALL_FILE_BYTES))
+    if planned := dict(scattered.select("status", F.ceil(size / TARGET_FILE_BYTES)).collect()):
+        _rewrite(spark, folder, planned)
+
+
 def _status_key() -> Column:
-    """The status as a join key, under which the null status matches too."""
-    return F.coalesce("status", F.lit("")).alias("_status")
+    """A row's subfolder as a join key, under which the null status matches too."""
+    return F.coalesce(folder_value(F.col("status")), F.lit("")).alias("_status")
 
 
 def _per_status(spark: SparkSession, columns: str, values: Mapping[str | None, tuple]) -> DataFrame:
@@ -68,10 +84,10 @@ def _rewrite(spark: SparkSession, folder: str, planned: dict[str | None, int]) -
     for status, files in planned.items():
         ranges[status] = first, files
         first += files
-    rows = read_partitioned(spark, folder, schema=None).filter(has_status(planned))
+    rows = read_partitioned(spark, folder, schema=None, subfolders=has_status(planned))
     # Rows are dealt out by where they are stored, so that exact copies spread as evenly as any others.
     placed = rows.select("*", _status_key(), F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
     file_number = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
     ranged = lookup(placed, _per_status(spark, "_first int, _files int", ranges), "_status", "inner")
     numbered = ranged.select(*map(quote_name, rows.columns), file_number.alias(FILE_NUMBER))
-    rewrite_in_place(numbered, folder, keep_other_statuses=True)
+    rewrite_in_place(numbered, folder, Scope.OWN_STATUSES)

@@ -2,23 +2,24 @@
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from ordersift.cleansing.evolution import SchemaChange, schema_changes
 from ordersift.folders import Folder
-from ordersift.functions.text import quote_name
-from ordersift.functions.value_types import inferred_type
+from ordersift.functions.text import empty_to_null, quote_name
+from ordersift.functions.value_types import common_type, fitting_types
+from ordersift.operators.scratch import scratch_scope
 from ordersift.operators.totals import labelled_totals
 from ordersift.session import local_table
 from ordersift.sources.catalog import Database
-from ordersift.sources.csv_files import CSV_OPTIONS, decode_path, read_raw_csv, scan_lines
+from ordersift.sources.csv_files import WEIGHT, CsvFiles, reader_options
+from ordersift.sources.landed import LandedFiles
 from ordersift.sources.published import discover_schema
-from ordersift.uploads.headers import file_headers
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,7 @@ class CrawledTable:
     """A registered CSV table, and how its folder has changed since the crawl before."""
 
     name: str
+    folder: str
     schema: StructType
     row_count: int
     changes: list[SchemaChange]
@@ -58,16 +60,21 @@ def describe_table(database: Database, table: str) -> DataFrame:
 
 
 def crawl_raw_folders(
-    database: Database, root: str, prefix: str = RAW_PREFIX, csv_options: Mapping[str, str] | None = None
+    database: Database, root: str, prefix: str = RAW_PREFIX, multi_line: bool = False
 ) -> list[CrawledTable]:
-    """Register each subfolder of ``root`` as a table. Tables whose folder is gone or empty are logged and kept."""
-    parent = Folder(database.spark, root)
-    folders = parent.subfolders()
-    names = _unique_names([re.sub(r"\W", "_", prefix + folder, flags=re.ASCII) for folder in folders])
+    """Register each subfolder of ``root`` as a table. Tables whose folder is gone or empty are logged and kept.
+
+    All folders share two passes, one for the headers and one for the types.
+    """
+    parent, found = Folder(database.spark, root), {}
+    if parent.exists():
+        with scratch_scope():
+            csv = CsvFiles(LandedFiles.under(database.spark, root), multi_line)
+            found = _discover_schemas(csv, empty_to_null(F.regexp_extract(csv.files.plain_key(), "^([^/]*)/", 1)))
+    names = _unique_names([re.sub(r"\W", "_", prefix + folder, flags=re.ASCII) for folder in found])
     crawled = [
-        table
-        for folder, name in zip(folders, names, strict=True)
-        if (table := crawl_csv_folder(database, (parent / folder).path, name, csv_options))
+        _register_csv(database, name, (parent / folder).path, *found[folder], multi_line)
+        for folder, name in zip(found, names, strict=True)
     ]
     registered, seen = database.table_names(), {table.name.lower() for table in crawled}
     for name in registered:
@@ -88,16 +95,21 @@ def describe_crawl(spark: SparkSession, tables: Sequence[CrawledTable]) -> DataF
     return local_table(spark, schema, columns)
 
 
-def crawl_csv_folder(
-    database: Database, folder: str, table: str, csv_options: Mapping[str, str] | None = None
-) -> CrawledTable | None:
-    """Register a CSV folder with its discovered schema. A folder without any header is not registered.
+def crawl_csv_folder(database: Database, csv: CsvFiles, table: str) -> CrawledTable | None:
+    """Register the root folder of the files with its discovered schema, unless none of them has a header."""
+    schema, row_count = discover_csv_schema(csv)
+    return _register_csv(database, table, csv.files.root.path, schema, row_count, csv.multi_line) if schema else None
 
-    On a repeated crawl, new and retyped columns are adopted, while vanished ones are logged and kept at the end.
-    """
-    schema, row_count = discover_csv_schema(database.spark, folder, csv_options)
-    if not schema:
-        return None
+
+def discover_csv_schema(csv: CsvFiles) -> tuple[StructType, int]:
+    """The columns of the header that most files have, with types that fit all values, and the number of rows."""
+    return _discover_schemas(csv, F.lit("")).get("", (StructType(), 0))
+
+
+def _register_csv(
+    database: Database, table: str, folder: str, schema: StructType, row_count: int, multi_line: bool
+) -> CrawledTable:
+    """On a repeated crawl, new and retyped columns are adopted, while vanished ones are logged and kept at the end."""
     changes = []
     if database.has_table(table):
         known = database.table(table).schema
@@ -105,35 +117,42 @@ def crawl_csv_folder(
         schema = StructType([*schema, *(known[each.column_name] for each in changes if each.change == "removed")])
     for change in changes:
         log.warning("Table %s: %s", table, change)
-    database.register_table(table, folder, "csv", schema, options={**CSV_OPTIONS, **(csv_options or {})})
-    return CrawledTable(table, schema, row_count, changes)
-
-
-def discover_csv_schema(
-    spark: SparkSession, folder: str, csv_options: Mapping[str, str] | None = None
-) -> tuple[StructType, int]:
-    """The columns of the header that most files have, with types that fit all values, and the number of rows."""
-    header = _commonest_header(spark, folder)
-    return _infer_types(spark, folder, _unique_names(header), csv_options) if header else (StructType(), 0)
-
-
-def _commonest_header(spark: SparkSession, folder: str) -> list[str] | None:
-    headers = file_headers(scan_lines(spark, folder)).filter(F.isnotnull("header_text"))
-    first_key = F.min(decode_path(F.col("object_key")))
-    votes = headers.groupBy("names").agg(F.count("*").alias("files"), first_key.alias("first"))
-    winner = votes.orderBy(F.desc("files"), "first").first()
-    return winner["names"] if winner else None
-
-
-def _infer_types(
-    spark: SparkSession, folder: str, names: Sequence[str], csv_options: Mapping[str, str] | None
-) -> tuple[StructType, int]:
-    rows = read_raw_csv(spark, folder, StructType([StructField(name, StringType()) for name in names]), csv_options)
-    values = rows.select(F.posexplode(F.array(*map(quote_name, names))).alias("place", "value"))
-    one_row_per_column = values.groupBy("place").agg(inferred_type(F.col("value")), F.count("*")).collect()
-    types = {place: DataType.fromDDL(data_type) for place, data_type, _ in one_row_per_column}
-    schema = StructType([StructField(name, types.get(place, StringType())) for place, name in enumerate(names)])
-    return schema, max((count for *_, count in one_row_per_column), default=0)
+    database.register_table(table, folder, "csv", schema, options=reader_options(multi_line))
+    return CrawledTable(table, folder, schema, row_count, changes)
+
+
+def _discover_schemas(csv: CsvFiles, folder_of_file: Column) -> dict[str, tuple[StructType, int]]:
+    """The schema and row count of each folder that has a header, in the order of their names."""
+    folder = folder_of_file.alias("folder")
+    layouts = (
+        csv.headers.rows.groupBy(folder, "names")
+        .agg(F.count("*").alias("files"), F.min(csv.files.plain_key()).alias("first"))
+        .dropna(subset=["folder", "names"])
+    )
+    commonest = F.min(F.struct(-F.col("files"), "first", "names"))["names"]
+    headers = dict(sorted(layouts.groupBy("folder").agg(commonest).collect()))
+    if not headers:
+        return {}
+    width = max(map(len, headers.values()))
+    # Values are counted by file first, so that only a few rows of each need its folder to be worked out.
+    columns = (
+        csv.tally(width)
+        .select("object_key", WEIGHT, F.posexplode_outer(F.slice("fields", 1, width)).alias("place", "field"))
+        .groupBy("object_key", "place", fitting_types(empty_to_null(F.col("field"))).alias("mask"))
+        .agg(F.sum(WEIGHT).alias("values"))
+        .filter(F.col("values") > 0)
+        .groupBy(folder, "place")
+        .agg(common_type(F.col("mask")), F.sum("values"))
+    )
+    found = {(name, place): (DataType.fromDDL(kind), count) for name, place, kind, count in columns.collect()}
+
+    def describe(name: str) -> tuple[StructType, int]:
+        measured = [found.get((name, place), (StringType(), 0)) for place in range(len(headers[name]))]
+        types, counts = zip(*measured, strict=True)
+        # Every row has a first field.
+        return StructType(list(map(StructField, _unique_names(headers[name]), types))), counts[0]
+
+    return {name: describe(name) for name in headers}
 
 
 def _unique_names(names: Sequence[str]) -> list[str]:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from ordersift.operators.scratch import scratch_scope
 from ordersift.plans.cleanse import CleanseJob, CleanseReport
-from ordersift.plans.crawl import RAW_PREFIX, CrawledTable, crawl_csv_folder, crawl_published
+from ordersift.plans.crawl import CLEAN_TABLE, RAW_PREFIX, CrawledTable, crawl_csv_folder
 from ordersift.plans.reporting import STANDARD_REPORTS, run_reports
 from ordersift.sources.catalog import Database
 from ordersift.sources.published import output_manifest
@@ -37,11 +38,13 @@ def run_order_flow(
 
     A stage that fails raises, and the stages after it do not run.
     """
-    raw_table = crawl_csv_folder(database, job.input_folder, f"{RAW_PREFIX}orders", job.csv_options)
-    if raw_table is None:
-        raise ValueError(f"No file under {job.input_folder} has a header")
-    cleansing = job.run(spark)
+    with scratch_scope():
+        csv = job.open_input(spark)
+        raw_table = crawl_csv_folder(database, csv, f"{RAW_PREFIX}orders")
+        if raw_table is None:
+            raise ValueError(f"No file under {job.input_folder} has a header")
+        cleansing = job.run(spark, opened=csv)
     manifest = export_result(output_manifest(spark, job.output_folder), results_folder, "output_manifest")
     log.info("The files written are listed in %s", manifest.path)
-    crawl_published(database, job.output_folder)
+    database.register_table(CLEAN_TABLE, job.output_folder, "parquet", cleansing.schema, ["status"])
     return FlowResult(raw_table, cleansing, manifest, run_reports(database, results_folder, reports))

@@ -1,18 +1,58 @@
 """Turning a landing area of CSV files into the feed table that the quality, history and model jobs read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordersift.folders import Folder
+from ordersift.operators.joins import lookup
+from ordersift.operators.scratch import scratch_scope, store
+from ordersift.plans.run_log import recorded_run
 from ordersift.schema import FEED_SCHEMA
-from ordersift.sources.csv_files import read_lines
+from ordersift.session import local_table
+from ordersift.sources.landed import LandedFiles, list_landed
 from ordersift.sources.notices import ORDERS_PREFIX
+from ordersift.sources.rewrite import append_in_full, finish_interrupted_rewrite
 from ordersift.uploads.headers import read_by_header
 
 
-def ingest_landed_files(spark: SparkSession, landing_root: str, prefix: str = ORDERS_PREFIX) -> DataFrame:
-    """The rows of the order files under ``<landing_root>/<prefix>``, each with its file, line and landing time.
+def ingest_landed_files(
+    spark: SparkSession, landing_root: str, feed_folder: str, prefix: str = ORDERS_PREFIX
+) -> dict[str, int]:
+    """``ingest_files`` for everything under ``<landing_root>/<prefix>``."""
+    return ingest_files(list_landed(spark, landing_root, prefix), landing_root, feed_folder)
 
-    Files are read by their own headers, and a file's landing time is its time of last modification.
+
+def ingest_files(listing: DataFrame, landing_root: str, feed_folder: str) -> dict[str, int]:
+    """Add the rows of the listed files to the feed, each with its file, line and landing time.
+
+    Files that the feed already holds are not opened, so a run can be repeated, also after a stop. The others are read
+    by their own headers, and their landing time is that of their last modification. Skipped files and unknown column
+    names are reported under ``<feed_folder>.findings``. Returns the numbers of new files and of skipped rows.
     """
-    read = read_by_header(read_lines(spark, landing_root, prefix))
-    read.log_findings()
-    return read.rows.select(*FEED_SCHEMA.names)
+    spark = listing.sparkSession
+    with recorded_run(spark, "ingest", feed_folder) as record, scratch_scope():
+        finish_interrupted_rewrite(spark, feed_folder)
+        new = store(_not_yet_held(listing.select("object_key"), feed_folder))
+        record.counts = {"new_files": new.count, "skipped_rows": 0}
+        if new.count:
+            read = read_by_header(LandedFiles.named(landing_root, new.rows).read_lines())
+            findings = Folder(spark, feed_folder).sidecar("findings") / record.run_id
+            record.counts["skipped_rows"] = read.store_findings(findings)
+            append_in_full(read.rows.select(*FEED_SCHEMA.names), feed_folder)
+    return record.counts
+
+
+def read_feed(spark: SparkSession, feed_folder: str) -> DataFrame:
+    """The rows that were ingested so far, if any."""
+    if not Folder(spark, feed_folder).exists():
+        return local_table(spark, FEED_SCHEMA.toDDL(), [])
+    return spark.read.schema(FEED_SCHEMA).parquet(feed_folder)
+
+
+def _not_yet_held(keys: DataFrame, feed_folder: str) -> DataFrame:
+    if not Folder(keys.sparkSession, feed_folder).exists():
+        return keys
+    # The range of the keys lets Parquet skip the older parts of the feed.
+    in_range = F.col("object_key").between(*keys.agg(F.min("object_key"), F.max("object_key")).first())
+    held = read_feed(keys.sparkSession, feed_folder).filter(in_range).select("object_key").distinct()
+    return lookup(keys, held, "object_key", "anti")

@@ -20,7 +20,7 @@ def cleanse_with_quarantine(
     spark = feed.sparkSession
     with recorded_run(spark, "cleanse-with-quarantine", clean_folder), scratch_scope():
         split = split_feed(feed)
-        write_partitioned(split.rejected, quarantine_folder, by=["stage"])
+        write_partitioned(split.rejected, quarantine_folder, by="stage")
         write_partitioned(add_audit_columns(split.accepted, run_at), clean_folder)
         abandon_interrupted_rewrite(spark, clean_folder)
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.cleansing.queries import FIXED_RUN_TIME
 from ordersift.operators.scratch import scratch_folder
-from ordersift.plans import crawl, quarantine, reporting, upsert
+from ordersift.plans import backfill, crawl, erasure, quarantine, reporting, upsert
 from ordersift.sources.catalog import Database
 from ordersift.sources.published import read_partitioned
 from ordersift.sources.queries import publish_archive
-from ordersift.sources.tables import load_feed
+from ordersift.sources.tables import load_feed, load_reseller_orders
 
 COMPLETED_SALES = """
     SELECT product, count(*) AS orders, sum(quantity) AS units, round(sum(order_total), 2) AS revenue
@@ -40,6 +40,24 @@ def upsert_orders(spark: SparkSession, data_dir: str, run_at: datetime = FIXED_R
     return read_partitioned(spark, folder)
 
 
+def backfill_old_runs(spark: SparkSession, data_dir: str, run_at: datetime = FIXED_RUN_TIME) -> DataFrame:
+    """The published archive and its quarantine after the rows of earlier versions were brought up to today's rules."""
+    folder, rejects = publish_archive(spark, data_dir), scratch_folder(spark).path
+    backfill.backfill_old_runs(spark, folder, rejects, run_at)
+    return backfill.read_with_quarantine(spark, folder, rejects)
+
+
+def erase_customer(
+    spark: SparkSession, data_dir: str, name: str = "Ilvara Tessomund", email: str = "ilvara.tessomund@postvane.example"
+) -> DataFrame:
+    """The receipt for erasing a customer, by default an invented one, from copies of both feeds and of the archive."""
+    work = scratch_folder(spark)
+    tables = {table: (work / table).path for table in ("raw_orders", "reseller_orders")}
+    load_feed(spark, data_dir).write.parquet(tables["raw_orders"])
+    load_reseller_orders(spark, data_dir).write.parquet(tables["reseller_orders"])
+    return erasure.erase_customer(spark, tables | {"order_archive": publish_archive(spark, data_dir)}, name, email)
+
+
 def crawl_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that a crawl finds in the published archive."""
     database = scratch_database(spark)

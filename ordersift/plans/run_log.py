@@ -24,6 +24,7 @@ class RunRecord:
     state: str = RUNNING
     error: str | None = None
     counts: dict[str, int] = field(default_factory=dict)
+    started_by: str | None = None
 
     @property
     def finished(self) -> bool:
@@ -31,12 +32,20 @@ class RunRecord:
         return self.state == SUCCEEDED
 
 
+def describe_error(error: BaseException) -> str:
+    """The kind of an error and the first line of its message."""
+    return f"{type(error).__name__}: {error}".splitlines()[0]
+
+
 @contextmanager
-def recorded_run(spark: SparkSession, job_name: str, output_folder: str) -> Iterator[RunRecord]:
+def recorded_run(
+    spark: SparkSession, job_name: str, output_folder: str, started_by: str | None = None
+) -> Iterator[RunRecord]:
     """Record the block as a run: when it starts, and again when it succeeds or fails."""
     if (earlier := last_run(spark, output_folder)) and not earlier.finished:
         log.warning("Run %s of %s on %s did not finish", earlier.run_id, earlier.job_name, output_folder)
-    records, record = Folder(spark, output_folder).sidecar("runs"), RunRecord(new_run_id(), job_name)
+    records = Folder(spark, output_folder).sidecar("runs")
+    record = RunRecord(new_run_id(), job_name, started_by=started_by)
 
     def save() -> None:
         records.write_text(f"{record.run_id}.json", json.dumps(asdict(record)))
@@ -46,7 +55,7 @@ def recorded_run(spark: SparkSession, job_name: str, output_folder: str) -> Iter
         yield record
         record.state = SUCCEEDED
     except BaseException as error:
-        record.state, record.error = FAILED, f"{type(error).__name__}: {error}".splitlines()[0]
+        record.state, record.error = FAILED, describe_error(error)
         raise
     finally:
         save()

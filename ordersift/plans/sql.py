@@ -1,7 +1,7 @@
 """DuckDB statements that say independently what the jobs leave behind."""
 
-from ordersift.cleansing.sql import AUDIT_COLUMNS, FAILED_COLUMNS, NINE
-from ordersift.functions.sql import REVENUE
+from ordersift.cleansing.sql import AUDIT_COLUMNS, FAILED_COLUMNS, NINE, judged
+from ordersift.functions.sql import REVENUE, nulled, titled, trimmed
 from ordersift.history.sql import LATEST_ORDER_VERSIONS
 from ordersift.quality.sql import ROW_OUTCOMES
 from ordersift.reports.sql import TOP_COUNTRIES, revenue_by_status
@@ -49,3 +49,32 @@ ARCHIVE_AFTER_UPSERT = as_published(f"""
     UNION ALL
     SELECT {NINE}, order_total, {AUDIT_COLUMNS} FROM latest
 """)
+
+_OLD_ROWS = """
+    SELECT * REPLACE (quantity::VARCHAR AS quantity, unit_price::VARCHAR AS unit_price), order_archive AS stored
+    FROM order_archive
+    WHERE pipeline_version <> '1.0.0'
+"""
+_BACKFILLED = f"""
+    WITH old AS ({judged(f"SELECT * EXCLUDE (order_total) FROM ({_OLD_ROWS})")})
+    SELECT *, NULL::VARCHAR AS failed_stage FROM order_archive WHERE pipeline_version = '1.0.0'
+    UNION ALL SELECT {NINE}, order_total, {AUDIT_COLUMNS}, NULL FROM old WHERE failed_stage IS NULL
+    UNION ALL SELECT stored.*, failed_stage FROM old WHERE failed_stage IS NOT NULL
+"""
+ARCHIVE_AFTER_BACKFILL = f"SELECT * EXCLUDE (failed_stage), failed_stage FROM ({as_published(_BACKFILLED)})"
+
+ERASURE_RECEIPT = f"""
+    WITH stored AS (
+        SELECT 'raw_orders' AS table_name, customer_name, email, status FROM raw_orders
+        UNION ALL SELECT 'reseller_orders', customer_name, NULL, status FROM reseller_orders
+        UNION ALL SELECT 'order_archive', customer_name, email, status FROM order_archive
+    ), judged AS (
+        SELECT table_name, nullif(lower({nulled(trimmed("status"))}), '') AS status,
+            {titled(trimmed("customer_name"))} = 'Ilvara Tessomund'
+                OR lower({trimmed("email")}) = 'ilvara.tessomund@postvane.example' AS is_theirs
+        FROM stored
+    )
+    SELECT table_name, status, count(*) FILTER (is_theirs) AS erased_rows, count(*) - erased_rows AS kept_rows
+    FROM judged
+    GROUP BY table_name, status
+"""

@@ -9,13 +9,11 @@ from ordersift.cleansing.steps import add_audit_columns
 from ordersift.folders import Folder
 from ordersift.history.versions import latest_order_versions
 from ordersift.operators.joins import lookup
-from ordersift.operators.scratch import Stored, scratch_scope, store
+from ordersift.operators.scratch import scratch_scope, store
 from ordersift.plans.run_log import recorded_run
 from ordersift.schema import PUBLISHED_COLUMNS
-from ordersift.sources.published import has_status, read_partitioned, write_partitioned
-from ordersift.sources.rewrite import finish_interrupted_rewrite, rewrite_in_place
-
-_FATES = ("kept_rows", "replaced_rows", "merged_rows")
+from ordersift.sources.published import write_partitioned
+from ordersift.sources.rewrite import GOES, finish_interrupted_rewrite, replace_rows
 
 
 def upsert_orders(feed: DataFrame, folder: str, run_at: datetime | None = None) -> dict[str, int]:
@@ -28,31 +26,15 @@ def upsert_orders(feed: DataFrame, folder: str, run_at: datetime | None = None)
     with recorded_run(spark, "upsert", folder) as record, scratch_scope():
         finish_interrupted_rewrite(spark, folder)
         source = store(add_audit_columns(latest_order_versions(feed), run_at).select(*PUBLISHED_COLUMNS))
+        statuses = []
         if Folder(spark, folder).subfolders():
-            record.counts = _merge(source.rows, folder)
+            source_ids = store(source.rows.select("order_id", F.lit(True).alias(GOES)))
+            statuses = replace_rows(spark, folder, lambda rows: lookup(rows, source_ids, "order_id"), source.rows)
         else:
             write_partitioned(source.rows, folder)
-            record.counts = dict.fromkeys(_FATES, 0) | {"merged_rows": source.count}
+        record.counts = {
+            "kept_rows": sum(each.kept for each in statuses),
+            "replaced_rows": sum(each.removed for each in statuses),
+            "merged_rows": source.count,
+        }
     return record.counts
-
-
-def _merge(source: DataFrame, folder: str) -> dict[str, int]:
-    target = read_partitioned(source.sparkSession, folder, schema=None)
-    source_ids = store(source.select("order_id", F.lit(True).alias("is_replaced")))
-    statuses = _fates_by_status(target, source, source_ids).collect()
-    if touched := [row for row in statuses if row["replaced_rows"] or row["merged_rows"]]:
-        # A status folder that loses all its rows disappears only if the whole table is replaced.
-        none_emptied = all(row["kept_rows"] or row["merged_rows"] for row in touched)
-        if none_emptied:
-            target = target.filter(has_status([row["status"] for row in touched]))
-        merged = lookup(target, source_ids, "order_id", "anti").unionByName(source, allowMissingColumns=True)
-        rewrite_in_place(merged, folder, keep_other_statuses=none_emptied)
-    return {fate: sum(row[fate] for row in statuses) for fate in _FATES}
-
-
-def _fates_by_status(target: DataFrame, source: DataFrame, source_ids: Stored) -> DataFrame:
-    """One row per status folder, with the rows that it keeps, loses and gains. Only the order ids are read."""
-    present = lookup(target.select("order_id", "status"), source_ids, "order_id")
-    verdict = F.when(F.col("is_replaced"), "replaced_rows").otherwise("kept_rows")
-    rows = present.select("status", verdict.alias("fate")).union(source.select("status", F.lit("merged_rows")))
-    return rows.groupBy("status").agg(*(F.count_if(F.col("fate") == fate).alias(fate) for fate in _FATES))

@@ -1,5 +1,6 @@
 """Registering folders as external tables and running SQL on them. Nothing here moves or removes a file."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
@@ -9,12 +10,14 @@ from pyspark.sql.types import StructType
 
 from ordersift.folders import Folder
 from ordersift.functions.text import quote_name
+from ordersift.sources.published import digested_values
 
 _DEFINITION_PROPERTY = "ordersift.definition"
 
 
 def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """The text in SQL. An escaped brace keeps Spark from taking ``${...}`` for a variable."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,16 @@ class Database:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, partitioned_by))})")
         self._define(table, " ".join(clauses))
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if partitioned_by else f"REFRESH TABLE {name}")
+        if partitioned_by:
+            self._restore_long_values(table, Folder(spark, folder), partitioned_by[0])
+
+    def _restore_long_values(self, table: str, folder: Folder, column: str) -> None:
+        """Enter each subfolder that is named by a digest under its full value. The table is external: no file goes."""
+        alter = f"ALTER TABLE {self.qualified(table)}"
+        for digest, value in digested_values(self.spark, folder.path).items():
+            place = _literal((folder / f"{column}={digest}").absolute)
+            self.spark.sql(f"{alter} DROP PARTITION ({column} = '{digest}')")
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS PARTITION ({column} = {_literal(value)}) LOCATION {place}")
 
     def _define(self, table: str, definition: str) -> None:
         """Create the table unless it has this very definition. Spark cannot retype a column of an existing one."""

@@ -1,88 +1,145 @@
-"""Reading landed CSV files, as rows or as lines. Every value is read as text, so none is lost to typing."""
+"""Reading landed CSV files. Every value is read as text, so none is lost to typing.
 
-from collections.abc import Mapping
+Files are read as lines and split by an expression, because Spark's CSV reader drops lines of tabs in silence and fails
+on very wide ones. That reader is used only where values may span lines.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordersift.folders import Folder
+from ordersift.functions.csv_fields import header_names, is_blank, split_fields, without_byte_order_mark
+from ordersift.functions.text import empty_to_null
 from ordersift.operators.joins import lookup
-from ordersift.operators.scratch import store
+from ordersift.operators.scratch import Stored, store
+from ordersift.schema import RAW_SCHEMA
+from ordersift.session import using_settings
+from ordersift.sources.landed import LandedFiles
 
-# Spark's own dialect: commas, double quotes, and a backslash before a quote inside a quoted field.
-CSV_OPTIONS = {"header": "true", "recursiveFileLookup": "true"}
+# The column that says how often a row of a tally counts.
+WEIGHT = "_weight"
 
+# By default a hash aggregate over objects turns to sorting after 128 groups. Here a group holds two lines.
+_MANY_FILES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "50000"}
 
-def read_raw_csv(
-    spark: SparkSession, folder: str, schema: StructType | None = None, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read all files under a folder as CSV with a header. An empty field is null.
 
-    With a ``schema``, fields fill its columns by position whatever the headers say; short lines are padded and long
-    ones cut. Without one, the header names the columns, and a file whose header differs from the others' fails the
-    read instead of shifting its values. ``options`` go to Spark's CSV reader. Values with line breaks need
-    ``multiLine``, at the price that a large file can no longer be split between tasks.
+def reader_options(multi_line: bool) -> dict[str, str]:
+    """Options for Spark's CSV reader, whose dialect is ours: commas, double quotes, and a backslash as escape."""
+    return {"header": "true", "recursiveFileLookup": "true", "multiLine": str(multi_line).lower()}
+
+
+def find_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: the number, text and column ``names`` of its first line that is not blank.
+
+    All three are null for a file without such a line. ``first_no`` is the number of its very first line, and
+    ``openings`` are its lines up to the header as they are written, without those of only spaces.
     """
-    reader = spark.read.options(**{**CSV_OPTIONS, "enforceSchema": schema is not None, **(options or {})})
-    return reader.csv(folder, schema=schema)
+    has_content, line = ~is_blank(without_byte_order_mark(F.col("line_text"))), F.struct("line_no", "line_text")
+    # With a set among the aggregates Spark keeps each file's first lines in a hash table. Else it sorts all lines.
+    files = lines.groupBy("object_key").agg(
+        F.min(line).alias("first"),
+        F.when(F.array_max(F.collect_set(has_content)), F.min(F.when(has_content, line))).alias("header"),
+    )
+    first_no, number, written = F.col("first.line_no"), F.col("header.line_no"), F.col("header.line_text")
+    headers = files.select(
+        "object_key",
+        first_no.alias("first_no"),
+        number.alias("header_no"),
+        F.when(number == first_no, without_byte_order_mark(written)).otherwise(written).alias("header_text"),
+        F.filter(F.array_distinct(F.array("first.line_text", written)), lambda text: ~is_blank(text)).alias("openings"),
+    )
+    return headers.withColumn("names", header_names(F.col("header_text")))
 
 
-def decode_path(encoded: Column) -> Column:
-    """Undo the percent-encoding of a path in ``_metadata``, where a plus sign stands for itself."""
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def file_headers(lines: DataFrame) -> Stored:
+    """``find_headers``, stored."""
+    with using_settings(lines.sparkSession, _MANY_FILES_PER_TASK):
+        return store(find_headers(lines))
 
 
-def relative_path(file_path: Column, root: Folder) -> Column:
-    """A ``_metadata.file_path`` as the plain path below ``root``."""
-    return decode_path(F.substr(_without_scheme(file_path), F.length(_without_scheme(F.lit(root.uri))) + 2))
+def field_at(place: Column | int) -> Column:
+    """The value at a place of the column ``fields``; null if it is empty or the row is too short."""
+    return empty_to_null(F.get("fields", place))
 
 
-def _without_scheme(uri: Column) -> Column:
-    return F.regexp_replace(uri, r"\A[^/]*/+", "")
+def by_position(columns: Sequence[str]) -> list[Column]:
+    """The first ``fields`` under these names."""
+    return [field_at(place).alias(name) for place, name in enumerate(columns)]
 
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under a folder, in one pass without a shuffle.
+def places_of(columns: Sequence[str]) -> Column:
+    """Where the header with ``names`` has each column for the first time, or -1."""
+    return F.array(*((F.array_position("names", name) - 1).cast("int") for name in columns))
 
-    ``object_key`` is the file's full, encoded path, and ``line_no`` is not a number but a value that sorts in line
-    order. It depends on how the files are split, which follows the number of executors, so the result must be used
-    only once or be stored. ``read_lines`` gives plain keys and true numbers.
-    """
-    lines = spark.read.text(folder, recursiveFileLookup=True)
-    block, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    return lines.select(
-        F.col("_metadata.file_path").alias("object_key"),
-        F.struct(block.alias("block"), row.alias("row")).alias("line_no"),
-        F.col("value").alias("line_text"),
-        F.unix_micros("_metadata.file_modification_time").alias("modified_micros"),
-    )
 
+@dataclass(frozen=True)
+class CsvFiles:
+    """Landed files with a header each. With ``multi_line`` values may span lines, but no file is split among tasks."""
 
-def read_lines(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame:
-    """``object_key`` (the path below ``root``), ``line_no``, ``line_text`` and ``landed_at`` for every line.
+    files: LandedFiles
+    multi_line: bool = False
 
-    A large file is read in blocks by many tasks. The blocks' line counts give each its offset, so that no task has
-    to walk a whole file to number it.
-    """
-    base = Folder(spark, root)
-    scanned = scan_lines(spark, (base / subfolder).path)
-    lines = store(scanned.select("object_key", "line_no.*", "line_text", "modified_micros")).rows
-    through_block = F.sum("lines").over(Window.partitionBy("object_key").orderBy("block"))
-    blocks = (
-        lines.groupBy("object_key", "block")
-        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-        .select(
-            "object_key",
-            "block",
-            (through_block - F.col("last_row")).alias("shift"),
-            relative_path(F.col("object_key"), base).alias("plain_key"),
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return self.files.scan_lines()
+
+    @cached_property
+    def headers(self) -> Stored:
+        """The ``file_headers``, which take one pass over the files."""
+        return file_headers(self._lines)
+
+    def rows(self, width: int) -> DataFrame:
+        """``object_key`` and ``fields`` of every row. Fields beyond the first ``width`` may be left out.
+
+        A header is known by its text. Where a file repeats it further down, all but one are rows.
+        """
+        if self.multi_line:
+            return self._parsed(width)
+        openings = self.headers.select("object_key", "openings")
+        lines = lookup(self._filled_lines(), openings, "object_key", "inner")
+        is_opening = F.array_contains("openings", F.col("line_text"))
+        repeats = (
+            lines.filter(is_opening)
+            .groupBy("object_key", "line_text")
+            .count()
+            .select("object_key", F.explode(F.array_repeat("line_text", (F.col("count") - 1).cast("int"))))
         )
-    )
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return lookup(lines, blocks, ["object_key", "block"], "inner").select(
-        F.col("plain_key").alias("object_key"),
-        (F.col("row") + F.col("shift")).cast("int").alias("line_no"),
-        "line_text",
-        F.timestamp_add("MICROSECOND", "modified_micros", epoch).alias("landed_at"),
-    )
+        return self._split(lines.filter(~is_opening).drop("openings").union(repeats))
+
+    def tally(self, width: int) -> DataFrame:
+        """The ``rows`` in a form that saves aggregates a pass and a join: equal rows count as the sum of ``WEIGHT``.
+
+        Every line counts once, and each header once more in the negative.
+        """
+        if self.multi_line:
+            return self._parsed(width).withColumn(WEIGHT, F.lit(1))
+        taken_back = self.headers.rows.select("object_key", F.explode("openings"), F.lit(-1))
+        return self._split(self._filled_lines().withColumn(WEIGHT, F.lit(1)).union(taken_back))
+
+    def _filled_lines(self) -> DataFrame:
+        return self._lines.select("object_key", "line_text").filter(~is_blank(F.col("line_text")))
+
+    @staticmethod
+    def _split(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("fields", split_fields(F.col("line_text"))).drop("line_text")
+
+    def _parsed(self, width: int) -> DataFrame:
+        columns = [f"field_{place}" for place in range(width)]
+        reader = self.files.root.spark.read.options(**reader_options(multi_line=True))
+        parsed = self.files.scan(lambda paths: reader.csv(paths, ", ".join(f"{name} string" for name in columns)))
+        return parsed.select("object_key", F.array(*columns).alias("fields"))
+
+
+def read_raw_csv(
+    spark: SparkSession, folder: str, schema: StructType = RAW_SCHEMA, multi_line: bool = False
+) -> DataFrame:
+    """The rows of all files under a folder, whatever their names. An empty field is null.
+
+    Fields fill the text columns of ``schema`` by position whatever the headers say; short lines are padded and long
+    ones cut.
+    """
+    return CsvFiles(LandedFiles.under(spark, folder), multi_line).rows(len(schema)).select(by_position(schema.names))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Where order files land, how their names end, and how the names of events about new files begin. Case matters.
+# Where order files land, how their names end, and how the names of events begin. Case matters.
 ORDERS_PREFIX = "raw/orders/"
 ORDERS_SUFFIX = ".csv"
 CREATED_EVENT_PREFIX = "ObjectCreated:"
+REMOVED_EVENT_PREFIX = "ObjectRemoved:"
 
 
 def is_watched(object_key: Column) -> Column:
@@ -14,14 +15,18 @@ def is_watched(object_key: Column) -> Column:
     return object_key.startswith(ORDERS_PREFIX) & object_key.endswith(ORDERS_SUFFIX)
 
 
-def creations(notices: DataFrame) -> DataFrame:
-    """The records that announce a new file, with ``notice_id``, ``sent_at`` and ``record_no`` (from 1).
+def records(notices: DataFrame) -> DataFrame:
+    """One row per record, with ``notice_id``, ``sent_at`` and ``record_no`` (from 1).
 
     This works on batches and on streams, and a redelivered notice gives its records again.
     """
-    records = notices.select("notice_id", "sent_at", F.posexplode("records").alias("place", "record"))
-    flat = records.select("notice_id", "sent_at", (F.col("place") + 1).alias("record_no"), "record.*")
-    return flat.filter(F.col("event_name").startswith(CREATED_EVENT_PREFIX))
+    placed = notices.select("notice_id", "sent_at", F.posexplode("records").alias("place", "record"))
+    return placed.select("notice_id", "sent_at", (F.col("place") + 1).alias("record_no"), "record.*")
+
+
+def creations(notices: DataFrame) -> DataFrame:
+    """The ``records`` that announce a new file."""
+    return records(notices).filter(F.col("event_name").startswith(CREATED_EVENT_PREFIX))
 
 
 def triggers(notices: DataFrame) -> DataFrame:

@@ -1,36 +1,101 @@
-"""Published folders: Snappy Parquet with one subfolder per status. Null and empty status share the null subfolder."""
+"""Published folders: Snappy Parquet with one subfolder per status. Null and empty status share the null subfolder.
 
-from collections.abc import Collection, Sequence
+The status is unchecked text. One that is unfit for a folder name gets a digest as its name instead, and its rows carry
+the full text in the column ``_full_value``, which is null in all others and which reading puts back in its place.
+"""
+
+import logging
+from collections.abc import Collection
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ordersift.folders import Folder
-from ordersift.functions.text import quote_name
+from ordersift.folders import Folder, new_run_id
+from ordersift.functions.paths import relative_path
+from ordersift.functions.text import empty_to_null, quote_name
 from ordersift.schema import FILE_LISTING_COLUMNS, PUBLISHED_SCHEMA
-from ordersift.sources.csv_files import relative_path
+
+log = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A folder name may have 255 bytes, and escaping can triple the length of a value.
+_MAX_VALUE_BYTES = 80
+_DIGEST_PREFIX = "sha256-"
+_FULL_VALUE = "_full_value"
+
+_SUPERSEDED = "_SUPERSEDED"
+
+
+def _is_unfit(value: Column) -> Column:
+    return (F.octet_length(value) > _MAX_VALUE_BYTES) | value.contains("\0") | (value == _NULL_PARTITION)
+
+
+def folder_value(value: Column) -> Column:
+    """What the name of a row's subfolder says for a partition value: the value itself, its digest or null."""
+    return F.when(_is_unfit(value), F.concat(F.lit(_DIGEST_PREFIX), F.sha2(value, 256))).otherwise(empty_to_null(value))
 
-def write_partitioned(
-    df: DataFrame, folder: str, by: Sequence[str] = ("status",), keep_other_partitions: bool = False
-) -> None:
+
+def as_stored(df: DataFrame, by: str = "status") -> DataFrame:
+    """The rows as they are to be handed to a writer that partitions by the text column ``by``."""
+    value = F.col(by)
+    return df.withColumns({_FULL_VALUE: F.when(_is_unfit(value), value), by: folder_value(value)})
+
+
+def write_partitioned(df: DataFrame, folder: str, by: str = "status") -> None:
     """Replace the folder's content by the rows, without a shuffle: every task writes its own files.
 
-    Partitions for which there are no rows disappear, unless ``keep_other_partitions`` is set. A folder that holds
-    anything but such partitions is refused, so that a mistyped path cannot cost other data.
+    The earlier content stays readable until all new files are written, and so survives a write that fails. Subfolders
+    for which there are no rows any more are then moved to ``<folder>.retired``, where they are kept.
+    """
+    target = Folder(df.sparkSession, folder)
+    earlier = _partitions(target, by)
+    for name in earlier:
+        (target / name).write_text(_SUPERSEDED)
+    overwrite_partitions(df, folder, by, keep_others=bool(earlier))
+    retired = target.sidecar("retired") / new_run_id()
+    for name in earlier:
+        if (target / name).has(_SUPERSEDED):
+            (target / name).move_to(retired / name)
+            log.info("%s has no rows for %s any more; its old files are in %s", folder, name, retired.path)
+    _keep_readable(df, target, by)
+
+
+def overwrite_partitions(df: DataFrame, folder: str, by: str, keep_others: bool) -> None:
+    """Spark's own overwrite, either of the subfolders for which there are rows or of everything.
+
+    The first swaps them in when the write has succeeded. The second begins by emptying the folder.
     """
-    written = Folder(df.sparkSession, folder)
-    if foreign := [name for name in written.names() if not name.startswith(f"{by[0]}=")]:
-        raise ValueError(f"{folder} is not a table partitioned by {by[0]} and is left alone: it holds {foreign[0]}")
-    overwrite = "dynamic" if keep_other_partitions else "static"
-    df.write.option("partitionOverwriteMode", overwrite).parquet(folder, "overwrite", list(by), "snappy")
-    if not written.subfolders():
-        # Without rows Spark writes no file. One empty file keeps the schema, so the folder can still be read.
-        null_partition = written / "/".join(f"{name}={_NULL_PARTITION}" for name in by)
-        df.drop(*by).limit(0).write.parquet(null_partition.path, compression="snappy")
+    target = Folder(df.sparkSession, folder)
+    _partitions(target, by)
+    writer = as_stored(df, by).write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.parquet(folder, "overwrite", by, "snappy")
+    _keep_readable(df, target, by)
+
+
+def _partitions(target: Folder, by: str) -> list[str]:
+    """The subfolders. A folder that holds anything else is refused, so that a mistyped path cannot cost other data."""
+    names = target.names()
+    if foreign := [name for name in names if not name.startswith(f"{by}=")]:
+        raise ValueError(f"{target.path} is not a table partitioned by {by} and is left alone: it holds {foreign[0]}")
+    return names
+
+
+def _keep_readable(df: DataFrame, target: Folder, by: str) -> None:
+    """Without rows Spark writes no file. One empty file keeps the schema, so the folder can still be read."""
+    if not target.subfolders():
+        df.drop(by).limit(0).write.parquet((target / f"{by}={_NULL_PARTITION}").path, compression="snappy")
+
+
+def partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the columns by which a folder is partitioned, outermost first."""
+    columns, level = [], Folder(spark, folder)
+    while partitions := [name for name in level.subfolders() if "=" in name]:
+        columns.append(partitions[0].partition("=")[0])
+        level /= partitions[0]
+    return columns
 
 
 def discover_schema(spark: SparkSession, folder: str) -> tuple[StructType, list[str]]:
@@ -38,20 +103,39 @@ def discover_schema(spark: SparkSession, folder: str) -> tuple[StructType, list[
 
     Partition columns are always text. Spark would guess their type from the folder names and read ``01`` as 1.
     """
-    schema = spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).schema
-    partition_columns = []
-    level = Folder(spark, folder)
-    while partitions := [name for name in level.subfolders() if "=" in name]:
-        partition_columns.append(partitions[0].partition("=")[0])
-        schema.add(partition_columns[-1], "string")
-        level /= partitions[0]
-    return schema, partition_columns
+    stored = spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).drop(_FULL_VALUE).schema
+    partitioned_by = partition_columns(spark, folder)
+    return StructType([*stored, *(StructField(name, StringType()) for name in partitioned_by)]), partitioned_by
 
 
-def read_partitioned(spark: SparkSession, folder: str, schema: StructType | None = PUBLISHED_SCHEMA) -> DataFrame:
-    """Read a published folder, recovering the partition values as written. ``schema=None`` discovers the schema."""
+def read_partitioned(
+    spark: SparkSession, folder: str, schema: StructType | None = PUBLISHED_SCHEMA, subfolders: Column | None = None
+) -> DataFrame:
+    """Read a published folder, recovering the partition values as written. ``schema=None`` discovers the schema.
+
+    ``subfolders`` is a condition on the ``folder_value`` of the partition column; no file outside them is opened.
+    """
     schema = schema or discover_schema(spark, folder)[0]
-    return spark.read.schema(schema).parquet(folder).select(*map(quote_name, schema.names))
+    rows = spark.read.schema(StructType([*schema, StructField(_FULL_VALUE, StringType())])).parquet(folder)
+    if subfolders is not None:
+        rows = rows.filter(subfolders)
+    # Where no value needs restoring, the column is left alone so that any filter on it skips subfolders.
+    if by := _column_with_digests(spark, folder):
+        rows = rows.withColumn(by, F.coalesce(_FULL_VALUE, by))
+    return rows.select(*map(quote_name, schema.names))
+
+
+def digested_values(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The full text for each subfolder that is named by a digest."""
+    if not (by := _column_with_digests(spark, folder)):
+        return {}
+    rows = spark.read.schema(f"{_FULL_VALUE} string, {by} string").parquet(folder)
+    return dict(rows.filter(F.col(by).startswith(_DIGEST_PREFIX)).select(by, _FULL_VALUE).dropna().distinct().collect())
+
+
+def _column_with_digests(spark: SparkSession, folder: str) -> str | None:
+    names = Folder(spark, folder).names(f"*={_DIGEST_PREFIX}*")
+    return names[0].partition("=")[0] if names else None
 
 
 def has_status(statuses: Collection[str | None]) -> Column:
@@ -63,17 +147,18 @@ def has_status(statuses: Collection[str | None]) -> Column:
 
 def read_statuses(spark: SparkSession, folder: str, statuses: Collection[str | None]) -> DataFrame:
     """The published orders of some statuses. No file of another status is opened."""
-    return read_partitioned(spark, folder).filter(has_status(statuses))
+    digests = [_DIGEST_PREFIX + sha256(value.encode()).hexdigest() for value in statuses if value]
+    return read_partitioned(spark, folder, subfolders=has_status([*statuses, *digests])).filter(has_status(statuses))
 
 
 def output_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, ``status``, ``size_bytes`` and ``row_count`` of every file that holds rows.
 
-    No stored column is selected, so only the files' footers are read.
+    No column of the orders is selected, so little more than the files' footers is read.
     """
     files = read_partitioned(spark, folder).groupBy("_metadata.file_path", "status", "_metadata.file_size").count()
     return files.select(
-        relative_path(F.col("file_path"), Folder(spark, folder)).alias("file_path"),
+        relative_path(F.col("file_path"), Folder(spark, folder).uri).alias("file_path"),
         "status",
         F.col("file_size").alias("size_bytes"),
         F.col("count").alias("row_count"),
@@ -81,6 +166,6 @@ def output_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def files_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    """``status``, ``files`` and ``size_bytes`` of each status folder, from the listing alone."""
+    """``status`` (as its ``folder_value``), ``files`` and ``size_bytes`` of each subfolder, from the listing alone."""
     files = spark.read.format("binaryFile").schema(f"{FILE_LISTING_COLUMNS}, status string").load(folder)
     return files.groupBy("status").agg(F.count("*").alias("files"), F.sum("length").alias("size_bytes"))

@@ -1,43 +1,99 @@
-"""Rewriting a published folder from its own rows, such that a stop at any moment loses nothing.
+"""Changing a stored table such that a stop at any moment loses and doubles nothing.
 
-Plain Parquet has no transactions, and an overwrite destroys its input. So the new rows are first staged in full
-under ``<folder>.rewrites``, and only then written over the folder. Whoever finds a staged copy that was never
-closed writes it again before doing anything else. One writer per folder is assumed.
+Plain Parquet has no transactions, and an overwrite destroys its input. So a change is first staged in full under
+``<folder>.rewrites``, and only then applied to the folder. Whoever finds a staged change that was never closed applies
+it again before doing anything else. One writer per folder is assumed.
 """
 
+import json
 import logging
+from collections.abc import Callable
+from enum import StrEnum
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordersift.folders import Folder
-from ordersift.sources.published import write_partitioned
+from ordersift.sources.published import (
+    discover_schema,
+    folder_value,
+    has_status,
+    overwrite_partitions,
+    read_partitioned,
+)
 
 log = logging.getLogger(__name__)
 
 # An optional integer column of the new rows, counted from 0. Rows with the same number are written by the same task.
 FILE_NUMBER = "_file_number"
 
-_WHOLE_FOLDER = "_REPLACES_FOLDER"
-_OWN_STATUSES = "_REPLACES_STATUSES"
+# The boolean column by which ``replace_rows`` is told which rows go. Null counts as false.
+GOES = "_goes"
+
+_PLAN = "_PLAN"
 _CLOSED = "_CLOSED"
 
 
-def rewrite_in_place(rows: DataFrame, folder: str, keep_other_statuses: bool) -> None:
-    """Replace the folder's content, or just the statuses that occur in ``rows``, by rows that were read from it."""
-    staged = _staging_area(rows.sparkSession, folder).new_subfolder()
-    try:
-        rows.write.parquet(staged.path)
-    except Exception:
-        staged.remove()
-        raise
-    staged.write_text(_OWN_STATUSES if keep_other_statuses else _WHOLE_FOLDER)
-    _apply(staged, folder)
-    staged.remove()
+class Scope(StrEnum):
+    """What the new rows of a rewrite replace."""
+
+    OWN_STATUSES = "own statuses"
+    ALL_STATUSES = "all statuses"
+    UNPARTITIONED_TABLE = "unpartitioned table"
+
+
+class Addition(NamedTuple):
+    """Rows to be added to an unpartitioned Parquet folder."""
+
+    rows: DataFrame
+    folder: str
+
+
+def rewrite_in_place(rows: DataFrame, folder: str, scope: Scope, addition: Addition | None = None) -> None:
+    """Replace content of the folder by rows that were read from it. An ``addition`` is part of the same change."""
+    _stage_and_apply(rows.sparkSession, folder, rows, scope, addition)
+
+
+def append_in_full(rows: DataFrame, folder: str) -> None:
+    """Add rows to an unpartitioned folder: all of them, once ``finish_interrupted_rewrite`` has run, or none."""
+    _stage_and_apply(rows.sparkSession, folder, None, None, Addition(rows, folder))
+
+
+def replace_rows(
+    spark: SparkSession,
+    folder: str,
+    mark: Callable[[DataFrame], DataFrame],
+    added: DataFrame | None = None,
+    addition: Addition | None = None,
+) -> list[Row]:
+    """Take the rows that ``mark`` flags with ``GOES`` out of a published folder, and put the ``added`` ones in.
+
+    Only the subfolders that gain or lose a row are rewritten. Returns one row for each subfolder, with its ``status``
+    and its numbers of ``kept``, ``removed`` and ``added`` rows.
+    """
+    schema = discover_schema(spark, folder)[0]
+    goes = F.col(GOES).eqNullSafe(True)
+    marked = mark(read_partitioned(spark, folder, schema))
+    fates = marked.select("status", F.when(goes, "removed").otherwise("kept").alias("fate"))
+    if added is not None:
+        fates = fates.union(added.select("status", F.lit("added")))
+    counts = (F.count_if(F.col("fate") == fate).alias(fate) for fate in ("kept", "removed", "added"))
+    subfolders = fates.groupBy(folder_value(F.col("status")).alias("status")).agg(*counts).collect()
+    if touched := [each for each in subfolders if each.removed or each.added]:
+        # A subfolder that loses all its rows disappears only if the whole table is replaced.
+        scope = Scope.OWN_STATUSES if all(each.kept or each.added for each in touched) else Scope.ALL_STATUSES
+        if scope == Scope.OWN_STATUSES:
+            marked = mark(read_partitioned(spark, folder, schema, has_status([each.status for each in touched])))
+        rows = marked.filter(~goes).drop(GOES)
+        if added is not None:
+            rows = rows.unionByName(added, allowMissingColumns=True)
+        rewrite_in_place(rows, folder, scope, addition)
+    return subfolders
 
 
 def finish_interrupted_rewrite(spark: SparkSession, folder: str) -> None:
-    """Complete a rewrite that was stopped. Call this before reading a folder in order to rewrite it."""
+    """Complete a change that was stopped. Call this before reading a folder in order to change it."""
     for staged in _open_rewrites(spark, folder):
         _apply(staged, folder)
         log.warning("Finished an interrupted rewrite of %s; its copy %s is no longer needed", folder, staged.path)
@@ -49,6 +105,14 @@ def abandon_interrupted_rewrite(spark: SparkSession, folder: str) -> None:
         staged.write_text(_CLOSED)
 
 
+def side_copies(spark: SparkSession, folder: str) -> list[str]:
+    """The tables next to a folder that hold earlier rows of it: retired subfolders, and what stopped rewrites left."""
+    retired, area = Folder(spark, folder).sidecar("retired"), _staging_area(spark, folder)
+    copies = [retired / name for name in retired.subfolders() if "." not in name]
+    copies += [area / name / "rows" for name in area.subfolders()]
+    return [copy.path for copy in copies if copy.names()]
+
+
 def _staging_area(spark: SparkSession, folder: str) -> Folder:
     return Folder(spark, folder).sidecar("rewrites")
 
@@ -56,13 +120,38 @@ def _staging_area(spark: SparkSession, folder: str) -> Folder:
 def _open_rewrites(spark: SparkSession, folder: str) -> list[Folder]:
     area = _staging_area(spark, folder)
     copies = (area / name for name in area.subfolders())
-    return [copy for copy in copies if (copy.has(_WHOLE_FOLDER) or copy.has(_OWN_STATUSES)) and not copy.has(_CLOSED)]
+    return [copy for copy in copies if copy.has(_PLAN) and copy.read_text(_PLAN) and not copy.has(_CLOSED)]
+
+
+def _stage_and_apply(
+    spark: SparkSession, folder: str, rows: DataFrame | None, scope: Scope | None, addition: Addition | None
+) -> None:
+    staged = _staging_area(spark, folder).new_subfolder()
+    try:
+        if rows is not None:
+            rows.write.parquet((staged / "rows").path)
+        if addition:
+            addition.rows.write.parquet((staged / "added").path)
+    except Exception:
+        staged.remove()
+        raise
+    add_to = Folder(spark, addition.folder).absolute if addition else None
+    staged.write_text(_PLAN, json.dumps({"scope": scope, "add_to": add_to}))
+    _apply(staged, folder)
+    staged.remove()
 
 
 def _apply(staged: Folder, folder: str) -> None:
-    rows = staged.spark.read.parquet(staged.path)
-    if FILE_NUMBER in rows.columns:
-        files = (rows.agg(F.max(FILE_NUMBER)).first()[0] or 0) + 1
-        rows = rows.repartitionById(files, FILE_NUMBER).drop(FILE_NUMBER)
-    write_partitioned(rows, folder, keep_other_partitions=staged.has(_OWN_STATUSES))
+    plan = json.loads(staged.read_text(_PLAN))
+    if plan["add_to"]:
+        (staged / "added").move_files_to(Folder(staged.spark, plan["add_to"]))
+    if plan["scope"]:
+        rows = staged.spark.read.parquet((staged / "rows").path)
+        if FILE_NUMBER in rows.columns:
+            files = (rows.agg(F.max(FILE_NUMBER)).first()[0] or 0) + 1
+            rows = rows.repartitionById(files, FILE_NUMBER).drop(FILE_NUMBER)
+        if plan["scope"] == Scope.UNPARTITIONED_TABLE:
+            rows.write.parquet(folder, "overwrite")
+        else:
+            overwrite_partitions(rows, folder, "status", keep_others=plan["scope"] == Scope.OWN_STATUSES)
     staged.write_text(_CLOSED)

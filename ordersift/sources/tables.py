@@ -7,13 +7,14 @@ from ordersift.schema import FEED_SCHEMA, NOTICE_SCHEMA, ORDER_COLUMNS
 from ordersift.sources.notices import ORDERS_PREFIX
 
 
-def _path(data_dir: str, table: str) -> str:
+def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
 def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """``raw_orders``: the nine order columns as they landed, with each row's file, line and landing time."""
-    return spark.read.schema(FEED_SCHEMA).parquet(_path(data_dir, "raw_orders"))
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "raw_orders"))
 
 
 def load_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def load_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``upload_lines``: uploaded CSV files, unparsed, as ``object_key``, ``line_no`` and ``line_text``."""
-    return spark.read.parquet(_path(data_dir, "upload_lines"))
+    return spark.read.parquet(table_path(data_dir, "upload_lines"))
 
 
 def load_order_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +34,14 @@ def load_order_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """``arrival_notices``: what the object store announced about the landing area, one row per delivery."""
-    return spark.read.schema(NOTICE_SCHEMA).parquet(_path(data_dir, "arrival_notices"))
+    return spark.read.schema(NOTICE_SCHEMA).parquet(table_path(data_dir, "arrival_notices"))
 
 
 def load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """``order_archive``: orders that earlier runs published."""
-    return spark.read.parquet(_path(data_dir, "order_archive"))
+    return spark.read.parquet(table_path(data_dir, "order_archive"))
 
 
 def load_reseller_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """``reseller_orders``: a second raw source, with columns and types of its own."""
-    return spark.read.parquet(_path(data_dir, "reseller_orders"))
+    return spark.read.parquet(table_path(data_dir, "reseller_orders"))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordersift.functions.dates import period_start, utc_time
 from ordersift.operators.joins import lookup
+from ordersift.operators.scratch import Stored, store
 from ordersift.sources.notices import triggers
 from ordersift.streaming.schedule import Schedule
 from ordersift.streaming.tables import AppendTable, MergeTable
@@ -57,24 +58,38 @@ class UploadBursts:
         return self._bursts.read(spark, as_of).filter(F.col("files") > 0)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._uploads.write(batch.distinct(), batch_id)
+        new = store(batch.distinct()).rows
+        self._uploads.write(new, batch_id)
         if batch_id == 0:
             self._bursts.merge(upload_bursts(new, self._gap), batch_id)
         else:
             self._bursts.merge(self._changes(self.read(batch.sparkSession, batch_id - 1), new), batch_id)
 
     def _changes(self, bursts: DataFrame, new: DataFrame) -> DataFrame:
-        """Work out again the bursts that a new upload could reach. One that was absorbed is left with no files."""
-        oldest_new = new.agg(F.min("event_time")).first()[0]
-        if oldest_new is None:
+        """Work out again the bursts that a new upload of their own uploader could reach.
+
+        A burst that was absorbed is left with no files.
+        """
+
+        def beside(rows: DataFrame, per_uploader: Stored) -> DataFrame:
+            return lookup(rows.withColumn("who", F.struct("uploader")), per_uploader, "who", "inner")
+
+        reach = store(new.groupBy(F.struct("uploader").alias("who")).agg(F.min("event_time").alias("oldest_new")))
+        if not reach.count:
             return bursts.limit(0)
-        is_in_reach = F.col("last_event") >= utc_time(oldest_new) - F.lit(self._gap)
-        reopened = bursts.filter(is_in_reach)
-        since = reopened.agg(F.least(F.min("first_event"), utc_time(oldest_new))).first()[0]
-        recent = self._uploads.read(new.sparkSession).filter(F.col("event_time") >= utc_time(since))
+
+        def in_reach(rows: DataFrame) -> DataFrame:
+            is_reached = F.col("last_event") >= F.col("oldest_new") - F.lit(self._gap)
+            return beside(rows, reach).filter(is_reached).select(bursts.columns)
+
+        reopened = in_reach(bursts)
+        openings = reach.rows.union(reopened.select(F.struct("uploader"), "first_event"))
+        since = store(openings.groupBy("who").agg(F.min("oldest_new").alias("since")))
+        earliest = since.rows.agg(F.min("since")).first()[0]
+        recent = self._uploads.read(new.sparkSession).filter(F.col("event_time") >= utc_time(earliest))
+        own = beside(recent, since).filter(F.col("event_time") >= F.col("since")).select(new.columns)
         return (
-            upload_bursts(recent, self._gap)
-            .filter(is_in_reach)
+            in_reach(upload_bursts(own, self._gap))
             .unionByName(reopened.withColumn("files", F.lit(0)))
             .groupBy("uploader", "first_event")
             .agg(F.max("last_event").alias("last_event"), F.max("files").alias("files"))

@@ -1,45 +1,35 @@
 """Streams of landing files, feed rows and notices, and deduplication across their batches."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordersift.schema import FEED_SCHEMA, FILE_LISTING_COLUMNS, NOTICE_SCHEMA, ORDER_COLUMNS, RAW_SCHEMA
-from ordersift.sources.csv_files import CSV_OPTIONS, decode_path
+from ordersift.functions.paths import decode_path
+from ordersift.schema import FEED_SCHEMA, NOTICE_SCHEMA, ORDER_COLUMNS, RAW_SCHEMA
+from ordersift.sources.csv_files import reader_options
 from ordersift.sources.notices import ORDERS_SUFFIX
 
 # Spark passes over files dated a week before the newest it has seen, such as old ones that are moved in.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
 
-def _watching(suffix: str) -> dict[str, str]:
-    return {**_ANY_AGE, "recursiveFileLookup": "true", "pathGlobFilter": f"*{suffix}"}
-
-
 def stream_arrivals(
     spark: SparkSession,
     folder: str,
     schema: StructType = RAW_SCHEMA,
     suffix: str = ORDERS_SUFFIX,
-    options: Mapping[str, str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The rows of each new file with the suffix, read by position, with its ``file_name`` first.
 
-    Files must land whole, and one that is overwritten under its old name is not read again. ``options`` go to
-    Spark's CSV source, for instance ``maxBytesPerTrigger``.
+    This is Spark's CSV source, for folders that programs write. It passes over hidden names and lines of only tabs,
+    and fails on a line of over 20,480 fields. Where people upload, let ``stream_ingest_files`` fill a feed and read
+    that with ``stream_feed``. Files must land whole, and one that is overwritten is not read again.
     """
-    reader = spark.readStream.options(**{**CSV_OPTIONS, **_watching(suffix), **(options or {})})
+    reader = spark.readStream.options(**reader_options(multi_line), **_ANY_AGE, pathGlobFilter=f"*{suffix}")
     return reader.csv(folder, schema).select(decode_path(F.col("_metadata.file_name")).alias("file_name"), "*")
 
 
-def stream_file_names(spark: SparkSession, folder: str, suffix: str = ORDERS_SUFFIX) -> DataFrame:
-    """The ``path`` of each new file with the suffix. The files are not opened."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_LISTING_COLUMNS).options(**_watching(suffix))
-    return reader.load(folder).select("path")
-
-
 def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows, with their origin and landing time, from Parquet files that keep landing in a folder."""
     return spark.readStream.schema(FEED_SCHEMA).options(**_ANY_AGE).parquet(folder)

@@ -1,4 +1,4 @@
-"""Keeping the published orders current as files land: by full refresh, by appending, or by merging."""
+"""Keeping the published orders current from the new rows alone, by appending or by merging."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,25 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ordersift.cleansing.orders import judge_orders, survivors
 from ordersift.cleansing.steps import add_audit_columns
 from ordersift.history.versions import latest_of, valid_versions
-from ordersift.plans.cleanse import CleanseJob
 from ordersift.schema import ARRIVAL_ORDER, ORDER_COLUMNS
-from ordersift.streaming.inputs import first_seen, stream_file_names
+from ordersift.streaming.inputs import first_seen
 from ordersift.streaming.schedule import Schedule
 from ordersift.streaming.tables import MergeTable, append_published
 
 
-def refresh_on_arrival(spark: SparkSession, job: CleanseJob, schedule: Schedule) -> StreamingQuery:
-    """Run the whole job again whenever ``.csv`` files land in its input folder.
-
-    Files that land together share one run. Other files start none, but every run reads them.
-    """
-
-    def refresh(_new_files: DataFrame, _batch_id: int) -> None:
-        job.run(spark)
-
-    return schedule.for_each_batch(stream_file_names(spark, job.input_folder), refresh)
-
-
 def cleanse_incremental(raw: DataFrame, output_folder: str, schedule: Schedule) -> StreamingQuery:
     """Cleanse the new rows of a stream of raw orders and append them, leaving out copies of any earlier row."""
 

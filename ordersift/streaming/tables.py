@@ -3,37 +3,21 @@
 Each batch overwrites a folder that is determined by its id and that no earlier batch still depends on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordersift.folders import Folder
 from ordersift.operators.scratch import store
+from ordersift.session import local_table
+from ordersift.sources.published import as_stored
 from ordersift.sources.rewrite import finish_interrupted_rewrite
 
 
-@dataclass(frozen=True)
-class AppendTable:
-    """A table that only grows, by one subfolder per entry. ``columns`` is its schema as DDL."""
-
-    folder: str
-    columns: str
-
-    def write(self, rows: DataFrame, entry: int | str) -> DataFrame:
-        """Add or replace an entry, and return its rows as stored."""
-        path = f"{self.folder}/entry={entry}"
-        rows.write.parquet(path, mode="overwrite")
-        return rows.sparkSession.read.schema(self.columns).parquet(path)
-
-    def read(self, spark: SparkSession, without: int | str = "") -> DataFrame:
-        """The rows of all entries, or of all but one."""
-        rows = spark.read.schema(f"{self.columns}, entry string").parquet(self.folder)
-        return rows.filter(F.col("entry") != str(without)).drop("entry")
-
-
 @dataclass(frozen=True)
 class _Ring:
     """A fixed number of folders that batches overwrite in turn.
@@ -71,6 +55,31 @@ class _Ring:
         return Folder(spark, self.folder) / f"slot-{batch_id % self.size}"
 
 
+@dataclass(frozen=True)
+class _Tiers(_Ring):
+    """Rings for segments of 1, ``size``, ``size`` squared... batches, laid out like the digits of the batch count.
+
+    Each ring has twice the folders that are in use, so a batch never overwrites what its own replay would need.
+    """
+
+    def span(self, batch_id: int) -> int:
+        """The number of batches in the segment that ends with this one."""
+        span = 1
+        while (batch_id + 1) % (span * self.size) == 0:
+            span *= self.size
+        return span
+
+    def segments(self, batch_id: int, after: int = -1) -> Iterator[int]:
+        """The last batch of each segment that is needed to cover the batches from ``after``, exclusive, to this one."""
+        while batch_id > after:
+            yield batch_id
+            batch_id -= self.span(batch_id)
+
+    def slot(self, spark: SparkSession, batch_id: int) -> Folder:
+        span = self.span(batch_id)
+        return Folder(spark, self.folder) / f"slot-{span}x{(batch_id + 1) // span % (2 * self.size)}"
+
+
 def _stream_id(spark: SparkSession) -> str:
     """The id of the stream whose batch is running, which stays the same for as long as its checkpoint does."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
@@ -79,8 +88,8 @@ def _stream_id(spark: SparkSession) -> str:
 def append_published(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Add a batch's files to the status folders of a published folder, exactly once.
 
-    The files are written under ``<folder>.appending`` and then moved in. A batch that was written in full is not
-    written again; whichever of its files are left are moved.
+    The files are written under ``<folder>.appending``, as few as each status's size calls for, and then moved in. A
+    batch that was written in full is not written again; whichever of its files are left are moved.
     """
     spark = rows.sparkSession
     target = Folder(spark, folder)
@@ -90,7 +99,7 @@ def append_published(rows: DataFrame, folder: str, batch_id: int) -> None:
         # The rows are not needed, but the stream's state advances only if they are computed.
         rows.write.format("noop").mode("overwrite").save()
     else:
-        staging.write(rows, batch_id, partition_by="status")
+        staging.write(as_stored(rows).hint("rebalance", "status"), batch_id, partition_by="status")
     finish_interrupted_rewrite(spark, folder)
     staged = staging.slot(spark, batch_id)
     for partition in staged.subfolders():
@@ -98,6 +107,40 @@ def append_published(rows: DataFrame, folder: str, batch_id: int) -> None:
     target.write_text("_SUCCESS")
 
 
+class AppendTable:
+    """A table that only grows. ``columns`` is its schema as DDL.
+
+    Every ``MERGE_EVERY``-th batch merges the segments of equal size before it, so the number of folders grows with
+    the logarithm of the number of batches, as does the number of times that a row is written.
+    """
+
+    MERGE_EVERY = 8
+
+    def __init__(self, folder: str, columns: str):
+        self.folder, self._columns = folder, columns
+        self._tiers = _Tiers(folder, self.MERGE_EVERY)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, whose columns are taken by position."""
+        schema = StructType.fromDDL(self._columns)
+        rows = rows.toDF(*schema.names).to(schema)
+        if merged := list(self._tiers.segments(batch_id - 1, after=batch_id - self._tiers.span(batch_id))):
+            rows = rows.union(self._read_segments(rows.sparkSession, merged))
+        self._tiers.write(rows, batch_id)
+
+    def read(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
+        """The rows up to the batch ``as_of``, which is the last one or the one before it."""
+        return self._read_segments(spark, self._tiers.segments(self.last_batch(spark) if as_of is None else as_of))
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """The id of the last batch that was written in full, or -1."""
+        return self._tiers.last_batch(spark)
+
+    def _read_segments(self, spark: SparkSession, segments: Iterable[int]) -> DataFrame:
+        paths = [self._tiers.slot(spark, segment).path for segment in segments]
+        return spark.read.schema(self._columns).parquet(*paths) if paths else local_table(spark, self._columns, [])
+
+
 class SnapshotTable:
     """A table that every batch replaces as a whole, while the version before it stays readable."""
 

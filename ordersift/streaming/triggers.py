@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordersift.folders import Folder
 from ordersift.functions.dates import period_start, utc_time
 from ordersift.operators.joins import lookup
 from ordersift.operators.scratch import store
@@ -36,6 +37,7 @@ class MissedTriggers:
         self._events = AppendTable(f"{folder}/events", f"{_LANDING_COLUMNS}, sent_at timestamp_ntz")
         self._alerts = AppendTable(f"{folder}/alerts", _LANDING_COLUMNS)
         self._waiting = SnapshotTable(f"{folder}/waiting")
+        self._closings = f"{folder}/closings"
 
     def start(self, feed: DataFrame, notices: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Watch a stream of feed rows and a stream of notices."""
@@ -45,33 +47,39 @@ class MissedTriggers:
 
     def close(self, spark: SparkSession) -> None:
         """Declare, while the stream is stopped, that all notices are in: every file still waiting gets its alert."""
-        self._alerts.write(self._waiting.read(spark), f"{self._waiting.last_batch(spark)}-closing")
+        Folder(spark, self._closings).write_text(f"after-{self._waiting.last_batch(spark)}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The alerts so far: ``object_key`` and ``landed_at``."""
-        return self._alerts.read(spark)
+    def read(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
+        """The alerts so far, or up to a recent batch: ``object_key`` and ``landed_at``."""
+        batch_id = self._waiting.last_batch(spark) if as_of is None else as_of
+        return self._with_closed(self._alerts.read(spark, batch_id), batch_id)
+
+    def _with_closed(self, alerts: DataFrame, batch_id: int) -> DataFrame:
+        """Add the alerts that ``close`` raised right after a batch. The next batch enters them in the table."""
+        spark = alerts.sparkSession
+        if batch_id >= 0 and Folder(spark, self._closings).has(f"after-{batch_id}"):
+            return alerts.unionByName(self._waiting.read(spark, batch_id))
+        return alerts
 
     def _check(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = self._events.write(batch.distinct(), batch_id)
+        events = store(batch.distinct()).rows
+        self._events.write(events, batch_id)
         if batch_id > 0:
             events = events.unionByName(self._waiting.read(spark, as_of=batch_id - 1), allowMissingColumns=True)
         oldest, newest = events.agg(F.min("landed_at"), F.max(F.greatest("landed_at", "sent_at"))).first()
 
         missed = events.select(*_LANDING).dropna().distinct()
         if oldest is not None:
-            # The time bounds let Parquet skip nearly all of both logs.
+            # The time bounds let Parquet skip the older parts of both logs.
             announcements = self._events.read(spark).filter(F.col("sent_at") >= utc_time(oldest))
-            missed = self._unannounced(missed, announcements)
-            if batch_id > 0:
-                raised = self._alerts.read(spark, without=batch_id).filter(F.col("landed_at") >= utc_time(oldest))
-                missed = missed.join(raised, _LANDING, "anti")
-            missed = store(missed).rows
+            raised = self.read(spark, batch_id - 1).filter(F.col("landed_at") >= utc_time(oldest))
+            missed = store(self._unannounced(missed, announcements).join(raised, _LANDING, "anti")).rows
 
         is_due = F.lit(False)
         if newest is not None and self._notice_delay is not None:
             is_due = F.col("landed_at") < utc_time(newest) - F.lit(self._notice_delay + self._deadline)
-        self._alerts.write(missed.filter(is_due), batch_id)
+        self._alerts.write(self._with_closed(missed.filter(is_due), batch_id - 1), batch_id)
         self._waiting.replace(missed.filter(~is_due), batch_id)
 
     def _unannounced(self, landings: DataFrame, announcements: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from ordersift.functions.csv_fields import field_count, is_blank, without_byte_order_mark
 from ordersift.operators.joins import lookup
-from ordersift.operators.scratch import store
 from ordersift.schema import ORDER_COLUMNS
-from ordersift.uploads.headers import file_headers, is_data_line
+from ordersift.sources.csv_files import file_headers
+from ordersift.uploads.headers import is_data_line
 
 
 def audit_files(lines: DataFrame, expected: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """One row per file: how its header departs from the expected columns, and how many lines are broken."""
-    headers = store(file_headers(lines)).rows
+    headers = file_headers(lines).rows
     return _header_faults(headers, expected).join(_line_faults(lines, headers), "object_key")
 
 
@@ -30,7 +30,7 @@ def _header_faults(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 def _line_faults(lines: DataFrame, headers: DataFrame) -> DataFrame:
     text, is_row, surplus = F.col("line_text"), F.col("is_row"), F.col("surplus")
-    widths = headers.withColumn("width", F.array_size("names")).drop("names")
+    widths = headers.withColumn("width", F.array_size("names")).drop("names", "openings")
     content = F.when(F.col("line_no") == F.col("first_no"), without_byte_order_mark(text)).otherwise(text)
     measured = lookup(lines, widths, "object_key", "inner").withColumns(
         {"is_row": is_data_line(), "surplus": field_count(text) - F.col("width")}

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from ordersift.cleansing import steps
 from ordersift.functions.numbers import is_finite_positive, money_sum, rounded_sum
+from ordersift.functions.text import empty_to_null
 from ordersift.history.versions import latest_of, order_versions
-from ordersift.schema import ORDER_COLUMNS
+from ordersift.operators.ordering import exact_median
+from ordersift.operators.scratch import store
+from ordersift.schema import ORDER_COLUMNS, ORIGIN_COLUMNS
 from ordersift.sources.notices import ORDERS_PREFIX
 from ordersift.uploads.headers import read_by_header
 
@@ -19,21 +22,32 @@ REFUNDS_PREFIX = "raw/refunds/"
 def order_fulfilment(lines: DataFrame) -> DataFrame:
     """For each country: its orders, how many were shipped and how fast, and its revenue net of approved refunds.
 
+    ``days_to_ship`` is the median over the orders that were shipped on or after their date. Those shipped before it
+    carry a wrong or placeholder date, and are counted in ``shipped_before_ordered``. A refund counts once, as it was
+    last sent under its id.
+
     Each source is reduced to one row per order id before the joins. Uploads carry no landing time, so an order's
     latest version is its last by file key and line.
     """
     feed = _read(lines, ORDERS_PREFIX, ORDER_COLUMNS).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
     orders = latest_of(order_versions(feed), ["country", "order_date", "order_total"])
-    joined = orders.join(_first_shipments(lines), "order_id", "left").join(_refund_totals(lines), "order_id", "left")
+    days = F.datediff(F.col("shipped_on").cast("date"), F.col("order_date").cast("date"))
+    joined = store(
+        orders.join(_first_shipments(lines), "order_id", "left")
+        .join(_refund_totals(lines), "order_id", "left")
+        .select("country", "order_total", "shipments", "refund", days.alias("days"))
+    ).rows
+    medians = exact_median(joined.filter(F.col("days") >= 0), ["country"], "days", "days_to_ship")
     countries = joined.groupBy("country").agg(
         F.count("*").alias("orders"),
         F.count("shipments").alias("shipped_orders"),
-        F.avg(F.datediff(F.col("shipped_on").cast("date"), F.col("order_date").cast("date"))).alias("days_to_ship"),
+        F.count_if(F.col("days") < 0).alias("shipped_before_ordered"),
         F.count("refund").alias("refunded_orders"),
         rounded_sum().alias("revenue"),
         F.zeroifnull(rounded_sum("refund")).alias("refunded"),
     )
-    return countries.withColumn("net_revenue", F.round(F.col("revenue") - F.col("refunded"), 2))
+    net_revenue = F.round(F.col("revenue") - F.col("refunded"), 2)
+    return countries.withColumn("net_revenue", net_revenue).join(medians, "country", "left")
 
 
 def _read(lines: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
@@ -41,7 +55,7 @@ def _read(lines: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
 
 
 def _tidy_rows(lines: DataFrame, prefix: str, *columns: str) -> DataFrame:
-    return _read(lines, prefix, columns).select(*columns).transform(steps.dedup_exact).transform(steps.trim_strings)
+    return steps.nullify_sentinels(steps.trim_strings(_read(lines, prefix, columns), columns), columns)
 
 
 def _first_shipments(lines: DataFrame) -> DataFrame:
@@ -51,6 +65,10 @@ def _first_shipments(lines: DataFrame) -> DataFrame:
 
 def _refund_totals(lines: DataFrame) -> DataFrame:
     rows = _tidy_rows(lines, REFUNDS_PREFIX, "refund_id", "order_id", "amount", "approved")
-    is_paid_out = (F.lower("approved") == "true") & is_finite_positive(F.col("amount"))
-    paid_out = steps.cast_double(rows, ["amount"]).filter(is_paid_out)
+    cleaned = steps.cast_double(steps.lower_case(rows, ["approved"]), ["amount"])
+    content, refund_id = F.struct("order_id", "amount", "approved"), empty_to_null(F.col("refund_id"))
+    # Refunds without an id are told apart by what they say.
+    refunds = cleaned.groupBy(refund_id, F.when(refund_id.isNull(), content))
+    latest = refunds.agg(F.max_by(content, F.struct(*ORIGIN_COLUMNS)).alias("refund")).select("refund.*")
+    paid_out = latest.filter((F.col("approved") == "true") & is_finite_positive(F.col("amount")))
     return paid_out.groupBy("order_id").agg(money_sum(F.col("amount")).alias("refund"))

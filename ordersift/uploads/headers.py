@@ -1,43 +1,27 @@
-"""Finding each file's header, and reading files by the names in it."""
+"""Reading the lines of files by the names in each file's header."""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ordersift.functions.csv_fields import header_names, is_blank, split_fields, without_byte_order_mark
-from ordersift.functions.text import empty_to_null
-from ordersift.operators.joins import lookup
-from ordersift.operators.scratch import store
+from ordersift.folders import Folder
+from ordersift.functions.csv_fields import is_blank, split_fields
+from ordersift.operators.joins import Table, lookup
 from ordersift.schema import ORDER_COLUMNS
+from ordersift.sources.csv_files import field_at, file_headers, places_of
 
 log = logging.getLogger(__name__)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: the number, text and column ``names`` of its first line that is not blank.
-
-    All three are null for a file without such a line. ``first_no`` is the number of its very first line.
-    """
-    has_content = ~is_blank(without_byte_order_mark(F.col("line_text")))
-    files = lines.groupBy("object_key").agg(
-        F.min("line_no").alias("first_no"),
-        F.min(F.when(has_content, F.struct("line_no", "line_text"))).alias("header"),
-    )
-    number, written = F.col("header.line_no"), F.col("header.line_text")
-    text = F.when(number == F.col("first_no"), without_byte_order_mark(written)).otherwise(written)
-    headers = files.select("object_key", "first_no", number.alias("header_no"), text.alias("header_text"))
-    return headers.withColumn("names", header_names(F.col("header_text")))
-
-
 def is_data_line() -> Column:
     """Whether a line that was joined to its file's ``header_no`` holds a row."""
     return (F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line_text"))
 
 
-def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, headers: Table) -> DataFrame:
     """The rows of the files in ``headers``, each with its ``fields`` and the columns of its header."""
     rows = lookup(lines, headers, "object_key", "inner").filter(is_data_line())
     return rows.withColumn("fields", split_fields(F.col("line_text")))
@@ -45,17 +29,22 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HeaderRead:
-    """The rows read by name, the files that were skipped, and the ignored names with their number of files."""
+    """The rows read by name, the skipped files with their ``row_count``, and the ignored names with their ``files``."""
 
     rows: DataFrame
     skipped_files: DataFrame
     unknown_columns: DataFrame
 
-    def log_findings(self, examples: int = 20) -> None:
-        """Warn about skipped files and unknown names, giving their number and the first few."""
-        for what, found in (("Skipped files", self.skipped_files), ("Unknown columns", self.unknown_columns)):
-            if first := [row[0] for row in found.orderBy(found.columns[0]).take(examples)]:
-                log.warning("%s (%d): %s", what, len(first) if len(first) < examples else found.count(), first)
+    def store_findings(self, folder: Folder) -> int:
+        """Write the Parquet tables ``skipped_files`` and ``unknown_columns``, and return the number of skipped rows."""
+        skipped, unknown = Observation(), Observation()
+        entries, rows = F.count("*").alias("entries"), F.sum("row_count").alias("rows")
+        self.skipped_files.observe(skipped, entries, rows).write.parquet((folder / "skipped_files").path)
+        self.unknown_columns.observe(unknown, entries).write.parquet((folder / "unknown_columns").path)
+        counts = skipped.get["entries"], skipped.get["rows"] or 0, unknown.get["entries"]
+        if any(counts):
+            log.warning("Skipped %d files with %d rows, and ignored %d column names; see %s", *counts, folder.path)
+        return counts[1]
 
 
 def read_by_header(lines: DataFrame, columns: Sequence[str] = ORDER_COLUMNS, key: str = "order_id") -> HeaderRead:
@@ -64,17 +53,21 @@ def read_by_header(lines: DataFrame, columns: Sequence[str] = ORDER_COLUMNS, key
     A column that a file lacks is null, and of a repeated name the first counts. Files whose header lacks ``key``
     are not what they should be and are skipped. All columns of ``lines`` but the text are kept.
     """
-    headers = store(file_headers(lines)).rows
+    headers = file_headers(lines)
     is_readable = F.coalesce(F.array_contains("names", key), F.lit(False))
-    readable = headers.filter(is_readable)
-    places = F.array(*((F.array_position("names", name) - 1).cast("int") for name in columns))
-    written = data_lines(lines, readable.select("object_key", "header_no", places.alias("places"))).select(
-        *(name for name in lines.columns if name != "line_text"),
-        *(F.get("fields", F.get("places", index)).alias(name) for index, name in enumerate(columns)),
+    layouts = headers.select("object_key", "header_no", F.when(is_readable, places_of(columns)).alias("places"))
+    rows = data_lines(lines, layouts)
+    skipped = (
+        rows.filter(F.isnull("places"))
+        .select("object_key", F.lit(1).alias("rows"))
+        .unionByName(headers.rows.filter(~is_readable).select("object_key"), allowMissingColumns=True)
     )
-    unknown = readable.select(F.explode(F.array_except("names", F.lit(list(columns)))).alias("column_name"))
+    unknown = headers.rows.filter(is_readable).select(F.explode(F.array_except("names", F.lit(list(columns)))))
     return HeaderRead(
-        rows=written.withColumns({name: empty_to_null(F.col(name)) for name in columns}),
-        skipped_files=headers.filter(~is_readable).select("object_key", "header_text"),
-        unknown_columns=unknown.groupBy("column_name").agg(F.count("*").alias("files")),
+        rows=rows.filter(F.isnotnull("places")).select(
+            *(name for name in lines.columns if name != "line_text"),
+            *(field_at(F.get("places", index)).alias(name) for index, name in enumerate(columns)),
+        ),
+        skipped_files=skipped.groupBy("object_key").agg(F.count("rows").alias("row_count")),
+        unknown_columns=unknown.toDF("column_name").groupBy("column_name").agg(F.count("*").alias("files")),
     )

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersift.operators.scratch import scratch_folder
 from ordersift.schema import ORDER_COLUMNS
 from ordersift.sources.tables import load_order_file_lines, load_upload_lines
 from ordersift.uploads import audit, fulfilment, headers, schemas
 
 
 def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the order files, read by header name. Skipped files and unknown names are logged."""
+    """The rows of the order files, read by header name. Skipped files and unknown names go to scratch tables."""
     read = headers.read_by_header(load_order_file_lines(spark, data_dir), (*ORDER_COLUMNS, "coupon_code"))
-    read.log_findings()
+    read.store_findings(scratch_folder(spark))
     return read.rows.drop("line_no")
 
 

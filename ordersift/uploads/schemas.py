@@ -7,7 +7,8 @@ from ordersift.functions.text import empty_to_null
 from ordersift.functions.value_types import inferred_type
 from ordersift.operators.ordering import OrderedGroups
 from ordersift.operators.scratch import store
-from ordersift.uploads.headers import data_lines, file_headers
+from ordersift.sources.csv_files import file_headers
+from ordersift.uploads.headers import data_lines
 
 
 def file_schemas(lines: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def file_schemas(lines: DataFrame) -> DataFrame:
 
 
 def _typed_columns(lines: DataFrame) -> DataFrame:
-    headers = store(file_headers(lines)).rows
+    headers = file_headers(lines).rows
     widths = headers.select("object_key", "header_no", F.array_size("names").alias("width"))
     values = (
         data_lines(lines, widths)

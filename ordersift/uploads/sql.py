@@ -117,19 +117,26 @@ FULFILMENT_BY_COUNTRY = f"""
         SELECT trim(order_id, ' ') AS shipped_id, min({parsed_date("shipped_on")}) AS first_shipped
         FROM ({_by_name("shipments", "order_id", "shipped_on")})
         GROUP BY 1
-    ), distinct_refunds AS (
-        SELECT DISTINCT refund_id, order_id, amount, approved, {parsed_double("amount")} AS paid
+    ), latest_refunds AS (
+        SELECT CASE WHEN upper(trim(refund_id, ' ')) NOT IN ('', 'NULL') THEN trim(refund_id, ' ') END AS id,
+            trim(order_id, ' ') AS refunded_id, {parsed_double("amount")} AS paid, lower(trim(approved, ' ')) AS verdict
         FROM ({_by_name("refunds", "refund_id", "order_id", "amount", "approved")})
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY id, CASE WHEN id IS NULL THEN (refunded_id, paid, verdict) END
+            ORDER BY object_key DESC, file_line DESC
+        )
     ), refunds AS (
-        SELECT trim(order_id, ' ') AS refunded_id, sum(paid) AS refund
-        FROM distinct_refunds
-        WHERE lower(trim(approved, ' ')) = 'true' AND paid > 0 AND isfinite(paid)
+        SELECT refunded_id, sum(paid) AS refund
+        FROM latest_refunds
+        WHERE verdict = 'true' AND paid > 0 AND isfinite(paid)
         GROUP BY 1
     )
     SELECT country, count(*) AS orders, count(shipped_id) AS shipped_orders,
-        avg(first_shipped - order_date::DATE) AS days_to_ship, count(refunded_id) AS refunded_orders,
+        count(*) FILTER (first_shipped < order_date::DATE) AS shipped_before_ordered,
+        count(refunded_id) AS refunded_orders,
         {REVENUE} AS revenue, coalesce({to_cents("sum(refund)")}, 0) AS refunded,
-        {to_cents("revenue - refunded")} AS net_revenue
+        {to_cents("revenue - refunded")} AS net_revenue,
+        median(first_shipped - order_date::DATE) FILTER (first_shipped >= order_date::DATE) AS days_to_ship
     FROM latest LEFT JOIN shipments ON shipped_id = order_id LEFT JOIN refunds ON refunded_id = order_id
     GROUP BY country
 """

@@ -66,11 +66,13 @@ def published(spark: SparkSession, *changes: dict) -> DataFrame:
     return frame(spark, PUBLISHED_SCHEMA, (_VALID_ORDER | _PUBLISHED_VALUES | each for each in changes))
 
 
-def notices(spark: SparkSession, *events: tuple[str, float], uploader: str | None = "shop") -> DataFrame:
+def notices(
+    spark: SparkSession, *events: tuple[str, float], uploader: str | None = "shop", event: str = "ObjectCreated:Put"
+) -> DataFrame:
     """One notice for each file name and minute, sent at once."""
 
     def notice(number: int, name: str, at: float) -> dict:
-        record = {"event_name": "ObjectCreated:Put", "object_key": f"raw/orders/{name}", "event_time": minute(at)}
+        record = {"event_name": event, "object_key": f"raw/orders/{name}", "event_time": minute(at)}
         return {"notice_id": number, "sent_at": minute(at), "records": [record | {"uploader": uploader}]}
 
     return frame(spark, NOTICE_SCHEMA, (notice(number, *event) for number, event in enumerate(events)))

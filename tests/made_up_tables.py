@@ -46,6 +46,8 @@ _UPLOADS = {
     "raw/orders/e_header_only.csv": [_HEADER],
     "raw/orders/f_blank.csv": ["", "   "],
     "raw/orders/g_semicolons.csv": [_HEADER.replace(",", ";"), _ROW.replace(",", ";")],
+    "raw/orders/_hidden.csv": [_HEADER, "\t", _ROW.replace("Lamp", "Stool"), _ROW + "," * 21_000],
+    "raw/orders/z [late].csv": [_HEADER, f"{_ROW}{'ly' * 2_500}"],
     "raw/orders/2025/nested.csv": [_HEADER, _ROW.replace("Lamp", "Desk")],
     "raw/typed/1.csv": ["i,b,d,t,f,s,none", "+2147483647,2147483648,1e3,2024-02-29,TRUE,NaN,", "-01,5,.5,,false, 1"],
     "raw/typed/2.csv": ["b,i,d,t,new", "9223372036854775808,1.,7,2025-02-29,x"],

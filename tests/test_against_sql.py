@@ -92,6 +92,8 @@ STATEMENTS = {
     plans.publish_order_reports: plans_sql.STANDARD_REPORT_DIGEST,
     plans.query_clean: plans_sql.COMPLETED_SALES_BY_PRODUCT,
     plans.quarantine_rejects: plans_sql.QUARANTINED_ROWS,
+    plans.backfill_old_runs: plans_sql.ARCHIVE_AFTER_BACKFILL,
+    plans.erase_customer: plans_sql.ERASURE_RECEIPT,
     plans.upsert_orders: plans_sql.ARCHIVE_AFTER_UPSERT,
 }
 

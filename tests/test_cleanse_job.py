@@ -12,7 +12,8 @@ from ordersift.plans.crawl import CLEAN_TABLE, crawl_published
 from ordersift.plans.end_to_end import run_order_flow
 from ordersift.plans.reporting import STANDARD_REPORTS, ReportsFailedError, report_digest, run_reports
 from ordersift.plans.run_log import FAILED, RUNNING, last_run, recorded_run
-from ordersift.sources.published import read_partitioned, write_partitioned
+from ordersift.session import using_settings
+from ordersift.sources.published import output_manifest, read_partitioned, write_partitioned
 from tests.builders import HEADER, land, line, published, values
 
 # A file made up for the test, with one defect or repair in each line.
@@ -77,6 +78,38 @@ def test_a_shared_header_may_be_reordered_and_longer(spark, job, landing):
     assert values(read_partitioned(spark, job.output_folder, schema=None), "order_id", "copies") == [("1", "A1")]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_added_and_moved_columns_are_read_by_name(spark, job, landing, multi_line):
+    land(landing / "a.csv", line())
+    land(landing / "_b.csv", f"{line(order_id='2')},SAVE5", header=f"{HEADER},coupon_code")
+    land(landing / "c.csv", ",".join(line(order_id="3").split(",")[::-1]), header=",".join(HEADER.split(",")[::-1]))
+    assert replace(job, multi_line=multi_line).run(spark).raw_rows == 3
+    written = values(read_partitioned(spark, job.output_folder, schema=None), "order_id", "product", "coupon_code")
+    assert written == [("1", "Lamp", None), ("2", "Lamp", "SAVE5"), ("3", "Lamp", None)]
+
+
+def test_a_long_status_is_published_whole(spark, job, landing):
+    land(landing / "a.csv", line(status="x" * 5_000), line())
+    job.run(spark)
+    assert values(read_partitioned(spark, job.output_folder), "status") == ["pending", "x" * 5_000]
+
+
+def test_many_writing_tasks_leave_a_rare_status_one_file(spark, job, landing):
+    land(landing / "a.csv", *(line(order_id=str(n), status="rare" * 30 if n % 9 else "pending") for n in range(120)))
+    many_tasks = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with using_settings(spark, many_tasks):
+        job.run(spark)
+    files = values(output_manifest(spark, job.output_folder), "status", "row_count")
+    assert files == [("pending", 14), ("rare" * 30, 106)]
+
+
+def test_rows_of_skipped_files_are_counted(spark, job, landing):
+    land(landing / "a.csv", line())
+    land(landing / "b.csv", "1", "2", header="something,else")
+    report = replace(job, layout=Layout.OWN_HEADER).run(spark)
+    assert (report.raw_rows, report.dropped["skipped"], report.clean_rows) == (3, 2, 1)
+
+
 def test_a_missing_column_fails_the_job_and_spares_the_output(spark, job, landing):
     write_partitioned(published(spark, {"order_id": "old"}), job.output_folder)
     land(landing / "a.csv", line(), header=HEADER.replace("email", "phone"))
@@ -112,6 +145,7 @@ def test_rerun_after_a_stop_leaves_nothing_stale(spark, job, landing, database):
     with pytest.raises(Exception, match="stopped"):
         replace(job, extra_steps=[stop]).run(spark)
     assert last_run(spark, job.output_folder).state == FAILED
+    assert values(read_partitioned(spark, job.output_folder), "status") == ["backordered"]
     # What a killed run would leave: the files of a finished task, and some that were already committed.
     for leftover in ("_temporary/0/task_1/status=half", "status=half"):
         published(spark, {}).drop("status").write.parquet(f"{job.output_folder}/{leftover}")

@@ -32,6 +32,7 @@ def test_from_csv_to_reports(run):
     assert "status=pending" in run("manifest --published ~/clean")
     assert "order_total" in run("crawl-clean --published ~/clean --database DB")
     assert "raw_orders" in run("crawl-raw --root ~/raw --database DB")
+    assert "Ann Lee" in run("sql 'SELECT * FROM raw_orders' --database DB --raw-root ~/raw")
     assert "a.csv" in run("audit --input ~/raw/orders")
 
 
@@ -40,6 +41,9 @@ def test_from_csv_to_a_merged_table(run):
     run("quarantine --feed ~/feed --output ~/clean --rejects ~/rejects")
     assert "'replaced_rows': 1" in run("upsert --feed ~/feed --published ~/clean")
     run("compact --published ~/clean")
+    assert "'untouched_rows': 1" in run("backfill --published ~/clean --rejects ~/old")
+    assert "erased_rows" in run("erase ~/feed ~/clean --name 'ann lee'")
+    assert "Ann Lee" not in run("sql 'SELECT * FROM clean_orders' --database DB --published ~/clean")
 
 
 def test_watching_csv_files(run):
@@ -47,6 +51,9 @@ def test_watching_csv_files(run):
         run(f"watch-{name} --input ~/raw/orders --output ~/{name} --checkpoint ~/{name}.progress")
         assert "Ann Lee" in run(f"sql 'SELECT * FROM clean_orders' --database DB --published ~/{name}")
     assert "20.0" in run("watch-revenue --input ~/raw/orders --output ~/revenue --checkpoint ~/revenue.progress")
+    assert "a.csv" in run("refreshes --published ~/refresh")
+    run("watch-ingest --root ~ --feed ~/feed --checkpoint ~/feed.progress")
+    assert "20.0" in run("watch-revenue --feed ~/feed --output ~/fed --checkpoint ~/fed.progress")
 
 
 def test_watching_the_feed_and_the_notices(run, spark, tmp_path):
@@ -60,6 +67,7 @@ def test_watching_the_feed_and_the_notices(run, spark, tmp_path):
     assert "2025-03-09 00:00:00" in watch("quality", "--feed ~/feed")
     assert "shop" in watch("bursts", "--notices ~/notices")
     assert "silent.csv" in watch("missed", "--feed ~/feed --notices ~/notices --close")
+    run("watch-deletions --notices ~/notices --feed ~/feed --published ~/clean --checkpoint ~/deletions.progress")
     watch("notices", "--notices ~/notices")
     assert spark.read.parquet(str(tmp_path / "notices.table")).count() == 1
 

@@ -3,8 +3,12 @@
 import os
 from datetime import date
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from ordersift.cleansing.evolution import SchemaChange
 from ordersift.plans.crawl import CLEAN_TABLE, crawl_published, crawl_raw_folders, describe_crawl
+from ordersift.plans.raw_sql import query_raw_tables
 from ordersift.sources.published import write_partitioned
 from tests.builders import land, published, values
 
@@ -63,3 +67,15 @@ def test_an_unchanged_table_is_not_made_anew(spark, tmp_path, database):
     crawl_published(database, folder)
     assert spark.catalog.getTable(database.qualified(CLEAN_TABLE)).description == "kept"
     assert database.table(CLEAN_TABLE).count() == 1
+
+
+def test_sql_sees_every_row_that_the_crawl_counted(spark, tmp_path, database):
+    raw = tmp_path / "raw"
+    land(raw / "notes" / "a.csv", "\t", "wide,+07" + "," * 21_000, header="note,n")
+    land(raw / "notes" / "_b.csv", "hidden,8", header="note,n")
+    assert [table.row_count for table in crawl_raw_folders(database, str(raw))] == [3]
+    rows = query_raw_tables(database, str(raw), "SELECT note, n + 1 FROM RAW_NOTES")
+    assert values(rows) == [("\t", None), ("hidden", 9), ("wide", 8)]
+    with pytest.raises(AnalysisException):
+        query_raw_tables(database, str(raw), "SELECT nothing FROM raw_notes")
+    assert not spark.catalog.tableExists("raw_notes")

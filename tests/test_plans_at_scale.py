@@ -12,6 +12,8 @@ from ordersift.operators.joins import lookup
 from ordersift.quality import queries as quality
 from ordersift.reports import queries as reports
 from ordersift.session import using_settings
+from ordersift.sources.csv_files import find_headers
+from ordersift.sources.landed import LandedFiles
 from ordersift.uploads import queries as uploads
 
 
@@ -50,6 +52,11 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample
     assert max(map(int, sizes)) < 8000
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+    text = plan(find_headers(LandedFiles.under(spark, str(tmp_path)).scan_lines()))
+    assert text.count("FileScan") == 1 and "Sort" not in text
+
+
 def test_counting_skips_title_case(spark, sample_dir):
     assert "initcap" not in plan(quality.quality_funnel(spark, sample_dir))
 

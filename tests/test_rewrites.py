@@ -1,14 +1,17 @@
-"""The jobs that change a published folder: merging, compacting and quarantining."""
+"""The jobs that change a published folder: merging, compacting, quarantining, backfilling and erasing."""
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ordersift.cleansing.queries import FIXED_RUN_TIME
 from ordersift.cleansing.sql import CLEAN_ORDERS
+from ordersift.plans.backfill import backfill_old_runs, read_with_quarantine
 from ordersift.plans.cleanse import CleanseJob
 from ordersift.plans.compaction import compact_output
+from ordersift.plans.erasure import erase_customer
 from ordersift.plans.quarantine import cleanse_with_quarantine, read_quarantine
 from ordersift.plans.run_log import last_run
 from ordersift.plans.upsert import upsert_orders
@@ -36,11 +39,11 @@ def orders_in(spark, folder: str) -> list:
 def stop_while_overwriting(monkeypatch, job) -> None:
     """Run a job whose write to the published folder fails after Spark has begun to replace it."""
 
-    def failing_write(rows, folder, **options):
-        write_partitioned(rows.withColumn("product", F.raise_error("stopped").cast("string")), folder, **options)
+    def failing_write(rows, *where, write=rewrite.overwrite_partitions, **options):
+        write(rows.withColumn("product", F.raise_error("stopped").cast("string")), *where, **options)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(rewrite, "write_partitioned", failing_write)
+        patch.setattr(rewrite, "overwrite_partitions", failing_write)
         job()
 
 
@@ -112,3 +115,42 @@ def test_quarantine_and_clean_output_add_up_to_the_feed(spark, folder, tmp_path,
     cleanse_with_quarantine(rows, folder, rejects, FIXED_RUN_TIME)
     assert_matches_sql(read_partitioned(spark, folder), as_published(CLEAN_ORDERS), odd_dir)
     assert read_partitioned(spark, folder).count() + read_quarantine(spark, rejects).count() == rows.count()
+
+
+def test_a_stopped_backfill_loses_and_doubles_nothing(spark, folder, tmp_path, monkeypatch):
+    mendable = {"status": " PENDING", "order_date": "5/3/2025", "order_total": 1.0}
+    current = {"order_id": "2", "quantity": 0, "pipeline_version": "1.0.0"}
+    write_partitioned(published(spark, mendable, mendable, current, {"order_id": "3", "email": " X "}), folder)
+    rejects = str(tmp_path / "rejects")
+    stop_while_overwriting(monkeypatch, lambda: backfill_old_runs(spark, folder, rejects))
+
+    assert backfill_old_runs(spark, folder, rejects) == {"untouched_rows": 3, "mended_rows": 0, "quarantined_rows": 0}
+    columns = "order_id", "order_date", "order_total", "status", "pipeline_version", "failed_stage"
+    assert values(read_with_quarantine(spark, folder, rejects), *columns) == [
+        *[("1", "2025-03-05", 20.0, "pending", "1.0.0", None)] * 2,
+        ("2", "2025-03-05", 20.0, "pending", "1.0.0", None),
+        ("3", "2025-03-05", 20.0, "pending", "0.9.0", "email"),
+    ]
+    assert values(spark.read.parquet(rejects), "email") == [" X "]
+
+
+def test_erasure_leaves_no_file_with_the_customer_even_after_a_stop(spark, folder, tmp_path, monkeypatch):
+    theirs, other = {"product": "Theirs"}, {"customer_name": "Ann\tLee", "email": None}
+    write_partitioned(published(spark, theirs | {"status": "retired"}), folder)
+    write_partitioned(published(spark, theirs | {"status": "emptied"}, theirs, other), folder)
+    tables = {"feed": str(tmp_path / "feed"), "published": folder}
+    by_name, by_email = {"customer_name": " ANN LEE", "email": ""}, {"customer_name": None, "email": "Ann@Shop.Example"}
+    feed(spark, order(**theirs, **by_name), order(**theirs, **by_email), order(**other)).write.parquet(tables["feed"])
+
+    def erase() -> list:
+        return values(erase_customer(spark, tables, "ann lee ", "ANN@shop.example"))
+
+    stop_while_overwriting(monkeypatch, erase)
+    assert erase() == [("feed", "pending", 0, 1), ("published", "pending", 0, 1)]
+    files = (pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet"))
+    assert {product for table in files for product in table["product"].to_pylist()} == {"Lamp"}
+
+
+def test_an_empty_request_erases_nobody(spark, folder):
+    write_partitioned(published(spark, {"customer_name": "", "email": None}), folder)
+    assert values(erase_customer(spark, {"orders": folder}, " ", None)) == [("orders", "pending", 0, 1)]

@@ -11,10 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from ordersift.folders import Folder
 from ordersift.schema import PUBLISHED_SCHEMA, RAW_SCHEMA
 from ordersift.session import using_settings
 from ordersift.sources import queries
-from ordersift.sources.csv_files import read_lines, read_raw_csv
+from ordersift.sources.csv_files import read_raw_csv
+from ordersift.sources.landed import read_lines
 from ordersift.sources.published import (
     discover_schema,
     output_manifest,
@@ -24,6 +26,7 @@ from ordersift.sources.published import (
 )
 from ordersift.sources.results import export_result
 from ordersift.sources.sql import PUBLISHED_ARCHIVE
+from ordersift.uploads.headers import read_by_header
 from tests.builders import HEADER, frame, land, published, values
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -37,6 +40,23 @@ def test_fields_fill_the_schema_by_position(spark, tmp_path):
     ]
 
 
+def test_no_line_and_no_file_is_lost(spark, tmp_path, at_any_scale):
+    land(tmp_path / "a.csv", "\t", "wide" + "," * 21_000, "\ufeff", header=f"\ufeff\n{HEADER}")
+    for name in ("_b.csv", ".c", "_sub/[d].csv", "sub/deeper/_e.csv", "_SUCCESS", "_temporary/0/part.csv"):
+        land(tmp_path / name, name)
+    found = values(read_raw_csv(spark, str(tmp_path)), "order_id")
+    assert found == ["\t", ".c", "_b.csv", "_sub/[d].csv", "sub/deeper/_e.csv", "wide", "\ufeff"]
+
+
+def test_every_skipped_file_and_unknown_name_is_reported(spark, tmp_path):
+    lines = [(f"skipped{n}", line_no, "no,key") for n in range(25) for line_no in range(n + 1)]
+    lines += [(f"read{n}", 1, f"order_id,extra{n}") for n in range(25)]
+    read = read_by_header(frame(spark, "object_key string, line_no int, line_text string", lines))
+    assert read.store_findings(Folder(spark, str(tmp_path))) == sum(range(25))
+    assert values(spark.read.parquet(str(tmp_path / "skipped_files"))) == sorted((f"skipped{n}", n) for n in range(25))
+    assert values(spark.read.parquet(str(tmp_path / "unknown_columns"))) == sorted((f"extra{n}", 1) for n in range(25))
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, at_any_scale):
     root, key = tmp_path / "landing area", "sub/é +%41.csv"
     land(root / key, *(f"line {number}" for number in range(2, 2001)), header="line 1")
@@ -59,6 +79,20 @@ def test_statuses_come_back_as_written(spark, tmp_path):
     assert codecs == {"SNAPPY"}
 
 
+def test_statuses_unfit_for_a_folder_name_come_back_whole(spark, tmp_path, database):
+    statuses = sorted(["x" * 5_000, "x" * 5_001, "é/'\\${a}" * 30, "nul\0", "__HIVE_DEFAULT_PARTITION__", "short"])
+    folder = str(tmp_path / "orders")
+    write_partitioned(published(spark, *({"status": status} for status in statuses)), folder)
+    assert discover_schema(spark, folder) == (PUBLISHED_SCHEMA, ["status"])
+    assert values(read_partitioned(spark, folder), "status") == statuses
+    assert values(output_manifest(spark, folder), "status") == statuses
+    assert values(read_statuses(spark, folder, ["x" * 5_000]), "status") == ["x" * 5_000]
+    for _crawl in range(2):
+        database.register_table("orders", folder, "parquet", PUBLISHED_SCHEMA, ["status"])
+        # To a catalog, the first of these texts is the name of null.
+        assert values(database.table("orders"), "status") == [None, *statuses[1:]]
+
+
 @pytest.mark.parametrize("statuses", [["01", "2"], [None], []])
 def test_the_discovered_status_is_always_text(spark, tmp_path, statuses):
     write_partitioned(published(spark, *({"status": status} for status in statuses)), str(tmp_path))

@@ -3,25 +3,32 @@
 import os
 import random
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordersift.cleansing.orders import clean_orders
 from ordersift.folders import Folder
 from ordersift.plans.cleanse import CleanseJob
 from ordersift.plans.compaction import compact_output
+from ordersift.plans.ingest import ingest_landed_files, read_feed
 from ordersift.plans.run_log import last_run
+from ordersift.schema import ORDER_COLUMNS
 from ordersift.session import using_settings
-from ordersift.sources.published import read_partitioned
+from ordersift.sources.published import read_partitioned, write_partitioned
+from ordersift.streaming.arrivals import ArrivedRows, stream_ingest_files
 from ordersift.streaming.bursts import UploadBursts
 from ordersift.streaming.inputs import stream_arrivals, stream_feed, stream_notices
 from ordersift.streaming.monitors import HourlyQuality, LiveRevenue
-from ordersift.streaming.publishing import CurrentOrders, cleanse_incremental, refresh_on_arrival
+from ordersift.streaming.publishing import CurrentOrders, cleanse_incremental
+from ordersift.streaming.refresh import refresh_history, refresh_on_arrival
 from ordersift.streaming.schedule import Schedule
-from ordersift.streaming.tables import MergeTable, SnapshotTable
+from ordersift.streaming.tables import AppendTable, MergeTable, SnapshotTable
 from ordersift.streaming.triggers import MissedTriggers, dispatch_arrival_runs
+from ordersift.streaming.watch import FolderWatch
+from ordersift.streaming.withdrawals import withdraw_deleted_files
 from tests.builders import feed, frame, land, line, minute, notices, order, values
 from tests.compare import assert_same_rows
 
@@ -101,6 +108,106 @@ def test_only_csv_files_start_a_refresh_but_it_reads_all(spark, landing, output,
     assert values(read_partitioned(spark, output), "order_id") == ["1", "2", "3"]
 
 
+def test_a_file_sent_again_under_its_name_starts_a_recorded_refresh(spark, landing, output, schedule):
+    def refresh() -> None:
+        refresh_on_arrival(spark, CleanseJob("test", str(landing), output), schedule).awaitTermination()
+
+    land(landing / "a.csv", "1", header="order_id")
+    land(landing / "b.csv", line(order_id="2"), line(quantity="0"))
+    with pytest.raises(StreamingQueryException, match="a.csv lacks"):
+        refresh()
+    land(landing / "a.csv", line())
+    refresh()
+    land(landing / "a.csv", line(status="shipped"))
+    refresh()
+    refresh()
+
+    assert values(read_partitioned(spark, output), "order_id", "status") == [("1", "shipped"), ("2", "pending")]
+    history = refresh_history(spark, output)
+    assert values(history, "run_no", "triggered_by", "state", "raw_rows", "clean_rows", "removed_rows") == [
+        *((1, name, "FAILED", None, None, None) for name in ("a.csv", "b.csv")),
+        *((2, name, "SUCCEEDED", 3, 2, 1) for name in ("a.csv", "b.csv")),
+        *((run_no, "a.csv", "SUCCEEDED", 3, 2, 1) for run_no in (3, 4)),
+    ]
+    assert "a.csv lacks" in values(history, "error")[-1] and "run 4" in last_run(spark, output).started_by
+
+
+@pytest.fixture
+def catch_up_with_files(schedule, monkeypatch):
+    """Run a job over the files that have landed, with their wave handed on twice."""
+
+    def crash_before_noting(folder, name, text="", write=Folder.write_text):
+        if name == "last-wave-done":
+            raise RuntimeError("crashed on purpose")
+        write(folder, name, text)
+
+    def run(start) -> None:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed on purpose"):
+            patch.setattr(Folder, "write_text", crash_before_noting)
+            start(schedule).awaitTermination()
+        start(schedule).awaitTermination()
+
+    return run
+
+
+def test_a_finished_refresh_is_not_entered_twice(spark, landing, output, catch_up_with_files):
+    land(landing / "a.csv", line())
+    catch_up_with_files(lambda schedule: refresh_on_arrival(spark, CleanseJob("test", str(landing), output), schedule))
+    assert values(refresh_history(spark, output), "run_no", "triggered_by") == [(1, "a.csv")]
+
+
+def test_arrived_rows_include_odd_files_and_lines_once(spark, landing, output, catch_up_with_files):
+    table = ArrivedRows(output)
+    for name, lines in {"a +1%.csv": ["\t", "wide" + "," * 21_000], "sub/_b.csv": ["hidden"]}.items():
+        land(landing / name, *lines)
+        land(landing / f"{name}.txt", "not watched")
+        catch_up_with_files(lambda schedule: table.start(spark, FolderWatch(str(landing)), schedule))
+    delivered = values(table.read(spark), "file_name", "order_id")
+    assert delivered == [("_b.csv", "hidden"), ("a +1%.csv", "\t"), ("a +1%.csv", "wide")]
+
+
+def test_each_file_enters_the_feed_once_by_batch_or_stream(spark, landing, output, catch_up_with_files):
+    land(landing / "raw/orders/a.csv", line(), line())
+    assert [ingest_landed_files(spark, str(landing), output)["new_files"] for _ in range(2)] == [1, 0]
+    land(landing / "raw/orders/_b.csv", "", "shipped,2", header="status,order_id")
+    os.utime(landing / "raw/orders/_b.csv", (0, 10**9))
+    land(landing / "raw/orders/c.csv", "x", "y", header="no key")
+    catch_up_with_files(lambda schedule: stream_ingest_files(spark, str(landing), output, schedule))
+
+    rows = values(read_feed(spark, output), "object_key", "line_no", "order_id", "landed_at")
+    assert rows[0] == ("raw/orders/_b.csv", 3, "2", datetime(2001, 9, 9, 1, 46, 40))
+    assert [row[:3] for row in rows[1:]] == [("raw/orders/a.csv", 2, "1"), ("raw/orders/a.csv", 3, "1")]
+    skipped = spark.read.parquet(f"{output}.findings/{last_run(spark, output).run_id}/skipped_files")
+    assert values(skipped) == [("raw/orders/c.csv", 2)]
+
+
+def test_rows_go_with_the_last_file_that_holds_them_and_come_back(spark, landing, output, tmp_path, catch_up):
+    both, own = order(), order(order_id="2", status="shipped")
+    rows = feed(spark, both, own, key="raw/orders/a.csv").union(feed(spark, both, key="raw/orders/b.csv"))
+    rows.write.parquet(feed_folder := str(tmp_path / "feed"))
+    write_partitioned(clean_orders(rows.select(*ORDER_COLUMNS)), output)
+
+    def published_after(event: str, *events: tuple[str, float]) -> list[str]:
+        deliver(notices(spark, *events, event=event), landing)
+        stream = stream_notices(spark, str(landing))
+        catch_up(lambda schedule: withdraw_deleted_files(stream, feed_folder, output, schedule))
+        return values(read_partitioned(spark, output), "order_id")
+
+    assert published_after("ObjectRemoved:Delete", ("a.csv", 5)) == ["1"]
+    assert published_after("ObjectCreated:Put", ("a.csv", 4)) == ["1"]
+    assert published_after("ObjectCreated:Put", ("a.csv", 5)) == ["1", "2"]
+
+
+def test_append_table_keeps_few_folders_however_many_batches(spark, output, monkeypatch):
+    monkeypatch.setattr(AppendTable, "MERGE_EVERY", 2)
+    table = AppendTable(output, "n bigint")
+    for batch_id in range(15):
+        for _attempt in range(2):
+            table.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert values(table.read(spark, batch_id - 1)) == list(range(batch_id))
+    assert values(table.read(spark)) == list(range(15)) and len(list(Path(output).iterdir())) == 7
+
+
 def test_a_running_stream_picks_up_later_files(spark, landing, output, schedule):
     land(landing / "a.csv", line())
     report = LiveRevenue(output)

@@ -6,10 +6,11 @@ from ordersift.history.versions import latest_order_versions, order_status_histo
 from ordersift.matching.files import reuploaded_files
 from ordersift.matching.names import group_product_spellings, link_customer_names
 from ordersift.quality.date_formats import recover_month_first_dates
-from ordersift.quality.landings import daily_reject_rates
+from ordersift.quality.landings import daily_reject_rates, uploader_quality
 from ordersift.quality.rejects import reject_resolutions
 from ordersift.quality.repairs import repair_rejects
-from tests.builders import feed, minute, order, published, values
+from ordersift.uploads.fulfilment import order_fulfilment
+from tests.builders import HEADER, feed, frame, line, minute, notices, order, published, values
 
 DAY = 24 * 60
 
@@ -87,3 +88,36 @@ def test_a_reupload_has_the_same_set_of_rows(spark):
     files = {"first": "12", "shuffled": "2112", "cut short": "1", "longer": "123"}
     rows = feed(spark, *(order(object_key=key, order_id=each) for key, ids in files.items() for each in ids))
     assert values(reuploaded_files(rows)) == [("shuffled", "first", 2)]
+
+
+def test_fulfilment_ignores_placeholder_dates_and_counts_a_refund_once(spark):
+    orders = [*(line(order_id=str(n)) for n in (1, 2, 3, 4)), line(order_id="5", order_date="31/12/2099")]
+    shipments = ["1,2025-03-07", "1,2025-04-01", "2,9/3/2025", "3,2025-12-24", "5,2025-03-06"]
+    refunds = ["7,1,4,true", " 7,1,4.00,TRUE", "8,2,9,true", "8,2,9,false", ",3,1,true", ",3,2,true"]
+    files = {
+        "raw/orders/a.csv": [HEADER, *orders],
+        "raw/shipments/a.csv": ["order_id,shipped_on", *shipments],
+        "raw/refunds/a.csv": ["refund_id,order_id,amount,approved", *refunds],
+    }
+    lines = [(key, number, text) for key, texts in files.items() for number, text in enumerate(texts)]
+    (result,) = order_fulfilment(frame(spark, "object_key string, line_no int, line_text string", lines)).collect()
+    assert result.asDict() == {
+        "country": "Veloria",
+        "orders": 5,
+        "shipped_orders": 4,
+        "shipped_before_ordered": 1,
+        "days_to_ship": 4.0,
+        "refunded_orders": 2,
+        "revenue": 100.0,
+        "refunded": 7.0,
+        "net_revenue": 93.0,
+    }
+
+
+def test_a_file_counts_for_the_first_uploader_named(spark):
+    first = feed(spark, order(), order(email="x"), key="raw/orders/a.csv")
+    unannounced = feed(spark, order(), order(order_id="2"), at=1)
+    told = notices(spark, ("a.csv", 5)).union(notices(spark, ("a.csv", 6), uploader="later"))
+    quality = uploader_quality(first.union(unannounced), told.union(notices(spark, ("a.csv", 0), uploader=None)))
+    columns = "uploader", "files", "raw_rows", "duplicate_rows", "email_rows", "clean_rows", "reject_rate"
+    assert values(quality, *columns) == [(None, 1, 2, 1, 0, 1, 0.0), ("shop", 1, 2, 0, 1, 1, 0.5)]
