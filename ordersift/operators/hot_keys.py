@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersift.functions.hashing import row_hash
@@ -21,18 +21,25 @@ KEY_HASH = "_key_hash"
 SPLITS = "_splits"
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows above which a key is hot."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the heaviest keys, each with the number of parts into which to split it.
 
     The result is two numbers for at most ``MAX_HOT_KEYS`` keys, so it can always be broadcast.
     """
-    spark = rows.sparkSession
-    rows_per_task = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    splits = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_SPLITS_PER_TASK * shuffle_partitions(spark)))
+    return heaviest_keys(rows.groupBy(row_hash(keys).alias(KEY_HASH)).count())
+
+
+def heaviest_keys(counts: DataFrame) -> DataFrame:
+    """``hot_keys`` from the ``count`` of rows for each ``KEY_HASH``."""
+    spark = counts.sparkSession
+    splits = F.least(F.ceil(F.col("count") / rows_per_task(spark)), F.lit(_SPLITS_PER_TASK * shuffle_partitions(spark)))
     return (
-        rows.groupBy(row_hash(keys).alias(KEY_HASH))
-        .count()
-        .filter(F.col("count") > rows_per_task)
+        counts.filter(F.col("count") > rows_per_task(spark))
         .orderBy(F.desc("count"), KEY_HASH)
         .limit(MAX_HOT_KEYS)
         .select(KEY_HASH, splits.alias(SPLITS))

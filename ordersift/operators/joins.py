@@ -1,18 +1,22 @@
 """Joins that do not depend on a side being small or on keys being evenly spread."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordersift.functions.hashing import row_hash
 from ordersift.functions.text import quote_name
-from ordersift.operators.hot_keys import KEY_HASH, SPLITS, hot_keys, mark_hot
+from ordersift.operators.hot_keys import KEY_HASH, SPLITS, heaviest_keys, hot_keys, mark_hot, rows_per_task
 from ordersift.operators.scratch import Stored, store
 
 type Table = DataFrame | Stored
 type Keys = str | Sequence[str]
 
+GROUP_ROWS = "_group_rows"
+
 _SALT = "_salt"
 
 
@@ -28,30 +32,59 @@ def lookup(rows: DataFrame, table: Table, on: Keys, how: str = "left") -> DataFr
     The table is stored and measured first. It is broadcast if it is within the session's broadcast threshold, and
     goes through a salted join otherwise. The key columns must have the same types on both sides.
     """
-    return _lookup(rows, table, on, how, counted=rows)
+    return _lookup(rows, table, _listed(on), how, partial(hot_keys, rows, _listed(on)))
+
+
+def lookup_by_id(rows: DataFrame, table: Table, on: Keys, how: str = "left") -> DataFrame:
+    """A ``lookup`` by a key that identifies the rows too, which saves the pass that looks for hot keys."""
+    return _lookup(rows, table, _listed(on), how, find_hot=None)
 
 
 def lookup_each(rows: DataFrame, tables: Iterable[tuple[Table, Keys]]) -> DataFrame:
     """A left ``lookup`` in each table. Hot keys are counted on the rows as given, so that no join runs twice."""
     found = rows
     for table, on in tables:
-        found = _lookup(found, table, on, "left", counted=rows)
+        found = _lookup(found, table, _listed(on), "left", partial(hot_keys, rows, _listed(on)))
     return found
 
 
-def _lookup(rows: DataFrame, table: Table, on: Keys, how: str, counted: DataFrame) -> DataFrame:
-    keys = [on] if isinstance(on, str) else list(on)
+def with_group_values(rows: DataFrame, on: Keys, *aggregates: Column, having: Column | None = None) -> DataFrame:
+    """Add aggregates over each row's group, as a window would, but without bringing a group into one task.
+
+    Only the rows of groups that meet ``having``, which may also refer to ``GROUP_ROWS``, are kept. Keys must not be
+    null. The groups' sizes tell which keys are hot, so that no further pass is needed to find them.
+    """
+    keys, size, observed = _listed(on), F.col(GROUP_ROWS), Observation()
+    groups = rows.groupBy(keys).agg(F.count("*").alias(GROUP_ROWS), *aggregates)
+    groups = groups if having is None else groups.filter(having)
+    stored = store(groups.observe(observed, F.zeroifnull(F.max(size)).alias("largest")))
+
+    def find_hot() -> DataFrame:
+        large = stored.rows.filter(size > rows_per_task(rows.sparkSession))
+        return heaviest_keys(large.groupBy(row_hash(keys).alias(KEY_HASH)).agg(F.sum(size).alias("count")))
+
+    is_skewed = observed.get["largest"] > rows_per_task(rows.sparkSession)
+    return _lookup(rows, stored, keys, "inner", find_hot if is_skewed else None).drop(GROUP_ROWS)
+
+
+def _listed(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _lookup(
+    rows: DataFrame, table: Table, keys: list[str], how: str, find_hot: Callable[[], DataFrame] | None
+) -> DataFrame:
     stored = table if isinstance(table, Stored) else store(table)
     if stored.size_bytes <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(stored.rows), keys, how)
-    return _salted_join(rows, stored.rows, keys, how, store(hot_keys(counted, keys)))
+    if find_hot and (hot := store(find_hot())).count:
+        return _salted_join(rows, stored.rows, keys, how, hot)
+    # The hints keep Spark from broadcasting the table after all because its compressed files look small.
+    return rows.join(stored.rows.hint("merge"), keys, how)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Stored) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over several tasks and copies its match to all of them."""
-    # The hints keep Spark from broadcasting the table after all because its compressed files look small.
-    if not hot.count:
-        return rows.join(table.hint("merge"), keys, how)
     splits = F.coalesce(SPLITS, F.lit(1))
     # The partition id separates rows that are exact copies. Unlike a random salt, it is the same in a retried task.
     salt = (F.pmod(F.xxhash64(*map(quote_name, rows.columns)), splits) + F.spark_partition_id()) % splits

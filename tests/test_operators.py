@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordersift.operators.components import connected_groups
-from ordersift.operators.joins import bucket_mates, lookup
+from ordersift.operators.joins import GROUP_ROWS, bucket_mates, lookup, with_group_values
 from ordersift.operators.ordering import OrderedGroups, exact_median, heaviest
 from ordersift.operators.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope, store
 from ordersift.operators.typos import typo_keys
@@ -129,3 +129,9 @@ def test_typo_keys_are_shared_exactly_by_texts_one_typo_apart(spark, at_any_scal
     df = frame(spark, "text string", [(text,) for text in texts]).withColumn("id", F.col("text"))
     pairs = bucket_mates(typo_keys(df, "id", "text"), "typo_key", "id").distinct()
     assert values(pairs) == [pair for pair in combinations(sorted(texts), 2) if one_typo_apart(*pair)]
+
+
+def test_group_values_reach_every_row_of_the_groups_that_qualify(spark, at_any_scale):
+    rows = frame(spark, "key string, n int", [*(("hot", n) for n in range(20)), ("two", 5), ("two", 5), ("one", 1)])
+    found = with_group_values(rows, "key", F.sum("n").alias("total"), having=F.col(GROUP_ROWS) > 1)
+    assert values(found) == [*(("hot", n, 190) for n in range(20)), *[("two", 5, 10)] * 2]
