@@ -150,6 +150,8 @@ class _Reader:
             return
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
         _, container, is_clutter = self._stack[-1]
+        # Some sites wrap the whole page in a form, or in a box named after its sidebar.
+        is_clutter = is_clutter and tag != "main"
         is_clutter = is_clutter or _is_clutter(tag, attributes, in_article=self._open_tags["article"] > 0)
         if tag in _CONTAINERS and not is_clutter:
             container = container.child(tag, attributes.get("class", ""))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersift.llm.corpus import whole_text
 from ordersift.llm.html_blocks import Container, Page, parse_page
-from ordersift.operators.joins import lookup
+from ordersift.operators.joins import lookup, with_group_values
 from ordersift.operators.scratch import store
 
 DEFAULT_MIN_VOTES = 2
@@ -53,7 +53,7 @@ def extract_main_text(
     ).rows
     # The share bounds the winners of a host, however many pages and paths it has.
     winners = (
-        lookup(votes, votes.groupBy("host").agg(F.sum("votes").alias("turnout")), "host")
+        with_group_values(votes, "host", F.sum("votes").alias("turnout"))
         .filter((F.col("votes") >= min_votes) & (F.col("votes") >= min_share * F.col("turnout")))
         .groupBy("host")
         .agg(F.map_from_entries(F.collect_list(F.struct("path_key", "votes"))).alias("winners"))

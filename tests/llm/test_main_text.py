@@ -27,6 +27,7 @@ PAGES = "page_id bigint, url string, html string"
         ('<p class="ad-slot">a<p>b<div id=cookieNotice>c</div><div class="has-sidebar shadow">d</div>', ["b", "d"]),
         ('<p hidden>a</p><p style="display: none">b</p><div role="navigation">c</div></span>d', ["d"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
+        ('<form><div class="content-sidebar">a<main>b</main>c</div></form>', ["b"]),
         ("kept<!-- never closed", ["kept"]),
     ],
 )
