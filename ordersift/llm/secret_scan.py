@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ordersift.folders import Folder
 from ordersift.llm.corpus import let, whole_text
-from ordersift.operators.joins import lookup
-from ordersift.operators.scratch import store
-from ordersift.session import local_table
+from ordersift.operators.joins import lookup, lookup_by_id
+from ordersift.operators.scratch import FREE_SHUFFLE_FILES, store
+from ordersift.session import local_table, using_settings
 
 
 @dataclass(frozen=True)
@@ -99,8 +99,9 @@ class SecretLedger:
         places = store(addressed.drop("text")).rows
         unseen = store(self._unseen(places, rules))
         if unseen.count:
-            scanned = _apply_rules(lookup(addressed.drop("place"), unseen, ["blob", "holder"], "inner"), rules)
-            scanned.write.mode("append").parquet(self.folder.path)
+            scanned = _apply_rules(lookup_by_id(addressed.drop("place"), unseen, ["blob", "holder"], "inner"), rules)
+            with using_settings(versions.sparkSession, FREE_SHUFFLE_FILES):
+                scanned.write.mode("append").parquet(self.folder.path)
         return lookup(places, self._findings(rules), "blob").select(
             "place.*", F.lower(F.hex("blob")).alias("blob"), F.coalesce("findings", F.array()).alias("findings")
         )
@@ -153,7 +154,8 @@ def _matches(rule: SecretRule) -> Column:
         return F.transform(matches, describe)
 
     def located(matches: Column) -> Column:
-        return F.when(F.array_size(matches) > 0, let(F.split("text", rule.pattern), lambda gaps: measure(matches, gaps)))
+        measured = let(F.split("text", rule.pattern), lambda gaps: measure(matches, gaps))
+        return F.when(F.array_size(matches) > 0, measured)
 
     found = let(F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0)), located)
     return F.coalesce(F.when(F.array_contains("rule_versions", rule.version), found), F.array())
