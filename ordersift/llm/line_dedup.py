@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions.hashing import wide_hash
-from ordersift.llm.corpus import WORD, let, sortable_id, whole_text, words_of
-from ordersift.operators.joins import lookup
+from ordersift.llm.corpus import WORD, let, sortable_id, whole_text
+from ordersift.operators.joins import GROUP_ROWS, lookup, lookup_by_id, with_group_values
 from ordersift.operators.scratch import store
 
 DEFAULT_MIN_DOCUMENTS = 5
@@ -53,23 +53,16 @@ def dedup_lines(
     lines = store(_parse(texts, leading_tokens)).rows
     fields = store(_fields(texts, lines, min_documents, leading_tokens)).rows
     generalised = lookup(lines.drop("leaf"), _templates(fields, leading_tokens, similarity), "shape")
-    uses = store(
-        generalised.groupBy(F.coalesce("template", "shape").alias("template"), *_DOCUMENT).agg(
-            F.flatten(F.collect_list("line_numbers")).alias("line_numbers")
-        )
-    ).rows
-    recurring = (
-        uses.groupBy("template")
-        .agg(F.count("*").alias("documents"), F.min(F.struct(*_DOCUMENT)).alias("first"))
-        .filter(F.col("documents") >= min_documents)
-    )
-    boilerplate = lookup(uses, recurring, "template", "inner")
+    by_use = generalised.groupBy(F.coalesce("template", "shape").alias("template"), *_DOCUMENT)
+    uses = store(by_use.agg(F.collect_set("line_number").alias("line_numbers"))).rows
+    first = F.min(F.struct(*_DOCUMENT)).alias("first")
+    boilerplate = with_group_values(uses, "template", first, having=F.col(GROUP_ROWS) >= min_documents)
     if keep_first:
         boilerplate = boilerplate.filter(F.struct(*_DOCUMENT) != F.col("first"))
     dropped = boilerplate.groupBy(_DOCUMENT).agg(F.flatten(F.collect_list("line_numbers")).alias("dropped"))
 
     text = F.col("document.text")
-    return lookup(keyed, dropped, _DOCUMENT).select(
+    return lookup_by_id(keyed, dropped, _DOCUMENT).select(
         "document",
         "document.doc_id",
         F.when(F.isnull("dropped"), text).otherwise(_without_lines(text, F.col("dropped"))).alias("text"),
@@ -92,71 +85,70 @@ def drop_boilerplate(docs: DataFrame, min_documents: int = DEFAULT_MIN_DOCUMENTS
     return remaining.select(document.alias("document")).select("document.*")
 
 
-def _tokens(line: Column) -> Column:
-    masked = F.transform(words_of(line), lambda word: F.when(word.rlike("[0-9]"), _WILDCARD).otherwise(word))
-    return F.when(line.rlike("[0-9]"), masked).otherwise(words_of(line))
+def _masked(line: Column) -> Column:
+    """The line's tokens with one space between them, and a wildcard for each that has a digit."""
+    spaced = F.regexp_replace(line, r"\s+", " ")
+    masked = F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", _WILDCARD)
+    # Most lines need neither replacement, and this test is much faster than they are.
+    return F.trim(F.when(line.rlike(r"[0-9\x09-\x0D]") | line.contains("  "), masked).otherwise(line))
 
 
 def _parse(texts: DataFrame, leading_tokens: int) -> DataFrame:
-    """For each document and ``shape`` (a sequence of masked tokens), its ``leaf`` and its ``line_numbers``."""
-
-    def keys(tokens: Column) -> Column:
-        leaf = F.xxhash64(F.array_size(tokens), F.slice(tokens, 1, leading_tokens))
-        return F.array(F.struct(leaf.alias("leaf"), let(F.array_join(tokens, " "), wide_hash).alias("shape")))
-
+    """For each line that is not blank, its ``leaf`` and its ``shape``: a hash of all its masked tokens."""
+    masked = F.col("masked")
+    spaces = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" ")))
+    leaf = F.xxhash64(spaces, F.substring_index(masked, " ", leading_tokens))
     return (
-        texts.select(*_DOCUMENT, F.posexplode("lines").alias("line_number", "line"))
-        .filter(F.col("line").rlike(WORD))
-        .select(*_DOCUMENT, "line_number", F.inline(let(_tokens(F.col("line")), keys)))
-        .groupBy(*_DOCUMENT, "leaf", "shape")
-        .agg(F.collect_set("line_number").alias("line_numbers"))
+        texts.select(*_DOCUMENT, F.posexplode_outer("lines").alias("line_number", "line"))
+        # Coming out of a generator, the masked line is not computed a second time for the filter.
+        .select(*_DOCUMENT, "line_number", F.explode(F.array(_masked(F.col("line")))).alias("masked"))
+        .filter(masked != "")
+        .select(*_DOCUMENT, "line_number", leaf.alias("leaf"), wide_hash(masked).alias("shape"))
     )
 
 
 def _fields(texts: DataFrame, lines: DataFrame, min_documents: int, leading_tokens: int) -> DataFrame:
-    """One row per token after the leading ones, for each shape whose leaf has other shapes and enough documents.
+    """One row per token after the leading ones, for each shape whose leaf has other shapes and enough lines.
 
-    ``field`` stands for the leaf, the position and the token. A shape is read from one of its lines only.
+    ``field`` stands for the leaf, the position and the token. A shape is read from one of its lines only. Its ``rank``
+    orders the shapes of a leaf by the magnitude of their use, and tells them apart by the bits of a hash below that.
     """
-    example = F.min(F.struct(*_DOCUMENT, F.array_min("line_numbers").alias("line_number")))
-    shapes = store(lines.groupBy("leaf", "shape").agg(F.count("*").alias("documents"), example.alias("example"))).rows
-    mixed_leaves = (
-        shapes.groupBy("leaf")
-        .agg(F.count("*").alias("shapes"), F.sum("documents").alias("uses"))
-        .filter((F.col("shapes") > 1) & (F.col("uses") >= min_documents))
-        .select("leaf")
+    example = F.min(F.struct(*_DOCUMENT, "line_number")).alias("example")
+    is_mixed = (F.min("shape.low") != F.max("shape.low")).alias("is_mixed")
+    in_busy_leaves = with_group_values(
+        lines, "leaf", is_mixed, having=F.col("is_mixed") & (F.col(GROUP_ROWS) >= min_documents)
     )
+    rank = F.shiftleft(F.floor(F.log2(F.count("*"))), 57) + F.shiftrightunsigned("shape.low", 7)
     wanted = (
-        lookup(shapes, mixed_leaves, "leaf", "semi")
-        .select("example.*", "leaf", "shape", "documents")
+        in_busy_leaves.groupBy("leaf", "shape")
+        .agg(rank.alias("rank"), example)
+        .select("example.*", "leaf", "shape", "rank")
         .groupBy(_DOCUMENT)
-        .agg(F.collect_list(F.struct("line_number", "leaf", "shape", "documents")).alias("wanted"))
+        .agg(F.collect_list(F.struct("line_number", "leaf", "shape", "rank")).alias("wanted"))
     )
     with_lines = F.transform("wanted", lambda each: each.withField("line", F.col("lines")[each["line_number"]]))
     return (
-        lookup(texts, wanted, _DOCUMENT, "inner")
-        .select(F.inline(with_lines))
+        lookup_by_id(texts, wanted, _DOCUMENT, "inner")
+        .select(F.inline_outer(with_lines))
         .dropDuplicates(["shape"])
-        .select("leaf", "shape", "documents", _tokens(F.col("line")).alias("tokens"))
+        .select("leaf", "shape", "rank", F.split(_masked(F.col("line")), " ").alias("tokens"))
         .withColumn("n_tokens", F.array_size("tokens"))
-        .select("leaf", "shape", "documents", "n_tokens", F.posexplode_outer("tokens").alias("position", "token"))
+        .select("leaf", "shape", "rank", "n_tokens", F.posexplode_outer("tokens").alias("position", "token"))
         .filter(F.col("position") >= leading_tokens)
-        .select("shape", "documents", "n_tokens", F.xxhash64("leaf", "position", "token").alias("field"))
+        .select("leaf", "shape", "rank", "n_tokens", F.xxhash64("leaf", "position", "token").alias("field"))
     )
 
 
 def _templates(fields: DataFrame, leading_tokens: int, similarity: float) -> DataFrame:
     """``shape`` and ``template`` for the shapes that are similar enough to another in their leaf."""
-    shared = fields.groupBy("field").count().filter(F.col("count") > 1).select("field")
-    voters = store(lookup(fields, shared, "field", "semi")).rows
-    most_common = F.min(F.struct(-F.col("documents"), "shape"))["shape"]
     return (
-        lookup(voters, voters.groupBy("field").agg(most_common.alias("template")), "field")
-        .groupBy("shape", "n_tokens", "template")
+        with_group_values(fields, "field", F.max("rank").alias("leader"), having=F.col(GROUP_ROWS) > 1)
+        .groupBy("shape", "leaf", "n_tokens", "leader")
         .agg(F.count("*").alias("votes"))
         .filter((F.col("votes") + leading_tokens) / F.col("n_tokens") >= similarity)
-        .groupBy("shape")
-        .agg(F.max(F.struct("votes", "template"))["template"].alias("template"))
+        .groupBy("shape", "leaf")
+        .agg(F.max(F.struct("votes", "leader"))["leader"].alias("leader"))
+        .select("shape", wide_hash("leaf", "leader").alias("template"))
     )
 
 
