@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersift.operators.joins import lookup
+from ordersift.operators.joins import lookup_by_id
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,7 +41,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is in ``kept``. Rows without an id go."""
-    packed = docs.select("doc_id", F.struct("*").alias("document"))
-    return lookup(packed, kept.select("doc_id").distinct(), "doc_id", "semi").select("document.*")
+def keep_documents(docs: DataFrame, verdicts: DataFrame, stays: Column) -> DataFrame:
+    """The rows of ``docs``, with all their columns, for whose ``doc_id`` the aggregate over the verdicts holds.
+
+    Rows without an id go. The ids that go are usually the fewer, and may be few enough to spare the texts a shuffle.
+    """
+    going = verdicts.groupBy("doc_id").agg(stays.alias("stays")).filter(~F.col("stays")).select("doc_id")
+    packed = docs.filter(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("document"))
+    return lookup_by_id(packed, going, "doc_id", "anti").select("document.*")

@@ -70,8 +70,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = DEFAU
 
     Rows without an id go, and rows that share an id go together if one of them is contaminated.
     """
-    by_id = find_contamination(docs, benchmark, window).groupBy("doc_id").agg(F.bool_or("contaminated").alias("found"))
-    return keep_documents(docs, by_id.filter(~F.col("found")))
+    return keep_documents(docs, find_contamination(docs, benchmark, window), ~F.bool_or("contaminated"))
 
 
 def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:

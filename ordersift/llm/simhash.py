@@ -21,9 +21,8 @@ from ordersift.llm.arrays import distinct
 from ordersift.llm.corpus import keep_documents, whole_text
 from ordersift.llm.gray_index import GrayIndex
 from ordersift.operators.components import connected_groups
-from ordersift.operators.joins import lookup
+from ordersift.operators.joins import lookup, lookup_by_id, with_group_values
 from ordersift.operators.scratch import store
-from ordersift.session import local_table
 
 DEFAULT_SHINGLE_WORDS = 3
 DEFAULT_MAX_DISTANCE = 3
@@ -31,6 +30,7 @@ DEFAULT_CELL_SIZE = 4096
 
 _SHINGLE_SEED = 42
 _BITS = 64
+_WIDER_MASKS = "map<bigint, array<bigint>>"
 
 
 def simhash(text: bytes, shingle_words: int = DEFAULT_SHINGLE_WORDS) -> int:
@@ -71,9 +71,9 @@ def fingerprint_groups(
 
     cells = _deal_into_cells(classes.select("fingerprint"), max_distance, cell_size)
     links = cells.groupBy("cell").applyInArrow(lambda cell: _spanning_links(cell, max_distance), "a bigint, b bigint")
-    linked = store(lookup(classes, connected_groups(links).toDF("fingerprint", "group"), "fingerprint", "inner")).rows
-    names = linked.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    renamed = lookup(linked, names, "group").select("fingerprint", "component_id")
+    groups = connected_groups(links).toDF("fingerprint", "group")
+    linked = store(lookup_by_id(classes, groups, "fingerprint", "inner")).rows
+    renamed = with_group_values(linked, "group", F.min("first_id").alias("name")).select("fingerprint", "name")
 
     components = classes.union(renamed).groupBy("fingerprint").agg(F.min("first_id").alias("component_id"))
     return lookup(prints, components, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -87,7 +87,7 @@ def drop_near_duplicates(
     Rows without an id go, and rows that share an id stay or go together.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return keep_documents(docs, groups.filter(F.col("doc_id") == F.col("component_id")))
+    return keep_documents(docs, groups, F.bool_or(F.col("doc_id") == F.col("component_id")))
 
 
 def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,18 +108,12 @@ def _deal_into_cells(fingerprints: DataFrame, max_distance: int, cell_size: int)
     # More distinct fingerprints than this have enough free bits for every part to get one.
     crowd = max(cell_size, 2**parts)
     key = ["mask", "shared_bits"]
-    pending, masks = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), {0}
+    pending, masks = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), [0]
     settled, entry_count = [], 0
     while True:
-        steps = [(mask, wider) for mask in masks for wider in _wider_masks(mask, parts)]
-        widening = local_table(fingerprints.sparkSession, "mask bigint, wider bigint", steps)
-        entries = store(
-            pending.join(F.broadcast(widening), "mask").select(
-                "fingerprint",
-                F.col("wider").alias("mask"),
-                F.col("fingerprint").bitwiseAND(F.col("wider")).alias("shared_bits"),
-            )
-        )
+        wider = F.map_from_arrays(F.lit(masks), F.lit([_wider_masks(mask, parts) for mask in masks]))
+        widened = pending.select("fingerprint", F.explode(wider.cast(_WIDER_MASKS)[F.col("mask")]).alias("mask"))
+        entries = store(widened.withColumn("shared_bits", F.col("fingerprint").bitwiseAND(F.col("mask"))))
         entry_count += entries.count
         crowded = store(entries.rows.groupBy(key).count().filter(F.col("count") > crowd).drop("count"))
         settled.append(lookup(entries.rows, crowded, key, "anti"))
@@ -127,7 +121,7 @@ def _deal_into_cells(fingerprints: DataFrame, max_distance: int, cell_size: int)
             break
         pending = lookup(entries.rows, crowded, key, "semi")
         # The masks depend on the distance alone, not on the number of rows.
-        masks = {row.mask for row in crowded.rows.select("mask").distinct().collect()}
+        masks = [row.mask for row in crowded.rows.select("mask").distinct().collect()]
     cell = F.pmod(F.xxhash64(*key), F.lit(max(1, math.ceil(entry_count / cell_size))))
     return reduce(DataFrame.unionByName, settled).select(cell.alias("cell"), "fingerprint")
 
