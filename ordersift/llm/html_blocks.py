@@ -50,6 +50,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
+# Eight digits tell a character's number from one that is too large, and Python refuses to read thousands.
+_NUMBERED = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True, eq=False, repr=False)
@@ -131,7 +133,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].is_clutter:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_NUMBERED.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += len(self._pieces[-1]) if self._open_tags["a"] else 0
 
     def end_block(self) -> None:

@@ -43,7 +43,8 @@ def extract_main_text(
     page order. Repeated rows each vote and each get a result. Pages of any length are read whole, other columns are
     ignored, and no rows give no rows.
     """
-    hosted = pages.select(F.col("page_id").cast("bigint"), "url", _host("url"), whole_text("html").alias("html"))
+    html = F.make_valid_utf8(whole_text("html")).alias("html")
+    hosted = pages.select(F.col("page_id").cast("bigint"), "url", _host("url"), html)
     ballots = hosted.filter(F.col("host") != "").select("host", "html")
     votes = store(
         ballots.mapInArrow(_vote, "host string, path_key bigint")

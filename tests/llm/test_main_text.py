@@ -28,6 +28,7 @@ PAGES = "page_id bigint, url string, html string"
         ('<p hidden>a</p><p style="display: none">b</p><div role="navigation">c</div></span>d', ["d"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ('<form><div class="content-sidebar">a<main>b</main>c</div></form>', ["b"]),
+        pytest.param(f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\ufffd"], id="long numbers"),
         ("kept<!-- never closed", ["kept"]),
     ],
 )
@@ -66,6 +67,12 @@ def test_odd_pages(spark):
     assert_same_rows(result.collect(), [(page_id, url, text) for page_id, url, _, text in cases])
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # Markup corrupted for the test.
+    pages = spark.sql("SELECT 1 AS page_id, '//a.example' AS url, string(X'3C703E61FF') AS html")
+    assert extract_main_text(pages).first().text == "a\ufffd"
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(frame(spark, [], PAGES)).collect() == []
 
