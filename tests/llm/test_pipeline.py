@@ -20,7 +20,8 @@ def planted(spark, tmp_path) -> tuple[list[tuple], str]:
     clean = [prose(rng, 400, "abcde") for _ in range(8)]
     leak, footer = prose(rng, 15, "abcde"), prose(rng, 6, "abcde")
     texts = {doc_id: f"{text}\n{footer} {doc_id}" for doc_id, text in enumerate(clean[:6])}
-    texts |= {10: None, 11: "", 12: "12345 !!!", 13: "совсем другой язык", 20: clean[1].upper(), 30: f"{clean[6]} {leak}"}
+    texts |= {10: None, 11: "", 12: "12345 !!!", 13: "совсем другой язык"}
+    texts |= {20: clean[1].upper(), 30: f"{clean[6]} {leak}"}
     rows = [(doc_id, text, "xx" if doc_id < 10 else None, ["a", None][doc_id % 2]) for doc_id, text in texts.items()]
     rows += [rows[2], (None, clean[7], "xx", "a"), (7, prose(rng, 30_000, "abcde"), None, "a")]
     local_table(spark, ITEMS, [(1, leak)]).write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -27,7 +27,8 @@ def test_without_trusted_text_the_base_rules_decide(spark):
     rows = [*patchwork(8, 60), *odd_rows(1_000), (2_000, "a a a a"), (2_001, "x <b> | #\n \n \nx <b> | #\nx <b> | # ")]
     docs = frame(spark, rows)
     judged = judge_quality(docs, LikelihoodRatio.fit(docs, frame(spark, [(None, None)])))
-    assert_same_rows(judged.collect(), [(doc_id, *measures(text), not measures(text)[-1], 0.0) for doc_id, text in rows])
+    expected = [(doc_id, *measures(text), not measures(text)[-1], 0.0) for doc_id, text in rows]
+    assert_same_rows(judged.collect(), expected)
 
 
 def test_score_is_the_mean_log_ratio(spark):

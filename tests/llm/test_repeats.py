@@ -18,6 +18,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, odd_rows, patchwork, prose, sample_rows, sha256, words
 
 CORPUS = patchwork(seed=1, count=150) + odd_rows(5_000)
+PIECES = [b"\0", b"a", b"\0" * 13, b"ab" * 9, b"the quick brown fox"]
 
 
 def runs(gone: list[bool]) -> list[tuple[int, int]]:
@@ -97,7 +98,7 @@ def test_multikey_quicksort_is_a_stable_sort(rows):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\0" * 13, b"ab" * 9, b"the quick brown fox"]), min_size=30, max_size=80))
+@given(st.lists(st.sampled_from(PIECES), min_size=30, max_size=80))
 def test_sparse_suffixes_find_exactly_the_repeated_windows(pieces):
     text, window = b"".join(pieces), 30
     data = np.frombuffer(text, np.uint8)

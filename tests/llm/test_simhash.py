@@ -56,7 +56,8 @@ def test_neighbours_in_gray_order_differ_in_one_bit():
 def test_index_finds_every_pair(count, distance):
     index = GrayIndex(np.array(random_walks(count, count), np.uint64))
     leaves = index.leaves.tolist()
-    expected = [(i, j) for i, j in combinations(range(len(leaves)), 2) if (leaves[i] ^ leaves[j]).bit_count() <= distance]
+    pairs = combinations(range(len(leaves)), 2)
+    expected = [(i, j) for i, j in pairs if (leaves[i] ^ leaves[j]).bit_count() <= distance]
     assert sorted(zip(*index.later_neighbours(np.arange(len(leaves)), distance), strict=True)) == expected
 
 
