@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 that they are given, whatever their names, and give no rows for no rows. Texts of any length are read whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.llm.corpus import load_table
@@ -13,6 +15,7 @@ from ordersift.llm.line_dedup import drop_boilerplate
 from ordersift.llm.mixing import emit_copies, plan_mix
 from ordersift.llm.simhash import drop_near_duplicates
 from ordersift.operators.scratch import scratch_folder, scratch_scope
+from ordersift.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +80,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = spark.read.schema(result.schema).parquet(output.path), output
     return docs
+
+
+def main() -> None:
+    """Run the stages on a data folder and write the mix as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the mix")
+    args = parser.parse_args()
+    with scratch_scope():
+        run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
