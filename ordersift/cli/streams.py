@@ -10,6 +10,7 @@ from ordersift.streaming import arrivals, inputs, publishing, refresh, triggers,
 from ordersift.streaming.bursts import UploadBursts
 from ordersift.streaming.monitors import HourlyQuality, LiveRevenue
 from ordersift.streaming.schedule import Schedule
+from ordersift.streaming.watch import FolderWatch
 
 
 def add_commands(commands) -> None:
@@ -17,6 +18,7 @@ def add_commands(commands) -> None:
     folders = ("output", "checkpoint")
     add_command(commands, watch_refresh, ["input", *folders], ["every", *CLEANSE_OPTIONS, "database"])
     add_command(commands, watch_ingest, ["root", "feed", "checkpoint"], ["prefix", "every"])
+    add_command(commands, watch_rows, ["input", *folders], ["every", "results"])
     add_command(commands, watch_append, folders, ["every", "multi-line"], one_of=["input", "feed"])
     add_command(commands, watch_revenue, folders, ["every", "multi-line", "results"], one_of=["input", "feed"])
     add_command(commands, watch_deletions, ["notices", "feed", "published", "checkpoint"], ["every"])
@@ -39,6 +41,13 @@ def watch_ingest(spark: SparkSession, args: Namespace) -> None:
     arrivals.stream_ingest_files(spark, args.root, args.feed, _schedule(args), args.prefix).awaitTermination()
 
 
+def watch_rows(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the untouched rows of landing CSV files, each with the name of its file."""
+    table = arrivals.ArrivedRows(args.output)
+    table.start(spark, FolderWatch(args.input), _schedule(args)).awaitTermination()
+    deliver(table.read(spark), args.command, args.results)
+
+
 def watch_deletions(spark: SparkSession, args: Namespace) -> None:
     """Take published rows back when notices say that their files were deleted."""
     notices = inputs.stream_notices(spark, args.notices)

@@ -154,20 +154,20 @@ def _tally_by_name(csv: CsvFiles) -> DataFrame:
     headers = csv.headers.rows.dropna(subset="names")
     missing = F.array_except(F.lit(list(ORDER_COLUMNS)), "names")
     incomplete = F.when(F.array_size(missing) > 0, F.struct(csv.files.plain_key(), missing))
-    survey = headers.agg(
+    found = headers.agg(
         F.min("names").alias("least"),
         F.max("names").alias("greatest"),
         F.min(incomplete).alias("example"),
         F.count(incomplete).alias("incomplete"),
     ).first()
-    if survey.least is None:
+    if found.least is None:
         raise MissingColumnsError(f"No file under {csv.files.root.path} has a header")
-    if survey.incomplete:
-        key, names = survey.example
-        raise MissingColumnsError(f"{survey.incomplete} file(s) lack order columns; {key} lacks {', '.join(names)}")
+    if found.incomplete:
+        key, names = found.example
+        raise MissingColumnsError(f"{found.incomplete} file(s) lack order columns; {key} lacks {', '.join(names)}")
 
-    all_alike = survey.least == survey.greatest
-    names = survey.least if all_alike else [row[0] for row in headers.select(F.explode("names")).distinct().collect()]
+    all_alike = found.least == found.greatest
+    names = found.least if all_alike else [row[0] for row in headers.select(F.explode("names")).distinct().collect()]
     columns = [*ORDER_COLUMNS, *sorted(set(names) - {*ORDER_COLUMNS, "", WEIGHT, COPIES})]
     if all_alike:
         return csv.tally(len(names)).select(*(field_at(names.index(name)).alias(name) for name in columns), WEIGHT)

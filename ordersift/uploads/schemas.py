@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ordersift.functions.text import empty_to_null
 from ordersift.functions.value_types import inferred_type
 from ordersift.operators.ordering import OrderedGroups
-from ordersift.operators.scratch import store
 from ordersift.sources.csv_files import file_headers
 from ordersift.uploads.headers import data_lines
 

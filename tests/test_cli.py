@@ -52,6 +52,7 @@ def test_watching_csv_files(run):
         assert "Ann Lee" in run(f"sql 'SELECT * FROM clean_orders' --database DB --published ~/{name}")
     assert "20.0" in run("watch-revenue --input ~/raw/orders --output ~/revenue --checkpoint ~/revenue.progress")
     assert "a.csv" in run("refreshes --published ~/refresh")
+    assert "a.csv" in run("watch-rows --input ~/raw/orders --output ~/rows --checkpoint ~/rows.progress")
     run("watch-ingest --root ~ --feed ~/feed --checkpoint ~/feed.progress")
     assert "20.0" in run("watch-revenue --feed ~/feed --output ~/fed --checkpoint ~/fed.progress")
 
