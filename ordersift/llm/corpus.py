@@ -33,6 +33,11 @@ def sortable_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(SMALLEST_ID))
 
 
+def hash_fraction(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends on the values alone."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row.
 

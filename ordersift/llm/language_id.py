@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersift.llm.arrays import run_starts
-from ordersift.llm.corpus import whole_text
+from ordersift.llm.corpus import hash_fraction, whole_text
 from ordersift.llm.cross_parsing import CrossParser, Lanes
+from ordersift.operators.joins import lookup
 from ordersift.operators.ordering import top_per_group
 from ordersift.operators.scratch import store
 
@@ -29,6 +30,8 @@ DEFAULT_MIN_SCORE = 0.5
 
 # A sample is put together from pieces of many documents, so that no single one shapes it.
 _PIECE_CHARS = 256
+_SPARE_TEXTS = 32
+
 _PARSED_AT_ONCE_BYTES = 2 * 2**20
 
 # All of ASCII but its letters separates words.
@@ -60,22 +63,20 @@ class LanguageModel:
         A language gets at most ``sample_bytes``, and all together at most ``total_sample_bytes``. This bounds the
         automata, which take a few hundred times that memory.
         """
-        usable = labelled.select("lang", "text", F.xxhash64("text").alias("draw")).filter(
-            (F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}")
-        )
-        most_pieces = math.ceil(sample_bytes / _PIECE_CHARS)
-        drawn = store(top_per_group(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], most_pieces)).rows
-        languages = drawn.filter(F.col("position") == 1).count()
-        if languages * _PIECE_CHARS > total_sample_bytes:
-            raise ValueError(f"{total_sample_bytes} bytes are too few for samples of {languages} languages")
-        bytes_each = min(sample_bytes, total_sample_bytes // max(languages, 1))
+        usable = labelled.select("lang", "text").filter((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
+        languages = store(usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
+        if languages.count * _PIECE_CHARS > total_sample_bytes:
+            raise ValueError(f"{total_sample_bytes} bytes are too few for samples of {languages.count} languages")
+        bytes_each = min(sample_bytes, total_sample_bytes // max(languages.count, 1))
         pieces_each = math.ceil(bytes_each / _PIECE_CHARS)
 
-        chosen = F.broadcast(drawn.filter(F.col("position") <= pieces_each))
+        # Every language sends on about as many texts, however much of the corpus it holds.
+        is_drawn = hash_fraction("text") * F.col("texts") < pieces_each + _SPARE_TEXTS
         cut = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{_PIECE_CHARS - 1}}}"), F.lit(0))
-        pieces = usable.join(chosen, ["lang", "draw"], "semi").select("lang", F.explode(cut).alias("piece")).distinct()
+        pieces = lookup(usable, languages, "lang").filter(is_drawn).select("lang", F.explode(cut).alias("piece"))
+        chosen = top_per_group(pieces.distinct(), ["lang"], [F.xxhash64("piece"), "piece"], pieces_each)
         by_language = defaultdict(list)
-        for row in sorted(top_per_group(pieces, ["lang"], [F.xxhash64("piece"), "piece"], pieces_each).collect()):
+        for row in sorted(chosen.collect()):
             by_language[row.lang].append(row.piece)
         samples = {lang: _normalise(" ".join(parts))[:bytes_each] for lang, parts in by_language.items()}
         return cls({lang: sample for lang, sample in samples.items() if sample})
@@ -90,7 +91,7 @@ class LanguageModel:
             parsers = [CrossParser(*arrays) for arrays in tables.value]
             return pa.concat_arrays([_classify(some, languages, parsers, phrase_bits) for some in _in_portions(texts)])
 
-        return F.arrow_udf(classify, "struct<lang_pred: string, score: double>")(text)
+        return F.arrow_udf(classify, "struct<lang_pred: string, score: double>")(F.make_valid_utf8(text))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -127,4 +128,5 @@ def _classify(texts: list[str], languages: list[str], parsers: list[CrossParser]
         phrases = np.column_stack([parser.count_phrases(lanes) for parser in parsers])
         winner[known] = (phrases[known] * phrase_bits).argmin(axis=1)
         score[known] = 1 - phrases[known, winner[known]] / lengths[known]
-    return pa.StructArray.from_arrays([pa.array([*languages, UNDETERMINED]).take(winner), score], ["lang_pred", "score"])
+    names = pa.array([*languages, UNDETERMINED]).take(winner)
+    return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])

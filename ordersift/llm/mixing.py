@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.llm.corpus import WORD, whole_text
+from ordersift.llm.corpus import WORD, hash_fraction, whole_text
 from ordersift.operators.joins import lookup
 from ordersift.operators.ordering import OrderedGroups
 from ordersift.operators.scratch import store
@@ -19,8 +19,6 @@ DEFAULT_MAX_RATE = 3
 # The source as join keys that are never null, and that sort a missing source last.
 _SOURCE = ["is_unnamed", "source_name"]
 
-_DRAW_BITS = 53
-
 
 def plan_mix(
     docs: DataFrame,
@@ -53,7 +51,7 @@ def plan_mix(
     targets = sources.select(*_SOURCE, "source_size", target.alias("target"))
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document.doc_id"), 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
+    draw = hash_fraction(F.lit(seed), "document.doc_id")
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")
     return lookup(sized, targets, _SOURCE).select("document", "size", "source_size", "target", copies.alias("copies"))
 
