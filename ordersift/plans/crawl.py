@@ -66,6 +66,7 @@ def crawl_raw_folders(
 
     All folders share two passes, one for the headers and one for the types.
     """
+    database.create()
     parent, found = Folder(database.spark, root), {}
     if parent.exists():
         with scratch_scope():

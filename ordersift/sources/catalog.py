@@ -28,6 +28,11 @@ class Database:
     name: str
     location: str | None = None
 
+    def create(self) -> None:
+        """Create the database if it is missing."""
+        place = f" LOCATION {_literal(Folder(self.spark, self.location).absolute)}" if self.location else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self.name)}{place}")
+
     def qualified(self, table: str) -> str:
         """The table's name for use in SQL."""
         return f"{quote_name(self.name)}.{quote_name(table)}"
@@ -44,8 +49,8 @@ class Database:
         """The sorted names of the registered tables."""
         if not self.spark.catalog.databaseExists(quote_name(self.name)):
             return []
-        listed = self.spark.catalog.listTables(quote_name(self.name))
-        return sorted(table.name for table in listed if not table.isTemporary)
+        listed = self.spark.sql(f"SHOW TABLES IN {quote_name(self.name)}").collect()
+        return sorted(table.tableName for table in listed if not table.isTemporary)
 
     def register_table(
         self,
@@ -58,9 +63,7 @@ class Database:
     ) -> None:
         """Make the folder queryable under a name, with the partitions that it has now. Safe to repeat."""
         spark, name = self.spark, self.qualified(table)
-        place = f" LOCATION {_literal(Folder(spark, self.location).absolute)}" if self.location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self.name)}{place}")
-
+        self.create()
         columns = ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in schema)
         clauses = [f"({columns}) USING {file_format} LOCATION {_literal(Folder(spark, folder).absolute)}"]
         if options:
