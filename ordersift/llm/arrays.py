@@ -1,7 +1,10 @@
-"""Vectorised steps on the hashes and spans that one task holds."""
+"""Vectorised steps on the texts, hashes and spans that one task holds."""
+
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
@@ -54,6 +57,20 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def portions(texts: pa.Array, portion_bytes: int) -> list[slice]:
+    """At least one stretch of consecutive texts. Each is over ``portion_bytes`` by less than one text, if at all."""
+    portion = np.cumsum(pc.binary_length(texts).to_numpy()) // portion_bytes
+    starts = np.flatnonzero(run_starts(portion)).tolist() or [0]
+    return [slice(start, end) for start, end in pairwise([*starts, len(texts)])]
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between the ASCII white space of all texts in one array, and the offsets at which the texts meet."""
+    pieces = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(pieces.values).to_numpy() > 0
+    return pieces.values.filter(pa.array(is_word)), offsets_of(is_word)[pieces.offsets.to_numpy()]
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that the spans cover, in order. Runs are not joined across ``offsets``, where texts meet."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -6,16 +6,14 @@ footing, and the language that spells a text in the fewest bits wins.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersift.llm.arrays import run_starts
+from ordersift.llm.arrays import portions
 from ordersift.llm.corpus import hash_fraction, whole_text
 from ordersift.llm.cross_parsing import CrossParser, Lanes
 from ordersift.operators.joins import lookup
@@ -89,7 +87,8 @@ class LanguageModel:
 
         def classify(texts: pa.Array) -> pa.Array:
             parsers = [CrossParser(*arrays) for arrays in tables.value]
-            return pa.concat_arrays([_classify(some, languages, parsers, phrase_bits) for some in _in_portions(texts)])
+            in_portions = (texts[portion].to_pylist() for portion in portions(texts, _PARSED_AT_ONCE_BYTES))
+            return pa.concat_arrays([_classify(some, languages, parsers, phrase_bits) for some in in_portions])
 
         return F.arrow_udf(classify, "struct<lang_pred: string, score: double>")(F.make_valid_utf8(text))
 
@@ -112,13 +111,6 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float
     return docs.filter((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
 
 
-def _in_portions(texts: pa.Array) -> Iterator[list[str]]:
-    portion = np.cumsum(pc.binary_length(texts).to_numpy()) // _PARSED_AT_ONCE_BYTES
-    starts = np.flatnonzero(run_starts(portion)).tolist() or [0]
-    for start, end in zip(starts, [*starts[1:], len(texts)], strict=True):
-        yield texts[start:end].to_pylist()
-
-
 def _classify(texts: list[str], languages: list[str], parsers: list[CrossParser], phrase_bits: np.ndarray) -> pa.Array:
     normalised = list(map(_normalise, texts))
     lengths = np.array(list(map(len, normalised)), np.int64)

@@ -34,6 +34,7 @@ from ordersift.llm.arrays import (
     run_starts,
     scramble,
     spans_by_text,
+    split_words,
 )
 from ordersift.llm.shards import DEFAULT_SHARD_BYTES, Fingerprints, Shards, shared_tags
 
@@ -74,11 +75,8 @@ class _ShardWords:
 
     @classmethod
     def of(cls, docs: pa.Table, window: int) -> "_ShardWords":
-        pieces = pc.ascii_split_whitespace(docs["text"].combine_chunks())
-        is_word = pc.binary_length(pieces.values).to_numpy() > 0
-        words = pieces.values.filter(pa.array(is_word))
+        words, offsets = split_words(docs["text"].combine_chunks())
         block = (window + 1) // 2
-        offsets = offsets_of(is_word)[pieces.offsets.to_numpy()]
         return cls(words, offsets, _rolling_hashes(_word_hashes(words), block), window, block)
 
     def run_positions(self, length: int) -> np.ndarray:
