@@ -1,27 +1,32 @@
 """Finding passages of benchmark items in a corpus with a Wu-Manber search.
 
-The corpus is not shuffled: the items go to it. A benchmark too large to be sent at once is cut into slices of measured
-size, each of which is searched for in a pass of its own.
+The corpus is not shuffled: the search tables are built once and go to it. A benchmark too large to be sent at once is
+cut into slices of measured size, each of which is searched for in a pass of its own.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersift.llm.arrays import distinct, from_binary, portions, ranges, run_starts, split_words, to_binary
 from ordersift.llm.corpus import keep_documents, whole_text
 from ordersift.llm.wu_manber import WuManber
 from ordersift.operators.scratch import store
 
 DEFAULT_WINDOW_WORDS = 10
 
-# The search tables take about a hundred times the memory of the items' text.
-DEFAULT_SLICE_BYTES = 2 * 2**20
+# The search tables take four to five times the memory of the items' text.
+DEFAULT_SLICE_BYTES = 32 * 2**20
+
+_SEARCHED_AT_ONCE_BYTES = 4 * 2**20
 
 # ASCII letters are lower-cased, ASCII digits and all other scripts stay, and the rest of ASCII separates words.
 _FOLD = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
@@ -42,6 +47,8 @@ def find_contamination(
     in id and text give one result, and a null ``doc_id`` is an id like any other. Texts of any length are read whole,
     other columns are ignored, no documents give no rows, and no items give no hits.
     """
+    if window < 1:
+        raise ValueError("A window needs at least one word")
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
         F.xxhash64(whole_text()).alias("text_key"),
@@ -49,8 +56,8 @@ def find_contamination(
     )
     passes = []
     for items in _slices(benchmark, slice_bytes):
-        sent = docs.sparkSession.sparkContext.broadcast(items)
-        passes.append(store(texts.mapInArrow(partial(_search, sent, window), _HITS)).rows)
+        sent = docs.sparkSession.sparkContext.broadcast(tuple(_Index.of(items, window)))
+        passes.append(store(texts.mapInArrow(partial(_search, sent), _HITS)).rows)
         sent.destroy()
 
     def united(column: str) -> Column:
@@ -73,7 +80,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = DEFAU
     return keep_documents(docs, find_contamination(docs, benchmark, window), ~F.bool_or("contaminated"))
 
 
-def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
+def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[pa.Table]:
     """The items in at least one slice. A slice is over ``slice_bytes`` by less than one item, if at all."""
     columns = [F.col("item_id").cast("string"), whole_text().cast("binary").alias("text")]
     items = store(benchmark.select(*columns).distinct())
@@ -86,37 +93,62 @@ def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[list[tuple[str |
             break
         count += math.ceil(count / 4)
     for number in range(count):
-        yield [(item.item_id, bytes(item.text)) for item in sliced.filter(F.col("slice") == number).collect()]
-
-
-def _words(text: bytes) -> tuple[bytes, ...]:
-    return tuple(text.translate(_FOLD).split())
-
-
-def _search(items: Broadcast, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    owners = defaultdict(list)
-    for item_id, text in items.value:
-        if words := _words(text):
-            for start in range(max(len(words) - window + 1, 1)):
-                owners[words[start : start + window]].append(item_id)
-    matcher = WuManber(owners)
+        yield sliced.filter(F.col("slice") == number).toArrow()
+
+
+def _folded_words(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    data, offsets = from_binary(texts)
+    return split_words(to_binary(np.frombuffer(data.tobytes().translate(_FOLD), np.uint8), offsets).view(pa.string()))
+
+
+class _Index(NamedTuple):
+    """Some items, with their words numbered by ``vocabulary`` and ``WuManber`` tables for each window length."""
+
+    item_ids: pa.Array
+    item_offsets: np.ndarray
+    vocabulary: pa.Array
+    tables: list[tuple]
+
+    @classmethod
+    def of(cls, items: pa.Table, window: int) -> "_Index":
+        words, offsets = _folded_words(items["text"])
+        coded = words.dictionary_encode()
+        numbers, sizes = coded.indices.to_numpy().view(np.uint32), np.diff(offsets)
+        lengths, tables = np.minimum(sizes, window), []
+        for length in distinct(lengths[lengths > 0]).tolist():
+            alike = np.flatnonzero(lengths == length)
+            tables.append(tuple(WuManber.of(numbers, ranges(offsets[alike], sizes[alike] - length + 1), length)))
+        return cls(items["item_id"].combine_chunks(), offsets, coded.dictionary, tables)
+
+    def search(self, docs: pa.Table) -> pa.Table:
+        """The documents with what was found in place of their ``text``."""
+        words, offsets = _folded_words(docs["text"])
+        numbers = pc.index_in(words, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy().view(np.uint32)
+        is_hit, item_ids = np.zeros(len(words), bool), [[] for _ in range(len(docs))]
+        for matcher in map(WuManber._make, self.tables):
+            places, patterns = matcher.find(numbers)
+            rows = np.searchsorted(offsets, places, side="right") - 1
+            in_one_text = np.flatnonzero(places + matcher.length <= offsets[rows + 1])
+            found = in_one_text[np.argsort(rows[in_one_text])]
+            for offset in range(matcher.length):
+                is_hit[places[found] + offset] = True
+            for of_row in np.split(found, np.flatnonzero(run_starts(rows[found])))[1:]:
+                item_ids[rows[of_row[0]]] += self._items_at(matcher.origins(distinct(patterns[of_row])))
+
+        hits = np.flatnonzero(is_hit)
+        first_hit = np.searchsorted(hits, offsets).astype(np.int32)
+        hit_words = pa.ListArray.from_arrays(first_hit, hits - np.repeat(offsets[:-1], np.diff(first_hit)))
+        columns = [docs["doc_id"], docs["text_key"], np.diff(offsets), hit_words]
+        names = ["doc_id", "text_key", "n_words", "hit_words", "item_ids"]
+        return pa.table([*columns, pa.array(item_ids, pa.list_(pa.string()))], names)
+
+    def _items_at(self, places: np.ndarray) -> list[str]:
+        items = distinct(np.searchsorted(self.item_offsets, places, side="right") - 1)
+        return self.item_ids.take(items).drop_null().to_pylist()
+
+
+def _search(sent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    index = _Index(*sent.value)
     for batch in batches:
-        n_words, hit_words, item_ids = [], [], []
-        for text in batch["text"]:
-            words = _words(text.as_py())
-            positions, patterns = set(), set()
-            for start, pattern in matcher.find(words):
-                positions.update(range(start, start + len(pattern)))
-                patterns.add(pattern)
-            n_words.append(len(words))
-            hit_words.append(sorted(positions))
-            item_ids.append(sorted({item_id for pattern in patterns for item_id in owners[pattern]} - {None}))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "text_key": batch["text_key"],
-                "n_words": pa.array(n_words, pa.int64()),
-                "hit_words": pa.array(hit_words, pa.list_(pa.int64())),
-                "item_ids": pa.array(item_ids, pa.list_(pa.string())),
-            }
-        )
+        for portion in portions(batch["text"], _SEARCHED_AT_ONCE_BYTES):
+            yield from index.search(pa.Table.from_batches([batch[portion]])).to_batches()

@@ -1,55 +1,104 @@
-"""Searching a text for many word sequences at once (Wu and Manber, "A fast algorithm for multi-pattern searching")."""
+"""Searching a text for many word sequences at once (Wu and Manber, "A fast algorithm for multi-pattern searching").
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+Words are unsigned numbers here and all tables are flat arrays, so a pattern costs a few dozen bytes. The text is cut
+into stretches, and one window moves along each of them, all side by side.
+"""
 
-Words = tuple[bytes, ...]
+from typing import NamedTuple
+
+import numpy as np
+
+from ordersift.llm.arrays import ranges, scramble
 
 _BLOCK_WORDS = 3
+_STRETCH_WORDS = 256
+
+# Blocks that share a slot of the shift table share the smallest of their shifts. That is safe, but should be rare.
+_SLOTS_PER_BLOCK = 8
+
+_HALF = np.uint64(32)
+
 
+class WuManber(NamedTuple):
+    """The tables for patterns of one ``length``, which are runs of ``words`` and may overlap or be equal.
 
-class WuManber:
-    """Finds patterns of any lengths. Each length has tables of its own, so that short patterns slow no others down."""
-
-    def __init__(self, patterns: Iterable[Words]):
-        by_length = defaultdict(list)
-        for pattern in patterns:
-            by_length[len(pattern)].append(pattern)
-        self._tables = [_Tables(length, alike) for length, alike in by_length.items()]
-
-    def find(self, words: Words) -> Iterator[tuple[int, Words]]:
-        """Every occurrence, overlapping ones included, as its start and its pattern."""
-        for tables in self._tables:
-            yield from tables.find(words)
-
-
-class _Tables:
-    """The shift table and the suffix buckets for patterns of one length."""
-
-    def __init__(self, length: int, patterns: list[Words]):
-        self._length = length
-        self._block = min(_BLOCK_WORDS, (length + 1) // 2)
-        # How far a window that ends in a block may move on before that block could lie within a pattern.
-        self._shifts: dict[Words, int] = {}
-        # The patterns that end in a block, divided further by their first block.
-        self._buckets: dict[Words, dict[Words, list[Words]]] = {}
-        for pattern in patterns:
-            for end in range(self._block, length + 1):
-                block = pattern[end - self._block : end]
-                self._shifts[block] = min(length - end, self._shifts.get(block, length))
-            bucket = self._buckets.setdefault(pattern[-self._block :], {})
-            bucket.setdefault(pattern[: self._block], []).append(pattern)
-
-    def find(self, words: Words) -> Iterator[tuple[int, Words]]:
-        length, block, shift_for = self._length, self._block, self._shifts.get
+    ``shifts`` says how far a window that ends in a block may move on before that block could lie within a pattern.
+    ``keys`` has one entry for each distinct pattern, sorted into buckets by the hash of its last block. The places
+    at which pattern ``n`` begins are ``starts[first_start[n] : first_start[n + 1]]``.
+    """
+
+    words: np.ndarray
+    length: int
+    shifts: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
+    first_start: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, starts: np.ndarray, length: int) -> "WuManber":
+        """Build the tables for the one or more runs of ``length`` words that begin at ``starts``."""
+        block = _block_words(length)
         longest_shift = length - block + 1
-        end, last_end = length, len(words)
-        while end <= last_end:
-            suffix = words[end - block : end]
-            if shift := shift_for(suffix, longest_shift):
-                end += shift
-                continue
-            window = words[end - length : end]
-            if window in self._buckets[suffix].get(window[:block], ()):
-                yield end - length, window
-            end += 1
+        slots = _SLOTS_PER_BLOCK * min(len(words), len(starts) * longest_shift)
+        shifts = np.full(slots, longest_shift, np.min_scalar_type(longest_shift))
+        # Later blocks have smaller shifts, so the smallest is written last.
+        for offset in range(longest_shift):
+            shifts[_hashes(words, starts + offset, block) % np.uint64(slots)] = length - block - offset
+
+        keys = _bucket_keys(words, starts, length)
+        order = np.argsort(keys)
+        starts = starts[order].astype(np.int32)
+        firsts = np.flatnonzero(np.append(True, ~_are_equal(words, starts[1:], words, starts[:-1], length)))
+        return cls(words, length, shifts, keys[order[firsts]], starts, np.append(firsts, len(starts)).astype(np.int32))
+
+    def find(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every occurrence, overlapping ones included, as its place in the text and the number of its pattern."""
+        places = self._stops(text)
+        keys = _bucket_keys(text, places, self.length)
+        first = np.searchsorted(self.keys, keys)
+        counts = np.searchsorted(self.keys, keys, side="right") - first
+        places, patterns = np.repeat(places, counts), ranges(first, counts)
+        holds = _are_equal(text, places, self.words, self.starts[self.first_start[patterns]], self.length)
+        return places[holds], patterns[holds]
+
+    def origins(self, patterns: np.ndarray) -> np.ndarray:
+        """All places in ``words`` at which these patterns begin."""
+        first = self.first_start[patterns]
+        return self.starts[ranges(first, self.first_start[patterns + 1] - first)]
+
+    def _stops(self, text: np.ndarray) -> np.ndarray:
+        """The places of the windows that the shift table does not let the search pass over."""
+        block, windows = _block_words(self.length), len(text) - self.length + 1
+        places = np.arange(0, windows, _STRETCH_WORDS)
+        ends, stops = np.minimum(places + _STRETCH_WORDS, windows), [places[:0]]
+        while len(places):
+            shifts = self.shifts[_hashes(text, places + self.length - block, block) % np.uint64(len(self.shifts))]
+            stops.append(places[shifts == 0])
+            places = places + np.maximum(shifts, 1)
+            places, ends = places[places < ends], ends[places < ends]
+        return np.concatenate(stops)
+
+
+def _block_words(length: int) -> int:
+    return min(_BLOCK_WORDS, (length + 1) // 2)
+
+
+def _hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in range(length):
+        hashes = scramble(hashes + words[starts + offset])
+    return hashes
+
+
+def _bucket_keys(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each run's last block in the upper half, and that of the words before it in the lower."""
+    block = _block_words(length)
+    suffix, prefix = _hashes(words, starts + length - block, block), _hashes(words, starts, length - block)
+    return suffix << _HALF | prefix >> _HALF
+
+
+def _are_equal(one: np.ndarray, in_one: np.ndarray, other: np.ndarray, in_other: np.ndarray, length: int) -> np.ndarray:
+    equal = np.ones(len(in_one), bool)
+    for offset in range(length):
+        equal &= one[in_one + offset] == other[in_other + offset]
+    return equal

@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -40,14 +41,45 @@ def contamination(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     return results
 
 
-SEQUENCES = st.lists(st.sampled_from([b"a", b"b", b"c"]), min_size=1, max_size=8).map(tuple)
+SEQUENCES = st.lists(st.integers(0, 2), min_size=1, max_size=8).map(tuple)
 
 
-@given(st.sets(SEQUENCES, max_size=12), st.lists(SEQUENCES, max_size=8))
-def test_matcher_skips_no_occurrence(patterns, fillers):
-    text = sum((*fillers, *sorted(patterns), *fillers), ())
-    expected = [(i, pattern) for i in range(len(text)) for pattern in patterns if text[i : i + len(pattern)] == pattern]
-    assert sorted(WuManber(patterns).find(text)) == sorted(expected)
+@given(st.lists(SEQUENCES, max_size=12), st.lists(SEQUENCES, max_size=8), st.integers(0, 300))
+def test_matcher_skips_no_occurrence(patterns, fillers, lead):
+    text = sum((*fillers, *patterns, *fillers), (3,) * lead)
+    starts = np.cumsum([0, *map(len, patterns)])[:-1]
+    expected = [
+        (place, start)
+        for place in range(len(text))
+        for start, pattern in zip(starts, patterns, strict=True)
+        if text[place : place + len(pattern)] == pattern
+    ]
+    words, found = np.array(sum(patterns, ()), np.uint32), []
+    for length in set(map(len, patterns)):
+        matcher = WuManber.of(words, starts[[len(pattern) == length for pattern in patterns]], length)
+        for place, pattern in zip(*matcher.find(np.array(text, np.uint32)), strict=True):
+            found += [(place, start) for start in matcher.origins(np.array([pattern]))]
+    assert sorted(found) == expected
+
+
+def test_equal_patterns_are_compared_once():
+    matcher = WuManber.of(np.tile(np.arange(10, dtype=np.uint32), 1_000), np.arange(0, 10_000, 10), 10)
+    places, patterns = matcher.find(np.arange(12, dtype=np.uint32))
+    assert (places.tolist(), len(matcher.origins(patterns))) == ([0], 1_000)
+
+
+def test_no_passage_spans_two_documents_or_two_items(spark):
+    rows = [(1, "it ends in red"), (2, "green begins it"), (3, "green blue")]
+    items = [(1, "red green"), (2, "blue sky")]
+    found = find_contamination(frame(spark, rows).coalesce(1), frame(spark, items, ITEMS), window=2)
+    assert [row.contaminated for row in found.collect()] == [False] * 3
+
+
+def test_bytes_that_are_not_utf8_are_part_of_words(spark):
+    # Text corrupted for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'7820FF61206220FE') AS text")
+    items = spark.sql("SELECT 7 AS item_id, string(X'FF412042') AS text")
+    assert find_contamination(docs, items).collect() == [(1, 4, [1, 2], ["7"], True)]
 
 
 @pytest.mark.parametrize("slice_bytes", [DEFAULT_SLICE_BYTES, 300])
