@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from ordersift.llm.corpus import WORD, hash_fraction, whole_text
 from ordersift.operators.joins import lookup
 from ordersift.operators.ordering import OrderedGroups
-from ordersift.operators.scratch import store
+from ordersift.operators.scratch import Stored, store
 
 # A weight for each source by name, or weights that the sources take in turn, in code point order with null last.
 type Weights = Mapping[str | None, float] | Sequence[float]
 
 DEFAULT_WEIGHTS = (1, 2, 3)
 DEFAULT_MAX_RATE = 3
+DEFAULT_DRAWS = 32
 
 # The source as join keys that are never null, and that sort a missing source last.
 _SOURCE = ["is_unnamed", "source_name"]
@@ -26,6 +27,7 @@ def plan_mix(
     budget: float = 1.0,
     max_rate: int = DEFAULT_MAX_RATE,
     seed: int = 0,
+    draws: int = DEFAULT_DRAWS,
 ) -> DataFrame:
     """Decide how many copies of each document the mix takes.
 
@@ -34,26 +36,31 @@ def plan_mix(
     document is taken for the whole part of that rate, and once more if a hash of its id and the seed falls below the
     fraction, so that reruns agree.
 
+    Chance can take a source with a few long documents far from its target. So each half of a source is drawn under
+    ``draws`` seeds, and the source keeps the two that together come nearest (rejective sampling; Hájek 1964). With a
+    single draw, a document's copies depend on nothing but its id and its source's rate.
+
     Returns, for each input row, the row itself as the struct ``document``, then ``size``, ``source_size``, ``target``
     and ``copies``. Null and empty texts have size zero. A null source is a source of its own, and one without words,
     or missing from named weights, gets no copies. Repeated rows all count; rows of a source with equal or null ids get
     the same draw. Texts of any length are counted whole, and no rows give no rows.
     """
+    if draws < 1:
+        raise ValueError("A mix needs at least one draw")
     sized = docs.select(
         F.struct("*").alias("document"),
         F.isnull("source").alias("is_unnamed"),
         whole_text("source").alias("source_name"),
         F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size"),
     )
-    sources = store(_weighted(sized.groupBy(_SOURCE).agg(F.sum("size").alias("source_size")), weights)).rows
+    sizes = store(sized.select(*_SOURCE, "document.doc_id", "size")).rows
+    sources = store(_weighted(sizes.groupBy(_SOURCE).agg(F.sum("size").alias("source_size")), weights))
     ceiling = (F.col("source_size") * max_rate).cast("double")
-    target = F.least(ceiling, F.col("weight") * _words_per_weight(sources, ceiling, budget))
+    target = F.least(ceiling, F.col("weight") * _words_per_weight(sources.rows, ceiling, budget))
     targets = sources.select(*_SOURCE, "source_size", target.alias("target"))
-
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    draw = hash_fraction(F.lit(seed), "document.doc_id")
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")
-    return lookup(sized, targets, _SOURCE).select("document", "size", "source_size", "target", copies.alias("copies"))
+    planned = lookup(sized, _nearest_draws(sizes, targets, seed, draws), _SOURCE)
+    planned = planned.withColumn("draw", F.col("draws")[_half("document.doc_id")])
+    return planned.select("document", "size", "source_size", "target", _copies("document.doc_id", seed).alias("copies"))
 
 
 def emit_copies(plan: DataFrame) -> DataFrame:
@@ -67,6 +74,39 @@ def emit_copies(plan: DataFrame) -> DataFrame:
     return copies.select(F.col("document").withField("copy", F.col("copy")).alias("row")).select("row.*")
 
 
+def _copies(doc_id: str, seed: int) -> Column:
+    """A document's copies in the ``draw`` of that number, given its source's ``target`` and ``source_size``."""
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    return F.floor(rate) + (hash_fraction(F.lit(seed), "draw", doc_id) < rate - F.floor(rate)).cast("bigint")
+
+
+def _half(doc_id: str) -> Column:
+    return F.pmod(F.hash(doc_id), F.lit(2))
+
+
+def _nearest_draws(sizes: DataFrame, targets: Stored, seed: int, draws: int) -> DataFrame:
+    """The targets, each with the ``draws`` for its two halves that together miss it least. No text is read for this."""
+    taken = F.col("size") * _copies("doc_id", seed)
+    by_half = F.array(*(F.sum(F.when(_half("doc_id") == half, taken).otherwise(0)) for half in (0, 1)))
+
+    def nearest_with(first: Column) -> Column:
+        def outcome(second: Column) -> Column:
+            miss = F.abs(first["taken"][0] + second["taken"][1] - F.col("target"))
+            return F.struct(miss.alias("miss"), F.array(first["draw"], second["draw"]).alias("draws"))
+
+        return F.array_min(F.transform("tried", outcome))
+
+    return (
+        lookup(sizes, targets, _SOURCE)
+        .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))))
+        .groupBy(*targets.rows.columns, "draw")
+        .agg(by_half.alias("taken"))
+        .groupBy(targets.rows.columns)
+        .agg(F.collect_list(F.struct("draw", "taken")).alias("tried"))
+        .select(*targets.rows.columns, F.array_min(F.transform("tried", nearest_with))["draws"].alias("draws"))
+    )
+
+
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         weight = F.when(F.col("is_unnamed"), float(weights.get(None, 0)))

@@ -1,5 +1,6 @@
 """Mixing sources, on hand-worked cases."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -29,6 +30,17 @@ def test_excess_is_shared_again_until_no_source_is_over(spark, at_any_scale):
     assert {(row.source, row.copies) for row in plan} == {("Z", 0), ("Z", 1), ("a", 3), ("é", 3), (None, 1), (None, 2)}
 
 
+def test_sources_of_few_and_uneven_documents_come_near_their_targets(spark):
+    rng = random.Random(5)
+    rows = [(doc_id, "word " * round(rng.lognormvariate(4, 1)), f"s{doc_id % 12}") for doc_id in range(480)]
+    taken, targets = Counter(), {}
+    for row in plan_mix(frame(spark, rows, COLUMNS)).collect():
+        assert row.copies - row.target // row.source_size in (0, 1)
+        taken[row.document.source] += row.size * row.copies
+        targets[row.document.source] = row.target
+    assert dict(taken) == pytest.approx(targets, rel=0.05)
+
+
 def test_copies_follow_the_plan_whatever_the_partitioning(spark):
     docs = frame(spark, corpus({"a": 100, "b": 100, "left out": 50}), COLUMNS)
     weights = {"a": 3, "b": 1}
