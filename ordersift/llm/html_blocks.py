@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import xxhash
@@ -17,6 +18,7 @@ _TEXT_BLOCKS = frozenset(
     "ol p pre summary tbody tfoot th thead tr ul".split()
 )
 _BLOCKS = _CONTAINERS | _TEXT_BLOCKS
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 _PAGE_FRAME = frozenset(["html", "head", "body"])
 # Elements whose end tag may be left out, with the start tags that end them.
 _ENDED_BY = {
@@ -29,9 +31,13 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
+# Boxes whose name says nothing about their purpose, and elements that announce an article.
+LAYOUT_BOXES = frozenset(["div", "table", "td"])
+_ARTICLE_SIGNS = frozenset(["article", "h1", "main"])
+
 # What is never part of an article: by element name, by ARIA role, and by a word in the class or id.
 _CLUTTER_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer header label menu nav object select svg template video".split()
 )
 _CLUTTER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _CLUTTER_WORDS = frozenset(
@@ -42,6 +48,11 @@ _CLUTTER_WORDS = frozenset(
 # A class such as "has-sidebar" describes the layout around the content and not the element itself.
 _LAYOUT_WORDS = frozenset(["has", "no", "with", "without", "category", "tag"])
 
+# So many links without a word between them can be a menu.
+_MENU_LINKS = 3
+# A headline with fewer characters in paragraphs beside it is a caption or a site's name rather than an article.
+_ARTICLE_CHARS = 200
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
     re.DOTALL,
@@ -50,6 +61,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
+_WORD_CHARACTER = re.compile(r"\w")
 # Eight digits tell a character's number from one that is too large, and Python refuses to read thousands.
 _NUMBERED = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
@@ -58,14 +70,19 @@ _NUMBERED = re.compile("&#0*([0-9]{1,8})[0-9]*")
 class Container:
     """An element that may hold the article. ``path_key`` stands for the generalised steps from the page down to it."""
 
+    tag: str
     step: str
     parent: "Container | None"
     path_key: int
 
-    def child(self, tag: str, classes: str) -> "Container":
-        """A container inside this one. Numbers in class names differ from page to page and are generalised."""
-        step = ".".join([tag, *sorted(set(_DIGITS.sub("#", classes.lower()).split()))])
-        return Container(step, self, xxhash.xxh64_intdigest(step.encode(), self.path_key) >> 1)
+    def child(self, tag: str, attributes: dict[str, str]) -> "Container":
+        """A container inside this one. Numbers in class names differ from page to page and are generalised.
+
+        The id of a layout box without a class counts as its class.
+        """
+        names = attributes.get("class") or (attributes.get("id", "") if tag in LAYOUT_BOXES else "")
+        step = ".".join([tag, *sorted(set(_DIGITS.sub("#", names.lower()).split()))])
+        return Container(tag, step, self, xxhash.xxh64_intdigest(step.encode(), self.path_key) >> 1)
 
     @property
     def path(self) -> str:
@@ -78,10 +95,15 @@ class Container:
 
 
 class Block(NamedTuple):
-    """A paragraph, heading, list item or the like, in its nearest container."""
+    """A paragraph, heading, list item or the like, in its nearest container.
+
+    ``bare_links`` counts its links if it has no word outside them. ``heading`` is its level as one, or else zero.
+    """
 
     text: str
     link_chars: int
+    bare_links: int
+    heading: int
     container: Container
 
 
@@ -92,15 +114,48 @@ class Page(NamedTuple):
     containers: list[Container]
 
 
+class _Progress(NamedTuple):
+    """How much of a page had been read when an element began."""
+
+    elements: int
+    headlines: int
+    paragraph_chars: int
+
+
 class _Open(NamedTuple):
     tag: str
     container: Container
     is_clutter: bool
+    heading: int = 0
+    suspected_since: _Progress | None = None
 
 
 def parse_page(html: str) -> Page:
-    """Read any markup, however broken or deeply nested, in one pass."""
-    reader = _Reader()
+    """Read any markup, however broken or deeply nested, in linear time.
+
+    Some sites wrap the whole page in a form, or in a box named after its sidebar. If nothing else looks like an
+    article, such an element is read after all when it holds a headline and most of the page's paragraph text.
+    """
+    reader = _read(html, wrappers=frozenset())
+    if wrappers := reader.wrappers():
+        reader = _read(html, wrappers)
+    return Page(_without_menus(reader.page.blocks), reader.page.containers)
+
+
+def _without_menus(blocks: list[Block]) -> list[Block]:
+    """An unmarked menu is a run of bare links that has a container to itself, or stands outside all containers."""
+    own_blocks = Counter(block.container for block in blocks)
+    kept = []
+    for (container, _), following in groupby(blocks, key=lambda block: (block.container, block.bare_links > 0)):
+        run = list(following)
+        stands_apart = container.parent is None or len(run) == own_blocks[container]
+        if not stands_apart or sum(block.bare_links for block in run) < _MENU_LINKS:
+            kept += run
+    return kept
+
+
+def _read(html: str, wrappers: frozenset[int]) -> "_Reader":
+    reader = _Reader(wrappers)
     position = 0
     while found := _MARKUP.search(html, position):
         reader.add_text(html[position : found.start()])
@@ -116,30 +171,51 @@ def parse_page(html: str) -> Page:
             end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(html, position)
             position = end.start() if end else len(html)
     reader.add_text(html[position:])
-    reader.end_block()
-    return reader.page
+    reader.finish()
+    return reader
 
 
 class _Reader:
-    """The open elements and the text of the current block."""
+    """The open elements and the text of the current block. Elements numbered in ``wrappers`` are above suspicion."""
 
-    def __init__(self):
-        body = Container("body", None, 0)
+    def __init__(self, wrappers: frozenset[int]):
+        body = Container("body", "body", None, 0)
         self.page = Page([], [body])
+        self._wrappers = wrappers
         self._stack = [_Open("body", body, False)]
         self._open_tags = Counter()
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars, self._links, self._has_plain_word = 0, 0, False
+        self._elements = self._headlines = self._paragraph_chars = 0
+        self._has_article = False
+        self._chars_of_suspects: dict[int, int] = {}
+
+    def wrappers(self) -> frozenset[int]:
+        """The numbers of the elements that were taken for clutter but must hold the article."""
+        if self._has_article:
+            return frozenset()
+        least = max(_ARTICLE_CHARS, self._paragraph_chars / 2)
+        return frozenset(number for number, chars in self._chars_of_suspects.items() if chars > least)
 
     def add_text(self, text: str) -> None:
-        if text and not self._stack[-1].is_clutter:
-            self._pieces.append(unescape(_NUMBERED.sub(r"&#\1", text)) if "&" in text else text)
-            self._link_chars += len(self._pieces[-1]) if self._open_tags["a"] else 0
+        if not text:
+            return
+        self._paragraph_chars += len(text) if self._open_tags["p"] else 0
+        if self._stack[-1].is_clutter:
+            return
+        piece = unescape(_NUMBERED.sub(r"&#\1", text)) if "&" in text else text
+        self._pieces.append(piece)
+        if self._open_tags["a"]:
+            self._link_chars += len(piece)
+        elif _WORD_CHARACTER.search(piece):
+            self._has_plain_word = True
 
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.page.blocks.append(Block(text, min(self._link_chars, len(text)), self._stack[-1].container))
-        self._pieces, self._link_chars = [], 0
+            around, bare_links = self._stack[-1], 0 if self._has_plain_word else self._links
+            link_chars = min(self._link_chars, len(text))
+            self.page.blocks.append(Block(text, link_chars, bare_links, around.heading, around.container))
+        self._pieces, self._link_chars, self._links, self._has_plain_word = [], 0, 0, False
 
     def open(self, tag: str, attribute_text: str) -> None:
         if tag in _BLOCKS:
@@ -151,15 +227,16 @@ class _Reader:
         if tag in _VOID or (tag == "svg" and attribute_text.endswith("/")):
             return
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
-        _, container, is_clutter = self._stack[-1]
-        # Some sites wrap the whole page in a form, or in a box named after its sidebar.
-        is_clutter = is_clutter and tag != "main"
-        is_clutter = is_clutter or _is_clutter(tag, attributes, in_article=self._open_tags["article"] > 0)
+        around, in_article = self._stack[-1], self._open_tags["article"] > 0
+        is_suspect = self._elements not in self._wrappers and _is_suspect(tag, attributes, in_article)
+        # The main element holds the content, whatever it is called or wrapped in.
+        is_clutter = (tag != "main" and (around.is_clutter or is_suspect)) or _is_clutter(tag, attributes, in_article)
+        container = around.container
         if tag in _CONTAINERS and not is_clutter:
-            container = container.child(tag, attributes.get("class", ""))
+            container = container.child(tag, attributes)
             self.page.containers.append(container)
-        self._stack.append(_Open(tag, container, is_clutter))
-        self._open_tags[tag] += 1
+        since = _Progress(self._elements, self._headlines, self._paragraph_chars) if is_suspect else None
+        self._push(_Open(tag, container, is_clutter, _HEADING_LEVELS.get(tag, around.heading), since))
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -172,8 +249,25 @@ class _Reader:
             self._pop()
         self._pop()
 
+    def finish(self) -> None:
+        self.end_block()
+        while len(self._stack) > 1:
+            self._pop()
+
+    def _push(self, element: _Open) -> None:
+        self._stack.append(element)
+        self._open_tags[element.tag] += 1
+        self._elements += 1
+        self._headlines += element.tag == "h1"
+        if not element.is_clutter:
+            self._links += element.tag == "a"
+            self._has_article |= element.tag in _ARTICLE_SIGNS
+
     def _pop(self) -> None:
-        self._open_tags[self._stack.pop().tag] -= 1
+        element = self._stack.pop()
+        self._open_tags[element.tag] -= 1
+        if (since := element.suspected_since) and self._headlines > since.headlines:
+            self._chars_of_suspects[since.elements] = self._paragraph_chars - since.paragraph_chars
 
 
 def _is_clutter(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
@@ -184,11 +278,19 @@ def _is_clutter(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
         return False
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
-    if attributes.get("role", "").lower() in _CLUTTER_ROLES or _INVISIBLE_STYLE.search(attributes.get("style", "")):
+    is_invisible = _INVISIBLE_STYLE.search(attributes.get("style", "")) is not None
+    return is_invisible or attributes.get("role", "").lower() in _CLUTTER_ROLES
+
+
+def _is_suspect(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether the element is a form or is named like clutter. It is clutter unless it turns out to be a wrapper."""
+    if tag == "form":
         return True
+    if not attributes:
+        return False
     telling = _CLUTTER_WORDS - {"header"} if in_article else _CLUTTER_WORDS
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if words & telling and not words & _LAYOUT_WORDS and tag != "main":
+        if words & telling and not words & _LAYOUT_WORDS:
             return True
     return False

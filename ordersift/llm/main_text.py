@@ -7,13 +7,14 @@ counts the votes by host, and each page is extracted again along the winning pat
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.llm.corpus import whole_text
-from ordersift.llm.html_blocks import Container, Page, parse_page
+from ordersift.llm.html_blocks import LAYOUT_BOXES, Block, Container, Page, parse_page
 from ordersift.operators.joins import lookup, with_group_values
 from ordersift.operators.scratch import store
 
@@ -76,7 +77,7 @@ def _scores(page: Page) -> dict[Container, float]:
         if container.parent and container in amounts:
             amounts[container.parent] += _INHERITED * amounts[container]
     return {
-        container: amounts[container] * _DECLARED.get(container.step.partition(".")[0], 1.0)
+        container: amounts[container] * _DECLARED.get(container.tag, 1.0)
         for container in page.containers
         if container in amounts
     }
@@ -87,13 +88,31 @@ def _choose(page: Page, votes: dict[int, int]) -> Container | None:
     return max(scores, key=lambda container: (votes.get(container.path_key, 0), scores[container]), default=None)
 
 
-def _text_along(page: Page, path_key: int) -> str:
-    """The blocks in all containers with this path, since a site may cut an article into several alike."""
-    inside = set()
+def _blocks_within(page: Page, outermost: set[Container]) -> list[Block]:
+    inside = set(outermost)
     for container in page.containers:
-        if container.path_key == path_key or container.parent in inside:
+        if container.parent in inside:
             inside.add(container)
-    return "\n".join(block.text for block in page.blocks if block.container in inside)
+    return [block for block in page.blocks if block.container in inside]
+
+
+def _article_text(page: Page, chosen: Container) -> str:
+    """The blocks in all containers with the chosen one's path, since a site may cut an article into several alike.
+
+    Nameless layout boxes share a path whatever they hold, so one with several blocks stands for itself.
+    """
+    blocks = _blocks_within(page, {chosen})
+    if chosen.step not in LAYOUT_BOXES or len(blocks) == 1:
+        blocks = _blocks_within(page, {each for each in page.containers if each.path_key == chosen.path_key})
+    return "\n".join(block.text for block in [*_headline_above(page, blocks[0], chosen.parent), *blocks])
+
+
+def _headline_above(page: Page, first: Block, around: Container | None) -> list[Block]:
+    """The nearest headline in the container around an article that does not open with a heading, if there is one."""
+    if first.heading:
+        return []
+    above = takewhile(lambda block: block is not first, page.blocks)
+    return [block for block in above if block.heading == 1 and block.container is around][-1:]
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +125,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extract_page(html: str, winners: Sequence[tuple[int, int]] | None) -> tuple[str, str | None, bool]:
     page, votes = parse_page(html), dict(winners or ())
     if chosen := _choose(page, votes):
-        return _text_along(page, chosen.path_key), chosen.path, chosen.path_key in votes
+        return _article_text(page, chosen), chosen.path, chosen.path_key in votes
     return "", None, False
 
 

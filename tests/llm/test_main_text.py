@@ -15,6 +15,30 @@ from tests.llm.corpora import frame, sample_rows
 
 PAGES = "page_id bigint, url string, html string"
 
+PROSE = "many words " * 30 + "end"
+STORY, STORY_TEXT = f"<h1>Title</h1><p>{PROSE}</p><p>Last.</p>", f"Title\n{PROSE}\nLast."
+LINKS = "<a href=/>Home</a> | <a href=/a>About</a> | <a href=/c>Contact</a>"
+LINK_LIST = "<ul><li><a href=/1>one</a><li><a href=/2>two</a><li><a href=/3>three</a></ul>"
+
+LAYOUTS = {
+    "boxes with ids": (f"<div id=top>Site</div><div id=text>{STORY}</div><div id=bottom>Imprint</div>", STORY_TEXT),
+    "nameless boxes": (f"<div>Site</div><div>{STORY}</div><div>Imprint</div>", STORY_TEXT),
+    "table": (f"<table><tr><td>{LINKS}<td>{STORY}<td>Weather: fair</table>", STORY_TEXT),
+    "no boxes": (f"{LINK_LIST}{STORY}<p>{LINKS}", STORY_TEXT),
+    "menu in the article": (f"<article><div>{LINKS}</div>{STORY}<div>{LINK_LIST}</div></article>", STORY_TEXT),
+    "form around all": (f"<form><nav>Menu</nav><div class=text>{STORY}</div><button>Go</button></form>", STORY_TEXT),
+    "wrapper": (f"<div class=sidebar-left><div class=sidebar><p>Side</div><div>{STORY}", STORY_TEXT),
+    "article's state": (f"<article class=comments-open>{STORY}<div id=comments><p>Nice</div></article>", STORY_TEXT),
+    "headline above": (f"<div><h1>Title</h1><div class=entry><p>{PROSE}<p>Last.</div></div>", STORY_TEXT),
+    "site name above": (f"<h1>Site</h1><div class=entry><h2>Title</h2><p>{PROSE}<p>Last.</div>", STORY_TEXT),
+    "boxes as paragraphs": (f"<div><div>Title</div><div>{PROSE}</div><div>Last.</div></div>", STORY_TEXT),
+    "parts alike": (f"<div id=part1><h1>Title</h1><p>{PROSE}</div>Buy<div id=part2><p>Last.</div>", STORY_TEXT),
+    "the article's own links": (f"<article>{STORY}{LINK_LIST}</article>", f"{STORY_TEXT}\none\ntwo\nthree"),
+    "wordy notice": (f"<div class=cookies>{STORY}</div><article>Brief</article>", "Brief"),
+    "only a form": ("<form><h1>Log in</h1><p>Who are you?</p></form>", ""),
+    "only comments": (f"<div id=comments><article><p>{PROSE}</article></div>", ""),
+}
+
 
 @pytest.mark.parametrize(
     ("markup", "blocks"),
@@ -53,6 +77,12 @@ def test_the_hosts_vote_overrules_a_page_with_a_short_article(spark, at_any_scal
     assert_same_rows(extract_main_text(frame(spark, rows, PAGES)).drop("url").collect(), expected)
 
 
+def test_layouts_without_telling_markup(spark):
+    pages = frame(spark, [(0, name, markup) for name, (markup, _) in LAYOUTS.items()], PAGES)
+    found = dict(extract_main_text(pages).select("url", "text").collect())
+    assert found == {name: text for name, (_, text) in LAYOUTS.items()}
+
+
 def test_odd_pages(spark):
     cases = [
         (1, None, "<p>no address", "no address"),
