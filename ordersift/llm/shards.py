@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ordersift.llm.arrays import distinct, from_binary, is_among, offsets_of, recurring, to_binary
 from ordersift.llm.corpus import sortable_id, whole_text
+from ordersift.operators.scratch import store
 from ordersift.session import shuffle_partitions
 
 DEFAULT_SHARD_BYTES = 6 * 2**20
@@ -44,20 +45,24 @@ type Offer = tuple[Fingerprints, Fingerprints | None]
 
 @dataclass(frozen=True)
 class Shards:
-    """The rows ``shard``, ``doc_id`` and ``text`` (never null), dealt by a hash of the id into ``count`` shards."""
+    """The rows ``shard``, ``doc_key``, ``doc_id`` and ``text`` (never null), dealt into ``count`` shards.
+
+    Every row has a key of its own, whose hash chooses its shard. Keys sort as the ids do, with null first, and within
+    one id as the SHA-256 of the texts.
+    """
 
     rows: DataFrame
     count: int
 
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int) -> "Shards":
-        """Deal the documents into shards of about ``shard_bytes`` at most. Copies of a text are spread out."""
-        total = docs.agg(F.sum(F.octet_length(whole_text()).cast("bigint") + _ROW_BYTES)).first()[0] or 0
+        """Deal the documents into shards of about ``shard_bytes`` at most. Equal texts and ids are spread out."""
+        keyed = docs.select(sortable_id().alias("doc_key"), F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+        size = F.octet_length("text").cast("bigint") + _ROW_BYTES
+        total, has_ties = keyed.agg(F.zeroifnull(F.sum(size)), F.count_distinct("doc_key") < F.count("*")).first()
         count = max(shuffle_partitions(docs.sparkSession), math.ceil(total / shard_bytes))
-        rows = docs.select(
-            shard_of(sortable_id(), count), F.col("doc_id").cast("bigint"), whole_text().alias("text")
-        )
-        return cls(rows, count)
+        rows = _renumbered(keyed) if has_ties else keyed
+        return cls(rows.select(shard_of(F.col("doc_key"), count), "*"), count)
 
     def apply(
         self, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str, messages: DataFrame | None = None
@@ -89,7 +94,7 @@ class Shards:
 
 
 def shard_of(doc_key: Column, count: int) -> Column:
-    """The column ``shard`` for a ``sortable_id``."""
+    """The column ``shard`` for a ``doc_key``."""
     return F.pmod(F.xxhash64(doc_key), F.lit(count)).alias("shard")
 
 
@@ -98,6 +103,14 @@ def shared_tags(answers: pa.Table, tag_type: type) -> np.ndarray:
     return np.sort(from_binary(answers["tags"], tag_type)[0])
 
 
+def _renumbered(keyed: DataFrame) -> DataFrame:
+    """The rows under distinct keys, stored so that every pass sees the same ones."""
+    # The partition id spreads exact copies over the sort. Unlike a random salt, it is the same in a retried task.
+    ties = {"digest": F.sha2("text", 256), "origin": F.spark_partition_id()}
+    ordered = keyed.withColumns(ties).orderBy("doc_key", *ties)
+    return store(ordered.select(F.monotonically_increasing_id().alias("doc_key"), "doc_id", "text")).rows
+
+
 def _parcels(items: Fingerprints, buckets: int, reply_to: int | None) -> pa.Table:
     bucket = (((items.routes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")

@@ -31,7 +31,6 @@ from ordersift.llm.arrays import (
     spans_by_text,
     to_binary,
 )
-from ordersift.llm.corpus import SMALLEST_ID
 from ordersift.llm.shards import DEFAULT_SHARD_BYTES, Fingerprints, Shards, shard_of, shared_tags
 from ordersift.llm.sparse_suffixes import LEAD_BYTES, MAX_WINDOW_BYTES, Leads, Suffixes, choose_leads, find_repeats
 from ordersift.operators.scratch import store
@@ -59,9 +58,9 @@ def remove_repeated_bytes(
     for each input row, ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` (end exclusive) and ``kept``.
     That is binary, since a cut may fall inside a character.
 
-    A null text is empty. A null id comes before all others, and rows that share an id are ordered by their text, so
-    one of several repeated rows keeps its bytes. Texts of any length are read whole, other columns are ignored, and
-    no rows give no rows.
+    A null text is empty. A null id comes before all others, and rows that share an id are ordered by the SHA-256 of
+    their text, so one of several repeated rows keeps its bytes. Texts of any length are read whole, other columns are
+    ignored, and no rows give no rows.
     """
     if not LEAD_BYTES <= window <= MAX_WINDOW_BYTES:
         raise ValueError(f"A window must have {LEAD_BYTES} to {MAX_WINDOW_BYTES} bytes")
@@ -92,7 +91,7 @@ def remove_repeated_bytes(
 
 def _laid_out(docs: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """A shard's rows in a fixed order, so that places mean the same in every step, with its bytes and offsets."""
-    ordered = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    ordered = docs.sort_by("doc_key")
     return ordered, *from_binary(ordered["text"])
 
 
@@ -102,7 +101,7 @@ def _offer_leads(window: int, docs: pa.Table, _: pa.Table) -> tuple[Fingerprints
 
 def _emit_suffixes(window: int, batch: int, docs: pa.Table, shared_leads: pa.Table) -> pa.Table:
     docs, data, offsets = _laid_out(docs)
-    doc_keys = docs["doc_id"].fill_null(SMALLEST_ID).to_numpy()
+    doc_keys = docs["doc_key"].to_numpy()
 
     def rows(start: np.ndarray, end: np.ndarray, strings: dict[str, pa.Array]) -> pa.Table:
         doc_key = doc_keys[np.searchsorted(offsets, start, side="right") - 1]

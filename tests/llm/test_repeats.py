@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from ordersift.llm import queries
 from ordersift.llm.multikey import multikey_quicksort
+from ordersift.llm.shards import Shards
 from ordersift.llm.sparse_suffixes import Suffixes, choose_leads, find_repeats
 from ordersift.llm.substring_dedup import remove_repeated_passages
 from ordersift.llm.suffix_dedup import remove_repeated_bytes
@@ -47,7 +48,7 @@ def repeated_words(rows: list[tuple], window: int) -> list[tuple]:
 def repeated_bytes(rows: list[tuple], window: int) -> list[tuple]:
     seen, results = set(), []
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    for doc_id, data in sorted(encoded, key=lambda row: (row[0] is not None, row[0] or 0, row[1])):
+    for doc_id, data in sorted(encoded, key=lambda row: (row[0] is not None, row[0] or 0, sha256(row[1]))):
         gone = [False] * len(data)
         for i in range(len(data) - window + 1):
             if data[i : i + window] in seen:
@@ -91,6 +92,15 @@ def test_copies_that_fill_several_buckets_are_compared_across_boundaries(spark):
     assert_same_rows(plain(remove_repeated_bytes(frame(spark, rows), shard_bytes=2_000)), repeated_bytes(rows, 100))
 
 
+def test_rows_that_share_an_id_or_lack_one_are_spread_over_the_shards(spark):
+    rows = patchwork(seed=4, count=200)
+    rows = [*rows[:100], *((None, text) for _, text in rows[100:]), *[(7, prose(random.Random(4), 40))] * 100]
+    docs = frame(spark, rows)
+    shard_rows = Shards.of(docs, shard_bytes=10_000).rows.groupBy("shard").count().collect()
+    assert max(count for _, count in shard_rows) < 50
+    assert_same_rows(plain(remove_repeated_bytes(docs, shard_bytes=10_000)), repeated_bytes(rows, 100))
+
+
 @given(st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=2, max_size=2), max_size=60))
 def test_multikey_quicksort_is_a_stable_sort(rows):
     strings = np.repeat(np.array(rows, np.uint8).reshape(-1, 2), 8, axis=1)
