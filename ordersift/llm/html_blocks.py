@@ -41,9 +41,10 @@ _CLUTTER_TAGS = frozenset(
 )
 _CLUTTER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _CLUTTER_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs colophon comment commentlist "
+    "comments consent cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored submenu "
+    "subscribe toolbar topbar topnav widget".split()
 )
 # A class such as "has-sidebar" describes the layout around the content and not the element itself.
 _LAYOUT_WORDS = frozenset(["has", "no", "with", "without", "category", "tag"])

@@ -69,15 +69,19 @@ def _host(url: str) -> Column:
 
 
 def _scores(page: Page) -> dict[Container, float]:
-    """A score for each container with text in it, in page order: mainly its characters outside links."""
+    """A score for each container with text in it, in page order: mainly its characters outside links.
+
+    Text that stands right beside a headline counts once more, for its own container alone.
+    """
     amounts = Counter()
     for block in page.blocks:
         amounts[block.container] += len(block.text) - 0.9 * block.link_chars
+    beside_headline = {block.container: amounts[block.container] for block in page.blocks if block.heading == 1}
     for container in reversed(page.containers):
         if container.parent and container in amounts:
             amounts[container.parent] += _INHERITED * amounts[container]
     return {
-        container: amounts[container] * _DECLARED.get(container.tag, 1.0)
+        container: amounts[container] * _DECLARED.get(container.tag, 1.0) + beside_headline.get(container, 0.0)
         for container in page.containers
         if container in amounts
     }

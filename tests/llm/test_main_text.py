@@ -34,6 +34,8 @@ LAYOUTS = {
     "boxes as paragraphs": (f"<div><div>Title</div><div>{PROSE}</div><div>Last.</div></div>", STORY_TEXT),
     "parts alike": (f"<div id=part1><h1>Title</h1><p>{PROSE}</div>Buy<div id=part2><p>Last.</div>", STORY_TEXT),
     "the article's own links": (f"<article>{STORY}{LINK_LIST}</article>", f"{STORY_TEXT}\none\ntwo\nthree"),
+    "unmarked comments": (f"<div class=a>{STORY}</div><div class=b>{f'<div><p>{PROSE}</div>' * 2}</div>", STORY_TEXT),
+    "further names": (f"<article>{STORY}<p class=advertising>Buy<ol class=commentlist><li>Nice</article>", STORY_TEXT),
     "wordy notice": (f"<div class=cookies>{STORY}</div><article>Brief</article>", "Brief"),
     "only a form": ("<form><h1>Log in</h1><p>Who are you?</p></form>", ""),
     "only comments": (f"<div id=comments><article><p>{PROSE}</article></div>", ""),
