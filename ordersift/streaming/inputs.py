@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordersift.functions.csv_fields import split_fields
 from ordersift.functions.paths import decode_path
 from ordersift.schema import FEED_SCHEMA, NOTICE_SCHEMA, ORDER_COLUMNS, RAW_SCHEMA
-from ordersift.sources.csv_files import reader_options
+from ordersift.sources.csv_files import by_position, reader_options
 from ordersift.sources.notices import ORDERS_SUFFIX
 
 # Spark passes over files dated a week before the newest it has seen, such as old ones that are moved in.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
+# No line holds a carriage return, so with these options the CSV source skips the header and leaves other lines whole.
+_WHOLE_LINES = {"sep": "\r", "quote": ""}
+
 
 def stream_arrivals(
     spark: SparkSession,
@@ -23,11 +27,16 @@ def stream_arrivals(
     """The rows of each new file with the suffix, read by position, with its ``file_name`` first.
 
     This is Spark's CSV source, for folders that programs write. It passes over hidden names and lines of only tabs,
-    and fails on a line of over 20,480 fields. Where people upload, let ``stream_ingest_files`` fill a feed and read
-    that with ``stream_feed``. Files must land whole, and one that is overwritten is not read again.
+    and with ``multi_line`` it fails on a row of over 20,480 fields. Where people upload, let ``stream_ingest_files``
+    fill a feed and read that with ``stream_feed``. Files must land whole, and an overwritten one is not read again.
     """
     reader = spark.readStream.options(**reader_options(multi_line), **_ANY_AGE, pathGlobFilter=f"*{suffix}")
-    return reader.csv(folder, schema).select(decode_path(F.col("_metadata.file_name")).alias("file_name"), "*")
+    file_name = decode_path(F.col("_metadata.file_name")).alias("file_name")
+    if multi_line:
+        return reader.csv(folder, schema).select(file_name, "*")
+    lines = reader.options(**_WHOLE_LINES).csv(folder, "line_text string")
+    rows = lines.select(file_name, split_fields(F.col("line_text")).alias("fields"))
+    return rows.select("file_name", *by_position(schema.names))
 
 
 def stream_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,6 +92,14 @@ def test_each_csv_file_is_delivered_once(spark, landing, output, schedule):
     assert delivered == [("a +1%.csv", "1"), ("a +1%.csv", "1"), ("moved in.csv", " 2 ")]
 
 
+def test_a_very_wide_line_does_not_stop_the_stream(spark, landing, output, schedule):
+    land(landing / "a.csv", line(order_id='"2, \\"b\\""'), "3", header="order_id" + "," * 21_000)
+    land(landing / "b.csv", line(order_id="4") + "," * 21_000)
+    schedule.append(stream_arrivals(spark, str(landing)), output).awaitTermination()
+    delivered = values(spark.read.parquet(output), "order_id", "status")
+    assert delivered == [('2, "b"', "pending"), ("3", None), ("4", "pending")]
+
+
 def test_only_csv_files_start_a_refresh_but_it_reads_all(spark, landing, output, schedule):
     job = CleanseJob("test", str(landing), output)
 
