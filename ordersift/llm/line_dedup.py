@@ -5,17 +5,22 @@ Tokens with a digit are wildcards from the start. The tree sends a line first by
 of its leading tokens to a leaf. Within a leaf, lines that agree in most positions share a template, whose other
 positions are variable fields.
 
-The original reads lines one by one and depends on their order. Here every token of a leaf votes for the most common
-line that has it in the same position, and a line joins the template of the line that gets most of its votes. No two
-lines are ever paired, so a leaf may be of any size.
+The original reads lines one by one and depends on their order. Here the distinct lines of a leaf, its shapes, are taken
+from the most common down. Each founds a template unless it is similar to an earlier founder, and every shape joins the
+founder with which it agrees in most positions. Shapes are compared with founders only, and with a batch of them at a
+time, so no task has to hold a whole leaf.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions.hashing import wide_hash
 from ordersift.llm.corpus import WORD, let, sortable_id, whole_text
+from ordersift.operators.components import connected_groups, star_edges
 from ordersift.operators.joins import GROUP_ROWS, lookup, lookup_by_id, with_group_values
+from ordersift.operators.ordering import top_per_group
 from ordersift.operators.scratch import store
 
 DEFAULT_MIN_DOCUMENTS = 5
@@ -24,6 +29,10 @@ DEFAULT_SIMILARITY = 0.7
 
 _WILDCARD = "<*>"
 
+# The size of a batch bounds the width of a row. It decides the number of passes, and not the result.
+_BATCH_SHAPES = 1_000
+_BATCH_TOKENS = 2**16
+
 # Together these tell documents apart even if ids are missing or repeated.
 _DOCUMENT = ["doc_key", "text_key"]
 
@@ -140,18 +149,93 @@ def _fields(texts: DataFrame, lines: DataFrame, min_documents: int, leading_toke
 
 
 def _templates(fields: DataFrame, leading_tokens: int, similarity: float) -> DataFrame:
-    """``shape`` and ``template`` for the shapes that are similar enough to another in their leaf."""
+    """``shape`` and ``template``, which is its founder's shape. A shape that is missing is similar to no other.
+
+    A ``family`` holds all shapes that could be similar to one of its own. It starts as a leaf, and takes part in the
+    passes until each of its shapes has a founder.
+    """
+    shapes = store(_comparable_shapes(fields, leading_tokens, similarity))
+    if not shapes.count:
+        return shapes.rows.select("shape", "best.template")
+    settled: list[DataFrame] = []
+    while True:
+        compared = store(_with_best_founder(shapes.rows))
+        shapes.discard()
+        unfinished = store(compared.rows.filter(F.isnull("best")).select("family").distinct())
+        if not unfinished.count:
+            return reduce(DataFrame.union, settled, compared.rows.select("shape", "best.template"))
+        finished = lookup(compared.rows, unfinished, "family", "anti")
+        remaining = lookup(compared.rows, unfinished, "family", "semi")
+        shapes = store(remaining if settled else _in_smaller_families(remaining))
+        settled.append(store(finished.select("shape", "best.template")).rows)
+        compared.discard()
+
+
+def _comparable_shapes(fields: DataFrame, leading_tokens: int, similarity: float) -> DataFrame:
+    """Each shape with the ``fields`` that others have too, rarest first, if it has the number ``needed`` to be similar.
+
+    ``best``, the closest founder so far, starts as null.
+    """
+    n_tokens = F.col("n_tokens")
+    # The product may be rounded to just above a whole number, so the share itself decides.
+    at_least = F.floor(n_tokens * similarity)
+    needed = F.when(at_least / n_tokens >= similarity, at_least).otherwise(at_least + 1) - leading_tokens
+    no_founder = F.lit(None).cast("struct<agreement: int, rank: bigint, template: struct<high: bigint, low: bigint>>")
+    return (
+        with_group_values(fields, "field", F.count("*").alias("holders"), having=F.col(GROUP_ROWS) > 1)
+        .groupBy(F.col("leaf").alias("family"), "shape", "rank", "n_tokens")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "field")))["field"].alias("fields"))
+        .withColumns({"needed": needed, "best": no_founder})
+        .filter(F.array_size("fields") >= F.col("needed"))
+    )
+
+
+def _next_founders(shapes: DataFrame) -> DataFrame:
+    """For each ``family``, the ``founders`` among the highest-ranked shapes that are similar to no founder yet."""
+    batch = top_per_group(shapes.filter(F.isnull("best")), ["family"], [F.desc("rank"), F.desc("shape")], _BATCH_SHAPES)
+    members = F.sort_array(F.collect_list(F.struct("rank", "shape", "needed", "fields")), asc=False)
+
+    def admit(founders: Column, member: Column) -> Column:
+        is_covered = F.exists(founders, lambda founder: _agreement(member["fields"], founder) >= member["needed"])
+        return F.when(is_covered, founders).otherwise(F.concat(founders, F.array(member)))
+
     return (
-        with_group_values(fields, "field", F.max("rank").alias("leader"), having=F.col(GROUP_ROWS) > 1)
-        .groupBy("shape", "leaf", "n_tokens", "leader")
-        .agg(F.count("*").alias("votes"))
-        .filter((F.col("votes") + leading_tokens) / F.col("n_tokens") >= similarity)
-        .groupBy("shape", "leaf")
-        .agg(F.max(F.struct("votes", "leader"))["leader"].alias("leader"))
-        .select("shape", wide_hash("leaf", "leader").alias("template"))
+        batch.filter((F.col("position") - 1).cast("bigint") * F.col("n_tokens") < _BATCH_TOKENS)
+        .groupBy("family")
+        .agg(members.alias("members"))
+        .select("family", F.aggregate("members", F.slice("members", 1, 0), admit).alias("founders"))
     )
 
 
+def _with_best_founder(shapes: DataFrame) -> DataFrame:
+    """The shapes after a comparison with their family's next founders. Ties go to the founder of higher rank."""
+
+    def offer(founder: Column) -> Column:
+        agreement = _agreement(F.col("fields"), founder)
+        return F.struct(agreement.alias("agreement"), founder["rank"].alias("rank"), founder["shape"].alias("template"))
+
+    closest = F.array_max(F.filter(F.transform("founders", offer), lambda each: each["agreement"] >= F.col("needed")))
+    with_founders = lookup(shapes, _next_founders(shapes), "family")
+    return with_founders.withColumn("best", F.greatest("best", closest)).drop("founders")
+
+
+def _agreement(fields: Column, founder: Column) -> Column:
+    """The number of positions after the leading ones in which a shape has the founder's token."""
+    return F.array_size(F.array_intersect(fields, founder["fields"]))
+
+
+def _in_smaller_families(shapes: DataFrame) -> DataFrame:
+    """Split the leaves without parting similar shapes, so that unrelated templates need not be compared.
+
+    The rarest field that two similar shapes have in common is not among the last ``needed - 1`` of either.
+    """
+    rarest = F.slice("fields", 1, (F.array_size("fields") - F.col("needed") + 1).cast("int"))
+    links = store(shapes.select("shape", F.explode(rarest).alias("field"))).rows
+    groups = connected_groups(star_edges(links, "shape", "field")).toDF("shape", "group")
+    family = F.xxhash64(F.coalesce("group", "shape"))
+    return lookup_by_id(shapes, groups, "shape").withColumn("family", family).drop("group")
+
+
 def _without_lines(text: Column, line_numbers: Column) -> Column:
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), line_numbers)

@@ -2,6 +2,7 @@
 
 import random
 
+from ordersift.llm import line_dedup
 from ordersift.llm.line_dedup import dedup_lines, drop_boilerplate
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, odd_rows, prose
@@ -23,6 +24,21 @@ def test_variable_fields_are_generalised_and_prose_stays(spark, at_any_scale):
     assert_same_rows(dedup_lines(frame(spark, rows)).drop("document").collect(), expected)
 
 
+def test_a_more_common_line_with_some_of_its_tokens_does_not_hide_a_template(spark):
+    rows = [(n, f"This page was last edited by {name} today") for n, name in enumerate(NAMES)]
+    rows += [(n, "This page was last seen by nobody else") for n in (6, 7)]
+    result = dedup_lines(frame(spark, rows)).select("doc_id", "text")
+    assert_same_rows(result.collect(), [(n, "" if 1 <= n <= 5 else text) for n, text in rows])
+
+
+def test_a_leaf_may_have_more_templates_than_fit_in_a_batch(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BATCH_SHAPES", 1)
+    endings = ["last edited by {} today", "last seen by {}son abroad", "last moved by {}bot here", "in a {}box up top"]
+    lines = [f"This page was {ending.format(name)}" for ending in endings for name in NAMES]
+    result = dedup_lines(frame(spark, enumerate(lines))).select("doc_id", "text")
+    assert_same_rows(result.collect(), [(n, "" if n % len(NAMES) else line) for n, line in enumerate(lines)])
+
+
 def test_only_documents_count_towards_the_threshold(spark):
     rows = [(n, f"in four documents only\nin all five of them\n{name}") for n, name in enumerate(NAMES[:4])]
     rows += [rows[0], (4, "in all five of them" + "\nagain and again" * 9)]
