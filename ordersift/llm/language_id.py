@@ -5,6 +5,7 @@ footing, and the language that spells a text in the fewest bits wins.
 """
 
 import math
+import random
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -30,10 +31,19 @@ DEFAULT_MIN_SCORE = 0.5
 _PIECE_CHARS = 256
 _SPARE_TEXTS = 32
 
+# One piece in this many is held out to see what unseen text of the language scores.
+_FOLDS = 5
+
+# A text may fall this share of the way from that score to the score of chance, which leaves room for texts that mix
+# two learned languages. However close the two scores are, it may need a fifth more phrases than usual.
+_WAY_TO_CHANCE = 0.75
+_LEAST_MARGIN = 0.2
+
 _PARSED_AT_ONCE_BYTES = 2 * 2**20
 
 # All of ASCII but its letters separates words.
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
+_SEPARATORS = r"[\x00-\x7F&&[^A-Za-z]]+"
 
 
 def _normalise(text: str) -> bytes:
@@ -106,9 +116,47 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = DEFAULT_MIN_SCORE) -> DataFrame:
-    """The rows, with all their columns, to which ``identify_languages`` gives a language and at least ``min_score``."""
+    """The rows, with all their columns, that read like the language that ``identify_languages`` gives them.
+
+    Each language's threshold is set from held-out labelled text. The scores of short texts scatter, so a text may miss
+    it by the standard error of a phrase count at its length; a word or two of nonsense can therefore pass. No text
+    stays with less than ``min_score``.
+    """
     prediction = model.predict(docs.sparkSession, whole_text())
-    return docs.filter((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    language, score = prediction["lang_pred"], prediction["score"]
+    thresholds = F.map_from_arrays(
+        F.lit(list(model.samples)).cast("array<string>"),
+        F.lit(list(map(_threshold, model.samples.values()))).cast("array<double>"),
+    )
+    threshold = F.try_element_at(thresholds, language)
+    padded = F.concat(F.lit(" "), whole_text(), F.lit(" "))
+    error = F.sqrt(threshold * (1 - threshold) / F.octet_length(F.regexp_replace(padded, _SEPARATORS, " ")))
+    # The first test spares most texts the measuring of their length.
+    is_close = (score >= threshold) | (score >= threshold - error)
+    return docs.filter((language != UNDETERMINED) & (score >= min_score) & is_close)
+
+
+def _threshold(sample: bytes) -> float:
+    """The score that a long text of the sample's language must reach, or 0 if the sample is too short to tell.
+
+    Pieces held out of the sample are parsed against the rest, as they are and with their characters shuffled. The
+    threshold lies between the two medians, which some junk among the labelled documents hardly moves.
+    """
+    text = sample.decode(errors="ignore")
+    size = max(min(_PIECE_CHARS, len(text) // _FOLDS**2), 1)
+    pieces = [text[start : start + size] for start in range(0, len(text), size)]
+    if len(pieces) < _FOLDS**2:
+        return 0.0
+    parser = CrossParser.of("".join(piece for place, piece in enumerate(pieces) if place % _FOLDS).encode())
+
+    def phrases_per_byte(texts: list[str]) -> float:
+        encoded = [each.encode() for each in texts]
+        return float(np.median(parser.count_phrases(Lanes.of(encoded)) / list(map(len, encoded))))
+
+    held_out, rng = pieces[::_FOLDS], random.Random(0)
+    usual = phrases_per_byte(held_out)
+    chance = phrases_per_byte(["".join(rng.sample(piece, len(piece))) for piece in held_out])
+    return max(1 - usual - max(_WAY_TO_CHANCE * (chance - usual), _LEAST_MARGIN * usual), 0.0)
 
 
 def _classify(texts: list[str], languages: list[str], parsers: list[CrossParser], phrase_bits: np.ndarray) -> pa.Array:

@@ -1,6 +1,8 @@
 """Cross-parsing against a plain substring search, and language identification on held-out documents."""
 
+import base64
 import random
+import string
 import zlib
 
 import pytest
@@ -8,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ordersift.llm import queries
+from ordersift.llm.corpus import load_table
 from ordersift.llm.cross_parsing import LANE_BYTES, CrossParser, Lanes
 from ordersift.llm.language_id import LanguageModel, identify_languages, keep_known_languages
 from tests.compare import assert_same_rows
@@ -66,6 +69,22 @@ def test_more_languages_than_the_model_can_hold_are_refused(spark):
         LanguageModel.fit(frame(spark, [(1, "text", lang) for lang in "abc"], LABELLED), total_sample_bytes=600)
 
 
+def test_gibberish_and_unlearned_languages_go_and_prose_of_any_length_stays(spark, sample_dir):
+    rng = random.Random(11)
+    # Made up for the test: random letters, encoded random bytes and two sentences of Finnish.
+    unknown = [
+        prose(rng, 200, string.ascii_lowercase),
+        prose(rng, 12, string.ascii_lowercase),
+        base64.b64encode(rng.randbytes(600)).decode(),
+        "Aamulla kävelin järven rantaan ja katselin kuinka aurinko nousi hitaasti metsän takaa. "
+        "Linnut lauloivat puissa ja kalastaja souti veneellään kohti saarta.",
+    ]
+    known = [row for row in sample_rows(sample_dir, "documents", "doc_id", "text") if any(map(str.isalpha, row[1]))]
+    model = LanguageModel.fit(load_table(spark, sample_dir, "documents").filter(~queries.is_held_out()))
+    kept = keep_known_languages(frame(spark, [*known, *enumerate(unknown, -len(unknown))]), model)
+    assert {row.doc_id for row in kept.select("doc_id").collect()} == {doc_id for doc_id, _ in known}
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     truth = dict(sample_rows(sample_dir, "documents", "doc_id", "lang"))
     found = queries.language_id(spark, sample_dir).collect()
