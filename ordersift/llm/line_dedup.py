@@ -59,7 +59,7 @@ def dedup_lines(
         sortable_id().alias("doc_key"), F.xxhash64(whole_text()).alias("text_key"), F.struct("*").alias("document")
     )
     texts = keyed.select(*_DOCUMENT, F.split("document.text", "\n").alias("lines"))
-    lines = store(_parse(texts, leading_tokens)).rows
+    lines = store(_parse(texts, leading_tokens, similarity)).rows
     fields = store(_fields(texts, lines, min_documents, leading_tokens)).rows
     generalised = lookup(lines.drop("leaf"), _templates(fields, leading_tokens, similarity), "shape")
     by_use = generalised.groupBy(F.coalesce("template", "shape").alias("template"), *_DOCUMENT)
@@ -102,17 +102,22 @@ def _masked(line: Column) -> Column:
     return F.trim(F.when(line.rlike(r"[0-9\x09-\x0D]") | line.contains("  "), masked).otherwise(line))
 
 
-def _parse(texts: DataFrame, leading_tokens: int) -> DataFrame:
-    """For each line that is not blank, its ``leaf`` and its ``shape``: a hash of all its masked tokens."""
+def _parse(texts: DataFrame, leading_tokens: int, similarity: float) -> DataFrame:
+    """For each line that is not blank, its ``leaf`` and its ``shape``: a hash of all its masked tokens.
+
+    Where the leading tokens alone reach the similarity, all lines of the leaf share a template, and so get one shape.
+    """
     masked = F.col("masked")
     spaces = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" ")))
-    leaf = F.xxhash64(spaces, F.substring_index(masked, " ", leading_tokens))
+    lead = F.substring_index(masked, " ", leading_tokens)
+    leaf = F.xxhash64(spaces, lead)
+    shape = F.when(leading_tokens / (spaces + 1) >= similarity, wide_hash(spaces, lead)).otherwise(wide_hash(masked))
     return (
         texts.select(*_DOCUMENT, F.posexplode_outer("lines").alias("line_number", "line"))
         # Coming out of a generator, the masked line is not computed a second time for the filter.
         .select(*_DOCUMENT, "line_number", F.explode(F.array(_masked(F.col("line")))).alias("masked"))
         .filter(masked != "")
-        .select(*_DOCUMENT, "line_number", leaf.alias("leaf"), wide_hash(masked).alias("shape"))
+        .select(*_DOCUMENT, "line_number", leaf.alias("leaf"), shape.alias("shape"))
     )
 
 

@@ -39,6 +39,14 @@ def test_a_leaf_may_have_more_templates_than_fit_in_a_batch(spark, monkeypatch):
     assert_same_rows(result.collect(), [(n, "" if n % len(NAMES) else line) for n, line in enumerate(lines)])
 
 
+def test_the_leading_tokens_alone_may_make_lines_similar(spark):
+    # Three of four positions are enough, and three of five are not.
+    own = [f"Page maintained by {name} {name}son" for name in NAMES]
+    rows = [(n, f"Page maintained by {name}\n{own[n]}") for n, name in enumerate(NAMES)]
+    result = dedup_lines(frame(spark, rows)).select("doc_id", "text")
+    assert_same_rows(result.collect(), [(n, own[n] if n else text) for n, text in rows])
+
+
 def test_only_documents_count_towards_the_threshold(spark):
     rows = [(n, f"in four documents only\nin all five of them\n{name}") for n, name in enumerate(NAMES[:4])]
     rows += [rows[0], (4, "in all five of them" + "\nagain and again" * 9)]
