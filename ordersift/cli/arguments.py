@@ -25,6 +25,7 @@ _OPTIONS = {
     "database": {"help": "database of the registered tables; created if it is missing"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "every": {"help": "keep running and look for input this often, such as '1 minute'; else catch up and stop"},
+    "expected-rows": {"type": int, "help": "about how many rows the stream will see; sizes the state of a new one"},
     "job-name": {"default": "cleanse-orders", "help": "name under which the run is recorded"},
     "layout": {
         "type": Layout,

@@ -15,14 +15,14 @@ from ordersift.streaming.watch import FolderWatch
 
 def add_commands(commands) -> None:
     """Add the streaming commands to the parser."""
-    folders = ("output", "checkpoint")
+    folders, sized = ("output", "checkpoint"), ("every", "expected-rows")
     add_command(commands, watch_refresh, ["input", *folders], ["every", *CLEANSE_OPTIONS, "database"])
     add_command(commands, watch_ingest, ["root", "feed", "checkpoint"], ["prefix", "every"])
     add_command(commands, watch_rows, ["input", *folders], ["every", "results"])
     add_command(commands, watch_append, folders, ["every", "multi-line"], one_of=["input", "feed"])
-    add_command(commands, watch_revenue, folders, ["every", "multi-line", "results"], one_of=["input", "feed"])
+    add_command(commands, watch_revenue, folders, [*sized, "multi-line", "results"], one_of=["input", "feed"])
     add_command(commands, watch_deletions, ["notices", "feed", "published", "checkpoint"], ["every"])
-    add_command(commands, watch_orders, ["feed", *folders], ["every", "results"])
+    add_command(commands, watch_orders, ["feed", *folders], [*sized, "results"])
     add_command(commands, watch_quality, ["feed", *folders], ["every", "results"])
     add_command(commands, watch_notices, ["notices", *folders], ["every"])
     add_command(commands, watch_bursts, ["notices", *folders], ["every", "results"])
@@ -97,7 +97,7 @@ def watch_missed(spark: SparkSession, args: Namespace) -> None:
 
 
 def _schedule(args: Namespace) -> Schedule:
-    return Schedule(args.checkpoint, args.every)
+    return Schedule(args.checkpoint, args.every, getattr(args, "expected_rows", None))
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:

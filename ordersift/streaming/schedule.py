@@ -1,13 +1,14 @@
 """Starting a streaming job."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordersift.operators.scratch import scratch_scope
-from ordersift.session import using_settings
+from ordersift.session import shuffle_partitions, using_settings
 
 # State grows with the distinct rows seen, so it is kept on disk and checkpointed by its changes.
 _STATE_DEFAULTS = {
@@ -17,6 +18,15 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A task holds its partition's share of a batch several times over, and a batch that catches up may bring all rows.
+ROWS_PER_STATE_PARTITION = 250_000
+
+# Rows are grouped before they are shuffled, and take about ten times their size in Parquet then.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
+# Every open state store has buffers of its own, which a stream that stops after catching up does not use again.
+_CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -24,10 +34,15 @@ class Schedule:
 
     Without an ``interval`` such as ``"1 minute"``, the stream works off what has landed and stops. A checkpoint
     and the output written under it belong together: keep both or start both afresh.
+
+    ``expected_rows`` is about how many rows a deduplicating stream will see in all. Its state then gets enough
+    partitions for a task's memory not to depend on that number, and no fewer than the session's shuffles have.
+    The partitions are fixed at the first start. Further rows are processed like any other.
     """
 
     checkpoint: str
     interval: str | None = None
+    expected_rows: int | None = None
 
     def append(self, stream: DataFrame, folder: str) -> StreamingQuery:
         """Append the stream's rows to a Parquet folder, exactly once."""
@@ -45,6 +60,13 @@ class Schedule:
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-        with using_settings(spark, unset):
+        with using_settings(spark, self._settings(spark)):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        defaults, width = dict(_STATE_DEFAULTS), {}
+        if self.expected_rows:
+            defaults |= _SMALL_SPLITS if self.interval else _SMALL_SPLITS | _CLOSE_STORES
+            needed = math.ceil(self.expected_rows / ROWS_PER_STATE_PARTITION)
+            width = {"spark.sql.shuffle.partitions": str(max(needed, shuffle_partitions(spark)))}
+        return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None} | width

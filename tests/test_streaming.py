@@ -81,6 +81,10 @@ def deliver(rows, folder: Path) -> None:
     rows.coalesce(1).write.parquet(str(folder), mode="append")
 
 
+def state_partitions(schedule: Schedule) -> int:
+    return len(list(Path(schedule.checkpoint).glob("state/0/[0-9]*")))
+
+
 def test_each_csv_file_is_delivered_once(spark, landing, output, schedule):
     for name in ("a +1%.csv", "b.CSV", "c.txt"):
         land(landing / name, line(), line())
@@ -300,6 +304,18 @@ def test_copies_and_invalid_rows_never_replace_an_order(spark, landing, output,
     assert current == [("1", None, minute(1)), ("2", "pending", minute(0))]
 
 
+@pytest.mark.parametrize(("expected_rows", "partitions"), [(1, 2), (1_000_001, 5)])
+def test_state_is_sized_by_the_rows_expected_at_first(spark, landing, output, tmp_path, expected_rows, partitions):
+    table, originals = CurrentOrders(output), [order(order_id=str(n)) for n in range(10)]
+    for at, orders in enumerate([originals, [order(status="shipped"), *originals]]):
+        deliver(feed(spark, *orders, at=at), landing)
+        schedule = Schedule(str(tmp_path / "checkpoint"), expected_rows=expected_rows * (at + 1))
+        table.start(stream_feed(spark, str(landing)), schedule).awaitTermination()
+    assert state_partitions(schedule) == partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert values(table.read(spark), "status", "landed_at") == [*[("pending", minute(0))] * 9, ("shipped", minute(1))]
+
+
 def test_merge_table_stays_right_as_its_folders_are_reused(spark, output, monkeypatch):
     monkeypatch.setattr(MergeTable, "FULL_COPY_EVERY", 3)
     table, expected, rng = MergeTable(output, ["key"]), {}, random.Random(8)
