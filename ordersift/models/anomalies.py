@@ -15,9 +15,16 @@ from ordersift.operators.joins import lookup, lookup_each
 from ordersift.operators.ordering import OrderedGroups
 from ordersift.operators.scratch import store
 from ordersift.schema import ORIGIN_COLUMNS
+from ordersift.session import using_settings
 
 _HABITS = ("country", "product")
-_COMBINATION = ["customer_name", *_HABITS]
+_CUSTOMER = "customer_name"
+
+# A map is searched entry by entry and is held whole, so it serves customers with up to this many values.
+_MAX_MAPPED_VALUES = 256
+
+# Finding copies sorts each split of the feed, at about ten times its size in Parquet. Spark's own splits would spill.
+_SPLIT_SETTING, _DEFAULT_SPLIT = "spark.sql.files.maxPartitionBytes", "32m"
 
 _QUARTILE_RANGE_OF_A_NORMAL = 1.349
 
@@ -31,56 +38,84 @@ _MAX_SURPRISE = 50.0
 def score_unusual_orders(feed: DataFrame, history: DataFrame) -> DataFrame:
     """Every distinct valid feed row with its ``score``, its ``main_reason`` and its ``rank``, 1 being the oddest.
 
-    All that is learnt from the history is looked up for the distinct combinations of customer, country and product,
-    so that the feed's rows go through one join only.
+    While the countries and products can be broadcast, a row is shuffled three times: to its copies, to what is known
+    of its customer, and to its rank.
     """
     shown = (*ORIGIN_COLUMNS, "order_id", "customer_name", "product", "country", "quantity", "unit_price")
-    rows = store(order_versions(feed).select(*shown)).rows
-    by_product, amount_surprises = _amounts(history)
-    combinations = lookup(_with_habit_surprises(rows.select(_COMBINATION).distinct(), history), by_product, "product")
-    found = lookup(rows, combinations, _COMBINATION)
-
-    surprises = {name: F.col(f"{name}_surprise") for name in _HABITS} | amount_surprises
-    reasons = (F.struct(nats.alias("nats"), F.lit(name).alias("name")) for name, nats in surprises.items())
-    score, reason = F.round(sum(surprises.values()), 6), F.greatest(*reasons)["name"]
-    scored = found.select(*shown, score.alias("score"), reason.alias("main_reason"), (-score).alias("normality"))
+    spark = feed.sparkSession
+    with using_settings(spark, {_SPLIT_SETTING: spark.conf.get(_SPLIT_SETTING, _DEFAULT_SPLIT)}):
+        rows = store(order_versions(feed).select(*shown)).rows
+    quartiles, amount_surprises = _amounts(history)
+    anyone = {
+        "country": store(history.groupBy("country").agg(F.count("*").alias("country_anyone"))),
+        "product": store(history.groupBy("product").agg(F.count("*").alias("product_anyone"), *quartiles)),
+    }
+    found = lookup_each(_with_own_counts(rows, history), ((table, name) for name, table in anyone.items()), like=rows)
+
+    surprises = {name: _habit_surprise(name, anyone[name].rows) for name in _HABITS} | amount_surprises
+    judged = found.select(*shown, *(nats.alias(f"{name}_surprise") for name, nats in surprises.items()))
+    parts = {name: F.col(f"{name}_surprise") for name in surprises}
+    reasons = (F.struct(nats.alias("nats"), F.lit(name).alias("name")) for name, nats in parts.items())
+    score, reason = F.round(sum(parts.values()), 6), F.greatest(*reasons)["name"]
+    scored = judged.select(*shown, reason.alias("main_reason"), (-score).alias("normality"))
     ranked = OrderedGroups.of(scored, [], ["normality", *ORIGIN_COLUMNS]).with_running_total("rank", F.lit(1))
-    return ranked.rows.select(*shown, "score", "main_reason", "rank")
+    return ranked.rows.select(*shown, (-F.col("normality")).alias("score"), "main_reason", "rank")
 
 
-def _with_habit_surprises(combinations: DataFrame, history: DataFrame) -> DataFrame:
-    """Add, for each habit, how much less likely its value is for this customer than a typical value is for anyone.
+def _with_own_counts(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add, for each habit, the counts of the row's customer in the history.
+
+    These are ``<habit>_own`` orders with the row's value, among ``<habit>_all`` with ``<habit>_kinds`` values.
+    A customer's counts travel as maps in one row, so one join finds them all. Those of customers with too many values
+    for that are looked up value by value.
+    """
+    each_habit = F.posexplode(F.array(*_HABITS)).alias("habit", "value")
+    named = history.filter(F.isnotnull(_CUSTOMER))
+    own = store(named.select(_CUSTOMER, each_habit).groupBy(_CUSTOMER, "habit", "value").count()).rows
+    varied = store(own.groupBy(_CUSTOMER).count().filter(F.col("count") > _MAX_MAPPED_VALUES).select(_CUSTOMER))
+
+    def split(df: DataFrame) -> list[DataFrame]:
+        return [lookup(df, varied, _CUSTOMER, how) for how in ("anti", "semi")]
+
+    (plain_rows, varied_rows), (plain_own, varied_own) = split(rows), split(own)
+    totals, maps, by_pair = [], [], []
+    for number, name in enumerate(_HABITS):
+        is_habit, value, count = F.col("habit") == number, F.col("value"), F.col("count")
+        totals += [F.sum(F.when(is_habit, count)).alias(f"{name}_all"), F.count_if(is_habit).alias(f"{name}_kinds")]
+        entries = F.collect_list(F.when(is_habit & value.isNotNull(), F.struct(value, count)))
+        maps.append(F.map_from_entries(entries).alias(f"{name}_own"))
+        pairs = varied_own.filter(is_habit).select(_CUSTOMER, value.alias(name), count.alias(f"{name}_own"))
+        by_pair.append((pairs, [_CUSTOMER, name]))
+
+    # The counts are smaller in a shuffle than half-built lists of them.
+    profiles = plain_own.repartition(_CUSTOMER).groupBy(_CUSTOMER).agg(*totals, *maps)
+    mapped = lookup(plain_rows, profiles, _CUSTOMER)
+    joined = lookup_each(varied_rows, [(varied_own.groupBy(_CUSTOMER).agg(*totals), _CUSTOMER), *by_pair])
+    picked = {f"{name}_own": F.try_element_at(f"{name}_own", F.col(name)) for name in _HABITS}
+    return mapped.withColumns(picked).unionByName(joined)
+
+
+def _habit_surprise(name: str, values: DataFrame) -> Column:
+    """How much less likely a row's value of the habit is for its customer than a typical value is for anyone.
 
     A customer's own counts are blended with everyone's by Witten-Bell smoothing: the more different values they
     have had, the less a new one surprises. Unknown customers are judged by everyone's counts alone.
     """
-    each_habit = F.posexplode(F.array(*_HABITS)).alias("habit", "value")
-    own = store(history.select("customer_name", each_habit).groupBy("customer_name", "habit", "value").count())
-    customers = own.rows.groupBy("customer_name", "habit").agg(F.sum("count").alias("all"), F.count("*").alias("kinds"))
-    values = store(own.rows.groupBy("habit", "value").agg(F.sum("count").alias("anyone")))
-    sums = values.rows.groupBy("habit").agg(F.sum("anyone"), F.sum(F.col("anyone") * F.log("anyone"))).collect()
-
-    surprise = F.lit(0.0)
-    for habit, total, weighted_logs in sums:
-        entropy = math.log(total) - weighted_logs / total
-        novelty, general_chance = F.coalesce("kinds", F.lit(1)), F.coalesce("anyone", F.lit(0.5)) / total
-        chance = (F.zeroifnull("count") + novelty * general_chance) / (F.zeroifnull("all") + novelty)
-        surprise = F.when(F.col("habit") == habit, F.greatest(-F.log(chance) - entropy, F.lit(0.0))).otherwise(surprise)
-
-    tables = [
-        (own, ["customer_name", "habit", "value"]),
-        (customers, ["customer_name", "habit"]),
-        (values, ["habit", "value"]),
-    ]
-    columns = (F.max(F.when(F.col("habit") == n, surprise)).alias(f"{name}_surprise") for n, name in enumerate(_HABITS))
-    return lookup_each(combinations.select("*", each_habit), tables).groupBy(_COMBINATION).agg(*columns)
-
-
-def _amounts(history: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    anyone = F.col(f"{name}_anyone")
+    total, weighted_logs = values.agg(F.sum(anyone), F.sum(anyone * F.log(anyone))).first()
+    if not total:
+        return F.lit(0.0)
+    entropy = math.log(total) - weighted_logs / total
+    novelty, general_chance = F.coalesce(f"{name}_kinds", F.lit(1)), F.coalesce(anyone, F.lit(0.5)) / total
+    chance = (F.zeroifnull(f"{name}_own") + novelty * general_chance) / (F.zeroifnull(f"{name}_all") + novelty)
+    return F.greatest(-F.log(chance) - entropy, F.lit(0.0))
+
+
+def _amounts(history: DataFrame) -> tuple[list[Column], dict[str, Column]]:
     """How far quantity and price lie from the product's own, under a Student t with three degrees of freedom.
 
     Centre and spread come from quartiles, which the slips among the published orders do not move. Unknown products
-    are judged by the quartiles of all orders. Returns the quartiles by product, and the surprises of a row with them.
+    are judged by the quartiles of all orders. Returns the quartiles as aggregates, and a row's surprises given them.
     """
 
     def quartiles(name: str) -> Column:
@@ -95,5 +130,4 @@ def _amounts(history: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         nats = 2 * F.log1p(F.pow((F.log(name) - typical[1]) / spread, 2) / 3)
         return F.least(F.zeroifnull(nats), F.lit(_MAX_SURPRISE))
 
-    by_product = history.groupBy("product").agg(*map(quartiles, _LEAST_SPREAD))
-    return by_product, {name: surprise(name) for name in _LEAST_SPREAD}
+    return list(map(quartiles, _LEAST_SPREAD)), {name: surprise(name) for name in _LEAST_SPREAD}

@@ -40,11 +40,14 @@ def lookup_by_id(rows: DataFrame, table: Table, on: Keys, how: str = "left") ->
     return _lookup(rows, table, _listed(on), how, find_hot=None)
 
 
-def lookup_each(rows: DataFrame, tables: Iterable[tuple[Table, Keys]]) -> DataFrame:
-    """A left ``lookup`` in each table. Hot keys are counted on the rows as given, so that no join runs twice."""
-    found = rows
+def lookup_each(rows: DataFrame, tables: Iterable[tuple[Table, Keys]], like: DataFrame | None = None) -> DataFrame:
+    """A left ``lookup`` in each table. Hot keys are counted on the rows as given, so that no join runs twice.
+
+    If the rows are themselves dear to compute, ``like`` gives cheaper ones with the same keys to count instead.
+    """
+    found, counted = rows, rows if like is None else like
     for table, on in tables:
-        found = _lookup(found, table, _listed(on), "left", partial(hot_keys, rows, _listed(on)))
+        found = _lookup(found, table, _listed(on), "left", partial(hot_keys, counted, _listed(on)))
     return found
 
 

@@ -18,6 +18,9 @@ _ONE_GROUP = "_one_group"
 # The summaries of slices are few, but each may carry a long value. They are broadcast up to this size.
 _MAX_SUMMARY_BYTES = 32 * 1024**2
 
+# The sample decides only how even the slices are, and no result.
+_SAMPLED_PER_SLICE = 100
+
 
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "position"
@@ -36,6 +39,23 @@ def heaviest(value: str, weight: str) -> Column:
     return F.min(F.when(F.isnotnull(value), F.struct(-F.col(weight), value)))[value]
 
 
+def _with_range_number(rows: DataFrame, columns: Sequence[str], ranges: int) -> DataFrame:
+    """Cut the rows, in the order of ``columns``, into about equal ranges and add that number, without moving them."""
+    place = F.struct(*columns)
+    fraction = min(1.0, _SAMPLED_PER_SLICE * ranges / rows.count())
+    sample = rows.select(place.alias("place")).sample(fraction, seed=0).repartitionByRange(ranges, "place")
+    firsts = sample.withColumn(_SLICE, F.spark_partition_id()).groupBy(_SLICE).agg(F.min("place").alias("place"))
+    # The starts come from a sample, so they are stored to make every later step see the same ones.
+    starts = store(firsts.agg(F.sort_array(F.collect_list("place")).alias("starts"))).rows.scalar()
+
+    # A binary search for the last range that starts at or before the row.
+    numbered = rows.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range((ranges - 1).bit_length())):
+        later = F.col(_SLICE) + 2**bit
+        numbered = numbered.withColumn(_SLICE, F.when(F.get(starts, later) <= place, later).otherwise(F.col(_SLICE)))
+    return numbered
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: DataFrame) -> DataFrame:
     """Partition the rows by a slice number: consecutive ranges for the hot keys, and a hash for all others.
 
@@ -43,9 +63,7 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: Data
     """
     partitions = shuffle_partitions(rows.sparkSession)
     marked = mark_hot(rows, keys, hot)
-    ranges = marked.filter(F.isnotnull(SPLITS)).repartitionByRange(partitions, *keys, *order)
-    # Range bounds come from a sample, so the slices are stored to make every later step see the same ones.
-    sliced = store(ranges.withColumn(_SLICE, F.spark_partition_id())).rows
+    sliced = _with_range_number(marked.filter(F.isnotnull(SPLITS)), [*keys, *order], partitions)
     whole = marked.filter(F.isnull(SPLITS)).withColumn(_SLICE, F.pmod(KEY_HASH, F.lit(partitions)).cast("int"))
     both = sliced.unionByName(whole.drop(KEY_HASH), allowMissingColumns=True)
     return both.drop(SPLITS).repartitionById(partitions, _SLICE)

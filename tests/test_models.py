@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ordersift.cleansing.sql import judged
 from ordersift.models import anomalies, forecast, price, quantity_limits, queries, status
 from ordersift.models.queries import TRAINING_END
+from ordersift.operators import scratch
 from ordersift.reports.sql import DATED_ORDERS
 from ordersift.sources.tables import load_archive, load_feed
 from tests.builders import START, feed, order, published, raw_orders, values
@@ -219,3 +221,31 @@ def test_every_valid_order_is_ranked_by_a_finite_score(spark, data_dir):
     scores = [score for _, score in ranked]
     assert [rank for rank, _ in ranked] == list(range(1, count + 1))
     assert scores == sorted(scores, reverse=True) and all(0 <= score < math.inf for score in scores)
+
+
+def test_habits_equal_brute_force_for_customers_with_few_and_with_many_values(spark, at_any_scale):
+    columns = ("customer_name", "country", "product")
+    past = [("Ann Lee", "Veloria", "Lamp")] * 400 + [("Ann Lee", "Urv", None), (None, "Urv", "Desk")]
+    past += [("Bo Ng", "Urv", f"Item {n % 260}") for n in range(300)]
+    customers, products = ("Ann Lee", "Bo Ng", "Cy Roe"), ("Lamp", "Desk", "Item 1", "Item 259", "Sofa")
+    new = [(name, country, item) for name in customers for country in ("Urv", "Veloria", "Oss") for item in products]
+
+    def surprise(row: tuple, habit: int) -> float:
+        anyone, own = Counter(x[habit] for x in past), Counter(x[habit] for x in past if x[0] == row[0])
+        entropy = -sum(n / len(past) * math.log(n / len(past)) for n in anyone.values())
+        novelty = len(own) or 1
+        chance = (own[row[habit]] + novelty * (anyone[row[habit]] or 0.5) / len(past)) / (own.total() + novelty)
+        return max(-math.log(chance) - entropy, 0)
+
+    history = published(spark, *(dict(zip(columns, row, strict=True)) for row in past))
+    rows = feed(spark, *(order(**dict(zip(columns, row, strict=True))) for row in new))
+    scored = values(anomalies.score_unusual_orders(rows, history), *columns, "score")
+    assert scored == [(*row, pytest.approx(surprise(row, 1) + surprise(row, 2), abs=1e-6)) for row in sorted(new)]
+
+
+def test_scoring_stores_the_feed_only_twice(spark, at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    rows = feed(spark, *(order(customer_name=f"Buyer {n}") for n in range(1000)))
+    ranked = anomalies.score_unusual_orders(rows, published(spark, {}))
+    assert values(ranked, "rank", "line_no") == [(n + 1, n + 2) for n in range(1000)]
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 2100

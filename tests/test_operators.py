@@ -89,6 +89,15 @@ def test_one_large_group_is_ranked_by_many_tasks(spark, at_scale, uncoalesced):
     assert largest_task_share(ranked) < 0.5
 
 
+def test_slices_order_nulls_and_odd_numbers_as_a_window_does(spark, at_scale):
+    numbers = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, 1.5]
+    df = frame(spark, "x double, id int", [(numbers[n % 7], n) for n in range(1400)])
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "11"}):
+        ours = OrderedGroups.of(df, [], ["x", "id"]).with_running_total("rank", F.lit(1)).rows
+    plain = df.withColumn("rank", F.row_number().over(Window.orderBy("x", "id")))
+    assert values(ours, "id", "rank") == values(plain, "id", "rank")
+
+
 def test_exact_median(spark, at_any_scale):
     rng = random.Random(4)
     groups = {size: [float(rng.randrange(1, 30)) for _ in range(size)] for size in (1, 2, 3, 4, 5, 6, 200, 201)}
