@@ -19,7 +19,7 @@ def add_commands(commands) -> None:
     add_command(commands, watch_refresh, ["input", *folders], ["every", *CLEANSE_OPTIONS, "database"])
     add_command(commands, watch_ingest, ["root", "feed", "checkpoint"], ["prefix", "every"])
     add_command(commands, watch_rows, ["input", *folders], ["every", "results"])
-    add_command(commands, watch_append, folders, ["every", "multi-line"], one_of=["input", "feed"])
+    add_command(commands, watch_append, folders, [*sized, "multi-line"], one_of=["input", "feed"])
     add_command(commands, watch_revenue, folders, [*sized, "multi-line", "results"], one_of=["input", "feed"])
     add_command(commands, watch_deletions, ["notices", "feed", "published", "checkpoint"], ["every"])
     add_command(commands, watch_orders, ["feed", *folders], [*sized, "results"])
