@@ -1,7 +1,12 @@
 """Streams of landing files, feed rows and notices, and deduplication across their batches."""
 
+from contextlib import suppress
+from uuid import uuid4
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ordersift.functions.csv_fields import split_fields
@@ -16,6 +21,33 @@ _ANY_AGE = {"maxFileAge": "36500d"}
 # No line holds a carriage return, so with these options the CSV source skips the header and leaves other lines whole.
 _WHOLE_LINES = {"sep": "\r", "quote": ""}
 
+# Rows are grouped before they are shuffled, and take about ten times their size in Parquet then.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
+
+def _small_split_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader under the session's settings, with small splits unless these name a split size.
+
+    At every batch, a file source takes the split size from the session that made the source, and not from the settings
+    under which the stream was started. So the reader gets a session of its own, in which the size can stay.
+    """
+    own = spark.newSession()
+    for key, value in (_SMALL_SPLITS | spark.conf.getAll).items() - own.conf.getAll.items():
+        # Settings of the whole application are refused, and are the same for both sessions anyway.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
+    return own.readStream
+
+
+def _in_session(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """The stream as one of this session, which will then run it and report it to its listeners."""
+    view = f"ordersift_{uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
 
 def stream_arrivals(
     spark: SparkSession,
@@ -30,18 +62,18 @@ def stream_arrivals(
     and with ``multi_line`` it fails on a row of over 20,480 fields. Where people upload, let ``stream_ingest_files``
     fill a feed and read that with ``stream_feed``. Files must land whole, and an overwritten one is not read again.
     """
-    reader = spark.readStream.options(**reader_options(multi_line), **_ANY_AGE, pathGlobFilter=f"*{suffix}")
+    reader = _small_split_reader(spark).options(**reader_options(multi_line), **_ANY_AGE, pathGlobFilter=f"*{suffix}")
     file_name = decode_path(F.col("_metadata.file_name")).alias("file_name")
     if multi_line:
-        return reader.csv(folder, schema).select(file_name, "*")
+        return _in_session(spark, reader.csv(folder, schema).select(file_name, "*"))
     lines = reader.options(**_WHOLE_LINES).csv(folder, "line_text string")
     rows = lines.select(file_name, split_fields(F.col("line_text")).alias("fields"))
-    return rows.select("file_name", *by_position(schema.names))
+    return _in_session(spark, rows.select("file_name", *by_position(schema.names)))
 
 
 def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows, with their origin and landing time, from Parquet files that keep landing in a folder."""
-    return spark.readStream.schema(FEED_SCHEMA).options(**_ANY_AGE).parquet(folder)
+    return _in_session(spark, _small_split_reader(spark).schema(FEED_SCHEMA).options(**_ANY_AGE).parquet(folder))
 
 
 def stream_notices(spark: SparkSession, folder: str) -> DataFrame:

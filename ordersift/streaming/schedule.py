@@ -21,9 +21,6 @@ _STATE_DEFAULTS = {
 # A task holds its partition's share of a batch several times over, and a batch that catches up may bring all rows.
 ROWS_PER_STATE_PARTITION = 250_000
 
-# Rows are grouped before they are shuffled, and take about ten times their size in Parquet then.
-_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
-
 # Every open state store has buffers of its own, which a stream that stops after catching up does not use again.
 _CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
@@ -66,7 +63,8 @@ class Schedule:
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         defaults, width = dict(_STATE_DEFAULTS), {}
         if self.expected_rows:
-            defaults |= _SMALL_SPLITS if self.interval else _SMALL_SPLITS | _CLOSE_STORES
+            if not self.interval:
+                defaults |= _CLOSE_STORES
             needed = math.ceil(self.expected_rows / ROWS_PER_STATE_PARTITION)
             width = {"spark.sql.shuffle.partitions": str(max(needed, shuffle_partitions(spark)))}
         return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None} | width

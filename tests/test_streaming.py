@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ordersift.cleansing.orders import clean_orders
 from ordersift.folders import Folder
@@ -316,6 +317,38 @@ def test_state_is_sized_by_the_rows_expected_at_first(spark, landing, output, tm
     assert values(table.read(spark), "status", "landed_at") == [*[("pending", minute(0))] * 9, ("shipped", minute(1))]
 
 
+@pytest.mark.parametrize("source", ["lines", "multi-line", "feed"])
+@pytest.mark.parametrize(("split_size", "files_by_task"), [(None, [2, 2, 2, 2]), ("64m", [4, 4])])
+def test_a_backlog_is_read_in_bounded_splits(spark, landing, output, tmp_path, source, split_size, files_by_task):
+    if source == "feed":
+        feed(spark, *[order()] * 8).write.option("maxRecordsPerFile", 1).parquet(str(landing))
+    else:
+        for number in range(8):
+            land(landing / f"{number}.csv", line())
+    # Each file weighs 16 MB, and all of them are the share of one core.
+    backlog = {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}
+    with using_settings(spark, backlog | ({"spark.sql.files.maxPartitionBytes": split_size} if split_size else {})):
+        if source == "feed":
+            stream = stream_feed(spark, str(landing))
+        else:
+            stream = stream_arrivals(spark, str(landing), multi_line=source == "multi-line")
+        schedule = Schedule(str(tmp_path / "checkpoint"), expected_rows=8)
+        schedule.append(stream.withColumn("task", F.spark_partition_id()), output).awaitTermination()
+    assert values(spark.read.parquet(output).groupBy("task").count(), "count") == files_by_task
+
+
+def test_a_stream_runs_in_the_given_session_and_leaves_it_as_it_was(spark, landing, output, schedule):
+    land(landing / "a.csv", line())
+    settings, views = spark.conf.getAll, spark.catalog.listTables("global_temp")
+    query = cleanse_incremental(stream_arrivals(spark, str(landing)), output, Schedule(schedule.checkpoint, "1 second"))
+    try:
+        query.processAllAvailable()
+        assert query.id in [active.id for active in spark.streams.active]
+        assert (spark.conf.getAll, spark.catalog.listTables("global_temp")) == (settings, views)
+    finally:
+        query.stop()
+
+
 def test_merge_table_stays_right_as_its_folders_are_reused(spark, output, monkeypatch):
     monkeypatch.setattr(MergeTable, "FULL_COPY_EVERY", 3)
     table, expected, rng = MergeTable(output, ["key"]), {}, random.Random(8)
